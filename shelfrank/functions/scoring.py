@@ -24,7 +24,7 @@ def best_books(queries: pa.Table, books: pa.Table, k: int) -> pa.Table:
     Books in the query's `hidden` list are left out.
     """
     books = books.sort_by("book_id")
-    book_ids, vectors = books["book_id"].to_numpy(), to_matrix(books["vector"])
+    book_ids, vectors = books["book_id"].to_numpy(), to_matrix(books["book_vector"])
     query_vectors = to_matrix(queries["vector"])
     slacks = ROUNDING_SLACK * (np.abs(query_vectors) @ np.abs(vectors).max(axis=0))
     floors = queries["floor"].to_numpy()
@@ -76,7 +76,7 @@ def count_wins(queries: pa.Table, books: pa.Table) -> pa.Table:
     Gives the number of `pairs` and the `wins` of the positives among them, a tie counting half.
     """
     books = books.sort_by("book_id")
-    book_ids, vectors = books["book_id"].to_numpy(), to_matrix(books["vector"])
+    book_ids, vectors = books["book_id"].to_numpy(), to_matrix(books["book_vector"])
     query_vectors = to_matrix(queries["vector"])
     positives, offsets = to_ragged(queries["positive_scores"])
     term_sizes = np.abs(query_vectors) @ np.median(np.abs(vectors), axis=0)

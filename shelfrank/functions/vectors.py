@@ -10,9 +10,6 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Trained weights are rounded to multiples of 1 / 2^20, about the precision of a 32-bit float.
-WEIGHT_GRID = 2**20
-
 
 def dot(left: str, right: str, positions: Iterable[int]) -> Column:
     """The dot product of two array columns over the given positions, summed left to right."""
@@ -27,12 +24,3 @@ def vector(element: Callable[[int], str], length: int) -> Column:
 def literal(value: list, sql_type: str) -> Column:
     """A long or nested constant as one expression, however many elements it has."""
     return F.from_json(F.lit(json.dumps(value)), sql_type)
-
-
-def on_grid(weight: str) -> str:
-    """SQL that rounds a weight to `WEIGHT_GRID`.
-
-    Dot products of such weights are exact in 64-bit floats. Scores, and ties between them, then
-    come out the same in whatever order another program adds up the terms.
-    """
-    return f"rint(({weight}) * {WEIGHT_GRID}) / {WEIGHT_GRID}"

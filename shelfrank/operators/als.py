@@ -44,7 +44,7 @@ class RegularizationPath:
         self._features = [range(start, start + rank) for start in range(0, joint.rank, rank)]
 
     def model(self, index: int) -> FactorModel:
-        return self._joint.rounded(self._features[index])
+        return self._joint.with_features(self._features[index])
 
     def errors(self, ratings: DataFrame) -> list[float | None]:
         """Each model's RMSE over the ratings whose user and book it knows."""
@@ -77,7 +77,7 @@ def fit_path(
         "features", F.expr(f"flatten(array_repeat(features, {len(regs)}))")
     )
     users, books = _alternate(blocks, start, rank, regs, iterations)
-    return RegularizationPath(_as_model(users, books, rank * len(regs)), rank)
+    return RegularizationPath(_as_model(users, books, rank * len(regs)).rounded(), rank)
 
 
 def seeded_start(books: DataFrame, id_column: str, rank: int, seed: int = SEED) -> DataFrame:

@@ -4,9 +4,7 @@ A book starts at the mean vector of the known books in its genre. Every word the
 in which the known books described by that word differ from their own genres.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.vectors import vector
@@ -76,19 +74,16 @@ def _word_counts(descriptions: DataFrame) -> DataFrame:
 
 
 def _genre_priors(genres: DataFrame, known: DataFrame, width: int) -> DataFrame:
-    overall: Sequence[float] = known.selectExpr(
-        *[f"coalesce(avg(actual[{i}]), 0D)" for i in range(width)]
-    ).first()
+    overall = known.selectExpr(*[f"coalesce(avg(actual[{i}]), 0D)" for i in range(width)]).first()
     centers = (
         genres.join(known, "book_id")
         .groupBy("genre")
         .agg(vector(lambda i: f"avg(actual[{i}])", width).alias("center"))
     )
     prior = vector(lambda i: f"coalesce(avg(center[{i}]), {overall[i]}D)", width)
-    return join_summary(genres, centers, "genre", "left").groupBy("book_id").agg(prior.alias("prior"))
+    centered = join_summary(genres, centers, "genre", "left")
+    return centered.groupBy("book_id").agg(prior.alias("prior"))
 
 
-def _damped_mean(vectors: str, weight: str, damping: float, width: int):
-    return vector(
-        lambda i: f"sum({weight} * {vectors}[{i}]) / (sum({weight}) + {damping}D)", width
-    )
+def _damped_mean(vectors: str, weight: str, damping: float, width: int) -> Column:
+    return vector(lambda i: f"sum({weight} * {vectors}[{i}]) / (sum({weight}) + {damping}D)", width)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shelfrank.operators.numbering import number_rows
 from shelfrank.sources.scratch import materialize
 
+DICTIONARY_SCHEMA = "field string, value bigint, code bigint"
 BY_VALUE = ("value",)
 # Ties go by decimal text, as in StringIndexer.
 BY_FREQUENCY = ("-n_rows", "string(value)")

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.functions.vectors import dot, on_grid, vector
+from shelfrank.functions.vectors import dot
 from shelfrank.operators.ratings import SIDES
 from shelfrank.session import concurrently
 from shelfrank.sources.storage import write_once, write_table
 from shelfrank.sources.tables import read_table, table_path
 
+# About the precision of a 32-bit float.
+WEIGHT_GRID = 2**20
+
 
 class FactorModel:
     """Latent factors: one row per `user_id` and one per `book_id`, with `features` and `bias`.
@@ -79,15 +80,25 @@ class FactorModel:
         tables[side] = tables[side].join(rows.select(key).distinct(), key, "left_semi")
         return FactorModel(tables["user"], tables["book"], self._rank)
 
-    def rounded(self, positions: Sequence[int] | None = None) -> FactorModel:
-        """The model with weights rounded so that scores are exact, optionally of some features."""
-        kept = range(self.rank) if positions is None else positions
+    def rounded(self) -> FactorModel:
+        """The model with all weights rounded to multiples of 1 / `WEIGHT_GRID`.
+
+        Dot products of such weights are exact in 64-bit floats. Scores, and ties between them,
+        then come out the same in whatever order another program adds up the terms.
+        """
+        on_grid = f"rint({{}} * {WEIGHT_GRID}) / {WEIGHT_GRID}".format
         weights = {
-            "features": vector(lambda i: on_grid(f"features[{kept[i]}]"), len(kept)),
+            "features": F.expr(f"transform(features, x -> {on_grid('x')})"),
             "bias": F.expr(on_grid("bias")),
         }
         users, books = self.users.withColumns(weights), self.books.withColumns(weights)
-        return FactorModel(users, books, len(kept))
+        return FactorModel(users, books, self._rank)
+
+    def with_features(self, positions: range) -> FactorModel:
+        """The model that uses only a stretch of the features."""
+        kept = {"features": F.slice("features", positions.start + 1, len(positions))}
+        users, books = self.users.withColumns(kept), self.books.withColumns(kept)
+        return FactorModel(users, books, len(positions))
 
     def stacked(self) -> DataFrame:
         """Both tables as one, with `side`, `id`, `features` and `bias`."""

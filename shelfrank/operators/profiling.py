@@ -44,7 +44,7 @@ def profile(interactions: DataFrame) -> DataFrame:
     )
     ids = by_side(pairs, *sums).groupBy("side", "id").agg(*[F.sum(c).alias(c) for c in sums])
     totals = ids.selectExpr(
-        *[f"coalesce(sum({column}) FILTER (WHERE side = 'user'), 0) AS {column}" for column in sums],
+        *[f"coalesce(sum({name}) FILTER (WHERE side = 'user'), 0) AS {name}" for name in sums],
         "count_if(side = 'user' AND n_pairs > 0) AS n_users",
         "count_if(side = 'book' AND n_pairs > 0) AS n_books",
         f"count_if(side = 'user' AND n_rated >= {MIN_RATINGS}) AS n_active_users",
@@ -208,29 +208,32 @@ def sample_coverage(splits: DataFrame, percents: Sequence[int], seed: int = SEED
     )
 
 
-def estimate_distinct(interactions: DataFrame, relative_error: float = 0.012) -> DataFrame:
-    """Rows, and HyperLogLog estimates of distinct users, books and pairs, for each of `STAGES`."""
-    stages = ", ".join(f"if({test}, '{stage}', NULL)" for stage, test in STAGES.items())
+def estimate_distinct(interactions: DataFrame, log2_registers: int = 15) -> DataFrame:
+    """Rows, and HyperLogLog estimates of distinct users, books and pairs, for each of `STAGES`.
+
+    A row is sketched once, with the others that are in the same stages.
+    """
     kinds = {"users": "user_id", "books": "book_id", "pairs": "xxhash64(user_id, book_id)"}
-    values = ", ".join(f"'{kind}', {value}" for kind, value in kinds.items())
-    estimates = (
+    stages = ", ".join(f"if({stage}, '{stage}', NULL)" for stage in STAGES)
+    sketches = (
         interactions.where(HAS_BOTH_IDS)
-        .selectExpr("user_id", "book_id", f"stack({len(STAGES)}, {stages}) AS stage")
-        .where("stage IS NOT NULL")
-        .selectExpr("stage", f"stack({len(kinds)}, {values}) AS (kind, value)")
-        .groupBy("stage", "kind")
-        .agg(F.count("*").alias("n"), F.approx_count_distinct("value", relative_error).alias("d"))
-    )
-    names = small_table(interactions.sparkSession, [(stage,) for stage in STAGES], "stage string")
-    return (
-        estimates.unionByName(names, allowMissingColumns=True)
-        .groupBy("stage")
+        .groupBy(*[F.expr(test).alias(stage) for stage, test in STAGES.items()])
         .agg(
-            F.max("n").alias("n_rows"),
-            *[F.expr(f"max(if(kind = '{kind}', d, 0)) AS approx_{kind}") for kind in kinds],
+            F.count("*").alias("n_rows"),
+            *[F.hll_sketch_agg(F.expr(kinds[kind]), log2_registers).alias(kind) for kind in kinds],
         )
-        .fillna(0)
+        .withColumn("stage", F.expr(f"explode(array_compact(array({stages})))"))
+        .groupBy("stage")
+        .agg(F.sum("n_rows").alias("n_rows"), *[F.hll_union_agg(k).alias(k) for k in kinds])
     )
+    # Only the estimate of a union is sure not to depend on the order in which rows were seen.
+    estimates = sketches.selectExpr(
+        "stage",
+        "n_rows",
+        *[f"hll_sketch_estimate(hll_union({kind}, {kind})) AS approx_{kind}" for kind in kinds],
+    )
+    names = small_table(interactions.sparkSession, [(stage,) for stage in STAGES], "stage string")
+    return names.join(estimates, "stage", "left").fillna(0)
 
 
 def estimate_activity_quantiles(

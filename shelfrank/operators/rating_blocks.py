@@ -33,9 +33,13 @@ _SOLVED_DDL = (
 
 
 class RatingBlocks:
-    """Ratings stored once by user and once by book, for any number of iterations and fits."""
+    """Ratings stored once by user and once by book, for any number of iterations and fits.
 
-    def __init__(self, ratings: DataFrame):
+    Fewer blocks mean fewer copies of each vector, so there are only as many as memory demands or
+    as it takes to occupy the cores, which `concurrent_fits` share.
+    """
+
+    def __init__(self, ratings: DataFrame, concurrent_fits: int = 1):
         spark = ratings.sparkSession
         pairs = materialize(
             ratings.groupBy("user_id", "book_id").agg(
@@ -46,9 +50,10 @@ class RatingBlocks:
         degrees = by_side(pairs).groupBy("side", "id").agg(F.count("*").alias("degree"))
         extents = degrees.groupBy("side").agg(F.sum("degree"), F.max("degree")).collect()
         n_pairs = max((total for _, total, _ in extents), default=1)
+        cores = math.ceil(spark.sparkContext.defaultParallelism / concurrent_fits)
         self.n_blocks = max(
             math.ceil(n_pairs / task_size(spark, "pairsPerBlock")),
-            min(spark.sparkContext.defaultParallelism, math.ceil(n_pairs / _SMALLEST_BLOCK)),
+            min(cores, math.ceil(n_pairs / _SMALLEST_BLOCK)),
         )
         self._cut_sides = {side for side, _, widest in extents if widest > piece_size}
 

@@ -91,9 +91,9 @@ def _calibrate(
         F.expr("sort_array(flatten(collect_list(values))) AS pooled"),
         F.expr("max(array_min(values)) AS one_whole_list"),
     )
-    covering = f"pooled[int(size(pooled) * {1 - coverage}D)]"
+    covering = f"least(pooled[int(size(pooled) * {1 - coverage}D)], one_whole_list)"
     thresholds = np.full(len(centroids), np.inf)
-    for cluster, value in pooled.selectExpr("cluster", f"least({covering}, one_whole_list)").collect():
+    for cluster, value in pooled.selectExpr("cluster", covering).collect():
         thresholds[cluster] = value - _THRESHOLD_SLACK * max(1.0, abs(value))
     return thresholds
 

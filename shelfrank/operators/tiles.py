@@ -86,7 +86,9 @@ def over_tiles(
         spread_for_copying(books, extra_rows)
         .join(tiles_of, "shard")
         .selectExpr(
-            "book_id", "vector", "explode(sequence(first_tile, first_tile + tiles - 1)) AS tile"
+            "book_id",
+            "vector AS book_vector",
+            "explode(sequence(first_tile, first_tile + tiles - 1)) AS tile",
         )
     )
     result_type = StructType.fromDDL(schema)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.operators.encoding import (
     BY_FREQUENCY,
+    DICTIONARY_SCHEMA,
     build_dictionary,
     dictionary_sizes,
     encode,
@@ -48,9 +49,9 @@ def interaction_matrix(
         partition_by=["field"],
     )
     unknown = encode(held_out_rows(splits), dictionary, {"rating": "code"}).where("code IS NULL")
-    report_path = table_path(folder, "unknown_ratings")
-    if n_unknown := write_table(unknown.drop("code"), report_path).count():
-        logger.warning("%d held-out rows have a rating unknown to train: %s", n_unknown, report_path)
+    report = table_path(folder, "unknown_ratings")
+    if n_unknown := write_table(unknown.drop("code"), report).count():
+        logger.warning("%d held-out rows have a rating unknown to train: %s", n_unknown, report)
     shape = dictionary_sizes(dictionary)
     return (
         encode(splits, dictionary, MATRIX_COLUMNS)
@@ -72,7 +73,7 @@ def extend_id_index(spark: SparkSession, data_dir: str, output_dir: str | None =
     If `output_dir` already has the table `dictionaries`, only the appending is done.
     """
     folder = output_folder(spark, output_dir, "extend_id_index")
-    saved = Versions(spark, table_path(folder, "dictionaries"))
+    saved = Versions(spark, table_path(folder, "dictionaries"), DICTIONARY_SCHEMA)
     if not saved.numbers():
         saved.publish(build_dictionary(load_ratings(spark, data_dir), PAIR))
     later = upserted_ratings(read_table(spark, data_dir, "interaction_updates"))

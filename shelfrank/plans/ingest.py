@@ -96,7 +96,8 @@ csv_lines AS (
             THEN 'out_of_range'
         ELSE 'clean' END AS class
     FROM typed),
-good_csv_lines AS (SELECT * FROM csv_lines WHERE class IN ('missing_id', 'out_of_range', 'clean'))"""
+good_csv_lines AS (
+    SELECT * FROM csv_lines WHERE class IN ('missing_id', 'out_of_range', 'clean'))"""
 
 INFER_CSV_SCHEMA_SQL = f"""
 WITH {CSV_LINES_SQL},

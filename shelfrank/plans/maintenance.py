@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.operators.ratings import rated_rows
-from shelfrank.operators.splits import split_ratings
+from shelfrank.operators.splits import SPLITS_SCHEMA, split_ratings
 from shelfrank.operators.updates import (
     apply_changes,
     count_differences,
@@ -51,7 +51,7 @@ def refresh_saved_splits(
     folder = output_folder(spark, output_dir, "refresh_saved_splits")
     interactions = read_table(spark, data_dir, "interactions")
     pin_settings(spark, folder, data=fingerprint(interactions))
-    saved = Versions(spark, table_path(folder, "splits"))
+    saved = Versions(spark, table_path(folder, "splits"), SPLITS_SCHEMA)
     if not saved.numbers():
         saved.publish(split_ratings(rated_rows(interactions)), partition_by=["split"])
     old = saved.latest()

@@ -13,7 +13,6 @@ from shelfrank.operators.ratings import MIN_RATINGS, active_users, keep_active_u
 from shelfrank.operators.splits import mark_cold_rows, split_ratings, train_rows
 from shelfrank.operators.updates import upserted_ratings
 from shelfrank.plans.inputs import (
-    COHORT_SQL,
     RATED_SQL,
     SPLITS_SQL,
     draw_sql,

@@ -69,7 +69,8 @@ def heldout_ranking_report(
 def _scored_sql(rows: str) -> str:
     return f"""scored AS (
     SELECT r.*, {SCORE_SQL} AS score
-    FROM {rows} r LEFT JOIN user_factors u USING (user_id) LEFT JOIN book_factors b USING (book_id))"""
+    FROM {rows} r
+    LEFT JOIN user_factors u USING (user_id) LEFT JOIN book_factors b USING (book_id))"""
 
 
 SCORE_PAIRS_SQL = f"""

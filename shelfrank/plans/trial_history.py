@@ -12,7 +12,7 @@ def best_trial(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def grid_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each parameter value falls short of the best, to judge the ranges of the grid."""
+    """How far each parameter value falls short of the best, to check the ranges of the grid."""
     return sensitivity(read_table(spark, data_dir, "tuning_trials"))
 
 

@@ -118,9 +118,10 @@ class Versions:
     anyone still reading the predecessor is left undisturbed.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
         self.spark = spark
         self.path = path
+        self._schema = schema
 
     def numbers(self) -> list[int]:
         file_system, pattern = locate(self.spark, f"{self.path}/version=*")
@@ -131,11 +132,12 @@ class Versions:
         return f"{self.path}/version={number}"
 
     def read(self, number: int) -> DataFrame:
-        return self.spark.read.parquet(self.path_of(number))
+        return self.spark.read.load(self.path_of(number), "parquet", self._schema)
 
-    def read_all(self) -> DataFrame:
-        """The rows of all versions, with their `version`."""
-        return self.spark.read.parquet(self.path)
+    def read_all(self, numbers: Sequence[int] | None = None) -> DataFrame:
+        """The rows of all versions, or of the given ones, with their `version`."""
+        paths = [self.path_of(number) for number in numbers or self.numbers()]
+        return self.spark.read.load(paths, "parquet", self._schema, basePath=self.path)
 
     def latest(self) -> DataFrame:
         numbers = self.numbers()

@@ -32,8 +32,8 @@ class KeyedTable:
         self._spark, self._schema, self._keys = spark, schema, list(keys)
         self._columns = StructType.fromDDL(schema).names
         self._batches_per_snapshot = batches_per_snapshot
-        self._changes = Versions(spark, f"{path}/changes")
-        self._snapshots = Versions(spark, f"{path}/snapshots")
+        self._changes = Versions(spark, f"{path}/changes", f"{schema}, is_deleted boolean")
+        self._snapshots = Versions(spark, f"{path}/snapshots", schema)
 
     def read(self, before: float = math.inf) -> DataFrame:
         """The current rows, or those that the batch numbered `before` found."""
@@ -41,7 +41,7 @@ class KeyedTable:
         if snapshot is None:
             rows = small_table(self._spark, [], self._schema)
         else:
-            rows = self._spark.read.schema(self._schema).parquet(self._snapshots.path_of(snapshot))
+            rows = self._snapshots.read(snapshot)
         if not batches:
             return rows
         changes = self._latest_changes(batches)
@@ -70,12 +70,8 @@ class KeyedTable:
         return snapshot, [n for n in self._changes.numbers() if after < n < before]
 
     def _latest_changes(self, batches: Sequence[int]) -> DataFrame:
-        changes = (
-            self._spark.read.schema(f"{self._schema}, is_deleted boolean, version bigint")
-            .option("basePath", self._changes.path)
-            .parquet(*map(self._changes.path_of, batches))
-        )
+        changes = self._changes.read_all(batches)
         if len(batches) == 1:
             return changes.drop("version")
-        row = F.struct(*self._columns, "is_deleted")
-        return changes.groupBy(*self._keys).agg(F.max_by(row, "version").alias("row")).select("row.*")
+        latest = F.max_by(F.struct(*self._columns, "is_deleted"), "version")
+        return changes.groupBy(*self._keys).agg(latest.alias("latest")).select("latest.*")

@@ -30,7 +30,8 @@ def latest_interactions_table(spark: SparkSession, folder: str) -> KeyedTable:
 
 def recommendations_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The table that `stream_refresh_recommendations` keeps: one list of `entries` per user."""
-    schema = "user_id bigint, entries array<struct<list_position int, book_id bigint, score double>>"
+    entry = "struct<list_position int, book_id bigint, score double>"
+    schema = f"user_id bigint, entries array<{entry}>"
     return KeyedTable(spark, f"{folder}/recommendations", schema, ["user_id"])
 
 
@@ -41,7 +42,7 @@ def stream_latest_interactions(
     files_per_batch: int | None = None,
     interval: str | None = None,
 ) -> DataFrame:
-    """Keep the current values of every pair from a feed with late, repeated and deleting updates."""
+    """Keep every pair's current values from a feed with late, repeated and deleting updates."""
     folder = output_folder(spark, output_dir, "stream_latest_interactions")
     table = latest_interactions_table(spark, folder)
     feed = read_stream(spark, data_dir, "interaction_updates", files_per_batch)
@@ -75,11 +76,9 @@ def stream_refresh_recommendations(
             initial.join(users, "user_id", "left_semi"), changed, PAIR, "left_anti"
         )
         shelves = unchanged.unionByName(changed.where("shelved").select(*PAIR))
-        renewed = (
-            recommend(FactorModel(users, model.books), k, exclude=shelves)
-            .groupBy("user_id")
-            .agg(F.expr("sort_array(collect_list(struct(list_position, book_id, score))) AS entries"))
-        )
+        listed = recommend(FactorModel(users, model.books), k, exclude=shelves)
+        entries = F.expr("sort_array(collect_list(struct(list_position, book_id, score)))")
+        renewed = listed.groupBy("user_id").agg(entries.alias("entries"))
         lists.commit(users.join(renewed, "user_id", "left"), batch_id)
 
     feed = read_stream(spark, data_dir, "interaction_updates", files_per_batch)

@@ -29,6 +29,12 @@ def write_rows(folder: Path | str, name: str, rows: list[tuple], part: str | Non
     pq.write_table(pa.Table.from_pylist(records, schema), path)
 
 
+def write_model(folder: Path, users: np.ndarray, books: np.ndarray, user_bias: float = 0.0) -> None:
+    """Store a model whose ids are the row numbers of the two feature matrices."""
+    for name, matrix, bias in (("user_factors", users, user_bias), ("book_factors", books, 0.0)):
+        write_rows(folder, name, [(key, row, bias) for key, row in enumerate(matrix.tolist())])
+
+
 def run_sql(statement: str, *folders: Path | str) -> pa.Table:
     """Run a statement in DuckDB over the folders' tables. A later folder overrides an earlier."""
     with duckdb.connect() as connection:
@@ -48,7 +54,7 @@ def rows_of(frame: DataFrame) -> list[tuple]:
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal column names, types and rows in any order, with floats equal to within 1e-9."""
-    left, right = (_in_order(t.toArrow() if isinstance(t, DataFrame) else t) for t in (actual, expected))
+    left, right = _in_order(actual), _in_order(expected)
     assert left.column_names == right.column_names
     assert left.num_rows == right.num_rows
     for name in left.column_names:
@@ -64,7 +70,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             assert found.equals(wanted), name
 
 
-def _in_order(table: pa.Table) -> pa.Table:
+def _in_order(rows: DataFrame | pa.Table) -> pa.Table:
+    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     plain = [field for field in table.schema if not pa.types.is_list(field.type)]
     floats_last = sorted(plain, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in floats_last])
