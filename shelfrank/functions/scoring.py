@@ -31,9 +31,7 @@ def best_books(queries: pa.Table, books: pa.Table, k: int) -> pa.Table:
     lowest = np.finfo(float).min
     listed, listed_scores = [], []
     for row, scores in _score_rows(queries, query_vectors, book_ids, vectors):
-        floor = floors[row]
-        if floor == -np.inf and len(scores) > k:
-            floor = np.partition(scores, -k)[-k]
+        floor = floors[row] if floors[row] > -np.inf else _floor_of_best(scores, k)
         near = np.flatnonzero(scores >= max(floor - slacks[row], lowest))
         # Summed left to right, a score is the same in every tile and equals that of a join.
         exact = (vectors[near] * query_vectors[row]).cumsum(axis=1)[:, -1]
@@ -93,6 +91,14 @@ def count_wins(queries: pa.Table, books: pa.Table) -> pa.Table:
     return pa.table({"id": queries["id"], "wins": wins, "pairs": pairs})
 
 
+def _floor_of_best(scores: np.ndarray, k: int) -> float:
+    """A value at or just below the k-th best score, from the maxima of a few times `k` groups."""
+    groups = max(4 * k, 256)
+    if len(scores) > groups:
+        scores = scores[: len(scores) // groups * groups].reshape(-1, groups).max(axis=0)
+    return np.partition(scores, -k)[-k] if len(scores) > k else -np.inf
+
+
 def _score_rows(
     queries: pa.Table, query_vectors: np.ndarray, book_ids: np.ndarray, vectors: np.ndarray
 ) -> Iterator[tuple[int, np.ndarray]]:

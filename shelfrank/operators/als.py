@@ -20,6 +20,7 @@ from shelfrank.operators.rating_blocks import RatingBlocks
 from shelfrank.operators.ratings import OTHER_SIDE, SIDES
 from shelfrank.session import concurrently
 from shelfrank.sources.scratch import discard, materialize
+from shelfrank.sources.tables import small_table
 
 RANK = 25
 REG = 0.1
@@ -27,9 +28,12 @@ ITERATIONS = 5
 
 # Lineage is cut this often, which bounds what a lost executor makes Spark compute again.
 _ITERATIONS_PER_CUT = 5
+_COURSE_SCHEMA = (
+    "iteration_no int, objective double, train_rmse double, validation_rmse double, is_best boolean"
+)
 
 
-class Iteration(NamedTuple):
+class _Iteration(NamedTuple):
     iteration_no: int
     objective: float
     train_rmse: float | None
@@ -107,27 +111,27 @@ def refit_until_converged(
     reg: float = REG,
     min_gain: float = 0.001,
     max_iterations: int = 20,
-) -> tuple[list[Iteration], Iteration, FactorModel]:
+) -> tuple[DataFrame, FactorModel]:
     """Iterate as `refit` does until validation RMSE falls by less than `min_gain`.
 
-    Returns the figures of all iterations, those of the best one, and the best one's model.
+    Returns a table with the figures of every iteration, and the model of the one that `is_best`.
     """
     blocks, books, rank = _warm_start(train, book_factors)
-    course: list[Iteration] = []
+    course: list[_Iteration] = []
     best, best_factors = None, ()
     for number in range(1, max_iterations + 1):
         users, books = _alternate(blocks, books, rank, [reg], 1)
         current = _measure(number, users, books, rank, reg, train, validation)
         course.append(current)
-        if best is None or current.validation_rmse < best.validation_rmse:
+        gain = math.inf if best is None else best.validation_rmse - current.validation_rmse
+        if gain > 0:
             for table in best_factors:
                 discard(table)
             best, best_factors = current, (users, books)
-        if current.validation_rmse is None:
+        if gain < min_gain or current.validation_rmse is None:
             break
-        if number > 1 and course[-2].validation_rmse - current.validation_rmse < min_gain:
-            break
-    return course, best, _as_model(*best_factors, rank)
+    rows = [(*iteration, iteration is best) for iteration in course]
+    return small_table(train.sparkSession, rows, _COURSE_SCHEMA), _as_model(*best_factors, rank)
 
 
 def fold_in(model: FactorModel, ratings: DataFrame, reg: float = REG) -> DataFrame:
@@ -201,7 +205,7 @@ def _measure(
     reg: float,
     train: DataFrame,
     validation: DataFrame,
-) -> Iteration:
+) -> _Iteration:
     model = _as_model(users, books, rank)
     size = F.col("n_ratings") * dot("features", "features", range(rank))
     summaries = (
@@ -213,4 +217,4 @@ def _measure(
         train.sparkSession, lambda summary: summary.first(), summaries
     )
     train_rmse = math.sqrt(squared_error / n_rows) if n_rows else None
-    return Iteration(number, squared_error + reg * total_size, train_rmse, validation_rmse)
+    return _Iteration(number, squared_error + reg * total_size, train_rmse, validation_rmse)

@@ -7,10 +7,11 @@ from shelfrank.functions.scoring import count_wins
 from shelfrank.operators.joins import join_summary
 from shelfrank.operators.model import FactorModel
 from shelfrank.operators.ranking import first_rows
-from shelfrank.operators.retrieval import top_k
+from shelfrank.operators.retrieval import list_rows, top_k
 from shelfrank.operators.shortlists import approximate_top_k
 from shelfrank.operators.tiles import over_tiles, shard_count, spread_for_copying, with_hidden_books
 from shelfrank.session import concurrently, task_size
+from shelfrank.sources.scratch import materialize
 
 # Against half this many negatives, the standard error of a user's AUC is at most 0.01.
 AUC_SAMPLE_SIZE = 5000
@@ -21,21 +22,24 @@ def recommend(model: FactorModel, k: int, exclude: DataFrame | None = None) -> D
 
     Ties go to the lower book id. The pairs in `exclude` are never listed.
     """
-    hidden = None if exclude is None else _as_hidden(exclude)
-    found = top_k(_user_queries(model), _book_vectors(model), k, hidden)
-    return found.withColumnRenamed("id", "user_id")
+    return list_rows(_search(model, k, exclude)).withColumnRenamed("id", "user_id")
+
+
+def recommended_ids(model: FactorModel, k: int, exclude: DataFrame | None = None) -> DataFrame:
+    """The lists of `recommend` as one row per user: `user_id` and the array `book_ids`."""
+    return _search(model, k, exclude).selectExpr("id AS user_id", "book_ids")
 
 
 def recommend_approximately(model: FactorModel, k: int) -> DataFrame:
     """Like `recommend`, but scores only a shortlist per user and so misses a few good books."""
     found = approximate_top_k(_user_queries(model), _book_vectors(model), k)
-    return found.withColumnRenamed("id", "user_id")
+    return list_rows(found).withColumnRenamed("id", "user_id")
 
 
 def similar_books(book_factors: DataFrame, k: int) -> DataFrame:
     """Nearly the `k` other books of highest cosine `similarity`, for each non-zero vector."""
     # Scaling by the largest feature first keeps the squares from overflowing or vanishing.
-    directions = (
+    directions = materialize(
         book_factors.selectExpr(
             "book_id", "features", "greatest(array_max(features), -array_min(features)) AS largest"
         )
@@ -46,7 +50,7 @@ def similar_books(book_factors: DataFrame, k: int) -> DataFrame:
     )
     queries = directions.selectExpr("book_id AS id", "vector", "0D AS offset")
     others = (
-        approximate_top_k(queries, directions, k + 1)
+        list_rows(approximate_top_k(queries, directions, k + 1))
         .where("id != book_id")
         .selectExpr("id AS book_id", "book_id AS similar_book_id", "score AS similarity")
     )
@@ -100,6 +104,11 @@ def estimate_auc_per_user(
     return counts.join(_compare(model, routed, _as_hidden(positives), loads), "user_id", "left")
 
 
+def _search(model: FactorModel, k: int, exclude: DataFrame | None) -> DataFrame:
+    hidden = None if exclude is None else _as_hidden(exclude)
+    return top_k(_user_queries(model), _book_vectors(model), k, hidden)
+
+
 def _user_queries(model: FactorModel) -> DataFrame:
     return model.users.selectExpr(
         "user_id AS id", "array_append(features, 1D) AS vector", "bias AS offset"

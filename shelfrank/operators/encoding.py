@@ -1,10 +1,7 @@
-"""Gap-free integer codes for ids and ratings.
-
-A dictionary is a table of `field`, `value` and `code`. It is as large as the set of ids, so it
-stays distributed, where MLlib's `StringIndexer` would collect it.
-"""
+"""Gap-free integer codes for ids and ratings."""
 
 from collections.abc import Mapping, Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,57 +9,60 @@ from pyspark.sql import functions as F
 from shelfrank.operators.numbering import number_rows
 from shelfrank.sources.scratch import materialize
 
-DICTIONARY_SCHEMA = "field string, value bigint, code bigint"
+ENTRIES_SCHEMA = "field string, value bigint, code bigint"
 BY_VALUE = ("value",)
 # Ties go by decimal text, as in StringIndexer.
 BY_FREQUENCY = ("-n_rows", "string(value)")
 
+MAX_BROADCAST_ENTRIES = 100_000
 
-def build_dictionary(
-    rows: DataFrame, fields: Sequence[str], order: Sequence[str] = BY_VALUE
-) -> DataFrame:
-    """Code the distinct values of each integer column in `fields` from 0, in the given order."""
-    return _number(_count_values(rows, fields), order)
 
+class Dictionary:
+    """A stored table of `field`, `value` and `code`.
 
-def new_entries(dictionary: DataFrame, rows: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Entries for the values that the dictionary lacks, continuing its codes in value order."""
-    unknown = _count_values(rows, fields).join(dictionary, ["field", "value"], "left_anti")
-    sizes = dictionary.groupBy("field").agg(F.count("*").alias("size"))
-    return (
-        _number(unknown, BY_VALUE)
-        .join(F.broadcast(sizes), "field", "left")
-        .selectExpr("field", "value", "code + coalesce(size, 0) AS code")
-    )
+    It is as large as the set of ids, so it stays distributed, where MLlib's `StringIndexer` would
+    collect it. A field with few values, such as the rating, is looked up without a shuffle.
+    """
 
+    def __init__(self, entries: DataFrame):
+        self.entries = entries
 
-def dictionary_sizes(dictionary: DataFrame) -> dict[str, int]:
-    """The number of codes per field, which is the shape of the matrix that they index."""
-    return dict(dictionary.groupBy("field").count().collect())
+    @cached_property
+    def sizes(self) -> dict[str, int]:
+        """The number of codes per field, which is the shape of the matrix that they index."""
+        return dict(self.entries.groupBy("field").count().collect())
 
+    def encode(self, rows: DataFrame, code_columns: Mapping[str, str]) -> DataFrame:
+        """Add each field's code under the name it maps to; null for a value without a code."""
+        for field, code in code_columns.items():
+            rows = rows.join(self._lookup(field, code), field, "left").select(*rows.columns, code)
+        return rows
 
-def encode(rows: DataFrame, dictionary: DataFrame, code_columns: Mapping[str, str]) -> DataFrame:
-    """Add each field's code under the name it maps to; null for a value without a code."""
-    for field, code in code_columns.items():
-        rows = rows.join(_entries(dictionary, field, code), field, "left").select(
-            *rows.columns, code
-        )
-    return rows
+    def decode(self, rows: DataFrame, code_columns: Mapping[str, str]) -> DataFrame:
+        """The inverse of `encode`: add each field, looked up from its code column."""
+        for field, code in code_columns.items():
+            rows = rows.join(self._lookup(field, code), code, "left").select(*rows.columns, field)
+        return rows
 
+    def new_entries(self, rows: DataFrame, fields: Sequence[str]) -> DataFrame:
+        """Entries for the values without a code, continuing the codes in the order of value."""
+        unknown = _count_values(rows, fields).join(self.entries, ["field", "value"], "left_anti")
+        sizes = " ".join(f"WHEN '{field}' THEN {self.sizes.get(field, 0)}" for field in fields)
+        continued = F.expr(f"code + CASE field {sizes} END")
+        return _number(unknown, BY_VALUE).withColumn("code", continued)
 
-def decode(rows: DataFrame, dictionary: DataFrame, code_columns: Mapping[str, str]) -> DataFrame:
-    """The inverse of `encode`: add each field, looked up from its code column."""
-    for field, code in code_columns.items():
-        rows = rows.join(_entries(dictionary, field, code), code, "left").select(
-            *rows.columns, field
+    def _lookup(self, field: str, code: str) -> DataFrame:
+        table = self.entries.where(F.col("field") == field).selectExpr(
+            f"value AS {field}", f"code AS {code}"
         )
-    return rows
+        return F.broadcast(table) if self.sizes.get(field, 0) <= MAX_BROADCAST_ENTRIES else table
 
 
-def _entries(dictionary: DataFrame, field: str, code: str) -> DataFrame:
-    return dictionary.where(F.col("field") == field).selectExpr(
-        f"value AS {field}", f"code AS {code}"
-    )
+def assign_codes(
+    rows: DataFrame, fields: Sequence[str], order: Sequence[str] = BY_VALUE
+) -> DataFrame:
+    """Dictionary entries that code each integer column's values from 0, in the given order."""
+    return _number(_count_values(rows, fields), order)
 
 
 def _count_values(rows: DataFrame, fields: Sequence[str]) -> DataFrame:

@@ -7,6 +7,7 @@ measured size is small; otherwise it shuffles both and splits the partitions of
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def join_summary(
@@ -15,9 +16,11 @@ def join_summary(
     """Join rows with a table that has just been aggregated by the join key.
 
     Left alone, Spark finishes the aggregate inside the join's stage, and then it cannot split a
-    hot partition. Rebalancing the summary, the small side, gives the join shuffles of its own.
+    hot partition. Dealing out the summary, the small side, gives the join shuffles of its own. It
+    is dealt by key, so a task that is run again sends every row where it sent it before.
     """
-    return rows.join(summary.hint("rebalance"), on if isinstance(on, str) else list(on), how)
+    keys = [on] if isinstance(on, str) else list(on)
+    return rows.join(summary.repartition(F.xxhash64(*keys)), keys, how)
 
 
 def with_external_id(rows: DataFrame, id_map: DataFrame, side: str) -> DataFrame:

@@ -6,11 +6,11 @@ order into slices. The window runs per group and slice, and each slice adds the
 before it. The rows are shuffled once, and the result is exact wherever the cuts fall.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.session import shuffle_partitions, task_size
@@ -113,64 +113,69 @@ def _sum_by_slice(
     order: Sequence[str],
     totals: Mapping[str, str],
 ) -> DataFrame:
-    sliced, large = _slice(placed, cuts)
+    sliced = _with_slice(placed, cuts)
     is_copied = F.col("_slice").isin(cuts.copied)
+    tallies = _tally_slices(sliced.where("_slice >= 0"), keys, totals, is_copied)
     summed = _sum_in_window(sliced.where(~is_copied), [*keys, "_slice"], order, totals)
     if cuts.copied:
-        summed = summed.unionByName(_sum_over_copies(large.where(is_copied), totals))
-
-    # There are at most three tallies per cut, and the number of cuts is bounded by the sample.
-    tallies = large.groupBy(*keys, "_slice").agg(
-        F.expr("count(*) AS _group_rows"),
-        *[F.expr(f"sum({term}) AS _before_{name}") for name, term in totals.items()],
-    )
-    offsets = _offsets(tallies, keys, [f"_before_{name}" for name in totals])
+        copies = _sum_over_copies(tallies.where(is_copied), totals)
+        summed = summed.unionByName(copies.select(*summed.columns))
+    # There are at most three tallies per cut, and the size of the sample bounds the cuts.
+    offsets = tallies.select(*keys, "_slice", "_group_rows", *[f"_before_{x}" for x in totals])
     return summed.join(F.broadcast(offsets), [*keys, "_slice"], "left").withColumns(
         {name: F.expr(f"{name} + coalesce(_before_{name}, 0)") for name in totals}
         | {"_rows": F.expr("coalesce(_group_rows, _rows)")}
     )
 
 
-def _slice(placed: DataFrame, cuts: _Cuts) -> tuple[DataFrame, DataFrame]:
-    """All rows with their `_slice`, found by binary search, and those of the large groups alone."""
+def _with_slice(placed: DataFrame, cuts: _Cuts) -> DataFrame:
+    """Replace each row's place by its `_slice`, found by binary search; -1 outside large groups."""
     places_type = f"array<{placed.schema['_place'].dataType.simpleString()}>"
-    rows = placed.withColumn(
-        "_places", F.from_json(F.lit(f"[{','.join(cuts.places)}]"), places_type)
-    )
-    steps = ", ".join(str(2**bit) for bit in reversed(range(len(cuts.places).bit_length())))
-    found = f"""aggregate(
-        array({steps}), 0,
-        (i, step) -> if(get(_places, i + step - 1) < _place, i + step, i),
-        i -> 2 * i + int(get(_places, i) <=> _place))"""
     is_large = f"xxhash64(_place.key) IN ({', '.join(f'{key}L' for key in cuts.key_hashes)})"
-    columns = placed.drop("_place").columns
-    return (
-        rows.selectExpr(*columns, f"if({is_large}, {found}, 0) AS _slice"),
-        rows.where(is_large).selectExpr(*columns, f"{found} AS _slice"),
+    rows = placed.select(
+        "*",
+        F.from_json(F.lit(f"[{','.join(cuts.places)}]"), places_type).alias("_places"),
+        F.expr(f"if({is_large}, 0, NULL) AS _i"),
     )
+    for bit in reversed(range(len(cuts.places).bit_length())):
+        advance = f"_i + if(get(_places, _i + {2**bit - 1}) < _place, {2**bit}, 0)"
+        rows = rows.withColumn("_i", F.expr(advance))
+    found = "coalesce(2 * _i + int(get(_places, _i) <=> _place), -1)"
+    # A generator keeps later filters from being pushed into the search and repeating its steps.
+    return rows.selectExpr("* EXCEPT (_place, _places, _i)", f"explode(array({found})) AS _slice")
 
 
-def _offsets(tallies: DataFrame, keys: Sequence[str], sums: Sequence[str]) -> DataFrame:
-    """Turn the sums of each slice into those of the slices before it, and rows into group sizes."""
-    table = tallies.toArrow().to_pandas().sort_values("_slice")
-    groups = table.groupby(list(keys) or (lambda _: 0))
-    table[sums] = groups[sums].cumsum() - table[sums]
-    table["_group_rows"] = groups["_group_rows"].transform("sum")
-    return small_table(tallies.sparkSession, table.itertuples(index=False), tallies.schema.toDDL())
-
+def _tally_slices(
+    sliced: DataFrame, keys: Sequence[str], totals: Mapping[str, str], is_copied: Column
+) -> DataFrame:
+    """Per group and slice: the sizes of both, and the totals of the earlier slices.
 
-def _sum_over_copies(copies: DataFrame, totals: Mapping[str, str]) -> DataFrame:
-    """No cut can separate equal rows, so count them and generate them again in parallel chunks."""
+    The other columns of a row are kept for slices of copies, and are null otherwise.
+    """
+    sums = {f"_before_{name}": term for name, term in totals.items()}
+    others = [F.when(is_copied, F.col(x)).alias(x) for x in sliced.drop(*keys, "_slice").columns]
+    counted = sliced.groupBy(*keys, "_slice", *others).agg(
+        F.expr("count(*) AS _rows"),
+        *[F.expr(f"sum({term}) AS {name}") for name, term in sums.items()],
+    )
+    groups = defaultdict(list)
+    for tally in counted.toArrow().sort_by("_slice").to_pylist():
+        groups[tuple(tally[key] for key in keys)].append(tally)
+    rows = []
+    for tallies in groups.values():
+        group_rows, before = sum(tally["_rows"] for tally in tallies), dict.fromkeys(sums, 0)
+        for tally in tallies:
+            rows.append((*(tally | before).values(), group_rows))
+            before = {name: before[name] + tally[name] for name in sums}
+    return small_table(sliced.sparkSession, rows, f"{counted.schema.toDDL()}, _group_rows bigint")
+
+
+def _sum_over_copies(tallies: DataFrame, totals: Mapping[str, str]) -> DataFrame:
+    """No cut can separate equal rows, so generate them again from their count, in chunks."""
     chunk_end = f"least(_first + {COPIES_PER_CHUNK - 1}, _rows)"
     return (
-        copies.groupBy(*copies.columns)
-        .agg(F.expr("count(*) AS _rows"))
-        .selectExpr("*", f"explode(sequence(1L, _rows, {COPIES_PER_CHUNK})) AS _first")
-        .repartition(shuffle_partitions(copies.sparkSession), "_slice", "_first")
+        tallies.selectExpr("*", f"explode(sequence(1L, _rows, {COPIES_PER_CHUNK})) AS _first")
+        .repartition(shuffle_partitions(tallies.sparkSession))
         .selectExpr("*", f"explode(sequence(_first, {chunk_end})) AS _copy")
-        .selectExpr(
-            *copies.columns,
-            "_rows",
-            *[f"_copy * ({term}) AS {name}" for name, term in totals.items()],
-        )
+        .selectExpr("*", *[f"_copy * ({term}) AS {name}" for name, term in totals.items()])
     )

@@ -24,13 +24,14 @@ def first_rows(
     return rows.selectExpr("*", f"{position} AS {name}").where(f"{name} <= {k:d}")
 
 
-def top_ranked(rows: DataFrame, by: str, k: int = LIST_LENGTH) -> DataFrame:
+def top_ranked(rows: DataFrame, by: str, k: int = LIST_LENGTH, copies: str = "1") -> DataFrame:
     """The rows whose `rank` among their user's, by descending column `by`, is at most `k`.
 
     Ties share a rank and all stay, so any number of rows can remain. Ranks are therefore worked
-    out on the counts of a user's `k` best distinct values and joined back.
+    out on the counts of a user's `k` best distinct values and joined back. `copies` is SQL for
+    the number of rows that each row stands for.
     """
-    levels = rows.groupBy("user_id", by).agg(F.count("*").alias("_tied"))
+    levels = rows.groupBy("user_id", by).agg(F.expr(f"sum({copies}) AS _tied"))
     rank = f"sum(_tied) OVER (PARTITION BY user_id ORDER BY {by} DESC) - _tied + 1"
     ranks = (
         first_rows(levels, ["user_id"], f"{by} DESC", k)
@@ -55,8 +56,8 @@ def top_lists(rows: DataFrame, by: str, k: int = LIST_LENGTH) -> DataFrame:
     Repeats travel as counts and are expanded last, but the finished array is a single value
     however many rows tie. `top_positions` gives the same lists without that limit.
     """
-    top = top_ranked(rows.select("user_id", "book_id", by), by, k)
-    runs = top.groupBy("user_id", "rank", by, "book_id").agg(F.count("*").alias("copies"))
+    counted = rows.groupBy("user_id", "book_id", by).agg(F.count("*").alias("copies"))
+    runs = top_ranked(counted, by, k, "copies")
     in_order = "sort_array(collect_list(struct(rank, book_id, copies)))"
     books = f"flatten(transform({in_order}, run -> array_repeat(run.book_id, int(run.copies))))"
     return runs.groupBy("user_id").agg(

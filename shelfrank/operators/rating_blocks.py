@@ -22,7 +22,7 @@ from shelfrank.functions.least_squares import (
     solve_equations,
 )
 from shelfrank.operators.ratings import OTHER_SIDE, SIDES, by_side
-from shelfrank.session import concurrently, task_size
+from shelfrank.session import MAX_TASKS, concurrently, task_size
 from shelfrank.sources.scratch import discard, materialize
 
 # Below this many pairs a task costs more to start than to run.
@@ -62,6 +62,7 @@ class RatingBlocks:
             placed = self._place(placed, side, degrees.where(f"degree > {piece_size}"), piece_size)
         lists = concurrently(spark, lambda side: materialize(_partner_lists(placed, side)), SIDES)
         self._lists = dict(zip(SIDES, lists, strict=True))
+        self._cut_ids = {side: materialize(_cut_ids(self._lists[side])) for side in self._cut_sides}
         discard(pairs)
 
     def ids(self, side: str) -> DataFrame:
@@ -69,9 +70,7 @@ class RatingBlocks:
         lists = self._lists[side]
         if side not in self._cut_sides:
             return lists.select("id", "routes")
-        cut = lists.where("is_piece").select("id").distinct()
-        whole = lists.where("NOT is_piece").select("id", "routes")
-        return whole.unionByName(cut.selectExpr("id", self._all_routes))
+        return lists.where("NOT is_piece").select("id", "routes").unionByName(self._cut_ids[side])
 
     def solve(self, side: str, known: DataFrame, rank: int, regs: Sequence[float]) -> DataFrame:
         """The best vectors of one side, given the `known` vectors of the other.
@@ -94,14 +93,11 @@ class RatingBlocks:
             return solved.drop("is_piece")
         solved = materialize(solved)
         whole = solved.where("NOT is_piece").drop("is_piece")
-        return whole.unionByName(self._solve_cut_ids(solved.where("is_piece"), rank))
-
-    @property
-    def _all_routes(self) -> str:
-        return f"sequence(0, {self.n_blocks - 1}) AS routes"
+        cut = _solve_cut_ids(solved.where("is_piece"), rank).join(self._cut_ids[side], "id")
+        return whole.unionByName(cut)
 
     def _by_block(self, rows: DataFrame):
-        return rows.repartitionById(self.n_blocks, "block").groupBy("block")
+        return rows.repartitionById(min(self.n_blocks, MAX_TASKS), "block").groupBy("block")
 
     def _place(self, pairs: DataFrame, side: str, wide: DataFrame, piece_size: int) -> DataFrame:
         """Add the block in which each pair serves `side`, and whether it lies in a piece there."""
@@ -120,19 +116,6 @@ class RatingBlocks:
             f"pieces > 1 AS {side}_is_cut",
         )
 
-    def _solve_cut_ids(self, pieces: DataFrame, rank: int) -> DataFrame:
-        terms = (
-            pieces.selectExpr("id", "n_ratings", "posexplode(features) AS (position, term)")
-            .groupBy("id", "position")
-            .agg(F.expr("sum(term) AS term"), F.expr("sum(n_ratings) AS n_ratings"))
-        )
-        equations = terms.groupBy("id", "n_ratings").agg(
-            F.expr("sort_array(collect_list(struct(position, term))).term AS equations")
-        )
-        return equations.mapInArrow(
-            partial(_solve_sums, rank=rank), "id bigint, n_ratings bigint, features array<double>"
-        ).selectExpr("*", self._all_routes)
-
 
 def _partner_lists(placed: DataFrame, side: str) -> DataFrame:
     """One row per id and block. The piece size bounds its lists."""
@@ -158,6 +141,29 @@ def _partner_lists(placed: DataFrame, side: str) -> DataFrame:
     )
 
 
+def _cut_ids(lists: DataFrame) -> DataFrame:
+    return (
+        lists.where("is_piece")
+        .selectExpr("id", "explode(routes) AS route")
+        .groupBy("id")
+        .agg(F.collect_set("route").alias("routes"))
+    )
+
+
+def _solve_cut_ids(pieces: DataFrame, rank: int) -> DataFrame:
+    terms = (
+        pieces.selectExpr("id", "n_ratings", "posexplode(features) AS (position, term)")
+        .groupBy("id", "position")
+        .agg(F.expr("sum(term) AS term"), F.expr("sum(n_ratings) AS n_ratings"))
+    )
+    equations = terms.groupBy("id", "n_ratings").agg(
+        F.expr("sort_array(collect_list(struct(position, term))).term AS equations")
+    )
+    return equations.mapInArrow(
+        partial(_solve_sums, rank=rank), "id bigint, n_ratings bigint, features array<double>"
+    )
+
+
 def _solve_block(lists: pa.Table, known: pa.Table, regs: Sequence[float]) -> pa.Table:
     """Vectors for the block's whole ids. For a piece, `features` holds its normal equations."""
     heads = lists.select(["id", "routes", "n_ratings", "is_piece"])

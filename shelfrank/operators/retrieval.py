@@ -4,8 +4,8 @@ A catalogue larger than one shard is ordered by how well a book can score for a
 queries first search the leading shard. The k-th best score found there is a floor, and a query
 visits another shard only if an upper bound on that shard's scores reaches it.
 
-Queries have an `id`, a `vector` and an `offset` that is added to their scores. Books have a
-`book_id` and a `vector`. Results have `id`, `list_position`, `book_id` and `score`.
+Queries have an `id`, a `vector` and an `offset` that `list_rows` adds to scores. Books have a
+`book_id` and a `vector`. The result has one row per query, with the lists `book_ids` and `scores`.
 """
 
 import math
@@ -68,7 +68,7 @@ def top_k(
     everyone = queries.selectExpr("*", "0 AS shard", f"{NO_FLOOR} AS floor")
     if n_shards == 1 or not n_queries:
         whole = books.selectExpr("*", "0 AS shard")
-        return list_rows(search_shards(everyone, whole, {0: n_queries}, k, hidden))
+        return search_shards(everyone, whole, {0: n_queries}, k, hidden).drop("vector")
 
     frame = _fit_frame(queries, books)
     by_reach = number_rows(frame.project(books, frame.center), [], ["-reach", "book_id"], "place")
@@ -81,7 +81,7 @@ def top_k(
     tail_books = sharded.where("shard > 0")
     routed = _route_by_bound(head, tail_books, frame, k)
     tail = search_shards(routed, tail_books, shard_loads(routed), k, hidden)
-    return list_rows(merge_shards(head.unionByName(tail.where("size(book_ids) > 0")), k))
+    return merge_shards(head.unionByName(tail.where("size(book_ids) > 0")), k)
 
 
 def search_shards(
@@ -112,6 +112,7 @@ def merge_shards(lists: DataFrame, k: int) -> DataFrame:
 
 
 def list_rows(lists: DataFrame) -> DataFrame:
+    """One row per entry: `id`, `list_position`, `book_id` and `score`, including the offset."""
     return lists.selectExpr(
         "id", "offset", "posexplode(arrays_zip(book_ids, scores)) AS (position, entry)"
     ).selectExpr(

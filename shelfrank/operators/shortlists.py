@@ -80,7 +80,7 @@ def _calibrate(
         books.sparkSession, enumerate(centroids.tolist()), "cluster int, centroid array<double>"
     )
     affinities = (
-        top_k(probes.select("id", "vector", "offset"), books, k)
+        list_rows(top_k(probes.select("id", "vector", "offset"), books, k))
         .join(probes.select("id", "cluster"), "id")
         .join(books, "book_id")
         .join(F.broadcast(centers), "cluster")
@@ -123,4 +123,4 @@ def _search_shortlists(clustered: DataFrame, shortlists: DataFrame, k: int) -> D
         "book_id", "vector", "first + int(pmod(xxhash64(book_id), shards)) AS shard"
     )
     lists = search_shards(routed, sharded, loads, k)
-    return list_rows(merge_shards(lists, k) if len(loads) > len(layout) else lists)
+    return merge_shards(lists, k) if len(loads) > len(layout) else lists.drop("vector")

@@ -14,12 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shelfrank.session import task_size
+from shelfrank.session import MAX_TASKS, task_size
 from shelfrank.sources.tables import small_table
 
 # Tables with one row per shard are collected and broadcast. Beyond this number, shards grow.
 MAX_SHARDS = 100_000
-_MAX_TASKS = 200_000
 _SMALLEST_TILE = 256
 _ROWS_PER_COPY_TASK = 2_000_000
 
@@ -35,7 +34,7 @@ def shard_loads(queries: DataFrame) -> dict[int, int]:
 
 def spread_for_copying(rows: DataFrame, rows_after: int) -> DataFrame:
     """Give a table that is about to be multiplied enough tasks for what it will become."""
-    tasks = min(rows_after // _ROWS_PER_COPY_TASK, _MAX_TASKS)
+    tasks = min(rows_after // _ROWS_PER_COPY_TASK, MAX_TASKS)
     return rows.repartition(tasks) if tasks > 1 else rows
 
 
@@ -74,7 +73,7 @@ def over_tiles(
         tiles = max(1, math.ceil(load / per_tile))
         layout.append((shard, n_tiles, tiles))
         n_tiles += tiles
-    tasks = min(max(1, math.ceil(total / per_tile), min(n_tiles, cores)), _MAX_TASKS)
+    tasks = min(max(1, math.ceil(total / per_tile), min(n_tiles, cores)), MAX_TASKS)
     tiles_of = F.broadcast(small_table(spark, layout, "shard int, first_tile int, tiles int"))
 
     lane = "xxhash64(id, piece)" if "piece" in queries.columns else "xxhash64(id)"

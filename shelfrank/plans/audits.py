@@ -4,8 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfrank.functions.draws import SAMPLE_PERCENTS
 from shelfrank.operators import profiling
-from shelfrank.plans.experiments import SAMPLE_PERCENTS
 from shelfrank.plans.inputs import (
     RATED_SQL,
     SPLITS_SQL,

@@ -5,14 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.operators.encoding import (
-    BY_FREQUENCY,
-    DICTIONARY_SCHEMA,
-    build_dictionary,
-    dictionary_sizes,
-    encode,
-    new_entries,
-)
+from shelfrank.operators.encoding import BY_FREQUENCY, ENTRIES_SCHEMA, Dictionary, assign_codes
 from shelfrank.operators.splits import held_out_rows, train_rows
 from shelfrank.operators.updates import PAIR, upserted_ratings
 from shelfrank.plans.inputs import RATED_SQL, SPLITS_SQL, load_ratings, load_splits
@@ -29,8 +22,8 @@ MATRIX_COLUMNS = {"user_id": "user_idx", "book_id": "book_idx", "rating": "ratin
 def frequency_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Code users, books and ratings by their frequency in train, alike in all splits."""
     splits = load_splits(spark, data_dir).drop("cohort")
-    dictionary = materialize(build_dictionary(train_rows(splits), [*INDEX_COLUMNS], BY_FREQUENCY))
-    return encode(splits, dictionary, INDEX_COLUMNS)
+    entries = materialize(assign_codes(train_rows(splits), [*INDEX_COLUMNS], BY_FREQUENCY))
+    return Dictionary(entries).encode(splits, INDEX_COLUMNS)
 
 
 def interaction_matrix(
@@ -43,26 +36,22 @@ def interaction_matrix(
     """
     folder = output_folder(spark, output_dir, "interaction_matrix")
     splits = load_splits(spark, data_dir)
-    dictionary = write_table(
-        build_dictionary(train_rows(splits), [*MATRIX_COLUMNS]),
-        table_path(folder, "dictionaries"),
-        partition_by=["field"],
-    )
-    unknown = encode(held_out_rows(splits), dictionary, {"rating": "code"}).where("code IS NULL")
+    entries = assign_codes(train_rows(splits), [*MATRIX_COLUMNS])
+    dictionary = Dictionary(write_table(entries, table_path(folder, "dictionaries"), ["field"]))
+    unknown = dictionary.encode(held_out_rows(splits), {"rating": "code"}).where("code IS NULL")
     report = table_path(folder, "unknown_ratings")
     if n_unknown := write_table(unknown.drop("code"), report).count():
         logger.warning("%d held-out rows have a rating unknown to train: %s", n_unknown, report)
-    shape = dictionary_sizes(dictionary)
     return (
-        encode(splits, dictionary, MATRIX_COLUMNS)
+        dictionary.encode(splits, MATRIX_COLUMNS)
         .dropna()
         .select(
             "split",
             "user_idx",
             "book_idx",
             F.col("rating_code").cast("int"),
-            F.lit(shape.get("user_id", 0)).cast("bigint").alias("n_users"),
-            F.lit(shape.get("book_id", 0)).cast("bigint").alias("n_books"),
+            F.lit(dictionary.sizes.get("user_id", 0)).cast("bigint").alias("n_users"),
+            F.lit(dictionary.sizes.get("book_id", 0)).cast("bigint").alias("n_books"),
         )
     )
 
@@ -73,11 +62,11 @@ def extend_id_index(spark: SparkSession, data_dir: str, output_dir: str | None =
     If `output_dir` already has the table `dictionaries`, only the appending is done.
     """
     folder = output_folder(spark, output_dir, "extend_id_index")
-    saved = Versions(spark, table_path(folder, "dictionaries"), DICTIONARY_SCHEMA)
+    saved = Versions(spark, table_path(folder, "dictionaries"), ENTRIES_SCHEMA)
     if not saved.numbers():
-        saved.publish(build_dictionary(load_ratings(spark, data_dir), PAIR))
+        saved.publish(assign_codes(load_ratings(spark, data_dir), PAIR))
     later = upserted_ratings(read_table(spark, data_dir, "interaction_updates"))
-    saved.publish(new_entries(saved.read_all(), later, PAIR))
+    saved.publish(Dictionary(saved.read_all()).new_entries(later, PAIR))
     return saved.read_all().selectExpr(
         "replace(field, '_id') AS side", "value AS id", "code AS idx", "version > 1 AS is_new"
     )

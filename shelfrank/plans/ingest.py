@@ -48,7 +48,9 @@ def ingest_genre_json(
         .drop("review_text")
     )
     write_table(genre_json.bad_lines(parsed), quarantine)
-    return write_table(genre_json.good_lines(parsed), table, partition_by=["genre"])
+    written = write_table(genre_json.good_lines(parsed), table, partition_by=["genre"])
+    # Spark reads a partition with an empty name back as null.
+    return written.fillna({"genre": ""})
 
 
 def convert_to_parquet(

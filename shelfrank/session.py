@@ -38,7 +38,8 @@ TASK_SIZES = {
     "queriesPerTile": 32_768,
 }
 
-CONCURRENT_JOBS = 6
+# Work that falls into more blocks or tiles than this puts several of them into each task.
+MAX_TASKS = 200_000
 
 
 def with_defaults(spark: SparkSession) -> SparkSession:
@@ -60,10 +61,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = 6
 ) -> list[Result]:
     """Run independent Spark actions side by side, so that one fills the gaps of another."""
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [
             pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
             for item in items

@@ -15,6 +15,7 @@ COLUMNS = ("genre", "user_id", "book_id", "is_read", "rating", "is_reviewed")
 
 # Fields are declared as variants because Spark would turn a number into a string without a word.
 _SCHEMA = f"array<struct<{', '.join(f'{name} variant' for name in FIELDS)}, _end string>>"
+_UNNAMED_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -30,6 +31,7 @@ def read_genre_files(spark: SparkSession, path: str) -> DataFrame:
         spark.read.text(path, recursiveFileLookup=True)
         .selectExpr(f"{_unescape('_metadata.file_path')} AS file", "value")
         .selectExpr(f"{_unescape(genre)} AS genre", "value AS raw_line")
+        .replace(_UNNAMED_PARTITION, "", "genre")
     )
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfrank.operators.catalog import recommend
 from shelfrank.operators.joins import join_summary
 from shelfrank.operators.model import FactorModel
+from shelfrank.operators.ratings import distinct_pairs
 from shelfrank.operators.updates import PAIR, latest_changes
 from shelfrank.plans.inputs import SCORE_SQL, load_model
 from shelfrank.plans.maintenance import LATEST_CHANGES_SQL, MERGED_SQL
@@ -62,7 +63,7 @@ def stream_refresh_recommendations(
     """Renew a user's `k` best unshelved books whenever their shelf changes."""
     folder = output_folder(spark, output_dir, "stream_refresh_recommendations")
     model = load_model(spark, data_dir, model_dir)
-    initial = read_table(spark, data_dir, "interactions").select(*PAIR)
+    initial = materialize(distinct_pairs(read_table(spark, data_dir, "interactions")))
     overrides = KeyedTable(
         spark, f"{folder}/shelf_changes", "user_id bigint, book_id bigint, shelved boolean", PAIR
     )

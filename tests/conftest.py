@@ -1,10 +1,13 @@
 """One Spark session and one small, hostile data set for all tests."""
 
+from contextlib import ExitStack
+
 import pytest
 from pyspark.sql import SparkSession
 
 from shelfrank.session import with_defaults
 from tests.odd_tables import write_odd_tables
+from tests.support import AS_IF_LARGE, settings
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +20,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -29,34 +33,13 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def configure(spark):
     """A function that changes session settings until the end of the test."""
-    earlier = {}
-
-    def change(settings: dict) -> None:
-        for key, value in settings.items():
-            earlier.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in earlier.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as stack:
+        yield lambda values: stack.enter_context(settings(spark, values))
 
 
 @pytest.fixture
 def as_if_large(configure):
-    """Make small tables take the paths of large ones: slices, pieces, shards and no broadcast."""
-    configure(
-        {
-            "spark.shelfrank.rowsPerGroup": 20,
-            "spark.shelfrank.pairsPerBlock": 600,
-            "spark.shelfrank.pairsPerPiece": 35,
-            "spark.shelfrank.booksPerShard": 130,
-            "spark.shelfrank.queriesPerTile": 40,
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-        }
-    )
+    configure(AS_IF_LARGE)
 
 
 @pytest.fixture(params=["small", "large"])

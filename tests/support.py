@@ -1,18 +1,45 @@
 """Helpers shared by the tests."""
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfrank.sources.tables import SCHEMAS, table_path
 
+# Makes small tables take the paths of large ones: slices, pieces, shards and no broadcast.
+AS_IF_LARGE = {
+    "spark.shelfrank.rowsPerGroup": 20,
+    "spark.shelfrank.pairsPerBlock": 600,
+    "spark.shelfrank.pairsPerPiece": 35,
+    "spark.shelfrank.booksPerShard": 130,
+    "spark.shelfrank.queriesPerTile": 40,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict) -> Iterator[None]:
+    earlier = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
 
 def data_folder(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)

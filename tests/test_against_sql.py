@@ -1,38 +1,40 @@
 """Every job that has a SQL statement returns what the statement does."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from shelfrank.cli import jobs
 from shelfrank.sources.tables import SCHEMAS
-from tests.support import assert_same_rows, data_folder, run_sql, write_rows
+from tests.support import AS_IF_LARGE, assert_same_rows, data_folder, run_sql, settings, write_rows
 
-CASES = [
-    pytest.param(job, statement, id=name)
-    for name, job in jobs().items()
+JOBS = jobs()
+STATEMENTS = {
+    name: statement
+    for name, job in JOBS.items()
     if (statement := getattr(inspect.getmodule(job), f"{name.upper()}_SQL", None))
-]
+}
 
-pytestmark = pytest.mark.parametrize(("job", "statement"), CASES)
 
+@pytest.fixture(scope="module", params=["sample", "odd_as_if_large", "empty"])
+def runs(request, spark, odd_dir, tmp_path_factory):
+    """A folder of tables and every job's outcome on it. Jobs run side by side to save time."""
+    if request.param == "empty":
+        folder = str(tmp_path_factory.mktemp("empty_tables"))
+        for table in SCHEMAS:
+            write_rows(folder, table, [])
+    else:
+        folder = data_folder("sf0.001") if request.param == "sample" else odd_dir
 
-@pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory) -> str:
-    folder = tmp_path_factory.mktemp("empty_tables")
-    for name in SCHEMAS:
-        write_rows(folder, name, [])
-    return str(folder)
+    def run(name: str):
+        return JOBS[name](spark, folder).toArrow()
 
+    with settings(spark, AS_IF_LARGE if folder == odd_dir else {}), ThreadPoolExecutor(6) as pool:
+        return folder, {name: pool.submit(run, name) for name in STATEMENTS}
 
-def test_on_sample_tables(spark, job, statement):
-    folder = data_folder("sf0.001")
-    assert_same_rows(job(spark, folder), run_sql(statement, folder))
 
-
-def test_on_odd_tables_handled_as_large(spark, as_if_large, odd_dir, job, statement):
-    assert_same_rows(job(spark, odd_dir), run_sql(statement, odd_dir))
-
-
-def test_on_empty_tables(spark, empty_dir, job, statement):
-    assert_same_rows(job(spark, empty_dir), run_sql(statement, empty_dir))
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_a_job_equals_its_statement(runs, name):
+    folder, outcomes = runs
+    assert_same_rows(outcomes[name].result(), run_sql(STATEMENTS[name], folder))

@@ -1,6 +1,6 @@
 from pyspark.ml.feature import StringIndexer
 
-from shelfrank.operators.encoding import BY_FREQUENCY, build_dictionary, decode
+from shelfrank.operators.encoding import BY_FREQUENCY, Dictionary, assign_codes
 from shelfrank.plans import encoding
 from shelfrank.sources.tables import small_table, table_path
 from tests import brute_force
@@ -9,20 +9,20 @@ from tests.support import rows_of, write_rows
 
 def test_codes_by_value_are_in_numeric_order(spark):
     rows = small_table(spark, [(9,), (10,), (2,), (2,), (None,)], "x bigint")
-    assert rows_of(build_dictionary(rows, ["x"])) == [("x", 2, 0), ("x", 9, 1), ("x", 10, 2)]
+    assert rows_of(assign_codes(rows, ["x"])) == [("x", 2, 0), ("x", 9, 1), ("x", 10, 2)]
 
 
 def test_codes_by_frequency_equal_those_of_string_indexer(spark):
     rows = small_table(spark, [(x,) for x in (9, 10, 2, 2, -1, 100, 7, 7, 2**40)], "x bigint")
     labels = StringIndexer(inputCol="x", outputCol="code").fit(rows).labels
-    dictionary = build_dictionary(rows, ["x"], BY_FREQUENCY)
+    dictionary = assign_codes(rows, ["x"], BY_FREQUENCY)
     assert rows_of(dictionary.selectExpr("code", "string(value)")) == list(enumerate(labels))
 
 
 def test_decoding_the_matrix_gives_back_the_train_rows(spark, odd_dir, tmp_path):
     entries = encoding.interaction_matrix(spark, odd_dir, str(tmp_path))
-    dictionary = spark.read.parquet(table_path(str(tmp_path), "dictionaries"))
-    decoded = decode(entries.where("split = 'train'"), dictionary, encoding.MATRIX_COLUMNS)
+    dictionary = Dictionary(spark.read.parquet(table_path(str(tmp_path), "dictionaries")))
+    decoded = dictionary.decode(entries.where("split = 'train'"), encoding.MATRIX_COLUMNS)
     expected = sorted(brute_force.split(odd_dir, "train"))
     assert rows_of(decoded.select("user_id", "book_id", "rating")) == expected
 

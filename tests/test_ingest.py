@@ -105,7 +105,7 @@ def test_json_lines_are_held_to_the_declared_types(spark, odd_dir, tmp_path):
 
 
 def test_the_genre_comes_from_the_folder_or_else_the_file_name(spark, tmp_path):
-    rows = [("sci fi/100%+", "a"), ("007", "b"), ("é", "c")]
+    rows = [("sci fi/100%+", "a"), ("007", "b"), ("é", "c"), ("", "e")]
     lines = small_table(spark, rows, "genre string, raw_line string")
     lines.write.partitionBy("genre").text(str(tmp_path / "raw"))
     (tmp_path / "raw" / "young adult+5%.v2.json.gz").write_bytes(gzip.compress(b"d\n"))

@@ -82,6 +82,7 @@ def test_the_dense_core_unravels_a_long_chain(spark):
     chain = [(user, book) for user in range(2, 8) for book in (user - 1, user)]
     core = dense_core(small_table(spark, square + chain, PAIRS), min_partners=2)
     assert rows_of(core) == square
+    assert rows_of(dense_core(small_table(spark, chain[:4], PAIRS), min_partners=2)) == []
 
 
 def test_sql_sees_the_callers_tables_and_leaves_views_alone(spark, odd_dir):
