@@ -1,5 +1,8 @@
 """Asking a model about its whole catalogue: best books, similar books and AUC."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,18 +19,23 @@ from shelfrank.sources.scratch import materialize
 # Against half this many negatives, the standard error of a user's AUC is at most 0.01.
 AUC_SAMPLE_SIZE = 5000
 
+# From a model and positive pairs to a table with `user_id` and `auc`.
+AucMeasure = Callable[[FactorModel, DataFrame], DataFrame]
+
 
 def recommend(model: FactorModel, k: int, exclude: DataFrame | None = None) -> DataFrame:
     """Each user's `k` best books as `user_id`, `list_position`, `book_id` and `score`.
 
     Ties go to the lower book id. The pairs in `exclude` are never listed.
     """
-    return list_rows(_search(model, k, exclude)).withColumnRenamed("id", "user_id")
+    return list_rows(best_lists(model, k, exclude))
 
 
-def recommended_ids(model: FactorModel, k: int, exclude: DataFrame | None = None) -> DataFrame:
-    """The lists of `recommend` as one row per user: `user_id` and the array `book_ids`."""
-    return _search(model, k, exclude).selectExpr("id AS user_id", "book_ids")
+def best_lists(model: FactorModel, k: int, exclude: DataFrame | None = None) -> DataFrame:
+    """The result of `recommend` before `list_rows`: one row per user, cheap to join by user."""
+    hidden = None if exclude is None else _as_hidden(exclude)
+    found = top_k(_user_queries(model), _book_vectors(model), k, hidden)
+    return found.withColumnRenamed("id", "user_id")
 
 
 def recommend_approximately(model: FactorModel, k: int) -> DataFrame:
@@ -104,9 +112,9 @@ def estimate_auc_per_user(
     return counts.join(_compare(model, routed, _as_hidden(positives), loads), "user_id", "left")
 
 
-def _search(model: FactorModel, k: int, exclude: DataFrame | None) -> DataFrame:
-    hidden = None if exclude is None else _as_hidden(exclude)
-    return top_k(_user_queries(model), _book_vectors(model), k, hidden)
+def choose_auc(sample_size: int | None) -> AucMeasure:
+    """The exact `auc_per_user`, or its estimate from a sample of the given size."""
+    return partial(estimate_auc_per_user, sample_size=sample_size) if sample_size else auc_per_user
 
 
 def _user_queries(model: FactorModel) -> DataFrame:
@@ -159,6 +167,7 @@ def _compare(
         loads,
         count_wins,
         "id bigint, wins double, pairs double",
+        query_key=("id", "piece"),
     )
     return counts.groupBy(F.col("id").alias("user_id")).agg(
         F.expr("try_divide(sum(wins), sum(pairs)) AS auc")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from shelfrank.operators.joins import broadcast_if_few
 from shelfrank.operators.ratings import MIN_RATINGS, OTHER_SIDE, SIDES, by_side
 from shelfrank.sources.scratch import discard, materialize
 
@@ -25,21 +26,20 @@ def dense_core(pairs: DataFrame, min_partners: int = MIN_RATINGS) -> DataFrame:
     while n_weak:
         changes = degrees.where(~is_weak).withColumn("is_kept", F.lit(True))
         for side in SIDES:
-            other = OTHER_SIDE[side]
-            changes = changes.union(
-                _pairs_of(pairs, degrees.where(is_weak), side).selectExpr(
-                    f"'{other}'", f"{other}_id", "-1", "false"
-                )
-            )
+            weak = broadcast_if_few(_ids(degrees.where(is_weak), side), n_weak)
+            lost, other = pairs.join(weak, f"{side}_id", "left_semi"), OTHER_SIDE[side]
+            changes = changes.union(lost.selectExpr(f"'{other}'", f"{other}_id", "-1", "false"))
         lowered = changes.groupBy("side", "id").agg(
             F.sum("degree").alias("degree"), F.max("is_kept").alias("is_kept")
         )
         previous = degrees
         degrees, n_weak = store(lowered.where("is_kept").drop("is_kept"))
         discard(previous)
-    return _pairs_of(_pairs_of(pairs, degrees, "user"), degrees, "book").select(*pairs.columns)
+    core = pairs
+    for side in SIDES:
+        core = core.join(_ids(degrees, side), f"{side}_id", "left_semi")
+    return core.select(*pairs.columns)
 
 
-def _pairs_of(pairs: DataFrame, ids: DataFrame, side: str) -> DataFrame:
-    chosen = ids.where(f"side = '{side}'").selectExpr(f"id AS {side}_id")
-    return pairs.join(chosen, f"{side}_id", "left_semi")
+def _ids(degrees: DataFrame, side: str) -> DataFrame:
+    return degrees.where(f"side = '{side}'").selectExpr(f"id AS {side}_id")

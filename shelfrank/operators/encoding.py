@@ -6,6 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.operators.joins import broadcast_if_few
 from shelfrank.operators.numbering import number_rows
 from shelfrank.sources.scratch import materialize
 
@@ -14,8 +15,6 @@ BY_VALUE = ("value",)
 # Ties go by decimal text, as in StringIndexer.
 BY_FREQUENCY = ("-n_rows", "string(value)")
 
-MAX_BROADCAST_ENTRIES = 100_000
-
 
 class Dictionary:
     """A stored table of `field`, `value` and `code`.
@@ -55,7 +54,7 @@ class Dictionary:
         table = self.entries.where(F.col("field") == field).selectExpr(
             f"value AS {field}", f"code AS {code}"
         )
-        return F.broadcast(table) if self.sizes.get(field, 0) <= MAX_BROADCAST_ENTRIES else table
+        return broadcast_if_few(table, self.sizes.get(field, 0))
 
 
 def assign_codes(

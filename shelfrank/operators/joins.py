@@ -1,7 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-Nothing that grows with the data is ever hinted for broadcast. Spark broadcasts a side whose
-measured size is small; otherwise it shuffles both and splits the partitions of hot keys.
+A side is broadcast only if its rows were counted, or its size measured by Spark, and found small.
+Otherwise Spark shuffles both sides and splits the partitions of hot keys.
 """
 
 from collections.abc import Sequence
@@ -9,6 +9,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_ROWS = 500_000
+
+
+def broadcast_if_few(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Broadcast narrow rows that are known to be few, where Spark cannot tell from the files."""
+    return F.broadcast(rows) if n_rows <= MAX_BROADCAST_ROWS else rows
+
 
 def join_summary(
     rows: DataFrame, summary: DataFrame, on: str | Sequence[str], how: str = "inner"

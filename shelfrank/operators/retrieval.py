@@ -112,11 +112,10 @@ def merge_shards(lists: DataFrame, k: int) -> DataFrame:
 
 
 def list_rows(lists: DataFrame) -> DataFrame:
-    """One row per entry: `id`, `list_position`, `book_id` and `score`, including the offset."""
-    return lists.selectExpr(
-        "id", "offset", "posexplode(arrays_zip(book_ids, scores)) AS (position, entry)"
-    ).selectExpr(
-        "id",
+    """Replace each list by one row per entry, with `list_position`, `book_id` and `score`."""
+    entries = lists.selectExpr("*", "posexplode(arrays_zip(book_ids, scores)) AS (position, entry)")
+    return entries.selectExpr(
+        "* EXCEPT (offset, book_ids, scores, position, entry)",
         "position + 1 AS list_position",
         "entry.book_ids AS book_id",
         "entry.scores + offset AS score",

@@ -20,7 +20,7 @@ from shelfrank.functions.clusters import add_cluster, add_shortlists, fit_centro
 from shelfrank.functions.vectors import dot
 from shelfrank.operators.ranking import first_rows
 from shelfrank.operators.retrieval import NO_FLOOR, list_rows, merge_shards, search_shards, top_k
-from shelfrank.operators.tiles import MAX_SHARDS
+from shelfrank.operators.tiles import MAX_SHARDS, Subdivision
 from shelfrank.session import concurrently, task_size
 from shelfrank.sources.scratch import materialize
 from shelfrank.sources.tables import small_table
@@ -105,22 +105,9 @@ def _search_shortlists(clustered: DataFrame, shortlists: DataFrame, k: int) -> D
         spark, lambda rows: dict(rows.groupBy("cluster").count().collect()), (clustered, shortlists)
     )
     shard_size = max(task_size(spark, "booksPerShard"), sum(n_books.values()) // MAX_SHARDS)
-    layout, loads = [], {}
-    for cluster, size in sorted(n_books.items()):
-        shards = range(len(loads), len(loads) + math.ceil(size / shard_size))
-        layout.append((cluster, shards.start, len(shards)))
-        loads |= dict.fromkeys(shards, n_queries[cluster])
-    shards_of = F.broadcast(small_table(spark, layout, "cluster int, first int, shards int"))
-
-    routed = clustered.join(shards_of, "cluster").selectExpr(
-        "id",
-        "vector",
-        "offset",
-        f"{NO_FLOOR} AS floor",
-        "explode(sequence(first, first + shards - 1)) AS shard",
-    )
-    sharded = shortlists.join(shards_of, "cluster").selectExpr(
-        "book_id", "vector", "first + int(pmod(xxhash64(book_id), shards)) AS shard"
-    )
-    lists = search_shards(routed, sharded, loads, k)
-    return merge_shards(lists, k) if len(loads) > len(layout) else lists.drop("vector")
+    shards = Subdivision({cluster: math.ceil(n / shard_size) for cluster, n in n_books.items()})
+    loads = {shard: n_queries[cluster] for cluster in n_books for shard in shards.parts_of(cluster)}
+    routed = shards.copy(clustered.selectExpr("*", f"{NO_FLOOR} AS floor"), "cluster", "shard")
+    books = shards.deal(shortlists, "cluster", "shard", ["book_id"])
+    lists = search_shards(routed, books, loads, k)
+    return merge_shards(lists, k) if shards.n_parts > len(n_books) else lists.drop("vector")

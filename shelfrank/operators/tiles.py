@@ -6,7 +6,8 @@ hot spot. Neither side is broadcast or collected, and no row is ever made per qu
 """
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,15 +15,45 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shelfrank.functions.vectors import literal
 from shelfrank.session import MAX_TASKS, task_size
-from shelfrank.sources.tables import small_table
 
-# Tables with one row per shard are collected and broadcast. Beyond this number, shards grow.
+# A few numbers per shard are collected and sent to all tasks. Beyond this number, shards grow.
 MAX_SHARDS = 100_000
 _SMALLEST_TILE = 256
 _ROWS_PER_COPY_TASK = 2_000_000
 
 
+class Subdivision:
+    """Groups, numbered from 0, each cut into a given number of consecutively numbered parts.
+
+    Dealing one side of a join and copying the other spreads a large group over many tasks.
+    """
+
+    def __init__(self, parts: Mapping[int, int]):
+        sizes = (parts.get(group, 0) for group in range(max(parts, default=0) + 1))
+        self._starts = list(accumulate(sizes, initial=0))
+        self.n_parts = self._starts[-1]
+
+    def parts_of(self, group: int) -> range:
+        return range(self._starts[group], self._starts[group + 1])
+
+    def deal(self, rows: DataFrame, group: str, part: str, by: Sequence[str]) -> DataFrame:
+        """Replace column `group` by one of its parts, chosen by a hash of the columns `by`."""
+        chosen = f"_start + int(pmod(xxhash64({', '.join(by)}), _end - _start))"
+        return self._replace(rows, group, f"{chosen} AS {part}")
+
+    def copy(self, rows: DataFrame, group: str, part: str) -> DataFrame:
+        """Replace column `group` by each of its parts in turn."""
+        return self._replace(rows, group, f"explode(sequence(_start, _end - 1)) AS {part}")
+
+    def _replace(self, rows: DataFrame, group: str, part: str) -> DataFrame:
+        starts = literal(self._starts, "array<int>")
+        bounds = {"_start": F.get(starts, group), "_end": F.get(starts, F.col(group) + 1)}
+        with_parts = rows.withColumns(bounds).where("_end > _start")
+        return with_parts.selectExpr(f"* EXCEPT ({group}, _start, _end)", part)
+
+
 def shard_count(n_books: int, books_per_shard: int) -> int:
     return min(max(1, math.ceil(n_books / books_per_shard)), MAX_SHARDS)
 
@@ -59,6 +90,7 @@ def over_tiles(
     loads: Mapping[int, int],
     reduce_tile: Callable[[pa.Table, pa.Table], pa.Table],
     schema: str,
+    query_key: Sequence[str] = ("id",),
 ) -> DataFrame:
     """Call `reduce_tile(queries, books)` on each tile. Both tables have a `shard` column.
 
@@ -68,28 +100,13 @@ def over_tiles(
     cores = spark.sparkContext.defaultParallelism
     total = sum(loads.values())
     per_tile = min(task_size(spark, "queriesPerTile"), max(_SMALLEST_TILE, -(-total // cores)))
-    layout, n_tiles = [], 0
-    for shard, load in sorted(loads.items()):
-        tiles = max(1, math.ceil(load / per_tile))
-        layout.append((shard, n_tiles, tiles))
-        n_tiles += tiles
-    tasks = min(max(1, math.ceil(total / per_tile), min(n_tiles, cores)), MAX_TASKS)
-    tiles_of = F.broadcast(small_table(spark, layout, "shard int, first_tile int, tiles int"))
-
-    lane = "xxhash64(id, piece)" if "piece" in queries.columns else "xxhash64(id)"
-    dealt = queries.join(tiles_of, "shard").selectExpr(
-        *queries.columns, f"first_tile + int(pmod({lane}, tiles)) AS tile"
-    )
-    extra_rows = (n_tiles - len(layout)) * task_size(spark, "booksPerShard")
-    copied = (
-        spread_for_copying(books, extra_rows)
-        .join(tiles_of, "shard")
-        .selectExpr(
-            "book_id",
-            "vector AS book_vector",
-            "explode(sequence(first_tile, first_tile + tiles - 1)) AS tile",
-        )
-    )
+    tiles = Subdivision({shard: math.ceil(load / per_tile) for shard, load in loads.items()})
+    tasks = min(max(1, math.ceil(total / per_tile), min(tiles.n_parts, cores)), MAX_TASKS)
+
+    dealt = tiles.deal(queries, "shard", "tile", query_key)
+    extra_rows = (tiles.n_parts - len(loads)) * task_size(spark, "booksPerShard")
+    vectors = books.selectExpr("shard", "book_id", "vector AS book_vector")
+    copied = tiles.copy(spread_for_copying(vectors, extra_rows), "shard", "tile")
     result_type = StructType.fromDDL(schema)
     nothing = to_arrow_schema(result_type).empty_table()
 

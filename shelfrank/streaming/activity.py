@@ -16,7 +16,7 @@ from shelfrank.plans.inputs import COHORT_SQL, SCORE_SQL, load_model
 from shelfrank.sources.scratch import materialize
 from shelfrank.sources.storage import output_folder
 from shelfrank.streaming.keyed_table import KeyedTable
-from shelfrank.streaming.runner import for_each_batch, read_stream
+from shelfrank.streaming.runner import drop_repeats, for_each_batch, read_stream
 
 _DAILY_SUMS = ("n_ratings", "n_late", "scored_rows", "squared_error")
 
@@ -64,8 +64,8 @@ def stream_active_users(
     )
 
     def advance(batch: DataFrame, batch_id: int) -> None:
-        events = materialize(batch, session=spark)
-        updated = progress.commit(_advance_progress(progress.read(batch_id), events), batch_id)
+        arrived = materialize(batch, session=spark)
+        updated = progress.commit(_advance_progress(progress.read(batch_id), arrived), batch_id)
         entered = updated.where(F.col("n_books") >= MIN_RATINGS).withColumns(
             {"active_on": F.expr("date(array_max(earliest.changed_at))"), "cohort": cohort()}
         )
@@ -73,10 +73,9 @@ def stream_active_users(
 
     feed = read_stream(spark, data_dir, "interaction_updates", files_per_batch)
     ratings = timed_ratings(feed).select(*PAIR, "changed_at")
-    new_pairs = ratings.dropDuplicates(list(PAIR)).withColumn("n_books", F.lit(1))
-    for_each_batch(
-        new_pairs.unionByName(ratings.withColumn("n_books", F.lit(0))), advance, folder, interval
-    )
+    new_pairs = drop_repeats(ratings.select(*PAIR)).withColumn("n_books", F.lit(1))
+    events = ratings.unionByName(new_pairs, allowMissingColumns=True)
+    for_each_batch(events, advance, folder, interval)
     return active.read()
 
 
@@ -113,7 +112,8 @@ def stream_daily_rmse(
         )
 
     feed = read_stream(spark, data_dir, "interaction_updates", files_per_batch)
-    for_each_batch(timed_ratings(feed).dropDuplicates(["update_id"]), add_to_days, folder, interval)
+    ratings = timed_ratings(feed).select("update_id", *PAIR, "rating", "changed_at", "logged_at")
+    for_each_batch(drop_repeats(ratings, ["update_id"]), add_to_days, folder, interval)
     return days.read().drop("squared_error")
 
 
@@ -140,19 +140,18 @@ def stream_weekly_top_books(
         )
         lists.commit(first_rows(candidates, ["week_start"], "n_users DESC, book_id", k), batch_id)
 
-    counts = (
-        timed_ratings(read_stream(spark, data_dir, "interaction_updates", files_per_batch))
-        .selectExpr("trunc(date(changed_at), 'week') AS week_start", *PAIR)
-        .dropDuplicates()
-        .groupBy("week_start", "book_id")
-        .agg(F.count("*").alias("n_users"))
-    )
+    feed = read_stream(spark, data_dir, "interaction_updates", files_per_batch)
+    votes = timed_ratings(feed).selectExpr("trunc(date(changed_at), 'week') AS week_start", *PAIR)
+    counts = drop_repeats(votes).groupBy("week_start", "book_id").agg(F.count("*").alias("n_users"))
     for_each_batch(counts, rank_again, folder, interval)
     return lists.read()
 
 
 def _advance_progress(progress: DataFrame, events: DataFrame) -> DataFrame:
-    """The new count and earliest books of the users in `events`."""
+    """The new count and earliest books of the users in `events`.
+
+    An event is either a rating, with `changed_at`, or the first sight of a pair, with `n_books` 1.
+    """
     stored = progress.join(events.select("user_id").distinct(), "user_id", "left_semi")
     counts = (
         events.select("user_id", "n_books")
@@ -161,7 +160,8 @@ def _advance_progress(progress: DataFrame, events: DataFrame) -> DataFrame:
         .agg(F.sum("n_books").alias("n_books"))
     )
     first_rated = (
-        events.drop("n_books")
+        events.where("changed_at IS NOT NULL")
+        .drop("n_books")
         .unionByName(stored.selectExpr("user_id", "inline(earliest)"))
         .groupBy(*PAIR)
         .agg(F.min("changed_at").alias("changed_at"))

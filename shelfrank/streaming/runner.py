@@ -1,7 +1,8 @@
 """Reading a table as a stream, and running a stream to its end or for good."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -24,6 +25,21 @@ def read_stream(
     return reader.parquet(table_path(folder, f"{{{name}}}" if is_file else name))
 
 
+def drop_repeats(stream: DataFrame, key: list[str] | None = None) -> DataFrame:
+    """Let each distinct row through once, however late its copies come. `key` identifies a row.
+
+    Spark shuffles all copies of a row to the task that holds its state, so they are thinned out
+    first, within each batch of rows as it is read.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from rows.aggregate([]).to_batches()
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(key)
+
+
 def start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
     """Start a query that stops once it has caught up, or that looks again every `interval`."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}

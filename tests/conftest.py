@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from shelfrank.session import with_defaults
+from shelfrank.sources.tables import SCHEMAS
 from tests.odd_tables import write_odd_tables
-from tests.support import AS_IF_LARGE, settings
+from tests.support import AS_IF_LARGE, settings, write_rows
 
 
 @pytest.fixture(scope="session")
@@ -49,7 +50,15 @@ def at_both_sizes(request):
 
 
 @pytest.fixture(scope="session")
-def odd_dir(tmp_path_factory) -> str:
+def odd_dir(spark, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("odd_tables")
     write_odd_tables(folder)
     return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("empty_tables")
+    for name in SCHEMAS:
+        write_rows(folder, name, [])
+    return str(folder)

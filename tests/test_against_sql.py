@@ -6,8 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from shelfrank.cli import jobs
-from shelfrank.sources.tables import SCHEMAS
-from tests.support import AS_IF_LARGE, assert_same_rows, data_folder, run_sql, settings, write_rows
+from tests.support import AS_IF_LARGE, assert_same_rows, data_folder, run_sql, settings
 
 JOBS = jobs()
 STATEMENTS = {
@@ -18,14 +17,10 @@ STATEMENTS = {
 
 
 @pytest.fixture(scope="module", params=["sample", "odd_as_if_large", "empty"])
-def runs(request, spark, odd_dir, tmp_path_factory):
+def runs(request, spark, odd_dir, empty_dir):
     """A folder of tables and every job's outcome on it. Jobs run side by side to save time."""
-    if request.param == "empty":
-        folder = str(tmp_path_factory.mktemp("empty_tables"))
-        for table in SCHEMAS:
-            write_rows(folder, table, [])
-    else:
-        folder = data_folder("sf0.001") if request.param == "sample" else odd_dir
+    folders = {"sample": data_folder("sf0.001"), "odd_as_if_large": odd_dir, "empty": empty_dir}
+    folder = folders[request.param]
 
     def run(name: str):
         return JOBS[name](spark, folder).toArrow()

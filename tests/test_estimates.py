@@ -10,7 +10,7 @@ from shelfrank.operators import profiling, shortlists
 from shelfrank.plans import audits, catalog_quality, recommendations
 from shelfrank.sources.tables import read_table
 from tests import brute_force as plain
-from tests.support import data_folder, rows_of, run_sql, write_model, write_rows
+from tests.support import assert_same_rows, data_folder, rows_of, run_sql, write_model, write_rows
 
 
 @pytest.fixture(params=["sample", "clumped", "tiny"])
@@ -147,3 +147,13 @@ def test_activity_quantiles_are_close_in_rank(spark):
         assert (n_ids, largest) == (len(own), own.max()) and value in own
         assert (own < value).sum() <= (percent / 100 + 0.002) * n_ids + 1
         assert (own <= value).sum() >= (percent / 100 - 0.002) * n_ids - 1
+
+
+def test_a_report_with_sampled_auc_differs_only_a_little_in_auc(spark):
+    folder = data_folder("sf0.01")
+    sampled = catalog_quality.catalog_evaluation_report(spark, folder, auc_sample_size=500)
+
+    exact = run_sql(catalog_quality.CATALOG_EVALUATION_REPORT_SQL, folder).sort_by("split")
+    assert_same_rows(sampled.drop("auc"), exact.drop_columns("auc"))
+    estimates, truths = [row[-1] for row in rows_of(sampled)], exact["auc"].to_pylist()
+    assert estimates != truths and estimates == pytest.approx(truths, abs=0.01)
