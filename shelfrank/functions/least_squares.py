@@ -4,33 +4,73 @@ Each of many ids has a list of partners with known vectors. The id's own vector
 squared rating errors plus `reg` times its number of ratings times its squared length.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-_ENTRIES_PER_BATCH = 8192
+from shelfrank.functions.arrays import from_matrix, to_matrix, to_ragged
 
+_ENTRIES_PER_BATCH = 4096
 
-class Batch(NamedTuple):
-    """Lists of similar length, padded with zero counts to one length: arrays of lists x entries.
 
-    An entry stands for `counts` ratings of one partner, which add up to `totals`.
+class _Batch(NamedTuple):
+    """Lists of similar length, padded with zero counts to one length.
+
+    An entry stands for several ratings of one partner. It enters the regression as their mean,
+    weighted by the root of their count.
     """
 
     lists: np.ndarray
     partners: np.ndarray
-    counts: np.ndarray
-    totals: np.ndarray
+    weights: np.ndarray
+    targets: np.ndarray
+    n_ratings: np.ndarray
+
 
+def solve_lists(lists: pa.Table, known: pa.Table, regs: Sequence[float]) -> pa.Table:
+    """Replace the `partners`, `counts` and `totals` of each list by its best `features`.
 
-def padded_batches(
+    A list that `is_piece` of a longer one gets its normal equations instead, which add up.
+    """
+    heads = lists.drop_columns(["block", "partners", "counts", "totals"])
+    known_vectors = np.hsplit(to_matrix(known["features"]), len(regs))
+    models = list(zip(map(np.ascontiguousarray, known_vectors), regs, strict=True))
+    partners, offsets = to_ragged(lists["partners"])
+    entries = (
+        pc.index_in(partners, known["id"]).to_numpy(),
+        to_ragged(lists["counts"])[0],
+        to_ragged(lists["totals"])[0],
+    )
+    is_piece = lists["is_piece"].to_numpy()
+    done, results = [], []
+    for chosen, compute in ((~is_piece, _solve_batch), (is_piece, _normal_equations)):
+        for batch in _batches(np.flatnonzero(chosen), offsets, *entries):
+            parts = np.stack([compute(batch, vectors, reg) for vectors, reg in models], axis=1)
+            done.append(batch.lists)
+            results.append(from_matrix(parts.reshape(len(parts), -1)))
+    return heads.take(np.concatenate(done)).append_column("features", pa.concat_arrays(results))
+
+
+def solve_summed_equations(
+    batches: Iterator[pa.RecordBatch], rank: int
+) -> Iterator[pa.RecordBatch]:
+    """Replace the `equations` that the pieces of a list add up to by its `features`."""
+    for batch in filter(len, batches):
+        equations = batch["equations"].flatten().to_numpy().reshape(-1, rank, rank + 1)
+        features = _solve(equations).reshape(batch.num_rows, -1)
+        yield batch.drop_columns("equations").append_column("features", from_matrix(features))
+
+
+def _batches(
     lists: np.ndarray,
     offsets: np.ndarray,
     partners: np.ndarray,
     counts: np.ndarray,
     totals: np.ndarray,
-) -> Iterator[Batch]:
+) -> Iterator[_Batch]:
     """Group the chosen ragged lists into batches that NumPy can multiply in one call."""
     lengths = np.diff(offsets)[lists]
     grain = 2 ** np.maximum(np.log2(lengths).astype(int) - 2, 0)
@@ -43,34 +83,27 @@ def padded_batches(
             slots = offsets[chosen, None] + np.arange(length)
             inside = slots < offsets[chosen + 1, None]
             slots = np.where(inside, slots, offsets[chosen, None])
-            yield Batch(chosen, partners[slots], counts[slots] * inside, totals[slots] * inside)
+            n = (counts[slots] * inside)[..., None]
+            weights, means = np.sqrt(n), (totals[slots] / counts[slots])[..., None]
+            yield _Batch(chosen, partners[slots], weights, weights * means, n.sum(1, keepdims=True))
 
 
-def solve_batch(batch: Batch, vectors: np.ndarray, reg: float) -> np.ndarray:
-    """The minimizing vector of each list."""
-    if batch.partners.shape[1] >= vectors.shape[1]:
-        return solve_equations(normal_equations(batch, vectors, reg))
+def _solve_batch(batch: _Batch, vectors: np.ndarray, reg: float) -> np.ndarray:
+    length, rank = batch.partners.shape[1], vectors.shape[1]
+    if length >= rank:
+        return _solve(_normal_equations(batch, vectors, reg))
     # Most books have fewer raters than features; the dual system is then the smaller one.
-    design, target, penalty = _weighted_problem(batch, vectors, reg)
-    kernel = design @ design.mT + penalty * np.eye(design.shape[1])
-    return (design.mT @ np.linalg.solve(kernel, target))[..., 0]
+    design = vectors.take(batch.partners, axis=0) * batch.weights
+    kernel = design @ design.mT + reg * batch.n_ratings * np.eye(length)
+    return (design.mT @ np.linalg.solve(kernel, batch.targets))[..., 0]
 
 
-def normal_equations(batch: Batch, vectors: np.ndarray, reg: float) -> np.ndarray:
-    """Each list's matrix with the right-hand side as last column. Parts of a list add up."""
-    design, target, penalty = _weighted_problem(batch, vectors, reg)
-    matrix = design.mT @ design + penalty * np.eye(vectors.shape[1])
-    return np.concatenate([matrix, design.mT @ target], axis=-1)
+def _normal_equations(batch: _Batch, vectors: np.ndarray, reg: float) -> np.ndarray:
+    """Each list's matrix, with the right-hand side as its last column."""
+    design = vectors.take(batch.partners, axis=0) * batch.weights
+    matrix = design.mT @ design + reg * batch.n_ratings * np.eye(vectors.shape[1])
+    return np.concatenate([matrix, design.mT @ batch.targets], axis=-1)
 
 
-def solve_equations(equations: np.ndarray) -> np.ndarray:
+def _solve(equations: np.ndarray) -> np.ndarray:
     return np.linalg.solve(equations[..., :-1], equations[..., -1:])[..., 0]
-
-
-def _weighted_problem(
-    batch: Batch, vectors: np.ndarray, reg: float
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    weight = np.sqrt(batch.counts)[..., None]
-    design = vectors[batch.partners] * weight
-    target = batch.totals[..., None] / np.maximum(weight, 1)
-    return design, target, reg * batch.counts.sum(axis=1)[:, None, None]

@@ -54,7 +54,7 @@ def similar_books(book_factors: DataFrame, k: int) -> DataFrame:
         .where("largest > 0")
         .selectExpr("book_id", "transform(features, x -> x / largest) AS scaled")
         .selectExpr("*", "sqrt(aggregate(scaled, 0D, (total, x) -> total + x * x)) AS length")
-        .selectExpr("book_id", "transform(scaled, x -> x / length) AS vector")
+        .selectExpr("bigint(book_id) AS book_id", "transform(scaled, x -> x / length) AS vector")
     )
     queries = directions.selectExpr("book_id AS id", "vector", "0D AS offset")
     others = (
@@ -119,12 +119,14 @@ def choose_auc(sample_size: int | None) -> AucMeasure:
 
 def _user_queries(model: FactorModel) -> DataFrame:
     return model.users.selectExpr(
-        "user_id AS id", "array_append(features, 1D) AS vector", "bias AS offset"
+        "bigint(user_id) AS id", "array_append(features, 1D) AS vector", "bias AS offset"
     )
 
 
 def _book_vectors(model: FactorModel) -> DataFrame:
-    return model.books.selectExpr("book_id", "array_append(features, bias) AS vector")
+    return model.books.selectExpr(
+        "bigint(book_id) AS book_id", "array_append(features, bias) AS vector"
+    )
 
 
 def _as_hidden(pairs: DataFrame) -> DataFrame:

@@ -6,30 +6,23 @@ partners is cut into pieces in different blocks, whose normal equations are adde
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from shelfrank.functions.arrays import from_matrix, to_matrix, to_ragged
-from shelfrank.functions.least_squares import (
-    normal_equations,
-    padded_batches,
-    solve_batch,
-    solve_equations,
-)
+from shelfrank.functions.least_squares import solve_lists, solve_summed_equations
 from shelfrank.operators.ratings import OTHER_SIDE, SIDES, by_side
 from shelfrank.session import MAX_TASKS, concurrently, task_size
 from shelfrank.sources.scratch import discard, materialize
 
 # Below this many pairs a task costs more to start than to run.
 _SMALLEST_BLOCK = 20_000
-_SOLVED_DDL = (
-    "id bigint, routes array<int>, n_ratings bigint, is_piece boolean, features array<double>"
-)
+_SAMPLES_PER_PIECE = 100
+_HEAD = "id bigint, routes array<int>, n_ratings bigint, is_piece boolean"
+_ENTRIES = "partners array<bigint>, counts array<bigint>, totals array<double>"
 
 
 class RatingBlocks:
@@ -42,12 +35,12 @@ class RatingBlocks:
     def __init__(self, ratings: DataFrame, concurrent_fits: int = 1):
         spark = ratings.sparkSession
         pairs = materialize(
-            ratings.groupBy("user_id", "book_id").agg(
+            ratings.groupBy(*[F.expr(f"bigint({side}_id) AS {side}_id") for side in SIDES]).agg(
                 F.expr("count(*) AS n"), F.expr("double(sum(rating)) AS total")
             )
         )
         piece_size = task_size(spark, "pairsPerPiece")
-        degrees = by_side(pairs).groupBy("side", "id").agg(F.count("*").alias("degree"))
+        degrees = _estimate_degrees(pairs, one_in=max(1, piece_size // _SAMPLES_PER_PIECE))
         extents = degrees.groupBy("side").agg(F.sum("degree"), F.max("degree")).collect()
         n_pairs = max((total for _, total, _ in extents), default=1)
         cores = math.ceil(spark.sparkContext.defaultParallelism / concurrent_fits)
@@ -55,22 +48,23 @@ class RatingBlocks:
             math.ceil(n_pairs / task_size(spark, "pairsPerBlock")),
             min(cores, math.ceil(n_pairs / _SMALLEST_BLOCK)),
         )
-        self._cut_sides = {side for side, _, widest in extents if widest > piece_size}
+        cut_sides = [side for side, _, widest in extents if widest > piece_size]
 
-        placed = pairs
-        for side in SIDES:
-            placed = self._place(placed, side, degrees.where(f"degree > {piece_size}"), piece_size)
-        lists = concurrently(spark, lambda side: materialize(_partner_lists(placed, side)), SIDES)
+        counted = pairs.selectExpr("*", "1 AS user_pieces", "1 AS book_pieces")
+        for side in cut_sides:
+            wide = degrees.where(f"side = '{side}' AND degree > {piece_size}").selectExpr(
+                f"id AS {side}_id", f"ceil(degree / {piece_size}) AS {side}_pieces"
+            )
+            counted = counted.drop(f"{side}_pieces").join(materialize(wide), f"{side}_id", "left")
+        lists = concurrently(spark, partial(self._store_lists, counted.fillna(1)), SIDES)
         self._lists = dict(zip(SIDES, lists, strict=True))
-        self._cut_ids = {side: materialize(_cut_ids(self._lists[side])) for side in self._cut_sides}
+        self._cut_ids = {side: materialize(_cut_ids(self._lists[side])) for side in cut_sides}
         discard(pairs)
 
     def ids(self, side: str) -> DataFrame:
         """Each `id` of a side, with the `routes` to the blocks that need its vector."""
-        lists = self._lists[side]
-        if side not in self._cut_sides:
-            return lists.select("id", "routes")
-        return lists.where("NOT is_piece").select("id", "routes").unionByName(self._cut_ids[side])
+        whole = self._lists[side].where("NOT is_piece").select("id", "routes")
+        return whole.unionByName(self._cut_ids[side]) if side in self._cut_ids else whole
 
     def solve(self, side: str, known: DataFrame, rank: int, regs: Sequence[float]) -> DataFrame:
         """The best vectors of one side, given the `known` vectors of the other.
@@ -80,65 +74,59 @@ class RatingBlocks:
         several models share the shuffles.
         """
         incoming = known.selectExpr("explode(routes) AS block", "id", "features")
-
-        def solve_block(lists: pa.Table, vectors: pa.Table) -> pa.Table:
-            return _solve_block(lists, vectors, regs)
-
         solved = (
             self._by_block(self._lists[side])
             .cogroup(self._by_block(incoming))
-            .applyInArrow(solve_block, _SOLVED_DDL)
+            .applyInArrow(partial(solve_lists, regs=regs), f"{_HEAD}, features array<double>")
         )
-        if side not in self._cut_sides:
+        if side not in self._cut_ids:
             return solved.drop("is_piece")
         solved = materialize(solved)
-        whole = solved.where("NOT is_piece").drop("is_piece")
         cut = _solve_cut_ids(solved.where("is_piece"), rank).join(self._cut_ids[side], "id")
-        return whole.unionByName(cut)
+        return solved.where("NOT is_piece").drop("is_piece").unionByName(cut)
 
-    def _by_block(self, rows: DataFrame):
+    def _by_block(self, rows: DataFrame) -> GroupedData:
         return rows.repartitionById(min(self.n_blocks, MAX_TASKS), "block").groupBy("block")
 
-    def _place(self, pairs: DataFrame, side: str, wide: DataFrame, piece_size: int) -> DataFrame:
-        """Add the block in which each pair serves `side`, and whether it lies in a piece there."""
-        if side in self._cut_sides:
-            pieces = wide.where(f"side = '{side}'").selectExpr(
-                f"id AS {side}_id", f"ceil(degree / {piece_size}) AS pieces"
-            )
-            counted = pairs.join(materialize(pieces), f"{side}_id", "left").fillna({"pieces": 1})
-        else:
-            counted = pairs.withColumn("pieces", F.lit(1))
+    def _block_of(self, side: str) -> str:
+        """SQL for the block in which a pair serves to solve for its user, or for its book."""
         home = f"pmod(xxhash64({side}_id), {self.n_blocks})"
-        piece = f"pmod(hash({OTHER_SIDE[side]}_id), pieces)"
-        return counted.selectExpr(
-            *pairs.columns,
-            f"int(({home} + {piece}) % {self.n_blocks}) AS {side}_block",
-            f"pieces > 1 AS {side}_is_cut",
-        )
-
+        piece = f"pmod(hash({OTHER_SIDE[side]}_id), {side}_pieces)"
+        return f"int(({home} + {piece}) % {self.n_blocks})"
 
-def _partner_lists(placed: DataFrame, side: str) -> DataFrame:
-    """One row per id and block. The piece size bounds its lists."""
-    other = OTHER_SIDE[side]
-    return (
-        placed.groupBy(f"{side}_block", f"{side}_id", f"{side}_is_cut")
-        .agg(
-            F.expr(
-                f"sort_array(collect_list(struct({other}_id, n, total, {other}_block))) AS entries"
-            ),
-            F.expr("sum(n) AS n_ratings"),
-        )
-        .selectExpr(
-            f"{side}_block AS block",
+    def _store_lists(self, pairs: DataFrame, side: str) -> DataFrame:
+        other = OTHER_SIDE[side]
+        placed = pairs.selectExpr(
+            f"{self._block_of(side)} AS block",
             f"{side}_id AS id",
-            f"array_distinct(entries.{other}_block) AS routes",
-            "n_ratings",
-            f"{side}_is_cut AS is_piece",
-            f"entries.{other}_id AS partners",
-            "entries.n AS counts",
-            "entries.total AS totals",
+            f"{side}_pieces > 1 AS is_piece",
+            f"{other}_id AS partner",
+            f"{self._block_of(other)} AS route",
+            "n",
+            "total",
         )
-    )
+        schema = f"block int, {_HEAD}, {_ENTRIES}"
+        return materialize(self._by_block(placed).applyInArrow(_to_lists, schema))
+
+
+def _estimate_degrees(pairs: DataFrame, one_in: int) -> DataFrame:
+    """Each id's number of partners, from a sample. Only the sizes of tasks depend on it."""
+    sample = pairs.where(f"pmod(xxhash64(user_id, book_id), {one_in}) = 0")
+    return by_side(sample).groupBy("side", "id").agg(F.expr(f"count(*) * {one_in} AS degree"))
+
+
+def _to_lists(pairs: pa.Table) -> pa.Table:
+    """One row per id of a block. Sorted partners make every later sum reproducible."""
+    columns = {
+        "routes": ("route", "distinct"),
+        "n_ratings": ("n", "sum"),
+        "partners": ("partner", "list"),
+        "counts": ("n", "list"),
+        "totals": ("total", "list"),
+    }
+    ids = pairs.sort_by("partner").group_by(["block", "id", "is_piece"], use_threads=False)
+    names = {"_".join(aggregate): name for name, aggregate in columns.items()}
+    return ids.aggregate(list(columns.values())).rename_columns(names)
 
 
 def _cut_ids(lists: DataFrame) -> DataFrame:
@@ -160,36 +148,6 @@ def _solve_cut_ids(pieces: DataFrame, rank: int) -> DataFrame:
         F.expr("sort_array(collect_list(struct(position, term))).term AS equations")
     )
     return equations.mapInArrow(
-        partial(_solve_sums, rank=rank), "id bigint, n_ratings bigint, features array<double>"
-    )
-
-
-def _solve_block(lists: pa.Table, known: pa.Table, regs: Sequence[float]) -> pa.Table:
-    """Vectors for the block's whole ids. For a piece, `features` holds its normal equations."""
-    heads = lists.select(["id", "routes", "n_ratings", "is_piece"])
-    if not lists.num_rows:
-        return heads.append_column("features", pa.array([], pa.list_(pa.float64())))
-    known = known.sort_by("id")
-    models = [np.ascontiguousarray(m) for m in np.hsplit(to_matrix(known["features"]), len(regs))]
-    partners, offsets = to_ragged(lists["partners"])
-    entries = (
-        np.searchsorted(known["id"].to_numpy(), partners),
-        to_ragged(lists["counts"])[0],
-        to_ragged(lists["totals"])[0],
+        partial(solve_summed_equations, rank=rank),
+        "id bigint, n_ratings bigint, features array<double>",
     )
-    is_piece = lists["is_piece"].to_numpy()
-    done, results = [], []
-    for chosen, compute in ((~is_piece, solve_batch), (is_piece, normal_equations)):
-        for batch in padded_batches(np.flatnonzero(chosen), offsets, *entries):
-            parts = [compute(batch, model, reg) for model, reg in zip(models, regs, strict=True)]
-            done.append(batch.lists)
-            results.append(from_matrix(np.stack(parts, axis=1).reshape(len(batch.lists), -1)))
-    return heads.take(np.concatenate(done)).append_column("features", pa.concat_arrays(results))
-
-
-def _solve_sums(batches: Iterator[pa.RecordBatch], rank: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        if batch.num_rows:
-            equations = batch["equations"].flatten().to_numpy().reshape(-1, rank, rank + 1)
-            features = solve_equations(equations).reshape(batch.num_rows, -1)
-            yield batch.drop_columns("equations").append_column("features", from_matrix(features))

@@ -10,9 +10,6 @@ from shelfrank.operators.numbering import number_rows
 from shelfrank.operators.ratings import MIN_RATINGS, count_ratings
 
 HELD_OUT_SPLITS = ("validation", "test")
-SPLITS_SCHEMA = (
-    "user_id bigint, row_no bigint, book_id bigint, rating int, cohort string, split string"
-)
 
 
 def split_ratings(

@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfrank.functions.draws import SEED
+from shelfrank.functions.draws import SEED, is_sampled
 from shelfrank.operators.model import FactorModel
 from shelfrank.operators.ratings import rated_rows
 from shelfrank.operators.splits import split_ratings
 from shelfrank.sources import genre_json
 from shelfrank.sources.scratch import materialize
-from shelfrank.sources.tables import read_table
+from shelfrank.sources.storage import exists
+from shelfrank.sources.tables import SPLITS_SCHEMA, read_table, table_path
 
 
 def load_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,10 +17,22 @@ def load_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_splits(
-    spark: SparkSession, data_dir: str, fraction: float = 1.0, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    fraction: float = 1.0,
+    seed: int = SEED,
+    read_once: bool = False,
 ) -> DataFrame:
-    """The splits, computed once for all the steps of a job."""
-    return materialize(split_ratings(load_ratings(spark, data_dir), fraction=fraction, seed=seed))
+    """The splits of a sample of the users.
+
+    If the folder has a saved table `splits`, that is used. Otherwise the interactions are split,
+    and the result is stored for the steps of the job unless it will be `read_once`.
+    """
+    if exists(spark, table_path(data_dir, "splits")):
+        saved = read_table(spark, data_dir, "splits", SPLITS_SCHEMA)
+        return saved.where(is_sampled(fraction, seed))
+    splits = split_ratings(load_ratings(spark, data_dir), fraction=fraction, seed=seed)
+    return splits if read_once else materialize(splits)
 
 
 def load_model(spark: SparkSession, data_dir: str, model_dir: str | None) -> FactorModel:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.operators.ratings import rated_rows
-from shelfrank.operators.splits import SPLITS_SCHEMA, split_ratings
+from shelfrank.operators.splits import split_ratings
 from shelfrank.operators.updates import (
     apply_changes,
     count_differences,
@@ -20,7 +20,7 @@ from shelfrank.sources.storage import (
     pin_settings,
     write_once,
 )
-from shelfrank.sources.tables import read_table, table_path
+from shelfrank.sources.tables import SPLITS_SCHEMA, read_table, table_path
 
 
 def merge_interaction_updates(

@@ -78,7 +78,10 @@ def sample_users(
 def split_interactions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED
 ) -> DataFrame:
-    """Divide the ratings of active users reproducibly, and save `splits` partitioned by split."""
+    """Divide the ratings of active users reproducibly, and save `splits` partitioned by split.
+
+    Saved into `data_dir` itself, they are used by all later jobs on that folder.
+    """
     splits = split_ratings(load_ratings(spark, data_dir), seed=seed)
     folder = output_folder(spark, output_dir, "split_interactions")
     return write_table(splits, table_path(folder, "splits"), partition_by=["split"])

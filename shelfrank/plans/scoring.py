@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.operators.evaluation import error_by_history, held_out_report, rating_error
 from shelfrank.operators.ranking import LIST_LENGTH, top_lists, top_positions
-from shelfrank.operators.splits import held_out_rows, split_ratings, train_rows
+from shelfrank.operators.splits import held_out_rows, train_rows
 from shelfrank.plans.inputs import (
     RATED_SQL,
     SCORE_SQL,
@@ -61,7 +61,7 @@ def heldout_ranking_report(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, results_dir: str | None = None
 ) -> DataFrame:
     """RMSE, MAP, precision and NDCG on held-out rows, appended to the reports in `results_dir`."""
-    held_out = held_out_rows(split_ratings(load_ratings(spark, data_dir)))
+    held_out = held_out_rows(load_splits(spark, data_dir, read_once=True))
     report = held_out_report(load_model(spark, data_dir, model_dir), held_out)
     return append_report(report, results_dir, "heldout_ranking_report")
 

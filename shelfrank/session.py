@@ -35,7 +35,7 @@ TASK_SIZES = {
     "pairsPerBlock": 500_000,
     "pairsPerPiece": 50_000,
     "booksPerShard": 32_768,
-    "queriesPerTile": 32_768,
+    "queriesPerTile": 16_384,
 }
 
 # Work that falls into more blocks or tiles than this puts several of them into each task.

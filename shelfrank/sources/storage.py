@@ -85,9 +85,7 @@ def append_report(report: DataFrame, results_dir: str | None, name: str) -> Data
 
 def fingerprint(rows: DataFrame) -> str:
     """A digest of a table's content that ignores row order and file layout."""
-    count, digest = rows.selectExpr(
-        "count(*)", "sum(cast(xxhash64(*) AS decimal(38, 0)))"
-    ).first()
+    count, digest = rows.selectExpr("count(*)", "sum(cast(xxhash64(*) AS decimal(38, 0)))").first()
     return f"{count}:{digest}"
 
 

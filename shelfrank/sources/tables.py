@@ -29,6 +29,9 @@ SCHEMAS = {
         "reg_param double, learning_rate double, learning_schedule string, score double"
     ),
 }
+SPLITS_SCHEMA = (
+    "user_id bigint, row_no bigint, book_id bigint, rating int, cohort string, split string"
+)
 
 
 def table_path(folder: str, name: str) -> str:
@@ -36,9 +39,10 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Scan an input table, which may be one Parquet file or a folder of them."""
-    return with_defaults(spark).read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+def read_table(spark: SparkSession, folder: str, name: str, schema: str | None = None) -> DataFrame:
+    """Scan a table, which may be one Parquet file or a folder of them."""
+    reader = with_defaults(spark).read.schema(schema or SCHEMAS[name])
+    return reader.parquet(table_path(folder, name))
 
 
 def query_tables(spark: SparkSession, statement: str, tables: Mapping[str, DataFrame]) -> DataFrame:

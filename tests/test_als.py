@@ -5,10 +5,12 @@ import pytest
 from pyspark.ml.recommendation import ALS
 
 from shelfrank.operators import als
+from shelfrank.operators.catalog import recommend
 from shelfrank.operators.grouped_models import fit_per_group
 from shelfrank.operators.rating_blocks import RatingBlocks
 from shelfrank.plans import rating_model
 from shelfrank.plans.inputs import load_ratings
+from shelfrank.sources.tables import small_table
 from tests import brute_force as plain
 from tests.support import assert_same_rows, rows_of, write_rows
 
@@ -134,6 +136,12 @@ def test_a_group_model_sees_only_its_own_ratings(spark, odd_dir):
     assert_same_rows(together.predict(own), als.fit(own, rank=4).score(own, "prediction"))
 
 
+def test_narrow_ids_from_an_inferred_schema_are_accepted(spark):
+    ratings = small_table(spark, [(1, 7, 5), (1, 8, 1)], "user_id int, book_id int, rating int")
+    listed = recommend(als.fit(ratings, rank=2, iterations=1), 2)
+    assert [row[:3] for row in rows_of(listed)] == [(1, 1, 7), (1, 2, 8)]
+
+
 @pytest.mark.parametrize("options", [{"reg": 0.0}, {"iterations": 0}])
 def test_impossible_options_are_rejected(spark, odd_dir, options):
     with pytest.raises(ValueError, match="must be positive"):

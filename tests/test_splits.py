@@ -8,7 +8,7 @@ from shelfrank.operators.splits import split_ratings
 from shelfrank.plans import preparation
 from shelfrank.plans.inputs import load_ratings
 from shelfrank.sources.tables import small_table
-from tests.support import rows_of
+from tests.support import assert_same_rows, rows_of, run_sql
 
 RATINGS = "user_id bigint, book_id bigint, rating int"
 PAIRS = "user_id bigint, book_id bigint"
@@ -71,6 +71,12 @@ def test_each_saved_split_can_be_read_alone(spark, odd_dir, tmp_path):
     }
 
 
+def test_later_jobs_use_the_saved_splits(spark, odd_dir, tmp_path):
+    preparation.split_interactions(spark, odd_dir, str(tmp_path))
+    from_saved = preparation.downsample_and_split(spark, str(tmp_path))
+    assert_same_rows(from_saved, run_sql(preparation.DOWNSAMPLE_AND_SPLIT_SQL, odd_dir))
+
+
 def test_a_known_user_and_book_need_not_share_a_train_row(spark):
     train = small_table(spark, [(1, 10), (2, 20), (2, 20)], PAIRS)
     later = small_table(spark, [(1, 20), (1, 30), (3, 10), (None, 10)], PAIRS)
