@@ -49,8 +49,9 @@ def estimate_book_factors(model: FactorModel, descriptions: DataFrame) -> DataFr
     )
     pulls = (
         join_summary(words.join(cold, "book_id", "left_semi"), effects, "word")
+        .withColumn("weight", F.expr("ln(1 + n) * rarity"))
         .groupBy("book_id")
-        .agg(_damped_mean("effect", "ln(1 + n) * rarity", TEXT_DAMPING, width).alias("pull"))
+        .agg(_damped_mean("effect", "weight", TEXT_DAMPING, width).alias("pull"))
     )
     estimate = vector(lambda i: f"prior[{i}] + coalesce(pull[{i}], 0)", width)
     return (
