@@ -95,7 +95,7 @@ def _solve_batch(batch: _Batch, vectors: np.ndarray, reg: float) -> np.ndarray:
     # Most books have fewer raters than features; the dual system is then the smaller one.
     design = vectors.take(batch.partners, axis=0) * batch.weights
     kernel = design @ design.mT + reg * batch.n_ratings * np.eye(length)
-    return (design.mT @ np.linalg.solve(kernel, batch.targets))[..., 0]
+    return (design.mT @ _divide(kernel, batch.targets))[..., 0]
 
 
 def _normal_equations(batch: _Batch, vectors: np.ndarray, reg: float) -> np.ndarray:
@@ -106,4 +106,12 @@ def _normal_equations(batch: _Batch, vectors: np.ndarray, reg: float) -> np.ndar
 
 
 def _solve(equations: np.ndarray) -> np.ndarray:
-    return np.linalg.solve(equations[..., :-1], equations[..., -1:])[..., 0]
+    return _divide(equations[..., :-1], equations[..., -1:])[..., 0]
+
+
+def _divide(matrices: np.ndarray, right_sides: np.ndarray) -> np.ndarray:
+    try:
+        return np.linalg.solve(matrices, right_sides)
+    except np.linalg.LinAlgError:
+        # Next to an absurdly large rating the regularization vanishes in floating point.
+        return np.linalg.pinv(matrices, hermitian=True) @ right_sides

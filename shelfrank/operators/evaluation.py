@@ -10,7 +10,7 @@ from shelfrank.operators.joins import join_summary
 from shelfrank.operators.model import FactorModel
 from shelfrank.operators.numbering import running_totals
 from shelfrank.operators.ranking import LIST_LENGTH, top_ranked
-from shelfrank.operators.ratings import SIDES, count_ratings
+from shelfrank.operators.ratings import SIDES, count_ratings, distinct_pairs
 from shelfrank.operators.splits import held_out_rows, train_rows
 from shelfrank.sources.scratch import materialize
 
@@ -80,41 +80,58 @@ def error_by_history(
     )
 
 
-def held_out_report(
-    model: FactorModel, held_out: DataFrame, length: int = LIST_LENGTH, k: int = 100
-) -> DataFrame:
-    """RMSE, MAP, precision and NDCG per split, ranking only each user's own held-out rows.
+class HeldOutEvaluation:
+    """A model's predictions for held-out rows, measured by error and by order.
 
-    The predicted list and the relevant books come from the same rows, so almost every entry is a
-    hit whatever the model. Use `CatalogEvaluation` to compare models.
+    Only a user's own held-out rows are ranked, down to rank `length`. The predicted list and the
+    relevant books thus come from the same rows, and almost every entry is a hit whatever the
+    model. Use `CatalogEvaluation` to compare rankings.
     """
-    scored = materialize(
-        model.score(held_out.select("split", "user_id", "book_id", "rating"), keep_unknown=True)
-    )
-    relevant = top_ranked(scored, "rating", length).select("user_id", "book_id").distinct()
-    relevant = materialize(relevant.withColumn("is_hit", F.lit(1)))
-    predictions = scored.where("score IS NOT NULL")
-    listed = (
-        top_ranked(predictions.select("user_id", "book_id", "score"), "score", length)
-        .join(relevant, ["user_id", "book_id"], "left")
-        .fillna({"is_hit": 0})
-    )
-    hits = running_totals(
-        materialize(listed),
-        ["user_id"],
-        ["rank", "book_id"],
-        {"list_position": "1", "hit_no": "is_hit"},
-    ).where("is_hit = 1")
-
-    sizes = relevant.groupBy("user_id").agg(F.count("*").alias("n_relevant"))
-    users = predictions.select("split", "user_id").distinct().join(sizes, "user_id")
-    metrics = {
-        "mean_ap": average_precision(),
-        f"precision_at_{k}": precision_at(k),
-        f"ndcg_at_{k}": ndcg_at(k),
-    }
-    means = mean_over_users(measure_lists(users, hits, ["user_id"], metrics), ["split"], [*metrics])
-    errors = predictions.groupBy("split").agg(
-        F.count("*").alias("scored_rows"), rmse().alias("rmse")
-    )
-    return errors.join(means, "split").select("split", "scored_rows", "n_users", "rmse", *metrics)
+
+    def __init__(
+        self, model: FactorModel, held_out: DataFrame, length: int = LIST_LENGTH, k: int = 100
+    ):
+        rows = held_out.select("split", "user_id", "book_id", "rating")
+        self._rows = materialize(model.score(rows, keep_unknown=True))
+        self._scored = self._rows.where("score IS NOT NULL")
+        self._length = length
+        self._metrics = {
+            "average_precision": average_precision(),
+            f"precision_at_{k}": precision_at(k),
+            f"ndcg_at_{k}": ndcg_at(k),
+        }
+
+    def per_user(self) -> DataFrame:
+        """RMSE, average precision, precision and NDCG of each user who has a scored row."""
+        best_rated = distinct_pairs(top_ranked(self._rows, "rating", self._length))
+        relevant = materialize(best_rated.withColumn("is_hit", F.lit(1)))
+        sizes = relevant.groupBy("user_id").agg(F.count("*").alias("n_relevant"))
+        errors = self._scored.groupBy("user_id", "split").agg(
+            F.count("*").alias("scored_rows"), rmse().alias("rmse")
+        )
+        lists = measure_lists(sizes, self._hits(relevant), ["user_id"], self._metrics)
+        return errors.join(lists, "user_id")
+
+    def report(self) -> DataFrame:
+        """Per split, the RMSE over all scored rows and the means of the other figures."""
+        return (
+            self.per_user()
+            .groupBy("split")
+            .agg(
+                F.expr("sum(scored_rows) AS scored_rows"),
+                F.expr("count(*) AS n_users"),
+                F.expr("sqrt(sum(scored_rows * rmse * rmse) / sum(scored_rows)) AS rmse"),
+                *[F.avg(name).alias(name) for name in self._metrics],
+            )
+            .withColumnRenamed("average_precision", "mean_ap")
+        )
+
+    def _hits(self, relevant: DataFrame) -> DataFrame:
+        listed = (
+            top_ranked(self._scored.select("user_id", "book_id", "score"), "score", self._length)
+            .join(relevant, ["user_id", "book_id"], "left")
+            .fillna({"is_hit": 0})
+        )
+        totals = {"list_position": "1", "hit_no": "is_hit"}
+        numbered = running_totals(materialize(listed), ["user_id"], ["rank", "book_id"], totals)
+        return numbered.where("is_hit = 1")

@@ -6,17 +6,19 @@ distributed fit trains all models at once without any of them seeing another's r
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfrank.functions.draws import SEED
 from shelfrank.functions.vectors import dot
 from shelfrank.operators import als
+from shelfrank.operators.model import FactorModel
 from shelfrank.operators.numbering import number_rows
 from shelfrank.operators.ratings import SIDES, by_side
 from shelfrank.session import concurrently
 from shelfrank.sources.scratch import materialize
 from shelfrank.sources.storage import write_table
-from shelfrank.sources.tables import table_path
+from shelfrank.sources.tables import SCHEMAS, read_table, table_path
 
 
 class GroupedModels(NamedTuple):
@@ -47,6 +49,17 @@ class GroupedModels(NamedTuple):
         )
 
 
+def load_group_model(spark: SparkSession, folder: str, group: str, value: str) -> FactorModel:
+    """One of the saved models, read from its own partitions."""
+    users, books = (
+        read_table(spark, folder, name, f"{SCHEMAS[name]}, {group} string")
+        .where(F.col(group) == value)
+        .drop(group)
+        for name in ("user_factors", "book_factors")
+    )
+    return FactorModel(users, books)
+
+
 def fit_per_group(
     ratings: DataFrame, group: str, rank: int = als.RANK, reg: float = als.REG, seed: int = SEED
 ) -> GroupedModels:

@@ -4,6 +4,7 @@ A side is broadcast only if its rows were counted, or its size measured by Spark
 Otherwise Spark shuffles both sides and splits the partitions of hot keys.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -18,15 +19,21 @@ def broadcast_if_few(rows: DataFrame, n_rows: int) -> DataFrame:
 
 
 def join_summary(
-    rows: DataFrame, summary: DataFrame, on: str | Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    summary: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    n_keys: float = math.inf,
 ) -> DataFrame:
-    """Join rows with a table that has just been aggregated by the join key.
+    """Join rows with a table that has just been aggregated into `n_keys` join keys.
 
     Left alone, Spark finishes the aggregate inside the join's stage, and then it cannot split a
     hot partition. Dealing out the summary, the small side, gives the join shuffles of its own. It
     is dealt by key, so a task that is run again sends every row where it sent it before.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    if n_keys <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(summary), keys, how)
     return rows.join(summary.repartition(F.xxhash64(*keys)), keys, how)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.operators.joins import join_summary
-from shelfrank.operators.ratings import OTHER_SIDE
+from shelfrank.operators.ratings import OTHER_SIDE, by_side
 from shelfrank.sources.scratch import materialize
 
 # Lineage is cut this often, which keeps plans small and bounds the work that a failure repeats.
@@ -39,13 +39,14 @@ def fit_offsets(train: DataFrame, sweeps: int = 10, damping: float = 10.0) -> Of
         )
     )
     (mean,) = pairs.selectExpr("coalesce(sum(total) / sum(n), 0D)").first()
+    n_ids = dict(by_side(pairs).distinct().groupBy("side").count().collect())
 
     def offsets(side: str, others: DataFrame | None) -> DataFrame:
         other = OTHER_SIDE[side]
         if others is None:
             rows = pairs.withColumn(f"{other}_offset", F.lit(0.0))
         else:
-            rows = join_summary(pairs, others, f"{other}_id")
+            rows = join_summary(pairs, others, f"{other}_id", n_keys=n_ids.get(other, 0))
         residual = f"total - n * ({mean}D + {other}_offset)"
         return rows.groupBy(f"{side}_id").agg(
             F.expr(f"sum({residual}) / (sum(n) + {damping}D) AS {side}_offset")

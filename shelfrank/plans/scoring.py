@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfrank.operators.evaluation import error_by_history, held_out_report, rating_error
+from shelfrank.operators.evaluation import HeldOutEvaluation, error_by_history, rating_error
 from shelfrank.operators.ranking import LIST_LENGTH, top_lists, top_positions
 from shelfrank.operators.splits import held_out_rows, train_rows
 from shelfrank.plans.inputs import (
@@ -61,11 +61,22 @@ def heldout_ranking_report(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, results_dir: str | None = None
 ) -> DataFrame:
     """RMSE, MAP, precision and NDCG on held-out rows, appended to the reports in `results_dir`."""
-    held_out = held_out_rows(load_splits(spark, data_dir, read_once=True))
-    report = held_out_report(load_model(spark, data_dir, model_dir), held_out)
+    report = _evaluation(spark, data_dir, model_dir).report()
     return append_report(report, results_dir, "heldout_ranking_report")
 
 
+def heldout_metrics_per_user(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
+    """The figures behind `heldout_ranking_report` for each user, to find whom the model fails."""
+    return _evaluation(spark, data_dir, model_dir).per_user()
+
+
+def _evaluation(spark: SparkSession, data_dir: str, model_dir: str | None) -> HeldOutEvaluation:
+    held_out = held_out_rows(load_splits(spark, data_dir, read_once=True))
+    return HeldOutEvaluation(load_model(spark, data_dir, model_dir), held_out)
+
+
 def _scored_sql(rows: str) -> str:
     return f"""scored AS (
     SELECT r.*, {SCORE_SQL} AS score
@@ -114,8 +125,7 @@ SELECT user_id,
 FROM scored WHERE score IS NOT NULL QUALIFY score_rank <= 500
 """
 
-HELDOUT_RANKING_REPORT_SQL = f"""
-WITH {SPLITS_SQL}, {_scored_sql("held_out")},
+_PER_USER_SQL = f"""{SPLITS_SQL}, {_scored_sql("held_out")},
 relevant AS (
     SELECT DISTINCT user_id, book_id, 1 AS hit FROM held_out
     QUALIFY rank() OVER (PARTITION BY user_id ORDER BY rating DESC) <= 500),
@@ -127,13 +137,22 @@ listed AS (
     WINDOW so_far AS (PARTITION BY user_id ORDER BY score DESC, book_id ROWS UNBOUNDED PRECEDING)
     QUALIFY rank() OVER (PARTITION BY user_id ORDER BY score DESC) <= 500),
 per_user AS (
-    SELECT split, sum(hit * hits / j) / n AS ap, sum(hit) FILTER (j <= 100) / 100 AS p,
+    SELECT split, user_id, n, sum(hit * hits / j) / n AS ap, sum(hit) FILTER (j <= 100) / 100 AS p,
            sum(hit / log2(j + 1)) FILTER (j <= 100) / {ideal_gain_sql("n", 100)} AS ndcg
-    FROM listed JOIN sizes USING (user_id) GROUP BY split, user_id, n),
-errors AS (
-    SELECT split, count(score) AS scored_rows, sqrt(avg((rating - score) ** 2)) AS rmse
-    FROM scored GROUP BY split)
+    FROM listed JOIN sizes USING (user_id) GROUP BY split, user_id, n)"""
+
+_ERRORS_SQL = "count(score) AS scored_rows, sqrt(avg((rating - score) ** 2)) AS rmse"
+
+HELDOUT_RANKING_REPORT_SQL = f"""
+WITH {_PER_USER_SQL}, errors AS (SELECT split, {_ERRORS_SQL} FROM scored GROUP BY split)
 SELECT split, scored_rows, count(*) AS n_users, rmse, avg(ap) AS mean_ap,
        avg(p) AS precision_at_100, avg(ndcg) AS ndcg_at_100
 FROM per_user JOIN errors USING (split) GROUP BY ALL
 """
+
+HELDOUT_METRICS_PER_USER_SQL = f"""
+WITH {_PER_USER_SQL}, errors AS (SELECT user_id, {_ERRORS_SQL} FROM scored GROUP BY user_id)
+SELECT user_id, split, scored_rows, rmse, n AS n_relevant, ap AS average_precision,
+       p AS precision_at_100, ndcg AS ndcg_at_100
+FROM per_user JOIN errors USING (user_id)
+"""

@@ -18,7 +18,11 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A rating compresses to about four bytes, so a megabyte is already much work for one task.
+    # A rating compresses to about four bytes, and those of one hot key to even less. Spark's own
+    # sizes would make tasks too long and hide the skew.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.files.openCostInBytes": "512k",
     # No update is too late to count, so streaming state is never evicted and must live off heap.

@@ -142,6 +142,13 @@ def test_narrow_ids_from_an_inferred_schema_are_accepted(spark):
     assert [row[:3] for row in rows_of(listed)] == [(1, 1, 7), (1, 2, 8)]
 
 
+def test_absurd_ratings_still_give_finite_factors(spark):
+    rows = [(user, book, 2**31 - 1) for user in range(6) for book in range(6)]
+    ratings = small_table(spark, rows, "user_id bigint, book_id bigint, rating int")
+    weights = als.fit(ratings, rank=4, iterations=2).weights().toArrow()["weight"]
+    assert len(weights) == 48 and np.isfinite(weights).all()
+
+
 @pytest.mark.parametrize("options", [{"reg": 0.0}, {"iterations": 0}])
 def test_impossible_options_are_rejected(spark, odd_dir, options):
     with pytest.raises(ValueError, match="must be positive"):
