@@ -3,6 +3,7 @@
 import argparse
 import importlib
 import inspect
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from types import NoneType, UnionType
@@ -51,6 +52,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run a job in the session that `spark-submit` configures, and show its first rows."""
     options = vars(build_parser().parse_args(arguments))
     job, save = options.pop("job"), options.pop("save")
+    logging.basicConfig()
+    logging.getLogger("shelfrank").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"shelfrank {job.__name__}").getOrCreate()
     result = job(spark, **options)
     (write_table(result, save) if save else result).show(truncate=60)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions.draws import SEED
 from shelfrank.functions.vectors import dot
 from shelfrank.operators import als
-from shelfrank.operators.model import FactorModel
+from shelfrank.operators.model import MODEL_TABLES, FactorModel
 from shelfrank.operators.numbering import number_rows
 from shelfrank.operators.ratings import SIDES, by_side
 from shelfrank.session import concurrently
@@ -55,7 +55,7 @@ def load_group_model(spark: SparkSession, folder: str, group: str, value: str) -
         read_table(spark, folder, name, f"{SCHEMAS[name]}, {group} string")
         .where(F.col(group) == value)
         .drop(group)
-        for name in ("user_factors", "book_factors")
+        for name in MODEL_TABLES
     )
     return FactorModel(users, books)
 

@@ -11,6 +11,7 @@ from shelfrank.session import concurrently
 from shelfrank.sources.storage import write_once, write_table
 from shelfrank.sources.tables import read_table, table_path
 
+MODEL_TABLES = ("user_factors", "book_factors")
 # About the precision of a 32-bit float.
 WEIGHT_GRID = 2**20
 
@@ -28,9 +29,7 @@ class FactorModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> FactorModel:
-        return cls(
-            read_table(spark, folder, "user_factors"), read_table(spark, folder, "book_factors")
-        )
+        return cls(*(read_table(spark, folder, name) for name in MODEL_TABLES))
 
     def save(self, folder: str, resume: bool = False) -> FactorModel:
         """Write the tables `user_factors` and `book_factors`, and return the model as read back.

@@ -17,8 +17,7 @@ def first_rows(
 ) -> DataFrame:
     """The first `k` rows of each group under a SQL ordering, numbered from 1.
 
-    Spark cuts each group to `k` rows before the shuffle, provided that `k` does not exceed
-    `spark.sql.optimizer.windowGroupLimitThreshold`, so a large group is harmless here.
+    Spark cuts each group to `k` rows before the shuffle, so a large group is harmless here.
     """
     position = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order})"
     return rows.selectExpr("*", f"{position} AS {name}").where(f"{name} <= {k:d}")

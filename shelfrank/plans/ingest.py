@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfrank.plans.inputs import load_id_maps
 from shelfrank.sources import csv_exports, files, genre_json
 from shelfrank.sources.scratch import materialize
-from shelfrank.sources.storage import output_folder, refuse_existing, write_table
+from shelfrank.sources.storage import output_folder, write_table
 from shelfrank.sources.tables import read_table, table_path
 
 
@@ -18,9 +18,9 @@ def ingest_interactions_csv(
     Bad lines go to the table `quarantine` with their file, text and reason. An existing output is
     refused before any work is done.
     """
-    folder = output_folder(spark, output_dir, "ingest_interactions_csv")
-    table, quarantine = table_path(folder, "interactions"), table_path(folder, "quarantine")
-    refuse_existing(spark, table, quarantine)
+    names = ("interactions", "quarantine")
+    folder = output_folder(spark, output_dir, "ingest_interactions_csv", names)
+    table, quarantine = (table_path(folder, name) for name in names)
     parsed = materialize(
         csv_exports.read_exports(spark, input_path).withColumn(
             "raw_line", F.expr("if(verdict != 'good', raw_line, NULL)")
@@ -38,9 +38,9 @@ def ingest_genre_json(
     Alphanumeric ids are translated through the maps in `maps_dir`. Malformed lines and unknown
     ids go to the table `quarantine` with the reason.
     """
-    folder = output_folder(spark, output_dir, "ingest_genre_json")
-    table, quarantine = table_path(folder, "genre_interactions"), table_path(folder, "quarantine")
-    refuse_existing(spark, table, quarantine)
+    names = ("genre_interactions", "quarantine")
+    folder = output_folder(spark, output_dir, "ingest_genre_json", names)
+    table, quarantine = (table_path(folder, name) for name in names)
     lines = genre_json.read_genre_files(spark, input_path)
     parsed = materialize(
         genre_json.parse_lines(lines, *load_id_maps(spark, maps_dir))

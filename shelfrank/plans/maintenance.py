@@ -46,7 +46,8 @@ def refresh_saved_splits(
     """Add a version of the saved `splits` that reflects the feed, and report what changed.
 
     The first run into `output_dir` saves the splits of the interactions alone as version 1. A
-    user's splits depend on nobody else's rows, so only users with a change are split again.
+    user's splits depend on nobody else's rows, so only users with a change are split again. The
+    feed must hold all changes since the interactions were taken.
     """
     folder = output_folder(spark, output_dir, "refresh_saved_splits")
     interactions = read_table(spark, data_dir, "interactions")

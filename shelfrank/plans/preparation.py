@@ -82,8 +82,8 @@ def split_interactions(
 
     Saved into `data_dir` itself, they are used by all later jobs on that folder.
     """
+    folder = output_folder(spark, output_dir, "split_interactions", ["splits"])
     splits = split_ratings(load_ratings(spark, data_dir), seed=seed)
-    folder = output_folder(spark, output_dir, "split_interactions")
     return write_table(splits, table_path(folder, "splits"), partition_by=["split"])
 
 
@@ -95,8 +95,8 @@ def downsample_and_split(
     seed: int = SEED,
 ) -> DataFrame:
     """Save the splits of a sample of users for a prototype, marking rows that cannot be scored."""
+    folder = output_folder(spark, output_dir, "downsample_and_split", ["splits"])
     splits = mark_cold_rows(load_splits(spark, data_dir, fraction, seed))
-    folder = output_folder(spark, output_dir, "downsample_and_split")
     return write_table(splits, table_path(folder, "splits"), partition_by=["split"])
 
 

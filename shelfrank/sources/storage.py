@@ -4,6 +4,7 @@ Paths go through Hadoop's file system API, so any storage that the cluster can r
 """
 
 import json
+import logging
 import tempfile
 import uuid
 from collections.abc import Sequence
@@ -13,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.sources.tables import table_path
 
+logger = logging.getLogger(__name__)
+
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds `path`, and the path in its terms."""
@@ -26,10 +29,9 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def refuse_existing(spark: SparkSession, *paths: str) -> None:
-    for path in paths:
-        if exists(spark, path):
-            raise FileExistsError(f"refusing to overwrite {path}")
+def _refuse_existing(spark: SparkSession, path: str) -> None:
+    if exists(spark, path):
+        raise FileExistsError(f"refusing to overwrite {path}")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -49,9 +51,18 @@ def new_run_id() -> str:
     return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
 
 
-def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
-    """The folder that the caller chose, or else a new one for this run of the job."""
-    return output_dir or f"{shared_folder(spark)}/runs/{job}/{new_run_id()}"
+def output_folder(
+    spark: SparkSession, output_dir: str | None, job: str, new_tables: Sequence[str] = ()
+) -> str:
+    """The folder that the caller chose, or else a new one for this run of the job.
+
+    If it already has one of `new_tables`, the job is refused before it does any work.
+    """
+    folder = output_dir or f"{shared_folder(spark)}/runs/{job}/{new_run_id()}"
+    for name in new_tables:
+        _refuse_existing(spark, table_path(folder, name))
+    logger.info("%s writes to %s", job, folder)
+    return folder
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -61,7 +72,7 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     is whole and a stopped attempt does not stand in the way of the next.
     """
     spark = rows.sparkSession
-    refuse_existing(spark, path)
+    _refuse_existing(spark, path)
     file_system, target = locate(spark, path)
     draft = f"{target.getParent().toString()}/_draft-{uuid.uuid4().hex}"
     rows.write.partitionBy(*partition_by).parquet(draft)
@@ -80,7 +91,9 @@ def write_once(rows: DataFrame, path: str) -> DataFrame:
 def append_report(report: DataFrame, results_dir: str | None, name: str) -> DataFrame:
     """Add a report to those of earlier runs, as a new `run_id` partition, and return it."""
     folder = results_dir or f"{shared_folder(report.sparkSession)}/results"
-    return write_table(report, f"{table_path(folder, name)}/run_id={new_run_id()}")
+    path = f"{table_path(folder, name)}/run_id={new_run_id()}"
+    logger.info("%s reports to %s", name, path)
+    return write_table(report, path)
 
 
 def fingerprint(rows: DataFrame) -> str:
