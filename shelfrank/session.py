@@ -27,6 +27,8 @@ SQL_DEFAULTS = {
     "spark.sql.files.openCostInBytes": "512k",
     # Cut each group to its first k rows before the shuffle, also for long lists.
     "spark.sql.optimizer.windowGroupLimitThreshold": "100000",
+    # Otherwise a JSON value with a repeated name inside it counts as malformed.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # No update is too late to count, so streaming state is never evicted and must live off heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

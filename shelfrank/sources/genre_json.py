@@ -14,9 +14,13 @@ FIELDS = {
 COLUMNS = ("genre", "user_id", "book_id", "is_read", "rating", "is_reviewed")
 
 # Fields are declared as variants because Spark would turn a number into a string without a word.
-_SCHEMA = f"array<struct<{', '.join(f'{name} variant' for name in FIELDS)}, _end string>>"
+_RECORD = f"struct<{', '.join(f'{name} variant' for name in FIELDS)}, _end string>"
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "damaged",
+}
 _UNNAMED_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def read_genre_files(spark: SparkSession, path: str) -> DataFrame:
@@ -77,9 +81,10 @@ def bad_lines(parsed: DataFrame) -> DataFrame:
 def _typed_records(lines: DataFrame) -> DataFrame:
     # Spark stops reading after a line's first value. Parsing the line as the first element of an
     # array whose second element it cannot forge shows whether anything else follows.
-    wrapped = F.expr("""concat('[', raw_line, ',{"_end":"', xxhash64(raw_line), '"}]')""")
-    elements = F.from_json(wrapped, _SCHEMA, _STANDARD_JSON)
-    whole = "size(elements) = 2 AND get(elements, 1)._end = string(xxhash64(raw_line))"
+    seal = "string(xxhash64(raw_line))"
+    wrapped = F.expr(f"""concat('{{"items":[', raw_line, ',{{"_end":"', {seal}, '"}}]}}')""")
+    parsed = F.from_json(wrapped, f"items array<{_RECORD}>, damaged string", _STRICT)
+    whole = f"damaged IS NULL AND size(items) = 2 AND get(items, 1)._end = {seal}"
     values = {
         name: f"try_variant_get(record.{name}, '$', '{sql_type}')"
         for name, (sql_type, _) in FIELDS.items()
@@ -91,8 +96,8 @@ def _typed_records(lines: DataFrame) -> DataFrame:
     )
     return (
         # A generator keeps later filters from being pushed into the parse and repeating it.
-        lines.select("genre", "raw_line", F.explode(F.array(elements)).alias("elements"))
-        .selectExpr("genre", "raw_line", f"if({whole}, get(elements, 0), NULL) AS record")
+        lines.select("genre", "raw_line", F.inline(F.array(parsed)))
+        .selectExpr("genre", "raw_line", f"if({whole}, get(items, 0), NULL) AS record")
         .selectExpr(
             "genre",
             "raw_line",

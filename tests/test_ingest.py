@@ -1,4 +1,6 @@
 import gzip
+import json
+import random
 from collections import defaultdict
 
 import pytest
@@ -45,6 +47,7 @@ JSON_LINES = {
     '{@},{"_end": "0"}]': "malformed",
     "[{@}]": "malformed",
     '{@, "x": NaN}': "malformed",
+    '{@, "review_text": "open\t, "x": 1}': "malformed",
     '{@, "rating": 04}': "malformed",
     "{'user_id': 'u2', 'book_id': 'b0'}": "malformed",
     "null": "malformed",
@@ -104,6 +107,45 @@ def test_json_lines_are_held_to_the_declared_types(spark, odd_dir, tmp_path):
     assert one_genre.count() == 2 * len(good)
 
 
+def plain_outcome(line: str) -> tuple | None:
+    """The values of a good line by Python's own parser, or None for a bad one."""
+    try:
+        record = json.loads(line, parse_constant=int)
+    except ValueError:
+        return None
+    if not isinstance(record, dict):
+        return None
+    user, book, is_read, rating, text = map(record.get, genre_json.FIELDS)
+    types = zip((is_read, rating, text), (bool, int, str), strict=True)
+    if (user, book) != ("u2", "b0") or any(x is not None and type(x) is not t for x, t in types):
+        return None
+    return is_read, rating, bool(text)
+
+
+def test_randomly_damaged_json_is_told_apart_as_python_does(spark):
+    # Made-up lines, deliberately corrupted one or two characters at a time.
+    intact = [
+        r'{@, "is_read": true, "rating": -40, "review_text": "a\n\"b", "x": [1, {"y": null}]}',
+        '{"rating": {"a": 1, "b": [2]}, "review_text": null, "is_read": false, "rating": 3, @}',
+        '{"rating": {"a": 1, "a": 2}, @}',
+    ]
+    draw, lines = random.Random(1), set()
+    for _ in range(8000):
+        line = draw.choice(intact).replace("@", IDS)
+        for _ in range(draw.randint(1, 2)):
+            at, damage = draw.randrange(len(line)), draw.choice(["", *'{}[]",:\\ \t0.e-+x/'])
+            line = line[:at] + damage + line[at + draw.randrange(2) :]
+        lines.add(line)
+
+    table = small_table(spark, [("poetry", x) for x in lines], "genre string, raw_line string")
+    user_map = small_table(spark, [(2, "u2")], SCHEMAS["user_id_map"])
+    book_map = small_table(spark, [(0, "b0")], SCHEMAS["book_id_map"])
+    parsed = genre_json.parse_lines(table, user_map, book_map).collect()
+
+    found = {r.raw_line: None if r.reason else (r.is_read, r.rating, r.is_reviewed) for r in parsed}
+    assert [line for line in lines if found[line] != plain_outcome(line)] == []
+
+
 def test_the_genre_comes_from_the_folder_or_else_the_file_name(spark, tmp_path):
     rows = [("sci fi/100%+", "a"), ("007", "b"), ("é", "c"), ("", "e")]
     lines = small_table(spark, rows, "genre string, raw_line string")
