@@ -34,6 +34,8 @@ class Subdivision:
         sizes = (parts.get(group, 0) for group in range(max(parts, default=0) + 1))
         self._starts = list(accumulate(sizes, initial=0))
         self.n_parts = self._starts[-1]
+        if self.n_parts >= 2**31:
+            raise ValueError("too many tiles; use larger task sizes or an approximate job")
 
     def parts_of(self, group: int) -> range:
         return range(self._starts[group], self._starts[group + 1])
