@@ -1,7 +1,7 @@
 """Intermediate tables that cut lineage and outlive any executor."""
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
@@ -44,12 +44,24 @@ def discard(table: DataFrame) -> None:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Remove on exit the tables materialized inside the block, as a long-running job must."""
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove on exit the tables materialized inside the block, as a long-running job must.
+
+    The block gets a function that exempts a table, by handing it to the enclosing scope.
+    """
     tables: list[DataFrame] = []
+    enclosing = _scope.get()
+
+    def keep(table: DataFrame) -> DataFrame:
+        if table in tables:
+            tables.remove(table)
+            if enclosing is not None:
+                enclosing.append(table)
+        return table
+
     token = _scope.set(tables)
     try:
-        yield
+        yield keep
     finally:
         _scope.reset(token)
         for table in tables:
