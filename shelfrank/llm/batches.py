@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfrank.llm.arrays import bounded_slices, run_offsets
+from shelfrank.llm.columns import unused_name
 
 # The most text that a task works on at once, unless a single text is longer.
 CHUNK_BYTES = 2 << 20
@@ -20,9 +21,8 @@ CHUNK_BYTES = 2 << 20
 Columns = Sequence[Sequence]
 
 
-def text_or_empty(name: str = "text") -> Column:
-    """A text column in which null counts as empty."""
-    return F.coalesce(F.col(name), F.lit(""))
+def arrow_schema(schema: str) -> pa.Schema:
+    return to_arrow_schema(StructType.fromDDL(schema))
 
 
 def as_bytes(texts: pa.Array) -> list[bytes]:
@@ -30,14 +30,6 @@ def as_bytes(texts: pa.Array) -> list[bytes]:
     return texts.cast(pa.large_binary()).to_pylist()
 
 
-def unused_name(rows: DataFrame, name: str) -> str:
-    """A name for a working column that none of the caller's columns has."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name += "_"
-    return name
-
-
 def text_chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
     """Cut texts, none of them null, into runs of whole texts of at most `limit` bytes."""
     return bounded_slices(pc.binary_length(texts).to_numpy(), limit)
@@ -55,8 +47,7 @@ def annotate(
     `compute` gets one Arrow array per input, of which the first holds texts, and returns as many
     rows as it got. The other columns stay in the JVM, where they can be pruned and filtered.
     """
-    struct = StructType.fromDDL(schema)
-    fields = to_arrow_schema(struct)
+    fields = arrow_schema(schema)
 
     def compute_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
@@ -64,17 +55,17 @@ def annotate(
                 yield _to_batch(compute(*batch[chunk].flatten()), fields).to_struct_array()
 
     name = unused_name(rows, "computed")
-    computed = F.arrow_udf(compute_chunks, struct)(F.struct(*inputs))
+    computed = F.arrow_udf(compute_chunks, schema)(F.struct(*inputs))
     # A generator keeps a later filter from being pushed below it and computing everything twice.
     widened = rows.select("*", F.explode(F.array(computed)).alias(name))
-    return widened.withColumns({field: F.col(name)[field] for field in struct.names}).drop(name)
+    return widened.withColumns({field: F.col(name)[field] for field in fields.names}).drop(name)
 
 
 def map_batches(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Like `mapInArrow`, for a function that yields plain columns."""
-    fields = to_arrow_schema(StructType.fromDDL(schema))
+    fields = arrow_schema(schema)
     return rows.mapInArrow(
         lambda batches: (_to_batch(columns, fields) for columns in compute(batches)), schema
     )

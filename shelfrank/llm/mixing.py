@@ -5,88 +5,88 @@ draws its copies from a hash of its own content, so a source of any size is neve
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.llm.batches import text_or_empty, unused_name
-from shelfrank.operators.joins import broadcast_if_few
+from shelfrank.llm.columns import text_or_empty, unwrap, wrap
+from shelfrank.llm.skew import look_up
 from shelfrank.operators.numbering import number_rows
 from shelfrank.sources.scratch import materialize
 from shelfrank.sources.tables import small_table
 
-MAX_REPEATS = 3.0
 
-Weights = Mapping[str | None, float] | Sequence[float]
+@dataclass(frozen=True)
+class Mixture:
+    """How the sources of a corpus share `budget` times its words.
 
+    `weights` maps sources to weights, where a source left out weighs 0, or is a list that is dealt
+    over and over to the sources in code point order, null last. No source's target exceeds
+    `max_repeats` times its size; the excess goes to the others by weight.
+    """
+
+    weights: Mapping[str | None, float] | Sequence[float]
+    budget: float = 1.0
+    max_repeats: float = 3.0
+    seed: int = 0
+
+    def __post_init__(self):
+        weights = self.weights.values() if isinstance(self.weights, Mapping) else self.weights
+        if not weights or min(*weights, self.budget, self.max_repeats) < 0:
+            raise ValueError("weights are needed, and no weight, budget or limit may be negative")
 
-def mix(docs: DataFrame, weights: Weights, **options) -> DataFrame:
-    """Emit each row as often as `plan_copies` says, with `copy` numbering its repeats from 0."""
-    planned, plan = _with_plan(docs, weights, **options)
-    numbers = F.sequence(F.lit(0), F.col(plan)["copies"] - 1)
-    return planned.where(F.col(plan)["copies"] > 0).withColumn("copy", F.explode(numbers)).drop(plan)
 
+def mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
+    """Emit each row, unchanged, as often as `plan_copies` says."""
+    repeats = F.explode(F.array_repeat(F.lit(0), F.col("copies")))
+    return unwrap(_with_copies(docs, mixture).select("row", repeats))
 
-def plan_copies(docs: DataFrame, weights: Weights, **options) -> DataFrame:
+
+def plan_copies(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """Add `size` in words, the source's `source_size`, `target` and `rate`, and `copies`.
 
     A document gets `floor(rate)` copies, and one more with a probability of the rate's fraction.
-    The draw is a hash of the option `seed`, `doc_id` and `text`, so reruns agree and repeated rows
-    get the same number each. A null text has size 0, and null is a source like any other. The new
-    columns replace any of the same name. See `source_rates` for the weights and the other options.
+    The draw is a hash of the seed, `doc_id` and `text`, so reruns agree and repeated rows get the
+    same number each. A null text has size 0, null is a source like any other, and no rows give no
+    rows. The new columns replace any of the same name.
     """
-    planned, plan = _with_plan(docs, weights, **options)
-    names = planned.schema[plan].dataType.names
-    return planned.withColumns({name: F.col(plan)[name] for name in names}).drop(plan)
+    planned = {name: F.col(name) for name in ("source_size", "target", "rate", "copies")}
+    return unwrap(_with_copies(docs, mixture), size=_size("row.text"), **planned)
 
 
-def source_rates(
-    docs: DataFrame, weights: Weights, budget: float = 1.0, max_repeats: float = MAX_REPEATS
-) -> DataFrame:
-    """Per `source`: its words `source_size`, its `target` in words, and their ratio `rate`.
+def source_rates(docs: DataFrame, mixture: Mixture) -> DataFrame:
+    """Per `source`: `n_docs`, its words `source_size`, its `target` in words, and their ratio.
 
-    `weights` maps sources to weights, where a source left out weighs 0, or is a list that is dealt
-    over and over to the sources in code point order, null last. The sources share `budget` times
-    the words of the corpus by weight. No target exceeds `max_repeats` times the source's size; the
-    excess goes to the others by weight. A source without words has rate 0.
+    The ratio is called `rate`, and is 0 for a source without words.
     """
-    values = list(weights.values() if isinstance(weights, Mapping) else weights)
-    if not values or min(*values, budget, max_repeats) < 0:
-        raise ValueError("weights are needed, and no weight, budget or limit may be negative")
-    sizes = materialize(docs.groupBy("source").agg(F.sum(_size()).alias("source_size")))
-    sources = materialize(_with_weight(sizes, weights))
-    level = _words_per_weight(sources, budget, max_repeats)
-    share, limit = level * F.col("weight"), F.lit(float(max_repeats))
+    totals = F.count("*").alias("n_docs"), F.sum(_size("text")).alias("source_size")
+    sizes = materialize(docs.groupBy("source").agg(*totals))
+    sources = materialize(_with_weight(sizes, mixture.weights))
+    share = _words_per_weight(sources, mixture) * F.col("weight")
+    limit = F.lit(float(mixture.max_repeats))
     return sources.select(
-        "source",
-        "source_size",
+        *sizes.columns,
         F.least(share, limit * F.col("source_size")).alias("target"),
         F.least(F.zeroifnull(F.try_divide(share, "source_size")), limit).alias("rate"),
     )
 
 
-def _size() -> Column:
-    return F.regexp_count(text_or_empty(), F.lit(r"[^\x20\x09-\x0D]+")).cast("bigint")
+def _size(text: str) -> Column:
+    return F.regexp_count(text_or_empty(text), F.lit(r"[^\x20\x09-\x0D]+")).cast("bigint")
 
 
-def _with_plan(docs: DataFrame, weights: Weights, seed: int = 0, **limits) -> tuple[DataFrame, str]:
-    """The rows with one more column, a struct of everything planned, and that column's name."""
-    rates = source_rates(docs, weights, **limits)
-    plan = unused_name(docs, "plan")
-    known = broadcast_if_few(rates.select(F.struct("*").alias(plan)), rates.count())
-    source = F.col(plan)
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / float(2**53)
-    copies = source["rate"].cast("int") + (draw < source["rate"] % 1).cast("int")
-    planned = F.struct(
-        _size().alias("size"),
-        *[source[name].alias(name) for name in ("source_size", "target", "rate")],
-        copies.alias("copies"),
-    )
-    joined = docs.join(known, F.col("source").eqNullSafe(source["source"]))
-    return joined.withColumn(plan, planned), plan
+def _with_copies(docs: DataFrame, mixture: Mixture) -> DataFrame:
+    # Inside a struct, null equals null.
+    source = F.struct("source")
+    bits = F.shiftrightunsigned(F.xxhash64(F.lit(mixture.seed), "doc_id", "text"), 11)
+    rates = source_rates(docs, mixture).withColumn("source", source)
+    rows = wrap(docs, source=source, draw=bits / float(2**53))
+    rated = look_up(rows, rates, "source", uses="n_docs", salt="draw")
+    return rated.withColumn("copies", F.expr("int(rate) + int(draw < rate % 1)"))
 
 
-def _with_weight(sizes: DataFrame, weights: Weights) -> DataFrame:
+def _with_weight(sizes: DataFrame, weights: Mapping | Sequence[float]) -> DataFrame:
     if isinstance(weights, Mapping):
         named = small_table(sizes.sparkSession, weights.items(), "name string, weight double")
         joined = sizes.join(named, F.col("source").eqNullSafe(F.col("name")), "left")
@@ -96,14 +96,14 @@ def _with_weight(sizes: DataFrame, weights: Weights) -> DataFrame:
     return ranked.select(*sizes.columns, F.lit([*map(float, weights)])[turn].alias("weight"))
 
 
-def _words_per_weight(sources: DataFrame, budget: float, max_repeats: float) -> float:
+def _words_per_weight(sources: DataFrame, mixture: Mixture) -> float:
     """The level at which the shares, each stopped at its source's limit, use up the budget."""
-    limit = max_repeats * F.col("source_size")
+    limit = float(mixture.max_repeats) * F.col("source_size")
     level = 0.0
     while True:
         is_full = level * F.col("weight") >= limit
         left, open_weight, next_full = sources.agg(
-            budget * F.sum("source_size") - F.sum(F.when(is_full, limit).otherwise(0)),
+            mixture.budget * F.sum("source_size") - F.sum(F.when(is_full, limit).otherwise(0)),
             F.sum(F.when(~is_full, F.col("weight"))),
             F.min(F.when(~is_full, F.try_divide(limit, "weight"))),
         ).first()

@@ -14,15 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.llm.arrays import offsets_of
-from shelfrank.llm.batches import (
-    Columns,
-    as_bytes,
-    map_batches,
-    share,
-    text_chunks,
-    text_or_empty,
-    unused_name,
-)
+from shelfrank.llm.batches import Columns, as_bytes, map_batches, share, text_chunks
+from shelfrank.llm.columns import text_or_empty, unused_name
 from shelfrank.llm.tokenizer import ID_TYPE, Encoder
 from shelfrank.sources.scratch import materialize
 

@@ -1,16 +1,35 @@
 """The corpus jobs: each applies one operator to a whole table of a folder and reports per row."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.llm import mixing, packing
-from shelfrank.llm.tables import read_documents
+from shelfrank.llm import exact_dedup, html_text, line_dedup, mixing, packing
+from shelfrank.llm.jaccard_join import JaccardJoin
+from shelfrank.llm.language_id import LanguageIdentifier
+from shelfrank.llm.language_model import LanguageModel
+from shelfrank.llm.neighbours import VectorIndex
+from shelfrank.llm.tables import read_documents, read_embeddings, read_pages
 from shelfrank.llm.token_store import TokenStore
 from shelfrank.llm.tokenizer import Encoder, tokenizer_file
 from shelfrank.sources.storage import output_folder
 
 TOKENIZER = "word_bpe_49k.json"
-SOURCE_WEIGHTS = (1, 2, 3)
+MIXTURE = mixing.Mixture(weights=(1, 2, 3), budget=1.0, max_repeats=3.0)
+
+
+def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a hidden Markov language model trained on six in seven of them."""
+    docs, held_out = read_documents(spark, data_dir), _in_fold(2, of=7)
+    model = LanguageModel.fit(docs.where(~held_out))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
 
 
 def store_tokens(
@@ -27,13 +46,20 @@ def store_tokens(
 
 
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say how many words a mix by `SOURCE_WEIGHTS` takes from each document, repeats counted."""
-    planned = mixing.plan_copies(read_documents(spark, data_dir), SOURCE_WEIGHTS)
+    """Say how many words a mix with the weights 1, 2 and 3 in turn takes from each document."""
+    planned = mixing.plan_copies(read_documents(spark, data_dir), MIXTURE)
     return planned.selectExpr(
         "doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies"
     )
 
 
+def nearest_neighbours(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """For every vector whose id is divisible by 20, find those with the largest inner product."""
+    vectors = read_embeddings(spark, data_dir)
+    found = VectorIndex(vectors).nearest(vectors.where("vec_id % 20 = 0"), k)
+    return found.orderBy("query_id", "rank")
+
+
 def pack_documents(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -47,5 +73,92 @@ def packing_report(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
     return packing.pack(_with_checksum(packing.cut_pieces(docs, encoder)))
 
 
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label every document and its spans with languages learned from two in three documents."""
+    docs, held_out = read_documents(spark, data_dir), _in_fold(1, of=3)
+    labelled = LanguageIdentifier.fit(docs.where(~held_out)).label(docs)
+    return labelled.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans")
+
+
+def dedup_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop the lines that three or more documents share, and give a digest of what stays."""
+    cleaned = line_dedup.drop_repeated_lines(read_documents(spark, data_dir))
+    digest = F.sha2("kept_text", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_lines", "n_dropped", digest)
+
+
+def dedup_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that differ at most in their white space, and say which of each stays."""
+    marked = exact_dedup.mark_copies(read_documents(spark, data_dir))
+    return marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its class of near duplicates and its number of links."""
+    return JaccardJoin(read_documents(spark, data_dir)).classes()
+
+
+def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Render the visible text of every page."""
+    return html_text.extract_text(read_pages(spark, data_dir)).select("page_id", "url", "text")
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """A row without an id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
+
+
 def _with_checksum(rows: DataFrame) -> DataFrame:
     return rows.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+_ASCII_LOWER_SQL = (
+    "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+)
+
+WORD_FREQUENCY_SCORES_SQL = rf"""
+WITH tokens AS (
+    SELECT doc_id, held_out,
+        unnest(regexp_extract_all({_ASCII_LOWER_SQL}, '[^\x20\x09-\x0D]+') || ['']) AS word
+    FROM documents JOIN folds USING (doc_id)
+), counts AS (
+    SELECT word, count(*) AS n FROM tokens WHERE NOT held_out GROUP BY word
+), totals AS (
+    SELECT coalesce(sum(n), 0)::BIGINT AS train_tokens, count(*) AS n_words FROM counts
+)
+SELECT doc_id, held_out, count(*) AS n_tokens, count(n) AS n_known, train_tokens,
+    sum(log10((coalesce(n, 0) + 1) / (train_tokens + n_words + 1))) AS base_score
+FROM tokens LEFT JOIN counts USING (word), totals
+GROUP BY doc_id, held_out, train_tokens
+"""
+
+DEDUP_LINES_SQL = rf"""
+WITH lines AS (
+    SELECT doc_id,
+        unnest(string_split(coalesce(text, ''), chr(10))) AS line,
+        generate_subscripts(string_split(coalesce(text, ''), chr(10)), 1) AS number,
+        regexp_replace(
+            unnest(string_split({_ASCII_LOWER_SQL}, chr(10))),
+            '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'
+        ) AS key
+    FROM documents
+), frequent AS (
+    SELECT key, max(doc_id) AS keeper FROM lines WHERE length(key) >= 20
+    GROUP BY key HAVING count(DISTINCT doc_id) >= 3
+), judged AS (
+    SELECT *, coalesce(keeper = doc_id, true) AS stays FROM lines LEFT JOIN frequent USING (key)
+)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (NOT stays) AS n_dropped,
+    sha256(coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (stays), '')) AS kept_sha256
+FROM judged GROUP BY doc_id
+"""
+
+DEDUP_EXACT_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g') AS normal
+    FROM documents
+)
+SELECT doc_id, min(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
+    row_number() OVER (copies ORDER BY doc_id NULLS LAST) = 1 AS kept, sha256(normal) AS text_sha256
+FROM texts WINDOW copies AS (PARTITION BY normal)
+"""

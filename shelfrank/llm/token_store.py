@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.llm.arrays import bounded_slices, offsets_of
-from shelfrank.llm.batches import Columns, as_bytes, map_batches, share, text_or_empty
+from shelfrank.llm.batches import Columns, as_bytes, map_batches, share
 from shelfrank.llm.bits import BitVector
+from shelfrank.llm.columns import text_or_empty
 from shelfrank.llm.tokenizer import ID_TYPE, Encoder
 from shelfrank.llm.wavelet import WaveletMatrix
 from shelfrank.session import MAX_TASKS, shuffle_partitions
