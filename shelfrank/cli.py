@@ -12,6 +12,7 @@ from typing import get_args, get_origin
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank import plans, streaming
+from shelfrank.session import with_defaults
 from shelfrank.sources.storage import write_table
 
 _SUPPORT_MODULES = {"inputs", "runner", "keyed_table"}
@@ -55,7 +56,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig()
     logging.getLogger("shelfrank").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"shelfrank {job.__name__}").getOrCreate()
-    result = job(spark, **options)
+    result = job(with_defaults(spark), **options)
     (write_table(result, save) if save else result).show(truncate=60)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Applied to a session only where it has no value of its own.
+# `with_defaults` applies these where a session has no value of its own. No job does so by itself.
 SQL_DEFAULTS = {
     # A shared account or a bestseller can hold a large share of all rows. Have Spark split such
     # a join partition even where that costs one more shuffle afterwards.
@@ -29,7 +29,11 @@ SQL_DEFAULTS = {
     "spark.sql.optimizer.windowGroupLimitThreshold": "100000",
     # Otherwise a JSON value with a repeated name inside it counts as malformed.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    # No update is too late to count, so streaming state is never evicted and must live off heap.
+}
+
+# No update is too late to count, so streaming state is never evicted and must live off heap. These
+# hold only for the library's own streams, and only where the session has no value of its own.
+STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -40,10 +44,14 @@ SQL_DEFAULTS = {
 # holds in memory and have no effect on exact results.
 TASK_SIZES = {
     "rowsPerGroup": 20_000,
+    "rowsPerBucket": 250_000,
     "pairsPerBlock": 500_000,
+    "bytesPerBlock": 128 << 20,
     "pairsPerPiece": 50_000,
     "booksPerShard": 32_768,
     "queriesPerTile": 16_384,
+    "linksPerTile": 2_000_000,
+    "centroidsPerTask": 4096,
 }
 
 # Work that falls into more blocks or tiles than this puts several of them into each task.

@@ -7,6 +7,7 @@ may be empty or wrapped in one pair of double quotes, and nothing is trimmed.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfrank.sources.files import read_lines
 from shelfrank.sources.tables import SCHEMAS
 
 COLUMNS = ("user_id", "book_id", "is_read", "rating", "is_reviewed")
@@ -26,10 +27,17 @@ def read_exports(spark: SparkSession, path: str) -> DataFrame:
     the whole job on one glued line of very many fields, and it would drop a file's first line
     whether or not that is the header.
     """
-    lines = spark.read.text(path, recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("raw_line")
-    )
-    return parse_lines(lines)
+    return parse_lines(export_lines(spark, path))
+
+
+def export_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every `raw_line` of the exports below `path`, with the export's `file_name`.
+
+    That is the file's path from there on. An export in several parts is a folder
+    `file_name=<name>`.
+    """
+    lines = read_lines(spark, path, "file_name")
+    return lines.selectExpr("coalesce(partition, file) AS file_name", "raw_line")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -111,6 +119,22 @@ def infer_types(lines: DataFrame) -> DataFrame:
     )
 
 
+def judge_files(faults: DataFrame, types: DataFrame) -> DataFrame:
+    """Sum up `count_faults` and `infer_types` per file. A file without a bad line `is_accepted`."""
+    place = F.array_position(F.lit(list(COLUMNS)), F.col("column_name"))
+    in_order = F.sort_array(F.collect_list(F.struct(place, "inferred_type")))["inferred_type"]
+    typed = types.groupBy("file_name").agg(in_order.alias("types"))
+    return faults.join(typed, "file_name", "left").selectExpr(
+        "file_name",
+        "n_lines",
+        "n_skipped",
+        "n_missing_id + n_out_of_range + n_clean AS n_good",
+        "n_wrong_width + n_bad_value AS n_bad",
+        "coalesce(types, array()) AS inferred_types",
+        "n_wrong_width + n_bad_value = 0 AS is_accepted",
+    )
+
+
 def _type_width(field: Column) -> Column:
     """The position in `TYPES_BY_WIDTH` of the field's type; null for an empty field."""
     width = TYPES_BY_WIDTH.index

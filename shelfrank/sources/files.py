@@ -1,6 +1,27 @@
-"""Readers for well-formed CSV and JSON files, such as the id maps. A bad line fails the read."""
+"""Readers for raw lines, and for well-formed CSV and JSON files, where a bad line is an error."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shelfrank.sources.storage import locate
+
+_UNNAMED_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def read_lines(spark: SparkSession, path: str, partition: str) -> DataFrame:
+    """Every `raw_line` of the files below `path`, and where it comes from.
+
+    `file` is the file's path from there on. If the file lies in a folder `<partition>=<name>`, then
+    `partition` is that name, and otherwise null.
+    """
+    full_path = _unescape(F.col("_metadata.file_path"))
+    inside = F.replace(full_path, F.lit(f"{locate(spark, path)[1].toString()}/"))
+    file = F.when(inside != full_path, inside).otherwise(F.substring_index(full_path, "/", -1))
+    escaped = F.nullif(F.regexp_extract(full_path, f"/{partition}=([^/]*)/[^/]*$", 1), F.lit(""))
+    name = F.when(escaped == _UNNAMED_PARTITION, "").otherwise(_unescape(escaped))
+    return spark.read.text(path, recursiveFileLookup=True).select(
+        file.alias("file"), name.alias("partition"), F.col("value").alias("raw_line")
+    )
 
 
 def read_csv(
@@ -15,3 +36,8 @@ def read_csv(
 def read_json(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Read JSON lines under a DDL schema. Without one, an extra pass infers the types."""
     return spark.read.json(path, schema=schema, mode="FAILFAST")
+
+
+def _unescape(text: Column) -> Column:
+    """Undo percent-encoding, but leave a plus sign as it is."""
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

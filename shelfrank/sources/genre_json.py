@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfrank.sources.files import read_lines
+
 # Each field's SQL type, and the type that its JSON value must have.
 FIELDS = {
     "user_id": ("string", "STRING"),
@@ -20,7 +22,6 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damaged",
 }
-_UNNAMED_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def read_genre_files(spark: SparkSession, path: str) -> DataFrame:
@@ -28,15 +29,9 @@ def read_genre_files(spark: SparkSession, path: str) -> DataFrame:
 
     A file's genre is that of its `genre=<name>` folder, or else its name without the extension.
     """
-    genre = r"""coalesce(
-        nullif(regexp_extract(file, '/genre=([^/]*)/[^/]*$', 1), ''),
-        replace(regexp_extract(file, '([^/]*?)([.]jsonl?([.][a-z0-9]+)?)?$', 1), '%', '%25'))"""
-    return (
-        spark.read.text(path, recursiveFileLookup=True)
-        .selectExpr(f"{_unescape('_metadata.file_path')} AS file", "value")
-        .selectExpr(f"{_unescape(genre)} AS genre", "value AS raw_line")
-        .replace(_UNNAMED_PARTITION, "", "genre")
-    )
+    stem = "regexp_replace(substring_index(file, '/', -1), '[.]jsonl?([.][a-z0-9]+)?$', '')"
+    lines = read_lines(spark, path, "genre")
+    return lines.selectExpr(f"coalesce(partition, {stem}) AS genre", "raw_line")
 
 
 def parse_lines(lines: DataFrame, user_map: DataFrame, book_map: DataFrame) -> DataFrame:
@@ -106,8 +101,3 @@ def _typed_records(lines: DataFrame) -> DataFrame:
             *[f"{value} AS {name}" for name, value in values.items()],
         )
     )
-
-
-def _unescape(text: str) -> str:
-    """SQL that undoes percent-encoding but leaves a plus sign as it is."""
-    return f"url_decode(replace({text}, '+', '%2B'))"

@@ -5,9 +5,10 @@ Paths go through Hadoop's file system API, so any storage that the cluster can r
 
 import json
 import logging
-import tempfile
+import os
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from contextlib import closing
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,8 @@ from shelfrank.sources.tables import table_path
 
 logger = logging.getLogger(__name__)
 
+_NOTES = "_notes.json"
+
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds `path`, and the path in its terms."""
@@ -35,14 +38,17 @@ def _refuse_existing(spark: SparkSession, path: str) -> None:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This library's folder below `spark.checkpoint.dir`, which every executor can reach."""
+    """This library's folder below `spark.checkpoint.dir`, which every executor can reach.
+
+    A session on one machine may leave that unset. It then works below the folder that the
+    environment variable `SHELFRANK_WORK_DIR` names, or else below its warehouse.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfrank-"))
-        folder = context.getCheckpointDir()
+        folder = os.environ.get("SHELFRANK_WORK_DIR") or spark.conf.get("spark.sql.warehouse.dir")
     return f"{folder.rstrip('/')}/shelfrank"
 
 
@@ -65,33 +71,49 @@ def output_folder(
     return folder
 
 
-def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_table(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), notes: Mapping | None = None
+) -> DataFrame:
     """Write a new Parquet table and return it as read back. An existing path is refused.
 
     The rows are written under a hidden name and renamed when complete, so a table that exists
-    is whole and a stopped attempt does not stand in the way of the next.
+    is whole and a stopped attempt does not stand in the way of the next. `notes` on how the table
+    was made are stored inside it, for `read_notes`.
     """
     spark = rows.sparkSession
     _refuse_existing(spark, path)
     file_system, target = locate(spark, path)
     draft = f"{target.getParent().toString()}/_draft-{uuid.uuid4().hex}"
     rows.write.partitionBy(*partition_by).parquet(draft)
+    if notes:
+        _write_line(spark, f"{draft}/{_NOTES}", json.dumps(notes))
     if file_system.exists(target) or not file_system.rename(locate(spark, draft)[1], target):
         raise OSError(f"could not move the finished table {draft} to {path}")
     return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
-def write_once(rows: DataFrame, path: str) -> DataFrame:
+def write_once(rows: DataFrame, path: str, notes: Mapping | None = None) -> DataFrame:
     """Like `write_table`, but accept the table that an earlier attempt at the run has finished."""
     if exists(rows.sparkSession, path):
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
-    return write_table(rows, path)
+    return write_table(rows, path, notes=notes)
+
+
+def read_notes(spark: SparkSession, path: str) -> dict:
+    """The notes that the table at `path` was written with; empty without notes or table."""
+    file = f"{path}/{_NOTES}"
+    return json.loads(_read_line(spark, file)) if exists(spark, file) else {}
 
 
 def append_report(report: DataFrame, results_dir: str | None, name: str) -> DataFrame:
-    """Add a report to those of earlier runs, as a new `run_id` partition, and return it."""
-    folder = results_dir or f"{shared_folder(report.sparkSession)}/results"
-    path = f"{table_path(folder, name)}/run_id={new_run_id()}"
+    """Add a report to those of earlier runs, as a new `run_id` partition, and return it.
+
+    Without `results_dir` the history lies where the setting `spark.shelfrank.resultsDir` says, or
+    else in the shared folder.
+    """
+    spark = report.sparkSession
+    folder = results_dir or spark.conf.get("spark.shelfrank.resultsDir", None)
+    path = f"{table_path(folder or f'{shared_folder(spark)}/results', name)}/run_id={new_run_id()}"
     logger.info("%s reports to %s", name, path)
     return write_table(report, path)
 
@@ -110,18 +132,25 @@ def pin_settings(spark: SparkSession, folder: str, **settings) -> None:
     if not file_system.exists(target):
         if file_system.globStatus(locate(spark, table_path(folder, "*"))[1]):
             raise FileExistsError(f"{folder} already holds tables that this job did not write")
-        draft = locate(spark, f"{folder}/_draft-{uuid.uuid4().hex}")[1]
-        stream = file_system.create(draft, False)
-        stream.write(wanted.encode())
-        stream.close()
-        file_system.rename(draft, target)
-    stream = file_system.open(target)
-    found = stream.readLine()
-    stream.close()
-    if found != wanted:
+        draft = f"{folder}/_draft-{uuid.uuid4().hex}"
+        _write_line(spark, draft, wanted)
+        file_system.rename(locate(spark, draft)[1], target)
+    if (found := _read_line(spark, path)) != wanted:
         raise ValueError(f"{folder} holds a run with other inputs or settings: {found}")
 
 
+def _write_line(spark: SparkSession, path: str, line: str) -> None:
+    file_system, location = locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(line.encode())
+
+
+def _read_line(spark: SparkSession, path: str) -> str:
+    file_system, location = locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readLine()
+
+
 class Versions:
     """A series of immutable tables in one folder, as partitions `version=1`, `version=2`, ...
 
@@ -157,9 +186,13 @@ class Versions:
         return self.read(numbers[-1])
 
     def publish(
-        self, rows: DataFrame, number: int | None = None, partition_by: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        number: int | None = None,
+        partition_by: Sequence[str] = (),
+        notes: Mapping | None = None,
     ) -> DataFrame:
         """Write the next version, or the one with the given number, and return it as read back."""
         if number is None:
             number = max(self.numbers(), default=0) + 1
-        return write_table(rows, self.path_of(number), partition_by)
+        return write_table(rows, self.path_of(number), partition_by, notes)

@@ -7,8 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shelfrank.session import with_defaults
-
 SCHEMAS = {
     "interactions": "user_id bigint, book_id bigint, is_read int, rating int, is_reviewed int",
     "interaction_csv_lines": "line_id bigint, file_name string, raw_line string",
@@ -21,6 +19,8 @@ SCHEMAS = {
     ),
     "user_factors": "user_id bigint, features array<double>, bias double",
     "book_factors": "book_id bigint, features array<double>, bias double",
+    "book_genres": "book_id bigint, genre string",
+    "book_reviews": "review_id bigint, book_id bigint, review_text string",
     "ranked_lists": (
         "list_id bigint, recommender string, user_id bigint, recommendations array<bigint>"
     ),
@@ -41,8 +41,7 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str, schema: str | None = None) -> DataFrame:
     """Scan a table, which may be one Parquet file or a folder of them."""
-    reader = with_defaults(spark).read.schema(schema or SCHEMAS[name])
-    return reader.parquet(table_path(folder, name))
+    return spark.read.schema(schema or SCHEMAS[name]).parquet(table_path(folder, name))
 
 
 def query_tables(spark: SparkSession, statement: str, tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -26,6 +26,7 @@ def stream_ingest_csv(
     good = csv_exports.good_lines(parsed)
     queries = [
         start(
+            spark,
             rows.writeStream.format("parquet").option("path", table_path(folder, name)),
             f"{folder}/checkpoint/{name}",
             interval,

@@ -1,22 +1,25 @@
 """Reading a table as a stream, and running a stream to its end or for good."""
 
 from collections.abc import Callable, Iterator
+from threading import Lock
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from shelfrank.session import with_defaults
+from shelfrank.session import STREAM_DEFAULTS
 from shelfrank.sources.scratch import scratch_scope
 from shelfrank.sources.storage import locate
 from shelfrank.sources.tables import SCHEMAS, table_path
 
+_starting = Lock()
+
 
 def read_stream(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Follow an input table's files as they arrive, under its declared schema."""
-    reader = with_defaults(spark).readStream.schema(SCHEMAS[name])
+    reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     file_system, location = locate(spark, table_path(folder, name))
@@ -40,10 +43,23 @@ def drop_repeats(stream: DataFrame, key: list[str] | None = None) -> DataFrame:
     return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(key)
 
 
-def start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
-    """Start a query that stops once it has caught up, or that looks again every `interval`."""
+def start(
+    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None
+) -> StreamingQuery:
+    """Start a query that stops once it has caught up, or that looks again every `interval`.
+
+    A query copies the session's settings as it starts, so `STREAM_DEFAULTS` are set only that long.
+    """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    with _starting:
+        lent = [key for key in STREAM_DEFAULTS if spark.conf.get(key, None) is None]
+        try:
+            for key in lent:
+                spark.conf.set(key, STREAM_DEFAULTS[key])
+            return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+        finally:
+            for key in lent:
+                spark.conf.unset(key)
 
 
 def for_each_batch(
@@ -62,4 +78,4 @@ def for_each_batch(
             handle(batch, batch_id)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(handle_and_clean_up)
-    start(writer, f"{folder}/checkpoint", interval).awaitTermination()
+    start(stream.sparkSession, writer, f"{folder}/checkpoint", interval).awaitTermination()

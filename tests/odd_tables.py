@@ -31,6 +31,8 @@ def write_odd_tables(folder: Path) -> None:
         "book_factors": _factors(draw, [*BOOKS[:7], *BOOKS[12:-9], 9003]),
         "ranked_lists": _ranked_lists(draw),
         "tuning_trials": _trials(draw),
+        "book_genres": [(book, draw.choice([*GENRES, None])) for book in [*BOOKS[1:], 9004]],
+        "book_reviews": _reviews(draw),
     }
     for name, rows in tables.items():
         draw.shuffle(rows)
@@ -121,6 +123,13 @@ def _genre_lines(draw: random.Random) -> list[tuple]:
     return [(line_id, *line) for line_id, line in enumerate(lines)]
 
 
+def _reviews(draw: random.Random) -> list[tuple]:
+    books = [None, 7777, *[4] * 300, *draw.choices(BOOKS, k=600)]
+    texts = ["", None, "Word{} and more", "WORD{}!"]
+    chosen = [(book, draw.choice(texts)) for book in books]
+    return [(n, b, text and text.format((b or 0) % 3)) for n, (b, text) in enumerate(chosen)]
+
+
 def _ranked_lists(draw: random.Random) -> list[tuple]:
     rows = [("silent", 2, None), ("silent", 3, []), ("nobody", None, [None, 7777])]
     for _ in range(40):

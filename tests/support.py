@@ -18,6 +18,8 @@ from shelfrank.sources.tables import SCHEMAS, table_path
 # Makes small tables take the paths of large ones: slices, pieces, shards and no broadcast.
 AS_IF_LARGE = {
     "spark.shelfrank.rowsPerGroup": 20,
+    "spark.shelfrank.rowsPerBucket": 400,
+    "spark.shelfrank.linksPerTile": 5000,
     "spark.shelfrank.pairsPerBlock": 600,
     "spark.shelfrank.pairsPerPiece": 35,
     "spark.shelfrank.booksPerShard": 130,
@@ -42,6 +44,8 @@ def settings(spark: SparkSession, values: dict) -> Iterator[None]:
 
 
 def data_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
