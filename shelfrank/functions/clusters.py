@@ -1,14 +1,17 @@
-"""Grouping vectors by direction, for the approximate search."""
+"""Grouping vectors by direction, for the approximate searches."""
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 
-from shelfrank.functions.arrays import to_matrix
+from shelfrank.functions.arrays import from_ragged, to_matrix
 
 _KMEANS_ITERATIONS = 10
 _ROWS_AT_ONCE = 1024
+_PROBES_AT_ONCE = 1 << 21
+
+BOOKS_PER_CELL = 32
 
 
 def fit_centroids(sample: np.ndarray, n_clusters: int) -> np.ndarray:
@@ -44,6 +47,79 @@ def add_shortlists(
             yield part.append_column("clusters", pa.ListArray.from_arrays(offsets, clusters))
 
 
+def add_visits(
+    batches: Iterator[pa.RecordBatch], centroids: np.ndarray, sizes: np.ndarray, k: int
+) -> Iterator[pa.RecordBatch]:
+    """Add the `clusters` nearest to each `vector`: `effort` many, and at least `k` books."""
+    for batch in batches:
+        for start in range(0, len(batch), _ROWS_AT_ONCE):
+            part = batch.slice(start, _ROWS_AT_ONCE)
+            scores = to_matrix(pa.table(part)["vector"]) @ centroids.T
+            order, is_probed = _probes(scores, sizes, part["effort"].to_numpy(), k)
+            offsets = np.concatenate([[0], is_probed.sum(axis=1).cumsum()]).astype(np.int32)
+            clusters = pa.ListArray.from_arrays(offsets, order[is_probed].astype(np.int32))
+            yield part.append_column("clusters", clusters)
+
+
+def best_in_cells(queries: pa.Table, books: pa.Table, k: int) -> pa.Table:
+    """Each query's `k` best among the books of its `n_cells` nearest cells, and `n_scored`.
+
+    The books are clustered into small cells here, the same way in every task that holds them.
+    `n_scored` counts the books and centroids that the query was compared with.
+    """
+    books = books.sort_by("book_id")
+    book_ids, vectors = books["book_id"].to_numpy(), to_matrix(books["book_vector"])
+    shuffled = np.random.default_rng(0).permutation(vectors)
+    centroids = fit_centroids(shuffled, -(-len(vectors) // BOOKS_PER_CELL))
+    cell_of = _nearest(vectors, centroids)
+    sizes = np.bincount(cell_of, minlength=len(centroids))
+    cells = np.split(np.argsort(cell_of, kind="stable"), sizes.cumsum()[:-1])
+
+    listed, listed_scores, n_scored = [], [], []
+    for part in queries.combine_chunks().to_batches(max(1, _PROBES_AT_ONCE // len(cells))):
+        asking = to_matrix(pa.table(part)["vector"])
+        order, is_probed = _probes(asking @ centroids.T, sizes, part["n_cells"].to_numpy(), k)
+        visits = np.zeros_like(is_probed)
+        np.put_along_axis(visits, order, is_probed, axis=1)
+        n_scored.append(visits @ sizes + len(cells))
+        for rows, scores in zip(*_best_of_visited(asking, vectors, cells, visits, k), strict=True):
+            listed.append(book_ids[rows[rows >= 0]])
+            listed_scores.append(scores[rows >= 0])
+    return (
+        queries.select(["id", "offset"])
+        .append_column("book_ids", from_ragged(listed))
+        .append_column("scores", from_ragged(listed_scores))
+        .append_column("n_scored", pa.array(np.concatenate(n_scored)))
+    )
+
+
+def _probes(
+    scores: np.ndarray, sizes: np.ndarray, wanted: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per row, the groups by falling score, and which to probe: `wanted` many, and `k` books."""
+    order = np.argsort(np.where(sizes > 0, -scores, np.inf), axis=1, kind="stable")
+    held = sizes[order]
+    is_needed = (np.arange(len(sizes)) < wanted[:, None]) | (held.cumsum(axis=1) - held < k)
+    return order, is_needed & (held > 0)
+
+
+def _best_of_visited(
+    queries: np.ndarray, vectors: np.ndarray, cells: list[np.ndarray], visits: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each query's best row numbers, padded with -1, and their scores, best first."""
+    best, best_scores = np.full((len(queries), k), -1), np.full((len(queries), k), -np.inf)
+    for members, is_visitor in zip(cells, visits.T, strict=True):
+        own = np.flatnonzero(is_visitor)
+        scores = np.hstack([best_scores[own], queries[own] @ vectors[members].T])
+        rows = np.hstack([best[own], np.broadcast_to(members, (len(own), len(members)))])
+        kept = np.argpartition(scores, -k, axis=1)[:, -k:]
+        best[own], best_scores[own] = (np.take_along_axis(x, kept, axis=1) for x in (rows, scores))
+    # Summed left to right, a score is the same in every tile.
+    exact = np.where(best >= 0, (vectors[best] * queries[:, None]).cumsum(axis=2)[..., -1], -np.inf)
+    order = np.lexsort((best, -exact), axis=1)
+    return np.take_along_axis(best, order, axis=1), np.take_along_axis(exact, order, axis=1)
+
+
 def _nearest(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     parts = np.split(vectors, range(_ROWS_AT_ONCE, len(vectors), _ROWS_AT_ONCE))
     return np.concatenate([(part @ centroids.T).argmax(axis=1) for part in parts])

@@ -2,9 +2,14 @@
 
 Each of many ids has a list of partners with known vectors. The id's own vector minimizes its
 squared rating errors plus `reg` times its number of ratings times its squared length.
+
+For implicit feedback there is also a `background`, the Gram matrix of all known vectors, which
+pulls the score of every possible partner towards 0 (Hu, Koren and Volinsky, 2008). Counts are then
+confidences, and the penalty grows with the number of partners instead.
 """
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -27,27 +32,31 @@ class _Batch(NamedTuple):
     partners: np.ndarray
     weights: np.ndarray
     targets: np.ndarray
-    n_ratings: np.ndarray
+    penalties: np.ndarray
 
 
-def solve_lists(lists: pa.Table, known: pa.Table, regs: Sequence[float]) -> pa.Table:
+def solve_lists(
+    lists: pa.Table, known: pa.Table, *, regs: Sequence[float], background: np.ndarray | None
+) -> pa.Table:
     """Replace the `partners`, `counts` and `totals` of each list by its best `features`.
 
     A list that `is_piece` of a longer one gets its normal equations instead, which add up.
     """
     heads = lists.drop_columns(["block", "partners", "counts", "totals"])
-    known_vectors = np.hsplit(to_matrix(known["features"]), len(regs))
-    models = list(zip(map(np.ascontiguousarray, known_vectors), regs, strict=True))
+    # One row per partner and model, so that no model needs a copy of its own vectors.
+    vectors = to_matrix(known["features"]).reshape(known.num_rows * len(regs), -1)
+    models = [(vectors[number:], reg) for number, reg in enumerate(regs)]
     partners, offsets = to_ragged(lists["partners"])
     entries = (
-        pc.index_in(partners, known["id"]).to_numpy(),
+        pc.index_in(partners, known["id"]).to_numpy() * len(regs),
         to_ragged(lists["counts"])[0],
         to_ragged(lists["totals"])[0],
     )
     is_piece = lists["is_piece"].to_numpy()
     done, results = [], []
-    for chosen, compute in ((~is_piece, _solve_batch), (is_piece, _normal_equations)):
-        for batch in _batches(np.flatnonzero(chosen), offsets, *entries):
+    solve_batch = partial(_solve_batch, background=background)
+    for chosen, compute in ((~is_piece, solve_batch), (is_piece, _normal_equations)):
+        for batch in _batches(np.flatnonzero(chosen), offsets, *entries, background is not None):
             parts = np.stack([compute(batch, vectors, reg) for vectors, reg in models], axis=1)
             done.append(batch.lists)
             results.append(from_matrix(parts.reshape(len(parts), -1)))
@@ -55,12 +64,12 @@ def solve_lists(lists: pa.Table, known: pa.Table, regs: Sequence[float]) -> pa.T
 
 
 def solve_summed_equations(
-    batches: Iterator[pa.RecordBatch], rank: int
+    batches: Iterator[pa.RecordBatch], rank: int, background: np.ndarray | None
 ) -> Iterator[pa.RecordBatch]:
     """Replace the `equations` that the pieces of a list add up to by its `features`."""
     for batch in filter(len, batches):
         equations = batch["equations"].flatten().to_numpy().reshape(-1, rank, rank + 1)
-        features = _solve(equations).reshape(batch.num_rows, -1)
+        features = _solve(equations, background).reshape(batch.num_rows, -1)
         yield batch.drop_columns("equations").append_column("features", from_matrix(features))
 
 
@@ -70,6 +79,7 @@ def _batches(
     partners: np.ndarray,
     counts: np.ndarray,
     totals: np.ndarray,
+    penalize_partners: bool,
 ) -> Iterator[_Batch]:
     """Group the chosen ragged lists into batches that NumPy can multiply in one call."""
     lengths = np.diff(offsets)[lists]
@@ -85,28 +95,32 @@ def _batches(
             slots = np.where(inside, slots, offsets[chosen, None])
             n = (counts[slots] * inside)[..., None]
             weights, means = np.sqrt(n), (totals[slots] / counts[slots])[..., None]
-            yield _Batch(chosen, partners[slots], weights, weights * means, n.sum(1, keepdims=True))
+            penalties = (np.sign(n) if penalize_partners else n).sum(1, keepdims=True)
+            yield _Batch(chosen, partners[slots], weights, weights * means, penalties)
 
 
-def _solve_batch(batch: _Batch, vectors: np.ndarray, reg: float) -> np.ndarray:
+def _solve_batch(
+    batch: _Batch, vectors: np.ndarray, reg: float, background: np.ndarray | None
+) -> np.ndarray:
     length, rank = batch.partners.shape[1], vectors.shape[1]
-    if length >= rank:
-        return _solve(_normal_equations(batch, vectors, reg))
+    if length >= rank or background is not None:
+        return _solve(_normal_equations(batch, vectors, reg), background)
     # Most books have fewer raters than features; the dual system is then the smaller one.
     design = vectors.take(batch.partners, axis=0) * batch.weights
-    kernel = design @ design.mT + reg * batch.n_ratings * np.eye(length)
+    kernel = design @ design.mT + reg * batch.penalties * np.eye(length)
     return (design.mT @ _divide(kernel, batch.targets))[..., 0]
 
 
 def _normal_equations(batch: _Batch, vectors: np.ndarray, reg: float) -> np.ndarray:
     """Each list's matrix, with the right-hand side as its last column."""
     design = vectors.take(batch.partners, axis=0) * batch.weights
-    matrix = design.mT @ design + reg * batch.n_ratings * np.eye(vectors.shape[1])
+    matrix = design.mT @ design + reg * batch.penalties * np.eye(vectors.shape[1])
     return np.concatenate([matrix, design.mT @ batch.targets], axis=-1)
 
 
-def _solve(equations: np.ndarray) -> np.ndarray:
-    return _divide(equations[..., :-1], equations[..., -1:])[..., 0]
+def _solve(equations: np.ndarray, background: np.ndarray | None) -> np.ndarray:
+    matrices = equations[..., :-1] if background is None else equations[..., :-1] + background
+    return _divide(matrices, equations[..., -1:])[..., 0]
 
 
 def _divide(matrices: np.ndarray, right_sides: np.ndarray) -> np.ndarray:

@@ -15,10 +15,16 @@ from pyspark.sql import functions as F
 from shelfrank.functions.vectors import literal
 
 
-def rmse(prediction: Column | str = "score") -> Column:
+def rmse(prediction: Column | str = "score", copies: str = "1") -> Column:
     """The root mean squared error against `rating` over the rows that have a prediction."""
     predicted = F.col(prediction) if isinstance(prediction, str) else prediction
-    return F.sqrt(F.avg(F.pow(F.col("rating") - predicted, 2)))
+    return F.sqrt(weighted_mean(F.pow(F.col("rating") - predicted, 2), copies))
+
+
+def weighted_mean(value: Column, copies: str) -> Column:
+    """The mean of the values that are not null, each counted as often as SQL `copies` says."""
+    weight = F.expr(copies)
+    return F.try_divide(F.sum(weight * value), F.sum(F.when(value.isNotNull(), weight)))
 
 
 def average_precision() -> Column:

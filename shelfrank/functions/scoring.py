@@ -72,23 +72,38 @@ def count_wins(queries: pa.Table, books: pa.Table) -> pa.Table:
     """Compare each query's `positive_scores` with the scores of all books that it does not hide.
 
     Gives the number of `pairs` and the `wins` of the positives among them, a tie counting half.
+    From the same scores come `unseen_pairs` and `unseen_wins`, which take only the positives marked
+    `is_unseen`, and leave out the books in the list `seen`.
     """
     books = books.sort_by("book_id")
     book_ids, vectors = books["book_id"].to_numpy(), to_matrix(books["book_vector"])
     query_vectors = to_matrix(queries["vector"])
     positives, offsets = to_ragged(queries["positive_scores"])
+    is_unseen = to_ragged(queries["is_unseen"])[0].astype(bool)
+    seen, seen_offsets = to_ragged(queries["seen"])
+    seen = book_ids.searchsorted(seen)
     term_sizes = np.abs(query_vectors) @ np.median(np.abs(vectors), axis=0)
     slack = ROUNDING_SLACK * (np.abs(positives) + np.repeat(term_sizes, np.diff(offsets)))
     low, high = positives - slack, positives + slack
-    wins, pairs = np.zeros(queries.num_rows), np.zeros(queries.num_rows)
+    counts = np.zeros((4, queries.num_rows))
     for row, scores in _score_rows(queries, query_vectors, book_ids, vectors):
-        scores.sort()
-        negatives = scores[scores.searchsorted(-np.inf, "right") :]
         own = slice(offsets[row], offsets[row + 1])
-        below = negatives.searchsorted(low[own], "left")
-        not_above = negatives.searchsorted(high[own], "right")
-        wins[row], pairs[row] = (below + not_above).sum() / 2, len(below) * len(negatives)
-    return pa.table({"id": queries["id"], "wins": wins, "pairs": pairs})
+        seen_scores = scores[seen[seen_offsets[row] : seen_offsets[row + 1]]]
+        wins, n_negatives = _wins(low[own], high[own], scores)
+        seen_wins, n_seen = _wins(low[own], high[own], seen_scores)
+        unseen_wins = (wins - seen_wins)[is_unseen[own]]
+        counts[:2, row] = wins.sum(), len(wins) * n_negatives
+        counts[2:, row] = unseen_wins.sum(), len(unseen_wins) * (n_negatives - n_seen)
+    names = ["id", "wins", "pairs", "unseen_wins", "unseen_pairs"]
+    return pa.table([queries["id"], *counts], names)
+
+
+def _wins(low: np.ndarray, high: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, int]:
+    """How many of the scores that are not hidden each range beats, and their number."""
+    scores.sort()
+    negatives = scores[scores.searchsorted(-np.inf, "right") :]
+    below, not_above = negatives.searchsorted(low, "left"), negatives.searchsorted(high, "right")
+    return (below + not_above) / 2, len(negatives)
 
 
 def _floor_of_best(scores: np.ndarray, k: int) -> float:

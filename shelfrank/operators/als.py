@@ -17,9 +17,9 @@ from shelfrank.functions.metrics import rmse
 from shelfrank.functions.vectors import dot, vector
 from shelfrank.operators.model import FactorModel
 from shelfrank.operators.rating_blocks import RatingBlocks
-from shelfrank.operators.ratings import OTHER_SIDE, SIDES
+from shelfrank.operators.ratings import OTHER_SIDE, SIDES, copies_of, fold_copies
 from shelfrank.session import concurrently
-from shelfrank.sources.scratch import discard, materialize
+from shelfrank.sources.scratch import discard, materialize, scratch_scope
 from shelfrank.sources.tables import small_table
 
 RANK = 25
@@ -41,21 +41,25 @@ class _Iteration(NamedTuple):
 
 
 class RegularizationPath:
-    """Models of one rank that differ in regularization and were trained in the same pass."""
+    """Models of one rank that differ in regularization and were trained in the same pass.
+
+    `joint` holds the features of all of them end to end.
+    """
 
     def __init__(self, joint: FactorModel, rank: int):
-        self._joint = joint
+        self.joint = joint
         self._features = [range(start, start + rank) for start in range(0, joint.rank, rank)]
 
     def model(self, index: int) -> FactorModel:
-        return self._joint.with_features(self._features[index])
+        return self.joint.with_features(self._features[index])
 
-    def errors(self, ratings: DataFrame) -> list[float | None]:
-        """Each model's RMSE over the ratings whose user and book it knows."""
-        users = self._joint.users.selectExpr("user_id", "features AS p")
-        books = self._joint.books.selectExpr("book_id", "features AS q")
+    def errors(self, ratings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """Per group of ratings, in `errors`, each model's RMSE where it knows user and book."""
+        users = self.joint.users.selectExpr("user_id", "features AS p")
+        books = self.joint.books.selectExpr("book_id", "features AS q")
+        errors = [rmse(dot("p", "q", part), copies_of(ratings)) for part in self._features]
         joined = ratings.join(users, "user_id").join(books, "book_id")
-        return list(joined.agg(*[rmse(dot("p", "q", part)) for part in self._features]).first())
+        return joined.groupBy(*by).agg(F.array(*errors).alias("errors"))
 
 
 def fit(
@@ -66,7 +70,11 @@ def fit(
     seed: int = SEED,
 ) -> FactorModel:
     """Factorize explicit ratings. Predictions are plain dot products; all biases are 0."""
-    return fit_path(RatingBlocks(ratings), rank, [reg], iterations, seed).model(0)
+    with scratch_scope() as keep:
+        blocks = RatingBlocks(ratings, rank)
+        start = seeded_start(blocks.ids("book"), "id", rank, seed)
+        users, books = map(keep, _alternate(blocks, start, rank, [reg], iterations))
+    return as_model(users, books, rank).rounded()
 
 
 def fit_path(
@@ -75,13 +83,20 @@ def fit_path(
     regs: Sequence[float],
     iterations: int = ITERATIONS,
     seed: int = SEED,
+    book_names: DataFrame | None = None,
 ) -> RegularizationPath:
-    """Fit one model per regularization. Each equals the model that `fit` gives for it."""
-    start = seeded_start(blocks.ids("book"), "id", rank, seed).withColumn(
+    """Fit one model per regularization. Each equals the model that `fit` gives for it.
+
+    If the ratings are under codes, `book_names` gives for each `id` the `book_id` to seed it by.
+    """
+    named = blocks.ids("book").selectExpr("*", "id AS book_id")
+    if book_names is not None:
+        named = blocks.ids("book").join(book_names, "id")
+    start = seeded_start(named, "book_id", rank, seed).withColumn(
         "features", F.expr(f"flatten(array_repeat(features, {len(regs)}))")
     )
     users, books = _alternate(blocks, start, rank, regs, iterations)
-    return RegularizationPath(_as_model(users, books, rank * len(regs)).rounded(), rank)
+    return RegularizationPath(as_model(users, books, rank * len(regs)).rounded(), rank)
 
 
 def seeded_start(books: DataFrame, id_column: str, rank: int, seed: int = SEED) -> DataFrame:
@@ -100,8 +115,9 @@ def refit(
     ratings: DataFrame, book_factors: DataFrame, reg: float = REG, iterations: int = ITERATIONS
 ) -> FactorModel:
     """Fit from the given book features, on the ratings of those books."""
-    blocks, start, rank = _warm_start(ratings, book_factors)
-    return _as_model(*_alternate(blocks, start, rank, [reg], iterations), rank)
+    with scratch_scope() as keep:
+        blocks, start, rank = _warm_start(ratings, book_factors)
+        return as_model(*map(keep, _alternate(blocks, start, rank, [reg], iterations)), rank)
 
 
 def refit_until_converged(
@@ -116,6 +132,7 @@ def refit_until_converged(
 
     Returns a table with the figures of every iteration, and the model of the one that `is_best`.
     """
+    train, validation = (materialize(fold_copies(rows)) for rows in (train, validation))
     blocks, books, rank = _warm_start(train, book_factors)
     course: list[_Iteration] = []
     best, best_factors = None, ()
@@ -131,7 +148,7 @@ def refit_until_converged(
         if gain < min_gain or current.validation_rmse is None:
             break
     rows = [(*iteration, iteration is best) for iteration in course]
-    return small_table(train.sparkSession, rows, _COURSE_SCHEMA), _as_model(*best_factors, rank)
+    return small_table(train.sparkSession, rows, _COURSE_SCHEMA), as_model(*best_factors, rank)
 
 
 def fold_in(model: FactorModel, ratings: DataFrame, reg: float = REG) -> DataFrame:
@@ -140,15 +157,14 @@ def fold_in(model: FactorModel, ratings: DataFrame, reg: float = REG) -> DataFra
     Each is one half step against the model's fixed other side, whose bias is taken off the
     ratings first. Ratings between two unknown ids play no role.
     """
-    biased = ratings
+    biased = fold_copies(ratings)
     for side in SIDES:
         biases = model.side(side).selectExpr(f"{side}_id", f"bias AS {side}_bias")
         biased = biased.join(biases, f"{side}_id", "left")
-    blocks = RatingBlocks(
-        biased.where("(user_bias IS NULL) != (book_bias IS NULL)").selectExpr(
-            "user_id", "book_id", "rating - coalesce(user_bias, book_bias) AS rating"
-        )
+    residuals = biased.where("(user_bias IS NULL) != (book_bias IS NULL)").selectExpr(
+        "user_id", "book_id", "copies", "rating - coalesce(user_bias, book_bias) AS rating"
     )
+    blocks = RatingBlocks(residuals, model.rank)
 
     def newcomers(side: str) -> DataFrame:
         other = OTHER_SIDE[side]
@@ -170,18 +186,22 @@ def _alternate(
 ) -> tuple[DataFrame, DataFrame]:
     if iterations < 1 or min(regs) <= 0:
         raise ValueError("the number of iterations and the regularization must be positive")
-    for number in range(1, iterations):
-        users = blocks.solve("user", books, rank, regs)
-        books = blocks.solve("book", users, rank, regs)
-        if number % _ITERATIONS_PER_CUT == 0:
-            books = materialize(books)
-    users = materialize(blocks.solve("user", books, rank, regs))
-    return users, materialize(blocks.solve("book", users, rank, regs))
+    users = None
+    for done in range(0, iterations, _ITERATIONS_PER_CUT):
+        superseded = (users, books) if done else ()
+        with scratch_scope() as keep:
+            for _ in range(1, min(_ITERATIONS_PER_CUT, iterations - done)):
+                books = blocks.solve("book", blocks.solve("user", books, rank, regs), rank, regs)
+            users = keep(materialize(blocks.solve("user", books, rank, regs)))
+            books = keep(materialize(blocks.solve("book", users, rank, regs)))
+        for table in superseded:
+            discard(table)
+    return users, books
 
 
 def _warm_start(ratings: DataFrame, book_factors: DataFrame) -> tuple[RatingBlocks, DataFrame, int]:
-    blocks = RatingBlocks(ratings.join(book_factors, "book_id", "left_semi"))
     (rank,) = book_factors.selectExpr("size(features)").first() or (0,)
+    blocks = RatingBlocks(fold_copies(ratings).join(book_factors, "book_id", "left_semi"), rank)
     return blocks, _with_features(blocks, "book", book_factors, "inner"), rank
 
 
@@ -189,7 +209,7 @@ def _with_features(blocks: RatingBlocks, side: str, factors: DataFrame, how: str
     return blocks.ids(side).join(factors.selectExpr(f"{side}_id AS id", "features"), "id", how)
 
 
-def _as_model(users: DataFrame, books: DataFrame, rank: int) -> FactorModel:
+def as_model(users: DataFrame, books: DataFrame, rank: int) -> FactorModel:
     return FactorModel(
         users.selectExpr("id AS user_id", "features", "0D AS bias"),
         books.selectExpr("id AS book_id", "features", "0D AS bias"),
@@ -206,11 +226,13 @@ def _measure(
     train: DataFrame,
     validation: DataFrame,
 ) -> _Iteration:
-    model = _as_model(users, books, rank)
+    model = as_model(users, books, rank)
     size = F.col("n_ratings") * dot("features", "features", range(rank))
     summaries = (
-        model.score(train).selectExpr("coalesce(sum(pow(rating - score, 2)), 0)", "count(*)"),
-        model.score(validation).agg(rmse()),
+        model.score(train).selectExpr(
+            "coalesce(sum(copies * pow(rating - score, 2)), 0)", "sum(copies)"
+        ),
+        model.score(validation).agg(rmse("score", "copies")),
         users.unionByName(books).agg(F.coalesce(F.sum(size), F.lit(0.0))),
     )
     (squared_error, n_rows), (validation_rmse,), (total_size,) = concurrently(

@@ -1,26 +1,27 @@
-"""Asking a model about its whole catalogue: best books, similar books and AUC."""
-
-from collections.abc import Callable
-from functools import partial
+"""Asking a model about its whole catalogue: each user's best books, and similar books."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from shelfrank.functions.scoring import count_wins
-from shelfrank.operators.joins import join_summary
+from shelfrank.operators.cells import nearest_directions
 from shelfrank.operators.model import FactorModel
 from shelfrank.operators.ranking import first_rows
-from shelfrank.operators.retrieval import list_rows, top_k
+from shelfrank.operators.retrieval import CatalogIndex, list_rows, top_k
 from shelfrank.operators.shortlists import approximate_top_k
-from shelfrank.operators.tiles import over_tiles, shard_count, spread_for_copying, with_hidden_books
-from shelfrank.session import concurrently, task_size
 from shelfrank.sources.scratch import materialize
 
-# Against half this many negatives, the standard error of a user's AUC is at most 0.01.
-AUC_SAMPLE_SIZE = 5000
 
-# From a model and positive pairs to a table with `user_id` and `auc`.
-AucMeasure = Callable[[FactorModel, DataFrame], DataFrame]
+class Recommender:
+    """A model whose catalogue is indexed once, to serve any number of batches of its users."""
+
+    def __init__(self, model: FactorModel):
+        self._books = model.books
+        self._index = CatalogIndex(model.book_vectors(), model.queries())
+
+    def recommend(self, users: DataFrame, k: int, exclude: DataFrame) -> DataFrame:
+        """What the function `recommend` gives, for some rows of the model's users."""
+        queries = FactorModel(users, self._books).queries()
+        found = self._index.top_k(queries, k, _as_hidden(exclude))
+        return list_rows(found.withColumnRenamed("id", "user_id"))
 
 
 def recommend(model: FactorModel, k: int, exclude: DataFrame | None = None) -> DataFrame:
@@ -34,13 +35,13 @@ def recommend(model: FactorModel, k: int, exclude: DataFrame | None = None) -> D
 def best_lists(model: FactorModel, k: int, exclude: DataFrame | None = None) -> DataFrame:
     """The result of `recommend` before `list_rows`: one row per user, cheap to join by user."""
     hidden = None if exclude is None else _as_hidden(exclude)
-    found = top_k(_user_queries(model), _book_vectors(model), k, hidden)
+    found = top_k(model.queries(), model.book_vectors(), k, hidden)
     return found.withColumnRenamed("id", "user_id")
 
 
 def recommend_approximately(model: FactorModel, k: int) -> DataFrame:
     """Like `recommend`, but scores only a shortlist per user and so misses a few good books."""
-    found = approximate_top_k(_user_queries(model), _book_vectors(model), k)
+    found = approximate_top_k(model.queries(), model.book_vectors(), k)
     return list_rows(found).withColumnRenamed("id", "user_id")
 
 
@@ -58,7 +59,7 @@ def similar_books(book_factors: DataFrame, k: int) -> DataFrame:
     )
     queries = directions.selectExpr("book_id AS id", "vector", "0D AS offset")
     others = (
-        list_rows(approximate_top_k(queries, directions, k + 1))
+        list_rows(nearest_directions(queries, directions, k + 1))
         .where("id != book_id")
         .selectExpr("id AS book_id", "book_id AS similar_book_id", "score AS similarity")
     )
@@ -67,110 +68,5 @@ def similar_books(book_factors: DataFrame, k: int) -> DataFrame:
     )
 
 
-def auc_per_user(
-    model: FactorModel, positives: DataFrame, exclude: DataFrame | None = None
-) -> DataFrame:
-    """Each user's `auc`: the chance that a positive outscores another book, a tie counting half.
-
-    `positives` are distinct pairs whose ids the model knows. The pairs in `exclude` are removed
-    from the negatives. The result is null for a user without negatives.
-    """
-    n_users, n_books = _count_users_and_books(model, positives)
-    n_shards = shard_count(n_books, task_size(positives.sparkSession, "booksPerShard"))
-    lists = spread_for_copying(_score_lists(model, positives, n_books), n_users * n_shards)
-    routed = lists.selectExpr("*", f"explode(sequence(0, {n_shards - 1})) AS shard")
-    hidden = _as_hidden(positives)
-    if exclude is not None:
-        hidden = hidden.unionByName(_as_hidden(exclude))
-    return _compare(model, routed, hidden, dict.fromkeys(range(n_shards), n_users))
-
-
-def estimate_auc_per_user(
-    model: FactorModel, positives: DataFrame, sample_size: int = AUC_SAMPLE_SIZE
-) -> DataFrame:
-    """`auc_per_user` against a sample of each user's negatives, with exact counts of both kinds.
-
-    The catalogue is dealt into random shards of the sample size, and a user meets just one, so the
-    cost no longer grows with the catalogue. Different users meet different shards, so their errors
-    cancel in a mean. A user with few negatives meets correspondingly more shards.
-    """
-    n_users, n_books = _count_users_and_books(model, positives)
-    n_shards = shard_count(n_books, sample_size)
-    counts = positives.groupBy("user_id").agg(
-        F.expr("count(*) AS n_positives"), F.expr(f"{n_books} - count(*) AS n_negatives")
-    )
-    visits = counts.selectExpr(
-        "user_id AS id", f"least({n_books} DIV greatest(n_negatives, 1), {n_shards}) AS visits"
-    )
-    shard = f"int((pmod(xxhash64('sample', id), {n_shards}) + visit) % {n_shards})"
-    routed = (
-        join_summary(_score_lists(model, positives, n_books), visits, "id")
-        .selectExpr("*", "explode(sequence(1, visits)) AS visit")
-        .selectExpr("* EXCEPT (visits, visit)", f"{shard} AS shard")
-    )
-    loads = dict.fromkeys(range(n_shards), -(-n_users // n_shards))
-    return counts.join(_compare(model, routed, _as_hidden(positives), loads), "user_id", "left")
-
-
-def choose_auc(sample_size: int | None) -> AucMeasure:
-    """The exact `auc_per_user`, or its estimate from a sample of the given size."""
-    return partial(estimate_auc_per_user, sample_size=sample_size) if sample_size else auc_per_user
-
-
-def _user_queries(model: FactorModel) -> DataFrame:
-    return model.users.selectExpr(
-        "bigint(user_id) AS id", "array_append(features, 1D) AS vector", "bias AS offset"
-    )
-
-
-def _book_vectors(model: FactorModel) -> DataFrame:
-    return model.books.selectExpr(
-        "bigint(book_id) AS book_id", "array_append(features, bias) AS vector"
-    )
-
-
 def _as_hidden(pairs: DataFrame) -> DataFrame:
     return pairs.selectExpr("user_id AS id", "book_id")
-
-
-def _count_users_and_books(model: FactorModel, positives: DataFrame) -> list[int]:
-    tables = (positives.select("user_id").distinct(), model.books)
-    return concurrently(positives.sparkSession, lambda rows: rows.count(), tables)
-
-
-def _score_lists(model: FactorModel, positives: DataFrame, n_books: int) -> DataFrame:
-    """User queries with their `positive_scores`, in pieces where a user has very many."""
-    piece_size = task_size(positives.sparkSession, "pairsPerPiece")
-    # A user's bias moves all of their scores alike.
-    unbiased = FactorModel(model.users.withColumn("bias", F.lit(0.0)), model.books, model.rank)
-    scored = unbiased.score(positives.select("user_id", "book_id"))
-    if n_books > piece_size:
-        pieces = positives.groupBy("user_id").agg(F.expr(f"ceil(count(*) / {piece_size}) AS n"))
-        scored = join_summary(scored, pieces, "user_id").selectExpr(
-            "*", "pmod(hash(book_id), n) AS piece"
-        )
-    else:
-        scored = scored.withColumn("piece", F.lit(0))
-    lists = scored.groupBy(F.col("user_id").alias("id"), "piece").agg(
-        F.expr("sort_array(collect_list(score)) AS positive_scores")
-    )
-    return lists.join(_user_queries(model).drop("offset"), "id")
-
-
-def _compare(
-    model: FactorModel, routed: DataFrame, hidden: DataFrame, loads: dict[int, int]
-) -> DataFrame:
-    books = _book_vectors(model).selectExpr(
-        "*", f"int(pmod(xxhash64(book_id), {len(loads)})) AS shard"
-    )
-    counts = over_tiles(
-        with_hidden_books(routed, books, hidden),
-        books,
-        loads,
-        count_wins,
-        "id bigint, wins double, pairs double",
-        query_key=("id", "piece"),
-    )
-    return counts.groupBy(F.col("id").alias("user_id")).agg(
-        F.expr("try_divide(sum(wins), sum(pairs)) AS auc")
-    )

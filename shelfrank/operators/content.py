@@ -1,15 +1,18 @@
 """Latent factors for books without ratings, estimated from their genre and their reviews.
 
 A book starts at the mean vector of the known books in its genre. Every word then pulls it the way
-in which the known books described by that word differ from their own genres.
+in which the known books described by that word differ from their own genres. How far the words
+are to be trusted is learned from the known books, each predicted from the others.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.vectors import vector
+from shelfrank.functions.vectors import dot, vector
+from shelfrank.operators import implicit
 from shelfrank.operators.joins import join_summary
 from shelfrank.operators.model import FactorModel
+from shelfrank.operators.ratings import distinct_pairs
 from shelfrank.session import concurrently
 from shelfrank.sources.scratch import materialize
 
@@ -18,6 +21,25 @@ WORD_DAMPING = 5.0
 # A book's words count half once their weights add up to this.
 TEXT_DAMPING = 5.0
 
+# The weight that `implicit.weighted_pairs` gives a book that was read and rated.
+_RATED_WEIGHT = 4
+_ITERATIONS = 5
+
+
+def fit_tastes(train: DataFrame) -> FactorModel:
+    """The model to estimate cold books in: the shelf model, with books scaled to length 1.
+
+    A book without readers needs those who would pick it up, which the shelf model predicts and the
+    rating model does not. The length of a vector is popularity, of which no description tells.
+    """
+    pairs = distinct_pairs(train).withColumn("weight", F.lit(_RATED_WEIGHT))
+    model = implicit.fit(pairs, iterations=_ITERATIONS)
+    length = F.sqrt(dot("features", "features", range(model.rank)))
+    measured = model.books.withColumn("length", length)
+    direction = vector(lambda i: f"nvl(try_divide(features[{i}], length), 0)", model.rank)
+    books = measured.select("book_id", direction.alias("features"), "bias")
+    return FactorModel(model.users, books, model.rank)
+
 
 def estimate_book_factors(model: FactorModel, descriptions: DataFrame) -> DataFrame:
     """`features` and `bias` for the described books that the model lacks.
@@ -39,21 +61,19 @@ def estimate_book_factors(model: FactorModel, descriptions: DataFrame) -> DataFr
         "book_id", vector(lambda i: f"actual[{i}] - prior[{i}]", width).alias("residual")
     )
     n_described = residuals.join(words, "book_id", "left_semi").count()
-    effects = (
+    usage = materialize(
         words.join(residuals, "book_id")
         .groupBy("word")
         .agg(
-            _damped_mean("residual", "1", WORD_DAMPING, width).alias("effect"),
+            vector(lambda i: f"sum(residual[{i}])", width).alias("total"),
+            F.count("*").alias("n_books"),
             F.expr(f"ln({n_described} / count(*)) AS rarity"),
         )
     )
-    pulls = (
-        join_summary(words.join(cold, "book_id", "left_semi"), effects, "word")
-        .withColumn("weight", F.expr("ln(1 + n) * rarity"))
-        .groupBy("book_id")
-        .agg(_damped_mean("effect", "weight", TEXT_DAMPING, width).alias("pull"))
-    )
-    estimate = vector(lambda i: f"prior[{i}] + coalesce(pull[{i}], 0)", width)
+    pulls = materialize(_pulls(words.join(residuals, "book_id", "left"), usage, width))
+    agreement, size = (F.sum(dot("pull", other, range(width))) for other in ("residual", "pull"))
+    (trust,) = pulls.join(residuals, "book_id").agg(F.try_divide(agreement, size)).first()
+    estimate = vector(lambda i: f"prior[{i}] + {max(trust or 0, 0)}D * nvl(pull[{i}], 0)", width)
     return (
         cold.join(pulls, "book_id", "left")
         .select("book_id", estimate.alias("estimate"))
@@ -65,6 +85,18 @@ def estimate_book_factors(model: FactorModel, descriptions: DataFrame) -> DataFr
     )
 
 
+def _pulls(words: DataFrame, usage: DataFrame, width: int) -> DataFrame:
+    """Each book's mean word effect. A known book's own `residual` is left out of the effects."""
+    others = f"n_books - int(residual IS NOT NULL) + {WORD_DAMPING}D"
+    effect = vector(lambda i: f"(total[{i}] - nvl(residual[{i}], 0)) / ({others})", width)
+    return (
+        words.join(usage, "word")
+        .select("book_id", effect.alias("effect"), F.expr("ln(1 + n) * rarity AS weight"))
+        .groupBy("book_id")
+        .agg(_damped_mean("effect", "weight", TEXT_DAMPING, width).alias("pull"))
+    )
+
+
 def _word_counts(descriptions: DataFrame) -> DataFrame:
     words = F.regexp_extract_all(F.lower("review_text"), F.lit(r"[\p{L}\p{M}\p{N}]+"), F.lit(0))
     return (

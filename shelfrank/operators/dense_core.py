@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shelfrank.operators.joins import broadcast_if_few
-from shelfrank.operators.ratings import MIN_RATINGS, OTHER_SIDE, SIDES, by_side
+from shelfrank.operators.ratings import MIN_RATINGS, SIDES
+from shelfrank.session import side_by_side
+from shelfrank.sources.buckets import Buckets
 from shelfrank.sources.scratch import discard, materialize
 
 
@@ -12,7 +14,8 @@ def dense_core(pairs: DataFrame, min_partners: int = MIN_RATINGS) -> DataFrame:
     """The distinct pairs of the largest subgraph in which all ids have `min_partners` partners.
 
     Each pass removes the ids below the minimum and lowers the degrees of their partners, until no
-    id is below it. Only the table of degrees is rewritten; the pairs are just read.
+    id is below it. Only the table of degrees is rewritten. The pairs are stored in buckets under
+    both of their ids, so a pass reads just the buckets of the ids that fall out.
     """
     pairs = materialize(pairs)
     is_weak = F.col("degree") < min_partners
@@ -22,19 +25,28 @@ def dense_core(pairs: DataFrame, min_partners: int = MIN_RATINGS) -> DataFrame:
         stored = materialize(degrees.observe(observation, F.count_if(is_weak).alias("n_weak")))
         return stored, observation.get["n_weak"]
 
-    degrees, n_weak = store(by_side(pairs).groupBy("side", "id").agg(F.count("*").alias("degree")))
+    ends = pairs.selectExpr(
+        "stack(2, 'user', user_id, book_id, 'book', book_id, user_id) AS (side, id, partner)"
+    )
+    buckets = Buckets.fitting(ends, ["side", "id"])
+    partners, (degrees, n_weak) = side_by_side(
+        pairs.sparkSession,
+        lambda: materialize(buckets.arrange(ends), ["bucket"]),
+        lambda: store(ends.groupBy("side", "id").agg(F.count("*").alias("degree"))),
+    )
     while n_weak:
-        changes = degrees.where(~is_weak).withColumn("is_kept", F.lit(True))
-        for side in SIDES:
-            weak = broadcast_if_few(_ids(degrees.where(is_weak), side), n_weak)
-            lost, other = pairs.join(weak, f"{side}_id", "left_semi"), OTHER_SIDE[side]
-            changes = changes.union(lost.selectExpr(f"'{other}'", f"{other}_id", "-1", "false"))
+        weak = broadcast_if_few(degrees.where(is_weak).select("side", "id"), n_weak)
+        losses = buckets.rows_for(partners, weak).selectExpr(
+            "if(side = 'user', 'book', 'user')", "partner", "-1", "false"
+        )
+        changes = degrees.where(~is_weak).withColumn("is_kept", F.lit(True)).union(losses)
         lowered = changes.groupBy("side", "id").agg(
             F.sum("degree").alias("degree"), F.max("is_kept").alias("is_kept")
         )
         previous = degrees
         degrees, n_weak = store(lowered.where("is_kept").drop("is_kept"))
         discard(previous)
+    discard(partners)
     core = pairs
     for side in SIDES:
         core = core.join(_ids(degrees, side), f"{side}_id", "left_semi")

@@ -5,16 +5,30 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.metrics import average_precision, ndcg_at, precision_at, rmse
+from shelfrank.functions.metrics import (
+    average_precision,
+    ndcg_at,
+    precision_at,
+    rmse,
+    weighted_mean,
+)
 from shelfrank.operators.joins import join_summary
 from shelfrank.operators.model import FactorModel
 from shelfrank.operators.numbering import running_totals
-from shelfrank.operators.ranking import LIST_LENGTH, top_ranked
-from shelfrank.operators.ratings import SIDES, count_ratings, distinct_pairs
+from shelfrank.operators.ranking import LIST_LENGTH, fold_entries, top_ranked
+from shelfrank.operators.ratings import (
+    SIDES,
+    count_ratings,
+    distinct_pairs,
+    fold_copies,
+    unfold_copies,
+)
 from shelfrank.operators.splits import held_out_rows, train_rows
 from shelfrank.sources.scratch import materialize
 
 ACTIVITY_BANDS = (0, 1, 10, 100, 1000)
+HELD_OUT_CUTOFFS = (100,)
+_ROW_COUNTS = ("sum(copies) AS n_rows", "sum(if(score IS NULL, 0, copies)) AS scored_rows")
 
 
 def measure_lists(
@@ -50,13 +64,12 @@ def rating_error(model: FactorModel, rows: DataFrame, train: DataFrame) -> DataF
     """
     mean = F.lit(train.agg(F.avg("rating")).first()[0]).cast("double")
     return (
-        model.score(rows, keep_unknown=True)
+        model.score(fold_copies(rows, "split"), keep_unknown=True)
         .groupBy("split")
         .agg(
-            F.count("*").alias("n_rows"),
-            F.count("score").alias("scored_rows"),
-            rmse().alias("rmse"),
-            rmse(F.when(F.col("score").isNotNull(), mean)).alias("baseline_rmse"),
+            *map(F.expr, _ROW_COUNTS),
+            rmse("score", "copies").alias("rmse"),
+            rmse(F.when(F.col("score").isNotNull(), mean), "copies").alias("baseline_rmse"),
         )
     )
 
@@ -65,7 +78,7 @@ def error_by_history(
     model: FactorModel, splits: DataFrame, bands: Sequence[int] = ACTIVITY_BANDS
 ) -> DataFrame:
     """Held-out error by the bands into which the user's and the book's train rows fall."""
-    rows = model.score(held_out_rows(splits), keep_unknown=True)
+    rows = model.score(fold_copies(held_out_rows(splits)), keep_unknown=True)
     cases = " ".join(f"WHEN n_ratings >= {band} THEN {band}" for band in sorted(bands)[::-1])
     for side in SIDES:
         history = count_ratings(train_rows(splits), side)
@@ -73,10 +86,9 @@ def error_by_history(
             *rows.columns, f"CASE {cases} ELSE 0 END AS {side}_band"
         )
     return rows.groupBy("user_band", "book_band").agg(
-        F.count("*").alias("n_rows"),
-        F.count("score").alias("scored_rows"),
-        F.expr("avg(score - rating) AS mean_error"),
-        rmse().alias("rmse"),
+        *map(F.expr, _ROW_COUNTS),
+        weighted_mean(F.expr("score - rating"), "copies").alias("mean_error"),
+        rmse("score", "copies").alias("rmse"),
     )
 
 
@@ -84,30 +96,32 @@ class HeldOutEvaluation:
     """A model's predictions for held-out rows, measured by error and by order.
 
     Only a user's own held-out rows are ranked, down to rank `length`. The predicted list and the
-    relevant books thus come from the same rows, and almost every entry is a hit whatever the
-    model. Use `CatalogEvaluation` to compare rankings.
+    relevant books thus come from the same rows, and almost every entry is a hit whatever the model.
+    Use `CatalogEvaluation` to compare rankings. All rows of a user agree in the columns `by`.
     """
 
     def __init__(
-        self, model: FactorModel, held_out: DataFrame, length: int = LIST_LENGTH, k: int = 100
+        self,
+        model: FactorModel,
+        held_out: DataFrame,
+        length: int = LIST_LENGTH,
+        cutoffs: Sequence[int] = HELD_OUT_CUTOFFS,
+        by: Sequence[str] = ("split",),
     ):
-        rows = held_out.select("split", "user_id", "book_id", "rating")
-        self._rows = materialize(model.score(rows, keep_unknown=True))
-        self._scored = self._rows.where("score IS NOT NULL")
-        self._length = length
-        self._metrics = {
-            "average_precision": average_precision(),
-            f"precision_at_{k}": precision_at(k),
-            f"ndcg_at_{k}": ndcg_at(k),
-        }
+        self._rows = materialize(model.score(fold_copies(held_out, *by), keep_unknown=True))
+        self.scored = self._rows.where("score IS NOT NULL")
+        self._length, self._by = length, by
+        self._metrics = {"average_precision": average_precision()}
+        for k in cutoffs:
+            self._metrics |= {f"precision_at_{k}": precision_at(k), f"ndcg_at_{k}": ndcg_at(k)}
 
     def per_user(self) -> DataFrame:
         """RMSE, average precision, precision and NDCG of each user who has a scored row."""
         best_rated = distinct_pairs(top_ranked(self._rows, "rating", self._length))
         relevant = materialize(best_rated.withColumn("is_hit", F.lit(1)))
         sizes = relevant.groupBy("user_id").agg(F.count("*").alias("n_relevant"))
-        errors = self._scored.groupBy("user_id", "split").agg(
-            F.count("*").alias("scored_rows"), rmse().alias("rmse")
+        errors = self.scored.groupBy("user_id", *self._by).agg(
+            F.sum("copies").alias("scored_rows"), rmse("score", "copies").alias("rmse")
         )
         lists = measure_lists(sizes, self._hits(relevant), ["user_id"], self._metrics)
         return errors.join(lists, "user_id")
@@ -116,7 +130,7 @@ class HeldOutEvaluation:
         """Per split, the RMSE over all scored rows and the means of the other figures."""
         return (
             self.per_user()
-            .groupBy("split")
+            .groupBy(*self._by)
             .agg(
                 F.expr("sum(scored_rows) AS scored_rows"),
                 F.expr("count(*) AS n_users"),
@@ -128,10 +142,12 @@ class HeldOutEvaluation:
 
     def _hits(self, relevant: DataFrame) -> DataFrame:
         listed = (
-            top_ranked(self._scored.select("user_id", "book_id", "score"), "score", self._length)
+            top_ranked(fold_entries(self.scored, "score"), "score", self._length)
             .join(relevant, ["user_id", "book_id"], "left")
             .fillna({"is_hit": 0})
         )
-        totals = {"list_position": "1", "hit_no": "is_hit"}
-        numbered = running_totals(materialize(listed), ["user_id"], ["rank", "book_id"], totals)
-        return numbered.where("is_hit = 1")
+        totals = {"last_position": "copies", "last_hit": "is_hit * copies"}
+        ends = running_totals(materialize(listed), ["user_id"], ["rank", "book_id"], totals)
+        return unfold_copies(ends.where("is_hit = 1")).selectExpr(
+            "user_id", "last_position - copy AS list_position", "last_hit - copy AS hit_no"
+        )

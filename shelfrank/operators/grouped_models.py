@@ -4,22 +4,35 @@ Every id gets a separate code in each group. The groups then share no user and n
 distributed fit trains all models at once without any of them seeing another's ratings.
 """
 
+from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.functions.draws import SEED
+from shelfrank.functions.metrics import rmse, weighted_mean
 from shelfrank.functions.vectors import dot
 from shelfrank.operators import als
+from shelfrank.operators.evaluation import HeldOutEvaluation
 from shelfrank.operators.model import MODEL_TABLES, FactorModel
 from shelfrank.operators.numbering import number_rows
-from shelfrank.operators.ratings import SIDES, by_side
+from shelfrank.operators.ranking import first_rows
+from shelfrank.operators.rating_blocks import RatingBlocks
+from shelfrank.operators.ratings import SIDES, by_side, fold_copies
+from shelfrank.operators.splits import held_out_rows, train_rows, validation_rows
+from shelfrank.operators.tuning import ALS_RANKS, ALS_REGS, fits_to_fill_cluster
 from shelfrank.session import concurrently
 from shelfrank.sources.scratch import materialize
 from shelfrank.sources.storage import write_table
 from shelfrank.sources.tables import SCHEMAS, read_table, table_path
 
+_REPORTED = (
+    "latent_factors reg_param scored_rows n_users baseline_rmse rmse mean_ap precision_at_k "
+    "ndcg_at_k"
+).split()
+
 
 class GroupedModels(NamedTuple):
     """The two tables of a `FactorModel`, each with the further column that `group` names."""
@@ -64,26 +77,126 @@ def fit_per_group(
     ratings: DataFrame, group: str, rank: int = als.RANK, reg: float = als.REG, seed: int = SEED
 ) -> GroupedModels:
     """For each value of column `group`, the model that `als.fit` gives for its ratings alone."""
-    ids = materialize(by_side(ratings, group).distinct())
-    numbered = materialize(number_rows(ids, ["side"], [group, "id"], "code"))
-    codes = {
-        side: numbered.where(f"side = '{side}'").selectExpr(
-            group, f"id AS {side}_id", f"code AS {side}_code"
+    codes = _Codes(ratings, group)
+    start = als.seeded_start(codes.of("book"), "book_id", rank, seed)
+    joint = als.refit(codes.encode(ratings), start.selectExpr("code AS book_id", "features"), reg)
+    return codes.decode(joint.rounded())
+
+
+class GroupedSearch:
+    """For each group of the splits, the grid search that `tuning.AlsGrid` runs on it alone.
+
+    `trials` has the group, `trial_no`, `latent_factors`, `reg_param` and the validation `rmse`. The
+    lowest wins, and the earliest of equals. A group without a scored validation row has no trials.
+    """
+
+    def __init__(
+        self,
+        splits: DataFrame,
+        group: str,
+        ranks: Sequence[int] = ALS_RANKS,
+        regs: Sequence[float] = ALS_REGS,
+        iterations: int = als.ITERATIONS,
+        seed: int = SEED,
+    ):
+        self._group, self._codes = group, _Codes(splits, group)
+        self._splits = materialize(self._codes.encode(fold_copies(splits, group, "split")))
+        train, validation = train_rows(self._splits), validation_rows(self._splits)
+        at_once = fits_to_fill_cluster(train)
+        blocks = RatingBlocks(train, max(ranks) * len(regs), at_once)
+        names = self._codes.of("book").selectExpr("code AS id", "book_id")
+
+        def try_rank(number: int) -> tuple[als.RegularizationPath, DataFrame]:
+            path = als.fit_path(blocks, ranks[number], regs, iterations, seed, names)
+            errors = path.errors(validation, [group]).select(group, F.posexplode("errors"))
+            trials = errors.select(
+                group,
+                (F.col("pos") + number * len(regs) + 1).alias("trial_no"),
+                F.lit(ranks[number]).alias("latent_factors"),
+                F.lit([*map(float, regs)])[F.col("pos")].alias("reg_param"),
+                F.col("col").alias("rmse"),
+            )
+            return path, materialize(trials)
+
+        spark = splits.sparkSession
+        paths, trials = zip(*concurrently(spark, try_rank, range(len(ranks)), at_once))
+        self.trials = _union(trials)
+        usable = self.trials.where("NOT isnan(rmse)")
+        self._winners = materialize(first_rows(usable, [group], "rmse, trial_no", 1).drop("rmse"))
+        factors = [self._winning_factors(paths, len(regs), side) for side in SIDES]
+        self._joint = FactorModel(*concurrently(spark, materialize, factors), max(ranks))
+
+    def save_winners(self, folder: str) -> None:
+        """Write each group's winning factors under the original ids; see `load_group_model`."""
+        self._codes.decode(self._joint).save(folder)
+
+    def report(self, cutoffs: Sequence[int]) -> DataFrame:
+        """The winners' settings and `HeldOutEvaluation` figures, per group, `split` and `k`."""
+        group, rank = self._group, self._joint.rank
+        # Zeros bring all winners to one rank, and change no score.
+        padded = F.expr(f"concat(features, array_repeat(0D, {rank} - size(features)))")
+        users, books = (self._joint.side(side).withColumn("features", padded) for side in SIDES)
+        model = FactorModel(users, books, rank)
+        by = [group, "split"]
+        evaluation = HeldOutEvaluation(model, held_out_rows(self._splits), cutoffs=cutoffs, by=by)
+        mean = weighted_mean(F.col("rating"), "copies").alias("mean")
+        means = materialize(train_rows(self._splits).groupBy(group).agg(mean))
+        baselines = evaluation.scored.join(means, group).groupBy(*by)
+        by_cutoff = ", ".join(f"{k:d}, precision_at_{k}, ndcg_at_{k}" for k in cutoffs)
+        return (
+            evaluation.report()
+            .join(baselines.agg(rmse("mean", "copies").alias("baseline_rmse")), by)
+            .join(self._winners, group)
+            .selectExpr("*", f"stack({len(cutoffs)}, {by_cutoff}) (k, precision_at_k, ndcg_at_k)")
+            .select(*by, "k", *_REPORTED)
         )
-        for side in SIDES
-    }
-    coded = (
-        ratings.join(codes["user"], [group, "user_id"])
-        .join(codes["book"], [group, "book_id"])
-        .selectExpr("user_code AS user_id", "book_code AS book_id", "rating")
-    )
-    start = als.seeded_start(codes["book"], "book_id", rank, seed)
-    joint = als.refit(coded, start.selectExpr("book_code AS book_id", "features"), reg).rounded()
-    users, books = (
-        joint.side(side)
-        .withColumnRenamed(f"{side}_id", f"{side}_code")
-        .join(codes[side], f"{side}_code")
-        .select(group, f"{side}_id", "features", "bias")
-        for side in SIDES
-    )
-    return GroupedModels(group, users, books, rank)
+
+    def _winning_factors(
+        self, paths: Sequence[als.RegularizationPath], n_regs: int, side: str
+    ) -> DataFrame:
+        key = f"{side}_id"
+        wanted = self._codes.of(side).join(self._winners, self._group).selectExpr(
+            f"code AS {key}",
+            f"int((trial_no - 1) DIV {n_regs}) AS path",
+            f"(trial_no - 1) % {n_regs} * latent_factors + 1 AS first",
+            "latent_factors",
+        )
+        fitted = [
+            path.joint.side(side).withColumn("path", F.lit(n)) for n, path in enumerate(paths)
+        ]
+        chosen = _union(fitted).join(wanted, [key, "path"])
+        return chosen.selectExpr(key, "slice(features, first, latent_factors) AS features", "bias")
+
+
+class _Codes:
+    """A code for every id in every group. Within a group, codes are in the order of the ids."""
+
+    def __init__(self, rows: DataFrame, group: str):
+        ids = materialize(by_side(rows, group).distinct())
+        self._group = group
+        self._numbered = materialize(number_rows(ids, ["side"], [group, "id"], "code"))
+
+    def of(self, side: str) -> DataFrame:
+        own = self._numbered.where(f"side = '{side}'")
+        return own.selectExpr(self._group, f"id AS {side}_id", "code")
+
+    def encode(self, rows: DataFrame) -> DataFrame:
+        for side in SIDES:
+            key = f"{side}_id"
+            rows = rows.join(self.of(side), [self._group, key]).drop(key)
+            rows = rows.withColumnRenamed("code", key)
+        return rows
+
+    def decode(self, joint: FactorModel) -> GroupedModels:
+        users, books = (
+            joint.side(side)
+            .withColumnRenamed(f"{side}_id", "code")
+            .join(self.of(side), "code")
+            .select(self._group, f"{side}_id", "features", "bias")
+            for side in SIDES
+        )
+        return GroupedModels(self._group, users, books, joint.rank)
+
+
+def _union(tables: Sequence[DataFrame]) -> DataFrame:
+    return reduce(lambda left, right: left.unionByName(right), tables)

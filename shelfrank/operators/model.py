@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions.vectors import dot
 from shelfrank.operators.ratings import SIDES
 from shelfrank.session import concurrently
-from shelfrank.sources.storage import write_once, write_table
+from shelfrank.sources.storage import read_notes, write_once, write_table
 from shelfrank.sources.tables import read_table, table_path
 
 MODEL_TABLES = ("user_factors", "book_factors")
@@ -16,6 +16,11 @@ MODEL_TABLES = ("user_factors", "book_factors")
 WEIGHT_GRID = 2**20
 
 
+def saved_split_seed(spark: SparkSession, folder: str) -> int | None:
+    """The seed of the splits that the model in `folder` was fitted on, if that is recorded."""
+    return read_notes(spark, table_path(folder, "user_factors")).get("split_seed")
+
+
 class FactorModel:
     """Latent factors: one row per `user_id` and one per `book_id`, with `features` and `bias`.
 
@@ -31,18 +36,19 @@ class FactorModel:
     def load(cls, spark: SparkSession, folder: str) -> FactorModel:
         return cls(*(read_table(spark, folder, name) for name in MODEL_TABLES))
 
-    def save(self, folder: str, resume: bool = False) -> FactorModel:
+    def save(self, folder: str, split_seed: int | None = None, resume: bool = False) -> FactorModel:
         """Write the tables `user_factors` and `book_factors`, and return the model as read back.
 
-        Existing tables are refused, or with `resume` taken for an earlier attempt's and kept.
+        `split_seed` records on which splits' train rows it was fitted. Existing tables are refused,
+        or with `resume` taken for an earlier attempt's and kept.
         """
-        write = write_once if resume else write_table
-        users, books = concurrently(
-            self.users.sparkSession,
-            lambda side: write(self.side(side), table_path(folder, f"{side}_factors")),
-            SIDES,
-        )
-        return FactorModel(users, books, self._rank)
+        notes = None if split_seed is None else {"split_seed": split_seed}
+
+        def write(side: str) -> DataFrame:
+            path = table_path(folder, f"{side}_factors")
+            return (write_once if resume else write_table)(self.side(side), path, notes=notes)
+
+        return FactorModel(*concurrently(self.users.sparkSession, write, SIDES), self._rank)
 
     @property
     def rank(self) -> int:
@@ -99,6 +105,18 @@ class FactorModel:
         users, books = self.users.withColumns(kept), self.books.withColumns(kept)
         return FactorModel(users, books, len(positions))
 
+    def queries(self) -> DataFrame:
+        """The users as `id`, `vector` and `offset`, for searches among `book_vectors`."""
+        return self.users.selectExpr(
+            "bigint(user_id) AS id", "array_append(features, 1D) AS vector", "bias AS offset"
+        )
+
+    def book_vectors(self) -> DataFrame:
+        """Each `book_id` with a `vector`, whose dot product with a query lacks only its offset."""
+        return self.books.selectExpr(
+            "bigint(book_id) AS book_id", "array_append(features, bias) AS vector"
+        )
+
     def stacked(self) -> DataFrame:
         """Both tables as one, with `side`, `id`, `features` and `bias`."""
         users, books = (

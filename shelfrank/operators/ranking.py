@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.operators.joins import join_summary
-from shelfrank.operators.numbering import number_rows
+from shelfrank.operators.numbering import running_totals
+from shelfrank.operators.ratings import copies_of, unfold_copies
 from shelfrank.sources.scratch import materialize
 
 LIST_LENGTH = 500
@@ -23,14 +24,13 @@ def first_rows(
     return rows.selectExpr("*", f"{position} AS {name}").where(f"{name} <= {k:d}")
 
 
-def top_ranked(rows: DataFrame, by: str, k: int = LIST_LENGTH, copies: str = "1") -> DataFrame:
+def top_ranked(rows: DataFrame, by: str, k: int = LIST_LENGTH) -> DataFrame:
     """The rows whose `rank` among their user's, by descending column `by`, is at most `k`.
 
     Ties share a rank and all stay, so any number of rows can remain. Ranks are therefore worked
-    out on the counts of a user's `k` best distinct values and joined back. `copies` is SQL for
-    the number of rows that each row stands for.
+    out on the counts of a user's `k` best distinct values and joined back. The rows may be folded.
     """
-    levels = rows.groupBy("user_id", by).agg(F.expr(f"sum({copies}) AS _tied"))
+    levels = rows.groupBy("user_id", by).agg(F.expr(f"sum({copies_of(rows)}) AS _tied"))
     rank = f"sum(_tied) OVER (PARTITION BY user_id ORDER BY {by} DESC) - _tied + 1"
     ranks = (
         first_rows(levels, ["user_id"], f"{by} DESC", k)
@@ -44,8 +44,11 @@ def top_positions(
     rows: DataFrame, by: str, k: int = LIST_LENGTH, keep_ties: bool = True
 ) -> DataFrame:
     """`top_ranked` as a list in rows: adds `list_position`, with ties in the order of `book_id`."""
-    top = materialize(top_ranked(rows.select("user_id", "book_id", by), by, k))
-    listed = number_rows(top, ["user_id"], ["rank", "book_id"], "list_position")
+    top = materialize(top_ranked(fold_entries(rows, by), by, k))
+    ends = running_totals(top, ["user_id"], ["rank", "book_id"], {"last_position": "copies"})
+    listed = unfold_copies(ends).selectExpr(
+        "user_id", "book_id", by, "rank", "last_position - copy AS list_position"
+    )
     return listed if keep_ties else listed.where(f"list_position <= {k:d}")
 
 
@@ -55,8 +58,7 @@ def top_lists(rows: DataFrame, by: str, k: int = LIST_LENGTH) -> DataFrame:
     Repeats travel as counts and are expanded last, but the finished array is a single value
     however many rows tie. `top_positions` gives the same lists without that limit.
     """
-    counted = rows.groupBy("user_id", "book_id", by).agg(F.count("*").alias("copies"))
-    runs = top_ranked(counted, by, k, "copies")
+    runs = top_ranked(fold_entries(rows, by), by, k)
     in_order = "sort_array(collect_list(struct(rank, book_id, copies)))"
     books = f"flatten(transform({in_order}, run -> array_repeat(run.book_id, int(run.copies))))"
     return runs.groupBy("user_id").agg(
@@ -64,3 +66,8 @@ def top_lists(rows: DataFrame, by: str, k: int = LIST_LENGTH) -> DataFrame:
         F.sum("copies").alias("n_listed"),
         F.min(by).alias("lowest"),
     )
+
+
+def fold_entries(rows: DataFrame, by: str) -> DataFrame:
+    """Each user, book and value of `by` once, with the `copies` that stand together in a list."""
+    return rows.groupBy("user_id", "book_id", by).agg(F.expr(f"sum({copies_of(rows)}) AS copies"))

@@ -9,18 +9,20 @@ import math
 from collections.abc import Sequence
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shelfrank.functions.least_squares import solve_lists, solve_summed_equations
-from shelfrank.operators.ratings import OTHER_SIDE, SIDES, by_side
+from shelfrank.operators.ratings import OTHER_SIDE, SIDES, by_side, copies_of
 from shelfrank.session import MAX_TASKS, concurrently, task_size
 from shelfrank.sources.scratch import discard, materialize
 
 # Below this many pairs a task costs more to start than to run.
 _SMALLEST_BLOCK = 20_000
 _SAMPLES_PER_PIECE = 100
+_BYTES_PER_ENTRY = 24
 _HEAD = "id bigint, routes array<int>, n_ratings bigint, is_piece boolean"
 _ENTRIES = "partners array<bigint>, counts array<bigint>, totals array<double>"
 
@@ -29,14 +31,15 @@ class RatingBlocks:
     """Ratings stored once by user and once by book, for any number of iterations and fits.
 
     Fewer blocks mean fewer copies of each vector, so there are only as many as memory demands or
-    as it takes to occupy the cores, which `concurrent_fits` share.
+    as it takes to occupy the cores, which `concurrent_fits` share. A block fits in `bytesPerBlock`
+    even if every pair brings a vector of its own of `width` numbers. The ratings may be folded.
     """
 
-    def __init__(self, ratings: DataFrame, concurrent_fits: int = 1):
-        spark = ratings.sparkSession
+    def __init__(self, ratings: DataFrame, width: int, concurrent_fits: int = 1):
+        spark, copies = ratings.sparkSession, copies_of(ratings)
         pairs = materialize(
             ratings.groupBy(*[F.expr(f"bigint({side}_id) AS {side}_id") for side in SIDES]).agg(
-                F.expr("count(*) AS n"), F.expr("double(sum(rating)) AS total")
+                F.expr(f"sum({copies}) AS n"), F.expr(f"double(sum({copies} * rating)) AS total")
             )
         )
         piece_size = task_size(spark, "pairsPerPiece")
@@ -46,6 +49,7 @@ class RatingBlocks:
         cores = math.ceil(spark.sparkContext.defaultParallelism / concurrent_fits)
         self.n_blocks = max(
             math.ceil(n_pairs / task_size(spark, "pairsPerBlock")),
+            math.ceil(n_pairs * (_BYTES_PER_ENTRY + 8 * width) / task_size(spark, "bytesPerBlock")),
             min(cores, math.ceil(n_pairs / _SMALLEST_BLOCK)),
         )
         cut_sides = [side for side, _, widest in extents if widest > piece_size]
@@ -66,23 +70,32 @@ class RatingBlocks:
         whole = self._lists[side].where("NOT is_piece").select("id", "routes")
         return whole.unionByName(self._cut_ids[side]) if side in self._cut_ids else whole
 
-    def solve(self, side: str, known: DataFrame, rank: int, regs: Sequence[float]) -> DataFrame:
+    def solve(
+        self,
+        side: str,
+        known: DataFrame,
+        rank: int,
+        regs: Sequence[float],
+        background: np.ndarray | None = None,
+    ) -> DataFrame:
         """The best vectors of one side, given the `known` vectors of the other.
 
         Both tables have `id`, `routes` and `features`; the result also has `n_ratings`. `features`
         holds one vector of length `rank` per regularization in `regs`, end to end, so that
-        several models share the shuffles.
+        several models share the shuffles. `background` is as in `least_squares`.
         """
         incoming = known.selectExpr("explode(routes) AS block", "id", "features")
+        solve_block = partial(solve_lists, regs=regs, background=background)
         solved = (
             self._by_block(self._lists[side])
             .cogroup(self._by_block(incoming))
-            .applyInArrow(partial(solve_lists, regs=regs), f"{_HEAD}, features array<double>")
+            .applyInArrow(solve_block, f"{_HEAD}, features array<double>")
         )
         if side not in self._cut_ids:
             return solved.drop("is_piece")
         solved = materialize(solved)
-        cut = _solve_cut_ids(solved.where("is_piece"), rank).join(self._cut_ids[side], "id")
+        pieces = solved.where("is_piece")
+        cut = _solve_cut_ids(pieces, rank, background).join(self._cut_ids[side], "id")
         return solved.where("NOT is_piece").drop("is_piece").unionByName(cut)
 
     def _by_block(self, rows: DataFrame) -> GroupedData:
@@ -138,7 +151,7 @@ def _cut_ids(lists: DataFrame) -> DataFrame:
     )
 
 
-def _solve_cut_ids(pieces: DataFrame, rank: int) -> DataFrame:
+def _solve_cut_ids(pieces: DataFrame, rank: int, background: np.ndarray | None) -> DataFrame:
     terms = (
         pieces.selectExpr("id", "n_ratings", "posexplode(features) AS (position, term)")
         .groupBy("id", "position")
@@ -148,6 +161,6 @@ def _solve_cut_ids(pieces: DataFrame, rank: int) -> DataFrame:
         F.expr("sort_array(collect_list(struct(position, term))).term AS equations")
     )
     return equations.mapInArrow(
-        partial(solve_summed_equations, rank=rank),
+        partial(solve_summed_equations, rank=rank, background=background),
         "id bigint, n_ratings bigint, features array<double>",
     )

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.operators.joins import join_summary
+from shelfrank.session import shuffle_partitions
 
 MIN_RATINGS = 11
 HAS_BOTH_IDS = "user_id IS NOT NULL AND book_id IS NOT NULL"
 SIDES = ("user", "book")
 OTHER_SIDE = {"user": "book", "book": "user"}
+_COPIES_PER_CHUNK = 4096
 
 
 def rated_rows(interactions: DataFrame, lowest: int = 1) -> DataFrame:
@@ -22,6 +24,32 @@ def distinct_pairs(rows: DataFrame) -> DataFrame:
     return rows.select("user_id", "book_id").distinct()
 
 
+def fold_copies(rows: DataFrame, *others: str) -> DataFrame:
+    """Each distinct user, book, rating and `others` once, with its number of `copies`.
+
+    Exact copies compress to almost nothing, so Spark does not see the skew that they cause in a
+    join. Folded, they cause none. Rows that are folded already may be folded again.
+    """
+    return rows.groupBy(*others, "user_id", "book_id", "rating").agg(
+        F.expr(f"sum({copies_of(rows)}) AS copies")
+    )
+
+
+def copies_of(rows: DataFrame) -> str:
+    """SQL for the number of rows that each row stands for."""
+    return "copies" if "copies" in rows.columns else "1L"
+
+
+def unfold_copies(rows: DataFrame) -> DataFrame:
+    """Each folded row `copies` times, with `copy` counting from 0. Tasks share a large count."""
+    chunk_end = f"least(_first + {_COPIES_PER_CHUNK}, copies) - 1"
+    return (
+        rows.selectExpr("*", f"explode(sequence(0L, copies - 1, {_COPIES_PER_CHUNK})) AS _first")
+        .repartition(shuffle_partitions(rows.sparkSession), "user_id", "book_id", "_first")
+        .selectExpr(*rows.columns, f"explode(sequence(_first, {chunk_end})) AS copy")
+    )
+
+
 def count_ratings(ratings: DataFrame, side: str) -> DataFrame:
     """The number of rows, `n_ratings`, of every user or of every book."""
     return ratings.groupBy(f"{side}_id").agg(F.count("*").alias("n_ratings"))

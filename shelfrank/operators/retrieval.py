@@ -58,30 +58,42 @@ class _Frame(NamedTuple):
         )
 
 
+class CatalogIndex:
+    """Books sharded once for any number of searches.
+
+    Results are exact for any queries. Those like `typical_queries` skip the most shards.
+    """
+
+    def __init__(self, books: DataFrame, typical_queries: DataFrame):
+        n_books = books.count()
+        n_shards = shard_count(n_books, task_size(books.sparkSession, "booksPerShard"))
+        self._books, self._frame, self._boxes = books.selectExpr("*", "0 AS shard"), None, []
+        if n_shards > 1:
+            self._frame = _fit_frame(typical_queries, books)
+            projected = self._frame.project(books, self._frame.center)
+            by_reach = number_rows(projected, [], ["-reach", "book_id"], "place")
+            shard = F.expr(f"int((place - 1) * {n_shards} DIV {n_books})")
+            self._books = materialize(by_reach.withColumn("shard", shard))
+            self._boxes = _boxes(self._books.where("shard > 0"))
+
+    def top_k(self, queries: DataFrame, k: int, hidden: DataFrame | None = None) -> DataFrame:
+        """Each query's `k` best books, ties by lower id, without the `hidden` pairs of ids."""
+        everyone = queries.selectExpr("*", "0 AS shard", f"{NO_FLOOR} AS floor")
+        head_books, tail_books = self._books.where("shard = 0"), self._books.where("shard > 0")
+        head = search_shards(everyone, head_books, {0: queries.count()}, k, hidden)
+        if not self._boxes:
+            return head.drop("vector")
+        head = materialize(head)
+        routed = _route_by_bound(head, self._boxes, self._frame, k)
+        tail = search_shards(routed, tail_books, shard_loads(routed), k, hidden)
+        return merge_shards(head.unionByName(tail.where("size(book_ids) > 0")), k)
+
+
 def top_k(
     queries: DataFrame, books: DataFrame, k: int, hidden: DataFrame | None = None
 ) -> DataFrame:
-    """Each query's `k` best books, ties by lower id, without the `hidden` pairs of ids."""
-    spark = queries.sparkSession
-    n_queries, n_books = concurrently(spark, lambda rows: rows.count(), (queries, books))
-    n_shards = shard_count(n_books, task_size(spark, "booksPerShard"))
-    everyone = queries.selectExpr("*", "0 AS shard", f"{NO_FLOOR} AS floor")
-    if n_shards == 1 or not n_queries:
-        whole = books.selectExpr("*", "0 AS shard")
-        return search_shards(everyone, whole, {0: n_queries}, k, hidden).drop("vector")
-
-    frame = _fit_frame(queries, books)
-    by_reach = number_rows(frame.project(books, frame.center), [], ["-reach", "book_id"], "place")
-    sharded = materialize(
-        by_reach.withColumn("shard", F.expr(f"int((place - 1) * {n_shards} DIV {n_books})"))
-    )
-    head = materialize(
-        search_shards(everyone, sharded.where("shard = 0"), {0: n_queries}, k, hidden)
-    )
-    tail_books = sharded.where("shard > 0")
-    routed = _route_by_bound(head, tail_books, frame, k)
-    tail = search_shards(routed, tail_books, shard_loads(routed), k, hidden)
-    return merge_shards(head.unionByName(tail.where("size(book_ids) > 0")), k)
+    """`CatalogIndex.top_k` for a single search."""
+    return CatalogIndex(books, queries).top_k(queries, k, hidden)
 
 
 def search_shards(
@@ -135,11 +147,14 @@ def _fit_frame(queries: DataFrame, books: DataFrame) -> _Frame:
     return _Frame(center, direction, math.acos(min(agreement, 1.0)))
 
 
-def _route_by_bound(head: DataFrame, books: DataFrame, frame: _Frame, k: int) -> DataFrame:
+def _boxes(books: DataFrame) -> list[dict]:
+    """The range of both coordinates in each shard."""
+    ends = [f"{end}({x}) AS {x}_{end}" for x in ("reach", "drift") for end in ("min", "max")]
+    return [box.asDict() for box in books.groupBy("shard").agg(*map(F.expr, ends)).collect()]
+
+
+def _route_by_bound(head: DataFrame, boxes: list[dict], frame: _Frame, k: int) -> DataFrame:
     """Each query once for every shard that might hold a book above its floor."""
-    boxes = books.groupBy("shard").agg(
-        *[F.expr(f"{end}({x}) AS {x}_{end}") for x in ("reach", "drift") for end in ("min", "max")]
-    )
     terms = [
         "at_center",
         "greatest(reach * box.reach_min, reach * box.reach_max)",
@@ -155,9 +170,7 @@ def _route_by_bound(head: DataFrame, books: DataFrame, frame: _Frame, k: int) ->
     )
     return (
         frame.project(queries, [0.0] * len(frame.center))
-        .withColumn(
-            "boxes", literal([box.asDict() for box in boxes.collect()], f"array<struct<{_BOX}>>")
-        )
+        .withColumn("boxes", literal(boxes, f"array<struct<{_BOX}>>"))
         .selectExpr(
             "id",
             "vector",

@@ -8,6 +8,7 @@ all of their books. Recall thus holds for any shape of data; only the saving dep
 Tables have the columns that `retrieval` describes.
 """
 
+import logging
 import math
 from functools import partial
 
@@ -20,13 +21,13 @@ from shelfrank.functions.clusters import add_cluster, add_shortlists, fit_centro
 from shelfrank.functions.vectors import dot
 from shelfrank.operators.ranking import first_rows
 from shelfrank.operators.retrieval import NO_FLOOR, list_rows, merge_shards, search_shards, top_k
-from shelfrank.operators.tiles import MAX_SHARDS, Subdivision
+from shelfrank.operators.tiles import shards_of_clusters
 from shelfrank.session import concurrently, task_size
 from shelfrank.sources.scratch import materialize
 from shelfrank.sources.tables import small_table
 
-# Bounds the centroids, which are sent to every task, and the sample that they are fitted on.
-MAX_CLUSTERS = 4096
+logger = logging.getLogger(__name__)
+
 _SAMPLE_PER_CLUSTER = 24
 _PROBES_PER_CLUSTER = 32
 _THRESHOLD_SLACK = 1e-9
@@ -38,13 +39,9 @@ def approximate_top_k(
     """For each query `k` books with their true scores, about `coverage` of them among its best."""
     spark = queries.sparkSession
     n_queries = queries.count()
-    n_clusters = min(math.isqrt(n_queries) // 2, MAX_CLUSTERS)
-    if n_queries <= _PROBES_PER_CLUSTER * max(n_clusters, 1):
+    if not n_queries:
         return top_k(queries, books, k)
-
-    centroids = fit_centroids(
-        _sample_vectors(queries, n_queries, _SAMPLE_PER_CLUSTER * n_clusters), n_clusters
-    )
+    centroids = sample_centroids(queries, "id", n_queries, math.isqrt(n_queries) // 2)
     clustered = queries.mapInArrow(
         partial(add_cluster, centroids=centroids), f"{queries.schema.toDDL()}, cluster int"
     )
@@ -63,10 +60,19 @@ def approximate_top_k(
     return _search_shortlists(clustered, shortlists, k)
 
 
-def _sample_vectors(queries: DataFrame, n_queries: int, size: int) -> np.ndarray:
-    draw = F.expr("xxhash64('centroids', id)")
-    thinned = queries.where(F.pmod(draw, F.lit(max(1, n_queries // (2 * size)))) == 0)
-    return to_matrix(thinned.orderBy(draw).limit(size).toArrow()["vector"])
+def sample_centroids(rows: DataFrame, key: str, n_rows: int, wanted: int) -> np.ndarray:
+    """Centroids of the directions of `vector`, at least one, from a sample drawn by `key`.
+
+    They are sent to every task, so the setting `centroidsPerTask` bounds them and their sample.
+    Fewer than wanted cost time but no recall.
+    """
+    n_clusters = max(1, min(wanted, task_size(rows.sparkSession, "centroidsPerTask")))
+    if n_clusters < wanted:
+        logger.warning("%d clusters would be faster; see spark.shelfrank.centroidsPerTask", wanted)
+    draw, size = F.xxhash64(F.lit("centroids"), key), _SAMPLE_PER_CLUSTER * n_clusters
+    thinned = rows.where(F.pmod(draw, F.lit(max(1, n_rows // (2 * size)))) == 0)
+    sample = thinned.orderBy(draw).limit(size).toArrow()
+    return fit_centroids(to_matrix(sample["vector"]), n_clusters)
 
 
 def _calibrate(
@@ -104,8 +110,7 @@ def _search_shortlists(clustered: DataFrame, shortlists: DataFrame, k: int) -> D
     n_queries, n_books = concurrently(
         spark, lambda rows: dict(rows.groupBy("cluster").count().collect()), (clustered, shortlists)
     )
-    shard_size = max(task_size(spark, "booksPerShard"), sum(n_books.values()) // MAX_SHARDS)
-    shards = Subdivision({cluster: math.ceil(n / shard_size) for cluster, n in n_books.items()})
+    shards = shards_of_clusters(n_books, task_size(spark, "booksPerShard"))
     loads = {shard: n_queries[cluster] for cluster in n_books for shard in shards.parts_of(cluster)}
     routed = shards.copy(clustered.selectExpr("*", f"{NO_FLOOR} AS floor"), "cluster", "shard")
     books = shards.deal(shortlists, "cluster", "shard", ["book_id"])

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from shelfrank.functions.vectors import literal
 from shelfrank.session import MAX_TASKS, task_size
 
-# A few numbers per shard are collected and sent to all tasks. Beyond this number, shards grow.
+# A few numbers per shard are collected and sent to all tasks.
 MAX_SHARDS = 100_000
 _SMALLEST_TILE = 256
 _ROWS_PER_COPY_TASK = 2_000_000
@@ -57,7 +57,19 @@ class Subdivision:
 
 
 def shard_count(n_books: int, books_per_shard: int) -> int:
-    return min(max(1, math.ceil(n_books / books_per_shard)), MAX_SHARDS)
+    n_shards = max(1, math.ceil(n_books / books_per_shard))
+    if n_shards > MAX_SHARDS:
+        raise ValueError(
+            f"{n_books} books make more than {MAX_SHARDS} shards of {books_per_shard}; "
+            "raise spark.shelfrank.booksPerShard, or the sample size of an estimated AUC"
+        )
+    return n_shards
+
+
+def shards_of_clusters(n_books: Mapping[int, int], books_per_shard: int) -> Subdivision:
+    """Cut each cluster into as many shards as its number of books needs."""
+    shard_count(sum(n_books.values()), books_per_shard)
+    return Subdivision({cluster: shard_count(n, books_per_shard) for cluster, n in n_books.items()})
 
 
 def shard_loads(queries: DataFrame) -> dict[int, int]:

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.plans.inputs import load_id_maps
+from shelfrank.session import side_by_side
 from shelfrank.sources import csv_exports, files, genre_json
-from shelfrank.sources.scratch import materialize
+from shelfrank.sources.scratch import discard, materialize
 from shelfrank.sources.storage import output_folder, write_table
 from shelfrank.sources.tables import read_table, table_path
 
@@ -27,7 +28,36 @@ def ingest_interactions_csv(
         )
     )
     write_table(csv_exports.bad_lines(parsed), quarantine)
-    return write_table(csv_exports.good_lines(parsed).select(*csv_exports.COLUMNS), table)
+    written = write_table(csv_exports.good_lines(parsed).select(*csv_exports.COLUMNS), table)
+    discard(parsed)
+    return written
+
+
+def check_and_load_csv_files(
+    spark: SparkSession, input_path: str, output_dir: str | None = None
+) -> DataFrame:
+    """Check the CSV exports below `input_path`, and load only those without a single bad line.
+
+    The tables `validation` and `inferred_schema` receive the reports of `validate_csv_exports` and
+    `infer_csv_schema`, and `interactions` the accepted files' rows with their `file_name`. The
+    result sums all that up for each file that has a line. An existing output is refused.
+    """
+    names = ("validation", "inferred_schema", "interactions")
+    folder = output_folder(spark, output_dir, "check_and_load_csv_files", names)
+    validation, inferred_schema, table = (table_path(folder, name) for name in names)
+    lines = csv_exports.export_lines(spark, input_path)
+    faults, types = side_by_side(
+        spark,
+        lambda: write_table(csv_exports.count_faults(lines), validation),
+        lambda: write_table(csv_exports.infer_types(lines), inferred_schema),
+    )
+    verdicts = csv_exports.judge_files(faults, types)
+    accepted = lines.join(verdicts.where("is_accepted"), "file_name", "left_semi")
+    loaded = write_table(csv_exports.good_lines(csv_exports.parse_lines(accepted)), table)
+    counts = loaded.groupBy("file_name").agg(
+        F.count("*").alias("loaded_rows"), F.count_distinct("user_id").alias("loaded_users")
+    )
+    return verdicts.join(counts, "file_name", "left").fillna(0, ["loaded_rows", "loaded_users"])
 
 
 def ingest_genre_json(
@@ -49,6 +79,7 @@ def ingest_genre_json(
     )
     write_table(genre_json.bad_lines(parsed), quarantine)
     written = write_table(genre_json.good_lines(parsed), table, partition_by=["genre"])
+    discard(parsed)
     # Spark reads a partition with an empty name back as null.
     return written.fillna({"genre": ""})
 

@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.functions.draws import SEED, is_sampled
-from shelfrank.operators.model import FactorModel
+from shelfrank.operators.model import FactorModel, saved_split_seed
 from shelfrank.operators.ratings import rated_rows
 from shelfrank.operators.splits import split_ratings
+from shelfrank.session import side_by_side
 from shelfrank.sources import genre_json
+from shelfrank.sources.saved_splits import Origin, SavedSplits, Splits
 from shelfrank.sources.scratch import materialize
-from shelfrank.sources.storage import exists
-from shelfrank.sources.tables import SPLITS_SCHEMA, read_table, table_path
+from shelfrank.sources.storage import exists, fingerprint
+from shelfrank.sources.tables import read_table, table_path
 
 
 def load_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,18 +27,60 @@ def load_splits(
 ) -> DataFrame:
     """The splits of a sample of the users.
 
-    If the folder has a saved table `splits`, that is used. Otherwise the interactions are split,
-    and the result is stored for the steps of the job unless it will be `read_once`.
+    Splits saved in the folder are used if they fit; see `find_saved_splits`. Otherwise the
+    interactions are split, and the result is stored for the job's steps unless it is `read_once`.
     """
-    if exists(spark, table_path(data_dir, "splits")):
-        saved = read_table(spark, data_dir, "splits", SPLITS_SCHEMA)
-        return saved.where(is_sampled(fraction, seed))
+    if saved := find_saved_splits(spark, data_dir, fraction, seed):
+        return saved.rows
     splits = split_ratings(load_ratings(spark, data_dir), fraction=fraction, seed=seed)
     return splits if read_once else materialize(splits)
 
 
-def load_model(spark: SparkSession, data_dir: str, model_dir: str | None) -> FactorModel:
-    return FactorModel.load(spark, model_dir or data_dir)
+def find_saved_splits(
+    spark: SparkSession, data_dir: str, fraction: float, seed: int
+) -> Splits | None:
+    """The wanted users from the folder's latest splits that hold them all, under the same seed.
+
+    If the folder has interactions, the splits must stem from their present content. If it has none,
+    there is nothing else to split, so finding no splits that fit is an error.
+    """
+    saved, is_wanted = SavedSplits(spark, data_dir), is_sampled(fraction, seed)
+    if not saved.exist():
+        return None
+    has_source = exists(spark, table_path(data_dir, "interactions"))
+    ratings = fingerprint(load_ratings(spark, data_dir)) if has_source else None
+    if found := saved.find(seed, fraction, ratings):
+        return Splits(found.rows.where(is_wanted), found.origin._replace(fraction=fraction))
+    if not has_source:
+        raise ValueError(
+            f"{data_dir} has no interactions, and no splits of fraction {fraction} and seed {seed}"
+        )
+    return None
+
+
+def fresh_splits(spark: SparkSession, data_dir: str, fraction: float, seed: int) -> Splits:
+    """The splits of the folder's interactions, with the origin to save them under."""
+    ratings = load_ratings(spark, data_dir)
+    rows, source = side_by_side(
+        spark,
+        lambda: split_ratings(ratings, fraction=fraction, seed=seed),
+        lambda: fingerprint(ratings),
+    )
+    return Splits(rows, Origin(seed, fraction, source))
+
+
+def load_model(
+    spark: SparkSession, data_dir: str, model_dir: str | None, split_seed: int | None = None
+) -> FactorModel:
+    """A stored model. `split_seed` names the splits on whose held-out rows it will be measured."""
+    folder = model_dir or data_dir
+    trained_on = None if split_seed is None else saved_split_seed(spark, folder)
+    if trained_on not in (None, split_seed):
+        raise ValueError(
+            f"the model in {folder} was trained under split seed {trained_on}, "
+            f"so it has seen rows that split seed {split_seed} holds out"
+        )
+    return FactorModel.load(spark, folder)
 
 
 def load_id_maps(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -1,26 +1,43 @@
 """Bringing stored tables up to date with the feed of shelf changes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import UTC, datetime
 
-from shelfrank.operators.ratings import rated_rows
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shelfrank.functions.draws import SEED
+from shelfrank.functions.metrics import rmse
+from shelfrank.operators import als
+from shelfrank.operators.model import MODEL_TABLES, FactorModel
+from shelfrank.operators.ratings import keep_active_users, rated_rows
 from shelfrank.operators.splits import split_ratings
 from shelfrank.operators.updates import (
+    PAIR,
     apply_changes,
     count_differences,
     invalid_updates,
     latest_changes,
+    timed_ratings,
 )
-from shelfrank.plans.inputs import splits_sql
+from shelfrank.plans.inputs import load_model, splits_sql
 from shelfrank.session import concurrently
-from shelfrank.sources.scratch import materialize
+from shelfrank.sources.saved_splits import Origin, SavedSplits
+from shelfrank.sources.scratch import materialize, scratch_scope
 from shelfrank.sources.storage import (
     Versions,
+    append_report,
+    exists,
     fingerprint,
     output_folder,
     pin_settings,
     write_once,
 )
-from shelfrank.sources.tables import SPLITS_SCHEMA, read_table, table_path
+from shelfrank.sources.tables import read_table, small_table, table_path
+
+_DECISION = (
+    "cutoff string, scored_rows bigint, stored_rmse double, new_rmse double, is_promoted boolean, "
+    "published_dir string"
+)
 
 
 def merge_interaction_updates(
@@ -41,28 +58,28 @@ def merge_interaction_updates(
 
 
 def refresh_saved_splits(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED
 ) -> DataFrame:
-    """Add a version of the saved `splits` that reflects the feed, and report what changed.
+    """Add a version of the `splits` in `output_dir` that reflects the feed, and report the changes.
 
-    The first run into `output_dir` saves the splits of the interactions alone as version 1. A
-    user's splits depend on nobody else's rows, so only users with a change are split again. The
-    feed must hold all changes since the interactions were taken.
+    It starts from the latest splits there of all users of these interactions, and saves such splits
+    first if there are none. A user's splits depend on nobody else's rows, so only users with a
+    change are split again. The feed must hold all changes since the interactions were taken.
     """
-    folder = output_folder(spark, output_dir, "refresh_saved_splits")
     interactions = read_table(spark, data_dir, "interactions")
-    pin_settings(spark, folder, data=fingerprint(interactions))
-    saved = Versions(spark, table_path(folder, "splits"), SPLITS_SCHEMA)
-    if not saved.numbers():
-        saved.publish(split_ratings(rated_rows(interactions)), partition_by=["split"])
-    old = saved.latest()
+    updates = read_table(spark, data_dir, "interaction_updates")
+    ratings = rated_rows(interactions)
+    origin = Origin(seed, 1.0, *concurrently(spark, fingerprint, (ratings, updates)))
+    saved = SavedSplits(spark, output_folder(spark, output_dir, "refresh_saved_splits"))
+    found = saved.find(seed, 1.0, origin.ratings)
+    old, _ = found or saved.add(split_ratings(ratings, seed=seed), origin._replace(feed=None))
 
-    changes = materialize(latest_changes(read_table(spark, data_dir, "interaction_updates")))
+    changes = materialize(latest_changes(updates))
     touched = materialize(changes.select("user_id").distinct())
     merged = apply_changes(interactions.join(touched, "user_id", "left_semi"), changes)
-    resplit = split_ratings(materialize(rated_rows(merged)))
+    resplit = split_ratings(materialize(rated_rows(merged)), seed=seed)
     untouched = old.join(touched, "user_id", "left_anti")
-    new = saved.publish(untouched.unionByName(resplit), partition_by=["split"])
+    new, _ = saved.add(untouched.unionByName(resplit), origin)
 
     before, after = (
         splits.join(touched, "user_id", "left_semi").select("user_id", "book_id", "rating", "split")
@@ -71,6 +88,68 @@ def refresh_saved_splits(
     return count_differences(before, after)
 
 
+def retrain_and_promote(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: str = "2025-04-21",
+    model_dir: str | None = None,
+    results_dir: str | None = None,
+) -> DataFrame:
+    """Retrain on the shelves as of `cutoff`, and publish the model that fares better after it.
+
+    `cutoff` is an ISO date or time, in UTC unless it names a zone, and is compared with the time at
+    which an update was logged. Each run saves its new model as a version of `retrained` and the
+    winner as a version of `published`; see `published_model_dir`. The decision is appended to those
+    in `results_dir`. Returns every later rating with both predictions.
+    """
+    folder = output_folder(spark, output_dir, "retrain_and_promote")
+    updates = read_table(spark, data_dir, "interaction_updates")
+    is_early = F.col("logged_at") < _utc_time(cutoff)
+    retrained = Versions(spark, f"{folder}/retrained")
+    number = max(retrained.numbers(), default=0) + 1
+    with scratch_scope():
+        changes = latest_changes(updates.where(is_early))
+        shelves = apply_changes(read_table(spark, data_dir, "interactions"), changes)
+        fitted = als.fit(keep_active_users(materialize(rated_rows(shelves))))
+        new = fitted.save(retrained.path_of(number))
+
+    stored = load_model(spark, data_dir, model_dir)
+    later = timed_ratings(updates.where(~is_early)).select("update_id", *PAIR, "rating").distinct()
+    predictions, n_scored, stored_rmse, new_rmse = _predict_with_both(stored, new, later)
+    is_promoted = n_scored > 0 and new_rmse < stored_rmse
+    published = Versions(spark, f"{folder}/published").path_of(number)
+    (new if is_promoted else stored).save(published)
+    decision = cutoff, n_scored, stored_rmse, new_rmse, is_promoted, published
+    report = small_table(spark, [decision], _DECISION)
+    append_report(report, results_dir or output_dir, "retrain_and_promote")
+    return predictions.withColumn("is_promoted", F.lit(is_promoted))
+
+
+def published_model_dir(spark: SparkSession, output_dir: str) -> str:
+    """The folder of the latest model that `retrain_and_promote` has published in full."""
+    versions = Versions(spark, f"{output_dir}/published")
+    for folder in map(versions.path_of, reversed(versions.numbers())):
+        if all(exists(spark, table_path(folder, name)) for name in MODEL_TABLES):
+            return folder
+    raise FileNotFoundError(f"no model is published in {output_dir}")
+
+
+def _utc_time(text: str) -> Column:
+    time = datetime.fromisoformat(text)
+    in_utc = time.astimezone(UTC).replace(tzinfo=None) if time.tzinfo else time
+    return F.lit(in_utc.isoformat()).cast("timestamp_ntz")
+
+
+def _predict_with_both(stored: FactorModel, new: FactorModel, ratings: DataFrame) -> tuple:
+    """The predictions, the number of rows that have both, and each model's RMSE over those."""
+    with_stored = stored.score(ratings, "stored_prediction", keep_unknown=True)
+    predictions = materialize(new.score(with_stored, "new_prediction", keep_unknown=True))
+    shared = predictions.where("stored_prediction IS NOT NULL AND new_prediction IS NOT NULL")
+    errors = shared.agg(F.count("*"), rmse("stored_prediction"), rmse("new_prediction"))
+    return predictions, *errors.first()
+
+
 LATEST_CHANGES_SQL = """latest AS (
     SELECT * FROM interaction_updates
     WHERE user_id IS NOT NULL AND book_id IS NOT NULL AND changed_at IS NOT NULL

@@ -10,17 +10,20 @@ from shelfrank.operators.dense_core import dense_core
 from shelfrank.operators.joins import with_external_id
 from shelfrank.operators.numbering import number_rows
 from shelfrank.operators.ratings import MIN_RATINGS, active_users, keep_active_users, keep_known_ids
-from shelfrank.operators.splits import mark_cold_rows, split_ratings, train_rows
+from shelfrank.operators.splits import mark_cold_rows, train_rows
 from shelfrank.operators.updates import upserted_ratings
 from shelfrank.plans.inputs import (
     RATED_SQL,
     SPLITS_SQL,
     draw_sql,
+    find_saved_splits,
+    fresh_splits,
     load_id_maps,
     load_ratings,
     load_splits,
 )
-from shelfrank.sources.scratch import materialize
+from shelfrank.sources.saved_splits import SavedSplits
+from shelfrank.sources.scratch import materialize, scratch_scope
 from shelfrank.sources.storage import output_folder, write_table
 from shelfrank.sources.tables import query_tables, read_table, table_path
 
@@ -78,13 +81,13 @@ def sample_users(
 def split_interactions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED
 ) -> DataFrame:
-    """Divide the ratings of active users reproducibly, and save `splits` partitioned by split.
+    """Divide the ratings of active users reproducibly, and save them as a version of `splits`.
 
-    Saved into `data_dir` itself, they are used by all later jobs on that folder.
+    Saved into `data_dir` itself, they serve all later jobs there for as long as the ratings stay
+    the same.
     """
-    folder = output_folder(spark, output_dir, "split_interactions", ["splits"])
-    splits = split_ratings(load_ratings(spark, data_dir), seed=seed)
-    return write_table(splits, table_path(folder, "splits"), partition_by=["split"])
+    saved = SavedSplits(spark, output_folder(spark, output_dir, "split_interactions"))
+    return saved.add(*fresh_splits(spark, data_dir, 1.0, seed)).rows
 
 
 def downsample_and_split(
@@ -95,9 +98,11 @@ def downsample_and_split(
     seed: int = SEED,
 ) -> DataFrame:
     """Save the splits of a sample of users for a prototype, marking rows that cannot be scored."""
-    folder = output_folder(spark, output_dir, "downsample_and_split", ["splits"])
-    splits = mark_cold_rows(load_splits(spark, data_dir, fraction, seed))
-    return write_table(splits, table_path(folder, "splits"), partition_by=["split"])
+    sample = spark, data_dir, fraction, seed
+    rows, origin = find_saved_splits(*sample) or fresh_splits(*sample)
+    saved = SavedSplits(spark, output_folder(spark, output_dir, "downsample_and_split"))
+    with scratch_scope():
+        return saved.add(mark_cold_rows(materialize(rows)), origin).rows
 
 
 def drop_cold_start(spark: SparkSession, data_dir: str) -> DataFrame:

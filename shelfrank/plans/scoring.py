@@ -1,9 +1,18 @@
 """Scoring and ranking the pairs that users have, with a stored model."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfrank.operators.evaluation import HeldOutEvaluation, error_by_history, rating_error
+from shelfrank.functions.draws import SEED
+from shelfrank.operators.evaluation import (
+    HELD_OUT_CUTOFFS,
+    HeldOutEvaluation,
+    error_by_history,
+    rating_error,
+)
 from shelfrank.operators.ranking import LIST_LENGTH, top_lists, top_positions
+from shelfrank.operators.ratings import fold_copies
 from shelfrank.operators.splits import held_out_rows, train_rows
 from shelfrank.plans.inputs import (
     RATED_SQL,
@@ -24,17 +33,21 @@ def score_pairs(spark: SparkSession, data_dir: str, model_dir: str | None = None
     return load_model(spark, data_dir, model_dir).score(pairs, "prediction")
 
 
-def rmse_by_split(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def rmse_by_split(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, split_seed: int = SEED
+) -> DataFrame:
     """The model's rating error on each split, next to that of always predicting the mean."""
-    splits = load_splits(spark, data_dir)
-    return rating_error(load_model(spark, data_dir, model_dir), splits, train_rows(splits))
+    model = load_model(spark, data_dir, model_dir, split_seed)
+    splits = load_splits(spark, data_dir, seed=split_seed)
+    return rating_error(model, splits, train_rows(splits))
 
 
 def error_by_activity(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, split_seed: int = SEED
 ) -> DataFrame:
     """The model's held-out error by how much training history the user and the book have."""
-    return error_by_history(load_model(spark, data_dir, model_dir), load_splits(spark, data_dir))
+    model = load_model(spark, data_dir, model_dir, split_seed)
+    return error_by_history(model, load_splits(spark, data_dir, seed=split_seed))
 
 
 def actual_top_books(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
@@ -51,30 +64,43 @@ def predicted_top_books(
     keep_ties: bool = True,
 ) -> DataFrame:
     """Each user's own rated books in the model's order, down to rank `k`."""
-    scored = load_model(spark, data_dir, model_dir).score(load_ratings(spark, data_dir))
+    ratings = fold_copies(load_ratings(spark, data_dir))
+    scored = load_model(spark, data_dir, model_dir).score(ratings)
     return top_positions(scored, "score", k, keep_ties).selectExpr(
         "user_id", "list_position", "book_id", "score", "rank AS score_rank"
     )
 
 
 def heldout_ranking_report(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None, results_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    results_dir: str | None = None,
+    cutoffs: Sequence[int] = HELD_OUT_CUTOFFS,
+    split_seed: int = SEED,
 ) -> DataFrame:
     """RMSE, MAP, precision and NDCG on held-out rows, appended to the reports in `results_dir`."""
-    report = _evaluation(spark, data_dir, model_dir).report()
+    report = _evaluation(spark, data_dir, model_dir, cutoffs, split_seed).report()
     return append_report(report, results_dir, "heldout_ranking_report")
 
 
 def heldout_metrics_per_user(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    cutoffs: Sequence[int] = HELD_OUT_CUTOFFS,
+    split_seed: int = SEED,
 ) -> DataFrame:
     """The figures behind `heldout_ranking_report` for each user, to find whom the model fails."""
-    return _evaluation(spark, data_dir, model_dir).per_user()
+    return _evaluation(spark, data_dir, model_dir, cutoffs, split_seed).per_user()
 
 
-def _evaluation(spark: SparkSession, data_dir: str, model_dir: str | None) -> HeldOutEvaluation:
-    held_out = held_out_rows(load_splits(spark, data_dir, read_once=True))
-    return HeldOutEvaluation(load_model(spark, data_dir, model_dir), held_out)
+def _evaluation(
+    spark: SparkSession, data_dir: str, model_dir: str | None, cutoffs: Sequence[int], seed: int
+) -> HeldOutEvaluation:
+    model = load_model(spark, data_dir, model_dir, seed)
+    held_out = held_out_rows(load_splits(spark, data_dir, seed=seed, read_once=True))
+    return HeldOutEvaluation(model, held_out, cutoffs=cutoffs)
 
 
 def _scored_sql(rows: str) -> str:

@@ -7,16 +7,16 @@ stream's state, so an older upsert cannot bring it back.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.operators.catalog import recommend
+from shelfrank.operators.catalog import Recommender
 from shelfrank.operators.joins import join_summary
-from shelfrank.operators.model import FactorModel
 from shelfrank.operators.ratings import distinct_pairs
 from shelfrank.operators.updates import PAIR, latest_changes
 from shelfrank.plans.inputs import SCORE_SQL, load_model
 from shelfrank.plans.maintenance import LATEST_CHANGES_SQL, MERGED_SQL
+from shelfrank.sources.buckets import Buckets
 from shelfrank.sources.scratch import materialize
-from shelfrank.sources.storage import output_folder
-from shelfrank.sources.tables import read_table
+from shelfrank.sources.storage import output_folder, read_notes, write_table
+from shelfrank.sources.tables import read_table, table_path
 from shelfrank.streaming.keyed_table import KeyedTable
 from shelfrank.streaming.runner import for_each_batch, read_stream
 
@@ -60,10 +60,15 @@ def stream_refresh_recommendations(
     model_dir: str | None = None,
     k: int = 10,
 ) -> DataFrame:
-    """Renew a user's `k` best unshelved books whenever their shelf changes."""
+    """Renew a user's `k` best unshelved books whenever their shelf changes.
+
+    The catalogue is indexed once per start. The shelves that the feed starts from are stored in
+    `output_dir` on the first start, in buckets by user, and a batch reads only those of its users.
+    """
     folder = output_folder(spark, output_dir, "stream_refresh_recommendations")
     model = load_model(spark, data_dir, model_dir)
-    initial = materialize(distinct_pairs(read_table(spark, data_dir, "interactions")))
+    recommender = Recommender(model)
+    buckets, initial = _initial_shelves(spark, data_dir, folder)
     overrides = KeyedTable(
         spark, f"{folder}/shelf_changes", "user_id bigint, book_id bigint, shelved boolean", PAIR
     )
@@ -73,11 +78,9 @@ def stream_refresh_recommendations(
         changes = overrides.commit(batch.selectExpr(*PAIR, "NOT is_deleted AS shelved"), batch_id)
         users = materialize(model.only("user", changes).users)
         changed = overrides.read().join(users, "user_id", "left_semi")
-        unchanged = join_summary(
-            initial.join(users, "user_id", "left_semi"), changed, PAIR, "left_anti"
-        )
+        unchanged = join_summary(buckets.rows_for(initial, users), changed, PAIR, "left_anti")
         shelves = unchanged.unionByName(changed.where("shelved").select(*PAIR))
-        listed = recommend(FactorModel(users, model.books), k, exclude=shelves)
+        listed = recommender.recommend(users, k, exclude=shelves)
         entries = F.expr("sort_array(collect_list(struct(list_position, book_id, score)))")
         renewed = listed.groupBy("user_id").agg(entries.alias("entries"))
         lists.commit(users.join(renewed, "user_id", "left"), batch_id)
@@ -87,6 +90,17 @@ def stream_refresh_recommendations(
     return lists.read().selectExpr("user_id", "inline(entries)")
 
 
+def _initial_shelves(spark: SparkSession, data_dir: str, folder: str) -> tuple[Buckets, DataFrame]:
+    name, keys = "initial_shelves", ["user_id"]
+    if notes := read_notes(spark, table_path(folder, name)):
+        stored = read_table(spark, folder, name, "user_id bigint, book_id bigint, bucket int")
+        return Buckets(**notes), stored
+    interactions = read_table(spark, data_dir, "interactions")
+    buckets = Buckets.fitting(interactions, keys)
+    pairs = buckets.arrange(distinct_pairs(interactions))
+    return buckets, write_table(pairs, table_path(folder, name), ["bucket"], buckets._asdict())
+
+
 STREAM_LATEST_INTERACTIONS_SQL = f"""
 WITH {LATEST_CHANGES_SQL}
 SELECT user_id, book_id, update_id, is_read, rating, is_reviewed

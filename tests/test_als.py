@@ -61,12 +61,18 @@ def test_the_fit_depends_on_the_seed_but_not_on_the_blocks(spark, odd_dir, reque
     assert sorted(other_seed["weight"].to_pylist()) != sorted(expected["weight"].to_pylist())
 
     request.getfixturevalue("as_if_large")
-    blocks = RatingBlocks(ratings.repartition(3))
+    blocks = RatingBlocks(ratings.repartition(3), width=6)
     assert blocks.n_blocks > 2
     together = als.fit_path(blocks, rank=3, regs=[1.0, als.REG], iterations=2)
     assert_same_rows(together.model(1).weights(), expected)
 
 
+def test_wide_vectors_make_more_blocks(spark, configure, odd_dir):
+    configure({"spark.shelfrank.bytesPerBlock": 500_000, "spark.shelfrank.pairsPerPiece": 1000})
+    narrow, wide = (RatingBlocks(load_ratings(spark, odd_dir), width) for width in (2, 120))
+    assert narrow.n_blocks == 1 and wide.n_blocks >= 4
+
+
 def test_warm_start_equals_a_plain_loop(spark, at_both_sizes, odd_dir, tmp_path):
     start, _ = plain.stored(odd_dir, "book")
     ratings = [row for row in plain.rated(odd_dir) if row[1] in start]

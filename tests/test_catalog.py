@@ -1,7 +1,8 @@
 import numpy as np
 import pytest
 
-from shelfrank.operators import catalog, retrieval
+from shelfrank.operators import catalog, retrieval, tiles
+from shelfrank.operators.auc import AucMeasure
 from shelfrank.operators.model import FactorModel
 from shelfrank.plans import recommendations
 from shelfrank.sources.tables import small_table
@@ -35,14 +36,16 @@ def test_ties_and_exclusions_by_hand(spark, six_books):
 
     assert [row[2] for row in rows_of(catalog.recommend(six_books, 3))] == [0, 1, 2]
     assert [row[2] for row in rows_of(catalog.recommend(six_books, 9, seen))] == [1, 2, 3, 4, 5]
-    assert rows_of(catalog.auc_per_user(six_books, held_out)) == [(0, 5.5 / 8)]
-    assert rows_of(catalog.auc_per_user(six_books, held_out, seen)) == [(0, 5.5 / 6)]
+    assert rows_of(AucMeasure(held_out, 6).per_user(six_books)) == [(0, 2, 4, 5.5 / 8, 5.5 / 8)]
+    for books, auc_unseen in (([0], 5.5 / 6), ([0, 1], 2.5 / 3), ([1, 2], None)):
+        measure = AucMeasure(held_out, 6, seen=small_table(spark, [(0, x) for x in books], PAIRS))
+        assert rows_of(measure.per_user(six_books)) == [(0, 2, 4, 5.5 / 8, auc_unseen)]
 
 
 def test_a_user_who_has_everything_gets_no_list_and_no_auc(spark, six_books):
     everything = small_table(spark, [(0, book) for book in range(6)], PAIRS)
     assert rows_of(catalog.recommend(six_books, 3, everything)) == []
-    assert rows_of(catalog.auc_per_user(six_books, everything)) == [(0, None)]
+    assert rows_of(AucMeasure(everything, 6).per_user(six_books)) == [(0, 6, 0, None, None)]
 
 
 def test_lists_and_auc_equal_brute_force(spark, at_both_sizes, unrounded_dir):
@@ -57,7 +60,7 @@ def test_lists_and_auc_equal_brute_force(spark, at_both_sizes, unrounded_dir):
         unseen = [book for book in plain.best_first(by_book) if book not in own[user]]
         expected += [(user, n + 1, b, pytest.approx(by_book[b])) for n, b in enumerate(unseen[:20])]
     assert rows_of(catalog.recommend(model, 20, pairs)) == expected
-    assert rows_of(catalog.auc_per_user(model, pairs)) == [
+    assert rows_of(AucMeasure(pairs, 900).per_user(model).select("user_id", "auc")) == [
         (user, pytest.approx(plain.auc(scores[user], own[user]), abs=1e-12)) for user in scores
     ]
 
@@ -89,3 +92,9 @@ def test_published_lists_are_the_best_under_the_saved_factors(spark, odd_dir, tm
     assert_same_rows(published, run_sql(expected, odd_dir, tmp_path))
     train_users = plain.shelves(plain.split(odd_dir, "train")).keys()
     assert plain.stored(tmp_path, "user")[0].keys() == train_users
+
+
+def test_too_many_shards_are_refused_rather_than_grown():
+    assert tiles.shard_count(10 * tiles.MAX_SHARDS, 10) == tiles.MAX_SHARDS
+    with pytest.raises(ValueError, match="booksPerShard"):
+        tiles.shard_count(10 * tiles.MAX_SHARDS + 1, 10)

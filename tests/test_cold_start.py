@@ -1,13 +1,18 @@
+import hashlib
+import math
+from collections import Counter
+
 import numpy as np
 import pytest
 
 from shelfrank.operators.content import estimate_book_factors
 from shelfrank.operators.model import FactorModel
+from shelfrank.plans import cold_start
+from shelfrank.plans.cold_start import cold_start_evaluation, cold_start_recommend
 from shelfrank.plans.inputs import load_genre_rows
-from shelfrank.plans.recommendations import cold_start_recommend
-from shelfrank.sources.tables import small_table
+from shelfrank.sources.tables import read_table, small_table, table_path
 from tests import brute_force as plain
-from tests.support import data_folder, rows_of, write_model
+from tests.support import data_folder, rows_of, write_model, write_rows
 
 DESCRIPTIONS = "book_id bigint, genre string, review_text string"
 
@@ -71,3 +76,75 @@ def test_every_train_user_gets_unshelved_cold_books(spark, scale):
     assert {book for _, _, book, _ in found} <= cold
     shelved = {*described, *(row[:2] for row in plain.rated(folder))}
     assert not shelved & {(user, book) for user, _, book, _ in found}
+
+
+def test_review_texts_improve_the_estimates_of_the_sample(spark):
+    folder = data_folder("sf0.01")
+    stored, (truth, _) = FactorModel.load(spark, folder), plain.stored(folder, "book")
+    without = FactorModel(stored.users, stored.books.where("book_id % 5 != 0"))
+    reviews = read_table(spark, folder, "book_reviews")
+    described = read_table(spark, folder, "book_genres").join(reviews, "book_id")
+
+    def error(text: str) -> float:
+        rows = described.selectExpr("book_id", "genre", f"{text} AS review_text")
+        found = estimate_book_factors(without, rows).collect()
+        return np.mean([np.square(truth[book] - x) for book, x, _ in found if book in truth])
+
+    assert error("review_text") < 0.95 * error("''")
+
+
+def test_new_releases_reach_the_users_who_like_their_kind(spark, tmp_path):
+    # Made-up reviews: even users read the warm books, with even ids, and odd users the others.
+    ratings = [(u, b, 1, 4, 0) for u in range(40) for b in range(u % 2, 60, 2) if (u + b) % 7]
+    write_rows(tmp_path, "interactions", [*ratings, (0, 62, 0, 0, 0)])
+    write_rows(tmp_path, "book_genres", [(book, "verse") for book in range(64)])
+    write_rows(tmp_path, "book_reviews", [(b, b, ("warm", "grim")[b % 2]) for b in range(64)])
+
+    found = rows_of(cold_start.recommend_new_releases(spark, str(tmp_path), k=2))
+
+    expected = [(user, n + 1, 60 + user % 2 + 2 * n) for user in range(1, 40) for n in (0, 1)]
+    assert [row[:3] for row in found] == [(0, 1, 60), (0, 2, 61), *expected]
+    assert all((score > 0.05) == (user % 2 == book % 2) for user, _, book, score in found)
+
+
+def figures(books: list[int], relevant: set[int]) -> tuple[float, float, float]:
+    hits = [position for position, book in enumerate(books, start=1) if book in relevant]
+    gain = sum(1 / math.log2(position + 1) for position in hits if position <= 100)
+    ideal = sum(1 / math.log2(position + 2) for position in range(min(100, len(relevant))))
+    precisions = [number / position for number, position in enumerate(hits, start=1)]
+    return sum(precisions) / len(relevant), sum(x <= 100 for x in hits) / 100, gain / ideal
+
+
+@pytest.mark.parametrize("data", ["sample", "odd"])
+def test_hidden_books_are_listed_and_judged(spark, odd_dir, tmp_path, monkeypatch, data):
+    folder, k = (data_folder("sf0.01"), 500) if data == "sample" else (odd_dir, 60)
+    fitted_on, fit = [], cold_start.fit_tastes
+    monkeypatch.setattr(cold_start, "fit_tastes", lambda rows: fitted_on.append(rows) or fit(rows))
+
+    found = sorted(cold_start_evaluation(spark, folder, str(tmp_path), k=k).collect())
+
+    genres = dict(rows_of(read_table(spark, folder, "book_genres")))
+    draws = {b: int(hashlib.md5(f"cold:2:{b}".encode()).hexdigest()[:8], 16) for b in genres}
+    hidden = {book for book in genres if draws[book] < 0.2 * 2**32}
+    rated = [row for name in ("train", "validation", "test") for row in plain.split(folder, name)]
+    train = [row for row in plain.split(folder, "train") if row[1] not in hidden]
+    assert rows_of(fitted_on[0].select("user_id", "book_id", "rating")) == sorted(train)
+    liking = Counter((user, genres[b]) for user, b, _ in train if genres.get(b) is not None)
+    relevant = plain.shelves([row for row in rated if row[1] in hidden])
+    assert [row.user_id for row in found] == sorted(relevant.keys() & plain.shelves(train).keys())
+    for row in found:
+        own = relevant[row.user_id]
+        by_genre = sorted(hidden, key=lambda b: (-liking[row.user_id, genres[b]], draws[b], b))[:k]
+        assert row.n_relevant == len(own) and row.genre_book_ids == by_genre
+        assert len(row.book_ids) == len(hidden.intersection(row.book_ids)) == min(k, len(hidden))
+        assert row[3:6] == pytest.approx(figures(row.book_ids, own))
+        assert row[7:] == pytest.approx(figures(by_genre, own))
+    means = spark.read.parquet(table_path(str(tmp_path), "cold_start_evaluation")).first()
+    assert means.genre_ndcg_at_100 == pytest.approx(np.mean([row[-1] for row in found]))
+
+    readers = Counter(book for row in found for book in relevant[row.user_id])
+    by_model, by_genre = (
+        sum(1 / readers[b] for row in found for b in relevant[row.user_id] & {*row[name][:100]})
+        for name in ("book_ids", "genre_book_ids")
+    )
+    assert data == "odd" or by_model > 1.1 * by_genre

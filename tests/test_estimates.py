@@ -7,8 +7,9 @@ import numpy as np
 import pytest
 
 from shelfrank.operators import profiling, shortlists
+from shelfrank.operators.cells import CellIndex
 from shelfrank.plans import audits, catalog_quality, recommendations
-from shelfrank.sources.tables import read_table
+from shelfrank.sources.tables import read_table, small_table
 from tests import brute_force as plain
 from tests.support import assert_same_rows, data_folder, rows_of, run_sql, write_model, write_rows
 
@@ -71,6 +72,19 @@ def test_similar_books_are_nearly_the_closest(spark, model_dir):
     assert right_entries(found, ids, ids, cosines, min(10, len(ids) - 1)).mean() >= 0.9
 
 
+def test_ten_times_the_books_cost_under_twenty_times_the_comparisons(spark):
+    def comparisons(n_books: int) -> float:
+        vectors = np.random.default_rng(0).normal(size=(n_books, 10))
+        vectors = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).tolist()
+        books = small_table(spark, enumerate(vectors), "book_id bigint, vector array<double>")
+        index = CellIndex(books)
+        effort = f"{index.effort_for(vectors[:400], 11, 0.96)}L AS effort"
+        queries = books.limit(2000).selectExpr("book_id AS id", "vector", "0D AS offset", effort)
+        return index.visit(queries, 11).selectExpr("sum(n_scored)").first()[0] * n_books / 2000
+
+    assert comparisons(100_000) < 20 * comparisons(10_000)
+
+
 def test_shortlists_are_much_shorter_than_the_catalogue(spark, monkeypatch):
     folder, lengths, search = data_folder("sf0.1"), [], shortlists.search_shards
 

@@ -76,12 +76,38 @@ def test_every_csv_line_is_loaded_skipped_or_quarantined(spark, exports, odd_dir
     assert_same_rows(loaded, run_sql(good, odd_dir))
     bad = f"""WITH {ingest.CSV_LINES_SQL} SELECT file_name, raw_line, class AS reason
               FROM csv_lines WHERE class IN ('wrong_width', 'bad_value')"""
-    quarantine = spark.read.parquet(table_path(output, "quarantine")).selectExpr(
-        "substring_index(file_name, '/', -1) AS file_name", "raw_line", "reason"
-    )
+    quarantine = spark.read.parquet(table_path(output, "quarantine"))
     assert_same_rows(quarantine, run_sql(bad, odd_dir))
 
 
+def test_only_files_without_a_bad_line_are_loaded(spark, tmp_path):
+    # Made-up exports, one of them deliberately corrupted.
+    exports = {
+        "100% a+b.csv": f"{','.join(COLUMNS)}\n1,2,1,3,0\n1,2,1,3,0\n\n,5000000000,,9,\n",
+        "old/100% a+b.csv": "7,2,1,3.5,0\n7,2\n8,2,1,3,0\n",
+        "file_name=in%2Fparts/part-0": " \n",
+        "file_name=in%2Fparts/part-1": "\n",
+    }
+    for name, text in exports.items():
+        (tmp_path / "raw" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "raw" / name).write_text(text)
+    raw, output = str(tmp_path / "raw"), str(tmp_path / "out")
+
+    assert rows_of(ingest.check_and_load_csv_files(spark, raw, output)) == [
+        ("100% a+b.csv", 5, 2, 3, 0, ["int", "bigint", "int", "int", "int"], True, 3, 1),
+        ("in/parts", 2, 2, 0, 0, [], True, 0, 0),
+        ("old/100% a+b.csv", 3, 0, 1, 2, ["int", "int", "int", "double", "int"], False, 0, 0),
+    ]
+    assert rows_of(spark.read.parquet(table_path(output, "interactions"))) == [
+        ("100% a+b.csv", None, 5_000_000_000, None, 9, None),
+        *[("100% a+b.csv", 1, 2, 1, 3, 0)] * 2,
+    ]
+    assert spark.read.parquet(table_path(output, "validation")).count() == 3
+    assert spark.read.parquet(table_path(output, "inferred_schema")).count() == 10
+    with pytest.raises(FileExistsError):
+        ingest.check_and_load_csv_files(spark, raw, output)
+
+
 def test_an_existing_output_is_refused_and_kept(spark, exports, tmp_path):
     first = ingest.ingest_interactions_csv(spark, exports, str(tmp_path / "out"))
     rows = rows_of(first)

@@ -3,9 +3,9 @@
 import pytest
 
 from shelfrank.operators.ranking import first_rows
-from shelfrank.operators.ratings import keep_active_users
+from shelfrank.operators.ratings import fold_copies, keep_active_users, unfold_copies
 from shelfrank.operators.updates import apply_changes, latest_changes
-from shelfrank.plans import preparation, recommendations, scoring
+from shelfrank.plans import catalog_quality, preparation, recommendations, scoring
 from shelfrank.plans.inputs import load_ratings
 from shelfrank.sources.tables import read_table, table_path
 
@@ -82,3 +82,17 @@ def test_searching_the_catalogue_never_joins_users_with_books(spark, as_if_large
     plan = plan_of(recommendations.catalog_top_books(spark, odd_dir, k=5))
     for operator in ("CartesianProduct", "NestedLoopJoin", "SinglePartition", "BatchEvalPython"):
         assert operator not in plan
+
+
+def test_both_kinds_of_auc_come_from_one_pass_over_the_tiles(spark, odd_dir, plan_of):
+    plan = plan_of(catalog_quality.catalog_auc_per_user(spark, odd_dir))
+    final = plan.split("== Initial Plan ==")[0]
+    assert final.count("FlatMapCoGroupsInArrow") == 1
+
+
+def test_copies_are_one_row_in_a_join_and_unfold_in_many_tasks(spark):
+    rows = spark.range(300_000).selectExpr("1L user_id", "id DIV 299999 book_id", "5 rating")
+    folded = fold_copies(rows)
+    tasks = unfold_copies(folded).selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    sizes = [size for _, size in tasks.collect()]
+    assert folded.count() == 2 and sum(sizes) == 300_000 and max(sizes) < 100_000

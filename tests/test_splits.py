@@ -1,4 +1,3 @@
-import pyarrow.parquet as pq
 import pytest
 
 from shelfrank.functions.draws import cohort, user_draw
@@ -8,7 +7,7 @@ from shelfrank.operators.splits import split_ratings
 from shelfrank.plans import preparation
 from shelfrank.plans.inputs import load_ratings
 from shelfrank.sources.tables import small_table
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import rows_of
 
 RATINGS = "user_id bigint, book_id bigint, rating int"
 PAIRS = "user_id bigint, book_id bigint"
@@ -62,28 +61,14 @@ def test_impossible_cohort_shares_are_rejected(spark):
         cohort(shares=(0.6, 0.3, 0.3))
 
 
-def test_each_saved_split_can_be_read_alone(spark, odd_dir, tmp_path):
-    splits = preparation.split_interactions(spark, odd_dir, str(tmp_path))
-    sizes = dict(splits.groupBy("split").count().collect())
-    assert sizes == {
-        split: pq.read_table(tmp_path / "splits.parquet" / f"split={split}").num_rows
-        for split in ("train", "validation", "test")
-    }
-
-
-def test_later_jobs_use_the_saved_splits(spark, odd_dir, tmp_path):
-    preparation.split_interactions(spark, odd_dir, str(tmp_path))
-    from_saved = preparation.downsample_and_split(spark, str(tmp_path))
-    assert_same_rows(from_saved, run_sql(preparation.DOWNSAMPLE_AND_SPLIT_SQL, odd_dir))
-
-
 def test_a_known_user_and_book_need_not_share_a_train_row(spark):
     train = small_table(spark, [(1, 10), (2, 20), (2, 20)], PAIRS)
     later = small_table(spark, [(1, 20), (1, 30), (3, 10), (None, 10)], PAIRS)
     assert rows_of(keep_known_ids(later, train)) == [(1, 20)]
 
 
-def test_the_dense_core_unravels_a_long_chain(spark):
+def test_the_dense_core_unravels_a_long_chain(spark, configure):
+    configure({"spark.shelfrank.rowsPerBucket": 4})
     square = [(user, book) for user in (0, 1) for book in (0, 1)]
     chain = [(user, book) for user in range(2, 8) for book in (user - 1, user)]
     core = dense_core(small_table(spark, square + chain, PAIRS), min_partners=2)

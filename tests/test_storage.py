@@ -5,11 +5,15 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.errors import PySparkException
 
+from shelfrank.operators import als
 from shelfrank.plans import maintenance, recommendations, scoring
-from shelfrank.plans.inputs import splits_sql
+from shelfrank.plans.inputs import load_ratings
+from shelfrank.session import SQL_DEFAULTS, STREAM_DEFAULTS
+from shelfrank.sources.buckets import Buckets
 from shelfrank.sources.scratch import discard, materialize, scratch_scope
-from shelfrank.sources.storage import Versions, shared_folder, write_table
+from shelfrank.sources.storage import Versions, append_report, shared_folder, write_table
 from shelfrank.sources.tables import table_path
+from shelfrank.streaming.shelves import stream_latest_interactions
 from tests.support import assert_same_rows, rows_of, run_sql
 
 
@@ -50,6 +54,52 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(cluster({}))
 
 
+def test_a_local_session_works_in_a_lasting_folder(monkeypatch):
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    local = SimpleNamespace(conf={"spark.sql.warehouse.dir": "file:/w"}, sparkContext=context)
+    monkeypatch.setenv("SHELFRANK_WORK_DIR", "/chosen")
+    assert shared_folder(local) == "/chosen/shelfrank"
+    monkeypatch.delenv("SHELFRANK_WORK_DIR")
+    assert shared_folder(local) == "file:/w/shelfrank"
+
+
+def test_neither_a_read_nor_a_stream_changes_the_session(spark, odd_dir, tmp_path):
+    fresh = spark.newSession()
+    load_ratings(fresh, odd_dir).count()
+    stream_latest_interactions(fresh, odd_dir, str(tmp_path))
+    assert not any(fresh.conf.get(key, None) for key in SQL_DEFAULTS | STREAM_DEFAULTS)
+    assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoint" / "offsets" / "0").read_text()
+
+
+def test_a_fit_leaves_only_its_factors_behind(spark, as_if_large, odd_dir):
+    scratch = Path(urlparse(shared_folder(spark)).path) / "scratch"
+    before = set(scratch.glob("*"))
+    model = als.fit(load_ratings(spark, odd_dir), rank=2, iterations=6)
+    assert set(scratch.glob("*")) - before == {file.parent for file in files_of(model.stacked())}
+
+
+def test_a_lookup_opens_only_the_buckets_of_its_keys(spark, configure):
+    configure({"spark.shelfrank.rowsPerBucket": 100})
+    rows = spark.range(1000).selectExpr("id % 50 AS key", "id")
+    buckets = Buckets.fitting(rows, ["key"])
+    stored = materialize(buckets.arrange(rows), ["bucket"])
+    own = f"bucket={stored.where('key = 7').first().bucket}"
+    others = [file for file in files_of(stored) if file.parent.name != own]
+    for file in others:
+        file.write_bytes(b"unreadable")
+
+    found = buckets.rows_for(stored, spark.range(7, 8).selectExpr("id AS key"))
+
+    assert len(others) >= 8 and rows_of(found) == [(7, number) for number in range(7, 1000, 50)]
+
+
+def test_sessions_that_name_one_results_folder_share_one_history(spark, tmp_path):
+    for session in (spark.newSession(), spark.newSession()):
+        session.conf.set("spark.shelfrank.resultsDir", str(tmp_path))
+        append_report(session.range(1), None, "report")
+    assert spark.read.parquet(table_path(str(tmp_path), "report")).distinct().count() == 2
+
+
 def test_reports_accumulate_over_runs(spark, odd_dir, tmp_path):
     for _ in range(2):
         report = scoring.heldout_ranking_report(spark, odd_dir, results_dir=str(tmp_path))
@@ -93,13 +143,3 @@ def test_a_merge_can_be_resumed_and_repeated(spark, odd_dir, tmp_path, monkeypat
 def test_a_merge_does_not_take_its_input_for_its_output(spark, odd_dir):
     with pytest.raises(FileExistsError):
         maintenance.merge_interaction_updates(spark, odd_dir, odd_dir)
-
-
-def test_refreshed_splits_equal_a_fresh_split(spark, odd_dir, tmp_path):
-    assert maintenance.refresh_saved_splits(spark, odd_dir, str(tmp_path)).count() > 0
-
-    saved = Versions(spark, table_path(str(tmp_path), "splits"))
-    fresh = f"WITH {maintenance.MERGED_SQL} {splits_sql('merged')}"
-    assert_same_rows(saved.read(1), run_sql(splits_sql("interactions"), odd_dir))
-    assert_same_rows(saved.latest(), run_sql(fresh, odd_dir))
-    assert maintenance.refresh_saved_splits(spark, odd_dir, str(tmp_path)).count() == 0
