@@ -61,7 +61,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents of a folder. Each result is stored as Parquet and reread."""
+    """Apply the stages to a folder's documents. Each result is stored as Parquet and reread."""
     docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
         with scratch_scope() as keep:

@@ -10,7 +10,7 @@ def text_or_empty(name: str = "text") -> Column:
 
 
 def document_key() -> Column:
-    """A join key that finds a row again: its `doc_id`, which may be null or repeated, and its text."""
+    """A key to find a row again: its `doc_id`, which may be null or repeated, and its text."""
     return F.struct(F.col("doc_id").cast("bigint").alias("id"), F.xxhash64("text").alias("hash"))
 
 

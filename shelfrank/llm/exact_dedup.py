@@ -104,7 +104,7 @@ def _marked(
 
 
 def _verified(suspects: DataFrame) -> DataFrame:
-    """Group the rows by their bytes. Tasks fold their copies first, so a large group stays small."""
+    """Group the rows by their bytes. Tasks fold their copies first, so no group is hot."""
     texts = suspects.withColumn("text", _normalized("row.text"))
     portions = F.ceil(F.col("n_rows") / _COPIES_PER_PORTION)
     groups = (
@@ -115,5 +115,6 @@ def _verified(suspects: DataFrame) -> DataFrame:
     return (
         texts.withColumn("portion", F.pmod(F.xxhash64("row_key"), portions))
         .join(groups, ["fingerprint", "portion", "text"])
-        .selectExpr("row", "first.doc_id AS keep_id", "group_size", "row_key = first.row_key AS kept")
+        .withColumn("kept", F.col("row_key") == F.col("first.row_key"))
+        .selectExpr("row", "first.doc_id AS keep_id", "group_size", "kept")
     )

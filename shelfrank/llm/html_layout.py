@@ -44,7 +44,7 @@ def render(root: Element) -> str:
 
 
 class _Canvas:
-    """Lines in the making. Spaces and margins are held back until text follows, so they collapse."""
+    """Lines in the making. Spaces and margins wait until text follows, and so collapse."""
 
     def __init__(self):
         self.indent = 0
@@ -210,7 +210,8 @@ def _table(table: Element, context: _Context) -> _Steps:
                 while taken_until.get(column, 0) > number:
                     column += 1
                 across, down = (
-                    min(max(1, _integer(cell, name, 1)), _MAX_SPAN) for name in ("colspan", "rowspan")
+                    min(max(1, _integer(cell, name, 1)), _MAX_SPAN)
+                    for name in ("colspan", "rowspan")
                 )
                 canvas = _Canvas()
                 yield _children(cell, in_cell._replace(canvas=canvas, numbering=None))

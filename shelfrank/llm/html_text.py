@@ -14,8 +14,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     Blocks start new lines, and paragraphs, headings, lists and tables are set off by an empty one.
     List items get a bullet or number and are indented by depth; table cells line up in columns.
-    Scripts, styles, titles, comments, closed dialogs and details, and whatever the `hidden` attribute
-    or an inline style hides are left out. Style sheets are not applied.
+    Scripts, styles, titles, comments, closed dialogs and details, and whatever the `hidden`
+    attribute or an inline style hides are left out. Style sheets are not applied.
 
     Broken or cut-off markup is repaired as the HTML standard says, at any depth and length. A null
     or empty page gives an empty text. Pages are rendered one by one, so repeated rows agree, and no

@@ -69,7 +69,8 @@ class _Rule(NamedTuple):
         for start, length in zip(offsets, np.diff(offsets)):
             tile = rows.slice(start, length)
             left, right = map(np.concatenate, zip(*self.candidates(tile)))
-            sets = [minhash.shingle_set(text, self.shingle_words) for text in as_bytes(tile["text"])]
+            texts = as_bytes(tile["text"])
+            sets = [minhash.shingle_set(text, self.shingle_words) for text in texts]
             similarity = minhash.jaccard(sets, left, right)
             linked = similarity >= self.threshold
             yield start + left[linked], start + right[linked], similarity[linked]
@@ -169,7 +170,8 @@ class JaccardJoin:
             )
         )
         components = connected_components(found.selectExpr("node AS a", "root AS b"))
-        linked = found.groupBy("node").agg(F.sum("n_links").alias("n_links")).join(components, "node")
+        degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+        linked = degrees.join(components, "node")
         return (
             self._nodes.join(linked, "node", "left")
             .where("weight > 1 OR n_links > 0")

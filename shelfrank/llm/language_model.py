@@ -115,14 +115,16 @@ class LanguageModel:
         for _ in range(rounds):
             hmm = HiddenMarkovModel.from_counts(_expected_counts(windows, hmm))
         discard(windows)
-        return cls(vocabulary, int(tokens.sum()), int(words.sum()), hmm, lexicon, tokens + words + 1)
+        masses = tokens + words + 1
+        return cls(vocabulary, int(tokens.sum()), int(words.sum()), hmm, lexicon, masses)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """One row per row: `doc_id`, `n_tokens`, `n_known`, `base_score` and `score`.
 
         `score` is the exact log10 probability of the whole `text`, and `base_score` that under
-        add-one word frequencies alone. `n_known` counts the tokens seen in training. A null or empty
-        text is just the end token. Ids may be null or repeated, and other columns are ignored.
+        add-one word frequencies alone. `n_known` counts the tokens seen in training. A null or
+        empty text is just the end token. Ids may be null or repeated, and other columns are
+        ignored.
         """
         partial = materialize(self._score_in_place(docs))
         looked_up = (
@@ -191,7 +193,7 @@ def _count_words(texts: DataFrame) -> DataFrame:
 
 
 def _most_frequent(vocabulary: DataFrame, limit: int) -> _Lexicon:
-    """At most `limit` words, cut off at a count that a histogram finds, so that no sort is needed."""
+    """At most `limit` words, cut off at a count that a histogram finds without any sort."""
     short = vocabulary.where("octet_length(word) <= 64").withColumn("bin", F.expr("int(8 * ln(n))"))
     histogram = short.groupBy("bin").count().toArrow().sort_by([("bin", "descending")])
     fitting = histogram["bin"].to_numpy()[histogram["count"].to_numpy().cumsum() <= limit]
@@ -238,7 +240,8 @@ def _expected_counts(windows: DataFrame, hmm: HiddenMarkovModel) -> np.ndarray:
             for chunk in text_chunks(batch["symbols"], 1 << 20):
                 some = batch["symbols"][chunk]
                 symbols = np.frombuffer(b"".join(some.to_pylist()), "<u2")
-                counts += shared.value.expected_counts(symbols, pc.binary_length(some).to_numpy() // 2)
+                lengths = pc.binary_length(some).to_numpy() // symbols.itemsize
+                counts += shared.value.expected_counts(symbols, lengths)
         outcomes = np.flatnonzero(counts.any(axis=0))
         yield outcomes, *counts[:, outcomes].astype(np.float32)
 

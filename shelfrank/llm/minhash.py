@@ -1,4 +1,4 @@
-"""Shingle sets, their MinHash signatures, and Bayesian pruning (Satuluri and Parthasarathy, 2012)."""
+"""Shingle sets, MinHash signatures, and Bayesian pruning (Satuluri and Parthasarathy, 2012)."""
 
 import math
 from collections.abc import Sequence
@@ -16,7 +16,8 @@ VALUE_TYPE = np.dtype("<u2")
 # The most that a pair right at the threshold may risk of sharing no band.
 MAX_BAND_MISS = 1e-5
 
-_MULTIPLIERS = (scramble(np.arange(1, N_HASHES + 1, dtype=np.uint64)) | 1).astype(np.uint32)[:, None]
+_SEEDS = np.arange(1, N_HASHES + 1, dtype=np.uint64)
+_MULTIPLIERS = (scramble(_SEEDS) | 1).astype(np.uint32)[:, None]
 _WORD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _SHINGLES_AT_ONCE = 1024
 
@@ -91,10 +92,12 @@ def prune(
 
 
 def jaccard(sets: Sequence[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The exact similarity of pairs of shingle sets: one by one if few, else as a matrix product."""
+    """The exact similarity of pairs of sets: one by one if few, else as a matrix product."""
     sizes = np.array([*map(len, sets)])
     if len(left) <= 8 * len(sets):
-        shared = np.array([len(np.intersect1d(sets[a], sets[b], True)) for a, b in zip(left, right)])
+        shared = np.array(
+            [len(np.intersect1d(sets[a], sets[b], assume_unique=True)) for a, b in zip(left, right)]
+        )
     else:
         shared = _all_overlaps(sets, sizes)[left, right]
     return shared / (sizes[left] + sizes[right] - shared)

@@ -79,7 +79,7 @@ def pack(
 
 
 def assemble(packed: DataFrame) -> DataFrame:
-    """One row per `sequence_id`: its binary `ids`, and the `doc_ids` and `lengths` of its pieces."""
+    """A row per `sequence_id`: its binary `ids`, and its pieces' `doc_ids` and `lengths`."""
     in_order = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     return (
         packed.groupBy("sequence_id")

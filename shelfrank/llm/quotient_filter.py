@@ -54,7 +54,7 @@ class QuotientFilter(NamedTuple):
 
     @classmethod
     def merge(cls, filters: Sequence[Self]) -> Self:
-        """One filter with the summed counts of several. The stable sort merges their sorted runs."""
+        """One filter with the summed counts of several, whose sorted runs a stable sort merges."""
         fingerprints, counts = map(np.concatenate, zip(*(part.entries() for part in filters)))
         return cls.of(fingerprints, counts, filters[0].fingerprint_bits)
 

@@ -47,7 +47,7 @@ _GRAM_FACTOR = np.uint32(0x9E3779B1)
 
 
 class Characters(NamedTuple):
-    """Per code point: the script of a letter or mark, whether it is a letter, and its lower case."""
+    """Per code point: the script of a letter or mark, if it is a letter, and its lower case."""
 
     scripts: np.ndarray
     is_letter: np.ndarray

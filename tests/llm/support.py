@@ -48,7 +48,7 @@ def odd_documents() -> list[tuple]:
     ids = [-(2**63), 2**63 - 1, *range(-3, len(rows) - 5)]
     sources = ["big", "big", "Zeta", "big", None, "é", "big", "😀", "￿"]
     return [
-        (doc_id, text, None if n % 11 == 0 else lang, sources[n % len(sources)], text and len(text) or None)
+        (doc_id, text, None if n % 11 == 0 else lang, sources[n % len(sources)], len(text or ""))
         for n, (doc_id, (text, lang)) in enumerate(zip(ids, rows, strict=True))
     ]
 

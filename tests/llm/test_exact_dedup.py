@@ -15,7 +15,8 @@ def test_bytes_decide_where_fingerprints_collide(spark, odd_corpus):
 
 
 def test_counts_add_up_across_partitions_and_shards(spark):
-    rows = spark.range(6000, numPartitions=5).selectExpr("if(id % 3 = 0, 7, id % 5998) AS fingerprint")
+    numbers = spark.range(6000, numPartitions=5)
+    rows = numbers.selectExpr("if(id % 3 = 0, 7, id % 5998) AS fingerprint")
     assert rows_of(exact_dedup.repeated_fingerprints(rows, 10)) == [(1, 2), (7, 2001)]
 
 

@@ -38,7 +38,8 @@ def numbered(name: str, start: int, stop: int) -> str:
 
 def test_classes_and_links_equal_brute_force(spark, corpus):
     found = queries.near_duplicates(spark, corpus).drop("representative_id")
-    assert rows_of(found) == plain_classes({row["doc_id"]: row["text"] for row in read_rows(corpus)})
+    texts = {row["doc_id"]: row["text"] for row in read_rows(corpus)}
+    assert rows_of(found) == plain_classes(texts)
 
 
 def test_tiled_buckets_lose_no_link_and_count_none_twice(spark, nothing_is_small):
@@ -68,7 +69,8 @@ def test_one_row_of_each_class_stays_also_with_null_and_repeated_ids(spark):
 def test_pruning_drops_distant_pairs_and_spares_those_at_the_threshold():
     def survivors(n_shared: int) -> int:
         texts = [numbered(f"p{n}x", 0, stop + 4) for n in range(2000) for stop in (100, n_shared)]
-        signatures = np.array([minhash.signature(minhash.shingle_set(x.encode(), 5)) for x in texts])
+        sets = [minhash.shingle_set(text.encode(), 5) for text in texts]
+        signatures = np.array([*map(minhash.signature, sets)])
         left = np.arange(0, len(texts), 2)
         return len(minhash.prune(signatures, left, left + 1, minhash.fewest_matches(0.8, 1e-6))[0])
 

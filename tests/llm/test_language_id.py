@@ -30,7 +30,7 @@ def test_viterbi_finds_the_best_of_all_paths():
 
     for start, stop in pairwise([0, *lengths.cumsum()]):
         totals = {
-            labels: scores[labels, range(start, stop)].sum() - 0.8 * np.count_nonzero(np.diff(labels))
+            labels: scores[labels, range(start, stop)].sum() - 0.8 * (np.diff(labels) != 0).sum()
             for labels in product(range(3), repeat=stop - start)
         }
         assert tuple(path[start:stop]) == max(totals, key=totals.get)
@@ -62,7 +62,8 @@ def test_spans_follow_the_languages_of_a_mixed_text(label):
     expected = [(lang, part.upper()) for lang, part in parts] + [("und", "中文")]
     assert [(span.lang, text[span.start : span.stop]) for span in row.spans] == expected
     assert row.lang_pred == "bb"
-    assert row.score == pytest.approx(sum(map(str.isalpha, parts[1][1])) / sum(map(str.isalpha, text)))
+    share = sum(map(str.isalpha, parts[1][1])) / sum(map(str.isalpha, text))
+    assert row.score == pytest.approx(share)
 
 
 def test_the_penalty_keeps_a_borrowed_word_inside_its_span(label):

@@ -60,7 +60,8 @@ def test_hidden_states_learn_what_word_counts_cannot(spark):
     draw = random.Random(0)
 
     def passages() -> list[str]:
-        return [f"{topic}{draw.randrange(9)}" for topic in draw.choices("abc", k=6) for _ in range(20)]
+        topics = draw.choices("abc", k=6)
+        return [f"{topic}{draw.randrange(9)}" for topic in topics for _ in range(20)]
 
     train = documents(spark, [(number, " ".join(passages())) for number in range(60)])
     model, words = LanguageModel.fit(train, n_states=4, window=50), passages()
@@ -83,7 +84,8 @@ def test_one_state_scores_like_word_frequencies(spark):
     model = LanguageModel.fit(docs, n_states=1, rounds=1)
     total = 80_000 + 0.5 * model.hmm.emissions.shape[1]
     expected = math.log10(40_000.5 * 20_000.5**2 / total**3)
-    assert model.score(documents(spark, [(1, "b A")])).first().score == pytest.approx(expected, 1e-4)
+    found = model.score(documents(spark, [(1, "b A")])).first()
+    assert found.score == pytest.approx(expected, rel=1e-4)
 
 
 def test_a_model_of_no_text_still_scores(spark):

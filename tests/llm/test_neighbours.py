@@ -50,7 +50,7 @@ def test_recall_on_the_sample(spark):
 
 def test_tiles_with_a_hot_vector_and_uneven_lengths(spark, nothing_is_small):
     draw = np.random.default_rng(0)
-    matrix = draw.normal(size=(12, 8))[draw.integers(12, size=2400)] + draw.normal(0, 0.3, (2400, 8))
+    matrix = draw.normal(draw.normal(size=(12, 8))[draw.integers(12, size=2400)], 0.3)
     matrix *= draw.lognormal(0, 0.3, (2400, 1))
     matrix[::3] = 3 * matrix[0]
     vectors = dict(enumerate(matrix.tolist()))

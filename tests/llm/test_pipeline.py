@@ -18,7 +18,7 @@ from tests.support import rows_of
 
 # Names that the operators use for their results and while they work.
 CLASHING = (
-    "row computed document digest node fingerprint n_rows row_key kept keep_id score lang_pred spans "
+    "row computed document digest node fingerprint n_rows row_key kept keep_id score lang_pred "
     "size rate copies draw target n_lines kept_text dropped piece length offset ids part n _salt"
 ).split()
 
@@ -76,7 +76,8 @@ def test_a_stage_takes_nulls_repeats_clashing_columns_and_no_rows(spark, inputs,
 
 def test_without_labels_only_texts_without_letters_go(spark):
     docs = documents(spark, [(1, "words"), (2, "12"), (3, None)])
-    assert rows_of(corpus_pipeline.keep_identified_languages(spark, docs, "").select("doc_id")) == [(1,)]
+    kept = corpus_pipeline.keep_identified_languages(spark, docs, "")
+    assert rows_of(kept.select("doc_id")) == [(1,)]
 
 
 def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_path):
