@@ -5,8 +5,8 @@ import importlib
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
-from types import NoneType, UnionType
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from types import ModuleType, NoneType, UnionType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,15 +17,21 @@ from shelfrank.sources.storage import write_table
 
 _SUPPORT_MODULES = {"inputs", "runner", "keyed_table"}
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+
+def jobs() -> Jobs:
     """All batch and streaming jobs by name."""
-    modules = [
+    return jobs_in(
         importlib.import_module(f"{package.__name__}.{module.name}")
         for package in (plans, streaming)
         for module in pkgutil.iter_modules(package.__path__)
         if module.name not in _SUPPORT_MODULES
-    ]
+    )
+
+
+def jobs_in(modules: Iterable[ModuleType]) -> Jobs:
+    """The public functions of the modules that return a DataFrame."""
     return {
         name: function
         for module in modules
@@ -36,10 +42,10 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="shelfrank", description="Run a recommender job.")
+def build_parser(available: Jobs | None = None) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="shelfrank", description="Run a job on Spark.")
     commands = parser.add_subparsers(metavar="job", required=True)
-    for name, job in sorted(jobs().items()):
+    for name, job in sorted((available or jobs()).items()):
         text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.set_defaults(job=job)
@@ -49,9 +55,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, available: Jobs | None = None) -> None:
     """Run a job in the session that `spark-submit` configures, and show its first rows."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(available).parse_args(arguments))
     job, save = options.pop("job"), options.pop("save")
     logging.basicConfig()
     logging.getLogger("shelfrank").setLevel(logging.INFO)
