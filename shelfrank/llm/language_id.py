@@ -34,6 +34,9 @@ UNDETERMINED = "und"
 # In natural logarithms; a typical word of a language adds 3 to 5 in its favour.
 SWITCH_PENALTY = 12.0
 
+# No word, however long, speaks against a candidate by more than this.
+MAX_WORD_EVIDENCE = 12.0
+
 # The model takes 0.5 MB per language and is broadcast.
 MAX_LANGUAGES = 256
 
@@ -123,10 +126,13 @@ class LanguageIdentifier:
                 continue
             own = words.where(in_script)
             grams, starts = own.grams(), offsets_of(own.lengths)[:-1]
-            for language in candidates:
+            odds = np.empty((len(candidates), len(starts)), dtype=np.float32)
+            for row, language in zip(odds, candidates):
                 # The n-grams of a character overlap, so their mean counts as one observation.
                 by_character = sum(self.weights[language].take(order) for order in grams)
-                scores[language, in_script] = np.add.reduceat(by_character, starts) / len(grams)
+                row[:] = np.add.reduceat(by_character, starts) / len(grams)
+            odds = np.maximum(odds, odds.max(axis=0) - MAX_WORD_EVIDENCE)
+            scores[np.ix_(candidates, in_script)] = odds
         return scores
 
 
