@@ -7,12 +7,14 @@ last return the columns of the documents; a document that the mix repeats keeps
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.llm import exact_dedup, mixing
+from shelfrank import cli
+from shelfrank.llm import exact_dedup, mixing, packing
 from shelfrank.llm.columns import unwrap, wrap
 from shelfrank.llm.jaccard_join import JaccardJoin
 from shelfrank.llm.language_id import LanguageIdentifier
-from shelfrank.llm.queries import MIXTURE, packing_report
+from shelfrank.llm.queries import MIXTURE, TOKENIZER
 from shelfrank.llm.tables import read_documents
+from shelfrank.llm.tokenizer import Encoder, tokenizer_file
 from shelfrank.sources.scratch import discard, materialize, scratch_scope
 
 MIN_LANGUAGE_SCORE = 0.65
@@ -47,8 +49,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every row, repeats too, and place its pieces in sequences of 2048 tokens."""
-    return packing_report(docs)
+    """Encode every row, repeats too, and place its pieces in sequences of 2048 tokens.
+
+    Returns the pieces with their `ids`, which `packing.assemble` joins into one row per sequence.
+    """
+    pieces = packing.cut_pieces(docs, Encoder(tokenizer_file(TOKENIZER), end_id=0))
+    return packing.pack(pieces).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
@@ -68,3 +74,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous, docs = docs, keep(materialize(stage(spark, docs, sf_dir)))
         discard(previous)
     return docs
+
+
+if __name__ == "__main__":
+    cli.main(available={"run": run})

@@ -62,7 +62,7 @@ class Element:
 
 def parse(html: str) -> Element:
     """The tree of a page. Any text is accepted, in time proportional to its length."""
-    html = html.removeprefix("﻿").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
+    html = html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
     builder, at = _TreeBuilder(), 0
     while markup := _MARKUP.search(html, at):
         builder.add_text(_decode(html[at : markup.start()]))
@@ -190,4 +190,4 @@ def _attributes(text: str) -> dict[str, str]:
 
 
 def _decode(text: str) -> str:
-    return unescape(_OVERLONG_REFERENCE.sub("�", text)) if "&" in text else text
+    return unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)) if "&" in text else text

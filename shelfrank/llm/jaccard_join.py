@@ -143,7 +143,8 @@ class JaccardJoin:
         fates = materialize(
             members.groupBy("document").agg(F.max("kept").alias("kept"), F.count("*").alias("n"))
         )
-        rows = look_up(self._rows, fates, "document", uses="n", salt="row.text", how="left")
+        salt = F.spark_partition_id()
+        rows = look_up(self._rows, fates, "document", uses="n", salt=salt, how="left")
         kept = rows.where("n IS NULL OR kept AND n = 1")
         if fates.where("kept AND n > 1").isEmpty():
             return unwrap(kept)

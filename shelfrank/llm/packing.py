@@ -17,6 +17,7 @@ from shelfrank.llm.arrays import offsets_of
 from shelfrank.llm.batches import Columns, as_bytes, map_batches, share, text_chunks
 from shelfrank.llm.columns import text_or_empty, unused_name
 from shelfrank.llm.tokenizer import ID_TYPE, Encoder
+from shelfrank.operators.joins import broadcast_if_few
 from shelfrank.sources.scratch import materialize
 
 SEQUENCE_LENGTH = 2048
@@ -75,7 +76,8 @@ def pack(
 
     dealt = keyed.select(key, "length", F.pmod(F.xxhash64(key), F.lit(n_groups)).alias("group"))
     schema = f"{key} bigint, sequence_id bigint, offset bigint"
-    return keyed.join(dealt.groupBy("group").applyInArrow(place, schema), key).drop(key)
+    places = dealt.groupBy("group").applyInArrow(place, schema)
+    return keyed.join(broadcast_if_few(places, n_pieces), key).drop(key)
 
 
 def assemble(packed: DataFrame) -> DataFrame:

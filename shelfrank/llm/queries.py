@@ -64,13 +64,9 @@ def pack_documents(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Pack the documents into sequences of 2048 tokens, and say where each piece lies."""
-    return packing_report(read_documents(spark, data_dir), tokenizer_dir)
-
-
-def packing_report(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The place of every piece of the given documents, with a checksum in place of its ids."""
     encoder = Encoder(tokenizer_file(TOKENIZER, tokenizer_dir), end_id=0)
-    return packing.pack(_with_checksum(packing.cut_pieces(docs, encoder)))
+    pieces = packing.cut_pieces(read_documents(spark, data_dir), encoder)
+    return packing.pack(_with_checksum(pieces))
 
 
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,14 +39,14 @@ def odd_documents() -> list[tuple]:
     texts = [
         *(None, "", " \t\n", "\n\n", "123 !!", "x" * 20_000, long, long + " tail"),
         *("Ka  ti\x0bnu", "Ka ti\r\nnu", " Ka ti nu", "ka ti nu", "Ka\xa0ti nu", "Ka\x1cti\x85nu"),
-        *("É é İ ΣΑΣ é ́", "it's <|endoftext|> 1,5 \0 😀", "中文 かな"),
+        *("É é İ ΣΑΣ e\u0301 \u0301", "it's <|endoftext|> 1,5 \0 😀", "中文 かな"),
         *[prose(1000, 90)] * 70,
         *(f"{prose(seed, 60)}\n {NOTICE.upper()}\t\n{NOTICE}" for seed in range(5)),
     ]
     rows = [(text, "aa") for text in texts]
     rows += [(prose(seed, 30 * seed, lang), lang) for lang in SYLLABLES for seed in range(10, 22)]
     ids = [-(2**63), 2**63 - 1, *range(-3, len(rows) - 5)]
-    sources = ["big", "big", "Zeta", "big", None, "é", "big", "😀", "￿"]
+    sources = ["big", "big", "Zeta", "big", None, "é", "big", "😀", "\uffff"]
     return [
         (doc_id, text, None if n % 11 == 0 else lang, sources[n % len(sources)], len(text or ""))
         for n, (doc_id, (text, lang)) in enumerate(zip(ids, rows, strict=True))

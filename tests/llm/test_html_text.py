@@ -70,7 +70,7 @@ def test_no_soup_of_tags_loses_or_repeats_text(tags):
 
 @pytest.mark.parametrize("opening", ["<div>", "<b>", "<ul><li>", "<table><td>", "<i><p></i>"])
 def test_nesting_of_any_depth(opening):
-    assert render(parse(opening * 20_000 + "deep &#" + "9" * 5000)).endswith("deep �")
+    assert render(parse(opening * 20_000 + "deep &#" + "9" * 5000)).endswith("deep \ufffd")
 
 
 def test_sample_pages_keep_all_their_visible_characters(spark):

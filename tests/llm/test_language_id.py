@@ -73,7 +73,7 @@ def test_the_penalty_keeps_a_borrowed_word_inside_its_span(label):
 
 
 def test_texts_without_letters_are_undetermined_and_foreign_scripts_score_zero(label):
-    *letterless, foreign = label(None, "", "12 + 3 ² ́", "Ελληνικά")
+    *letterless, foreign = label(None, "", "12 + 3 ² \u0301", "Ελληνικά")
     assert [(row.lang_pred, row.score, row.spans) for row in letterless] == [("und", 0, [])] * 3
     assert foreign.lang_pred in SYLLABLES and foreign.score == 0
 

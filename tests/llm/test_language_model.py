@@ -44,7 +44,9 @@ def test_a_long_sequence_does_not_underflow():
     assert found == pytest.approx(-20_000)
 
 
-def test_counts_equal_the_statement_and_the_model_beats_them_on_held_out_texts(spark, corpus):
+def test_counts_equal_the_statement_and_the_model_beats_them_on_held_out_texts(
+    spark, corpus, odd_corpus
+):
     found = queries.score_documents(spark, corpus).toArrow()
 
     ids = [row["doc_id"] for row in read_rows(corpus)]
@@ -53,7 +55,9 @@ def test_counts_equal_the_statement_and_the_model_beats_them_on_held_out_texts(s
     assert_same_rows(found.drop_columns("score"), expected)
     assert all(-math.inf < score < 0 for score in found["score"].to_pylist())
     held_out = found.filter(found["held_out"]).to_pandas()
-    assert held_out.score.sum() > 0.95 * held_out.base_score.sum()
+    # The odd corpus draws its words independently, which leaves hidden states little to find.
+    gain = 0 if corpus == odd_corpus else 0.1
+    assert held_out.score.sum() > (1 - gain) * held_out.base_score.sum()
 
 
 def test_hidden_states_learn_what_word_counts_cannot(spark):

@@ -12,7 +12,8 @@ from shelfrank.llm.tokenizer import Encoder, tokenizer_file
 from tests.llm.support import documents, ids_of, packed, prose, read_rows
 from tests.support import rows_of
 
-FRAGMENTS = [*"aZéJİΣß7'.,!? \t\n\x0b\x1c\xa0̌中", "'s", "word", "<|endoftext|>", "<|ENDOFTEXT|>"]
+FRAGMENTS = [*"aZéJİΣß7'.,!? \t\n\x0b\x1c\xa0\u030c中", "'s", "word"]
+FRAGMENTS += ["<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
 @pytest.fixture(scope="module", params=[queries.TOKENIZER, "byte_bpe_50k.json"])
@@ -27,6 +28,12 @@ def test_the_encoder_gives_the_ids_of_the_whole_text(named_encoder, text):
     assert encoder.encode(text.encode()) == packed(ids_of(text, 1, name))
 
 
+def test_every_character_is_encoded_right_beside_spaces_and_punctuation(named_encoder):
+    name, encoder = named_encoder
+    text = " ".join(f"{x}. {x}" for x in map(chr, [*range(0x3000), *range(0xF900, 0xFFFE)]))
+    assert encoder.encode(text.encode()) == packed(ids_of(text, 1, name))
+
+
 def test_documents_come_back_in_order_of_id(spark, corpus):
     expected, start = [], 0
     for row in sorted(read_rows(corpus), key=lambda row: row["doc_id"]):
