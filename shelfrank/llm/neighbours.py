@@ -145,8 +145,11 @@ class VectorIndex:
         return tables
 
     def _compare_with_all(self, queries: DataFrame, k: int) -> DataFrame:
-        entries = self._rows.selectExpr("0L AS shard", "0L AS bucket", "*")
-        visits = queries.selectExpr("0L AS shard", "array(0L) AS buckets", "*")
+        """Search one bucket that holds everything, in the tiles that any large bucket gets."""
+        # Always 0. A literal would turn the lookup of the shard's cuts into a nested loop.
+        shard = "pmod(vec_id, 1) AS shard"
+        entries = self._rows.selectExpr(shard, "0L AS bucket", "*")
+        visits = queries.selectExpr(shard, "array(0L) AS buckets", "*")
         return self._search_shards(entries, visits, k)
 
     def _search_shards(self, entries: DataFrame, visits: DataFrame, k: int) -> DataFrame:
@@ -208,7 +211,8 @@ def _visits(queries: DataFrame, tables: HashTables, n_shards: int) -> DataFrame:
             askers, shards = np.arange(len(buckets)) // probes.shape[1], buckets % n_shards
             offsets = run_offsets(askers, shards)
             repeated = block.take(askers[offsets[:-1]]).to_batches()[0]
-            yield shards[offsets[:-1]], pa.ListArray.from_arrays(offsets, buckets), *repeated.columns
+            lists = pa.ListArray.from_arrays(offsets, buckets)
+            yield shards[offsets[:-1]], lists, *repeated.columns
 
     schema = f"shard bigint, buckets array<bigint>, {_nullable_columns(queries)}"
     return map_batches(queries, route, schema)
