@@ -2,7 +2,7 @@
 
 Every partition counts the fingerprints of its texts in quotient filters, one per shard of the
 fingerprint space, and each shard's filters are merged. A text whose fingerprint was counted once is
-unique and needs no more work. Only the others are shuffled and compared.
+unique and needs no more work. Only the others are fetched, grouped by their bytes and compared.
 """
 
 import math
@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from shelfrank.llm.arrays import run_offsets
 from shelfrank.llm.batches import Columns, map_batches
-from shelfrank.llm.columns import first_row, text_or_empty, unwrap, wrap
+from shelfrank.llm.columns import document_key, first_row, text_or_empty, unwrap, wrap
 from shelfrank.llm.quotient_filter import QuotientFilter
 from shelfrank.llm.skew import look_up
-from shelfrank.sources.scratch import materialize
+from shelfrank.sources.scratch import materialize, scratch_scope
 
 # With these, about one unique text in 65,000 is compared in vain.
 FINGERPRINT_BITS = 32
@@ -79,8 +79,11 @@ def repeated_fingerprints(fingerprints: DataFrame, bits: int) -> DataFrame:
 
 
 def _normalized(text: str) -> Column:
-    # Leaves single spaces alone, which saves nearly all replacements.
-    return F.regexp_replace(text_or_empty(text), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")
+    # Plain replacements, and a pattern that starts with a literal, scan faster than a class does.
+    spaced = text_or_empty(text)
+    for space in "\t\n\v\f\r":
+        spaced = F.replace(spaced, F.lit(space), F.lit(" "))
+    return F.regexp_replace(spaced, "  [ ]*", " ")
 
 
 def _marked(
@@ -90,11 +93,16 @@ def _marked(
 ) -> DataFrame:
     n_shards = max(1, math.ceil(docs.count() / documents_per_shard))
     space = F.lit(n_shards << fingerprint_bits)
-    rows = wrap(docs, fingerprint=F.pmod(F.xxhash64(_normalized("text")), space))
-    repeated = materialize(repeated_fingerprints(rows, fingerprint_bits))
+    rows = wrap(docs, document=document_key())
+    fingerprint = F.pmod(F.xxhash64(_normalized("row.text")), space).alias("fingerprint")
+    with scratch_scope() as keep:
+        prints = materialize(rows.select("document", fingerprint))
+        repeated = materialize(repeated_fingerprints(prints, fingerprint_bits))
+        flagged = look_up(prints, repeated, "fingerprint", uses="n_rows", salt="document")
+        routes = keep(materialize(flagged.groupBy(*flagged.columns).count()))
 
     def routed(how: str) -> DataFrame:
-        return look_up(rows, repeated, "fingerprint", uses="n_rows", salt="row.doc_id", how=how)
+        return look_up(rows, routes, "document", uses="count", salt=F.spark_partition_id(), how=how)
 
     unique = routed("left_anti").selectExpr(
         "row", "row.doc_id AS keep_id", "1L AS group_size", "true AS kept"
