@@ -72,19 +72,23 @@ def output_folder(
 
 
 def write_table(
-    rows: DataFrame, path: str, partition_by: Sequence[str] = (), notes: Mapping | None = None
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    notes: Mapping | None = None,
+    options: Mapping | None = None,
 ) -> DataFrame:
     """Write a new Parquet table and return it as read back. An existing path is refused.
 
     The rows are written under a hidden name and renamed when complete, so a table that exists
     is whole and a stopped attempt does not stand in the way of the next. `notes` on how the table
-    was made are stored inside it, for `read_notes`.
+    was made are stored inside it, for `read_notes`. `options` go to Spark's writer.
     """
     spark = rows.sparkSession
     _refuse_existing(spark, path)
     file_system, target = locate(spark, path)
     draft = f"{target.getParent().toString()}/_draft-{uuid.uuid4().hex}"
-    rows.write.partitionBy(*partition_by).parquet(draft)
+    rows.write.options(**options or {}).partitionBy(*partition_by).parquet(draft)
     if notes:
         _write_line(spark, f"{draft}/{_NOTES}", json.dumps(notes))
     if file_system.exists(target) or not file_system.rename(locate(spark, draft)[1], target):

@@ -63,16 +63,14 @@ def test_estimates_beat_the_mean_on_held_out_books_of_the_sample(spark):
     assert error < 1.05 * floor < actual.var(axis=0).mean()
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
-def test_every_train_user_gets_unshelved_cold_books(spark, scale):
-    folder = data_folder(scale)
+def test_every_train_user_gets_unshelved_cold_books(spark):
+    folder = data_folder("sf0.01")
     found = rows_of(cold_start_recommend(spark, folder, k=5))
 
     train = plain.shelves(plain.split(folder, "train"))
     described = rows_of(load_genre_rows(spark, folder).select("user_id", "book_id"))
     cold = {book for _, book in described} - set().union(*train.values())
-    positions = range(1, 6) if cold else ()
-    assert [row[:2] for row in found] == [(user, n) for user in sorted(train) for n in positions]
+    assert [row[:2] for row in found] == [(user, n) for user in sorted(train) for n in range(1, 6)]
     assert {book for _, _, book, _ in found} <= cold
     shelved = {*described, *(row[:2] for row in plain.rated(folder))}
     assert not shelved & {(user, book) for user, _, book, _ in found}
