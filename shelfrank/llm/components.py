@@ -11,21 +11,21 @@ from shelfrank.sources.scratch import discard, materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` of the edges `(a, b)` with a `component`, which is one of its component's nodes.
 
-    In every round each node joins the first of itself and its neighbours, in an order that is
-    drawn anew, and the groups become the nodes of the next round (Łącki et al., 2018). That takes
-    a number of rounds logarithmic in the size of a component, also for a chain.
+    In every pass each node joins the first of itself and its neighbours, in an order that is
+    drawn anew, and the groups become the nodes of the next pass (Łącki et al., 2018). That takes
+    a number of passes logarithmic in the size of a component, also for a chain.
     """
-    rounds = []
-    while not rounds or not edges.isEmpty():
-        leaders = materialize(_leaders(edges, len(rounds)))
+    passes = []
+    while not passes or not edges.isEmpty():
+        leaders = materialize(_leaders(edges, len(passes)))
         joined = _renamed(_renamed(edges, leaders, "a", "b"), leaders, "b", "a")
         earlier, edges = edges, materialize(joined.where("a != b").distinct())
-        if rounds:
+        if passes:
             discard(earlier)
-        rounds.append(leaders)
+        passes.append(leaders)
 
-    labels = rounds[0].selectExpr("node", "leader AS component")
-    for leaders in rounds[1:]:
+    labels = passes[0].selectExpr("node", "leader AS component")
+    for leaders in passes[1:]:
         labels = _renamed(labels, leaders, "component", "node")
     return labels
 
@@ -47,7 +47,7 @@ def _leaders(edges: DataFrame, number: int) -> DataFrame:
     ends = edges.selectExpr("stack(2, a, b, b, a) AS (node, other)")
 
     def ranked(name: str):
-        # Tasks link nodes to their smallest relative, so plain order suits the first round best.
+        # Tasks link nodes to their smallest relative, so plain order suits the first pass best.
         order = F.xxhash64(F.lit(number), name) if number else F.col(name)
         return F.struct(order.alias("order"), F.col(name).alias("node"))
 

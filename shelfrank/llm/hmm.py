@@ -13,7 +13,7 @@ _PSEUDO_COUNT = 0.5
 # Keeps products of three probabilities within single precision.
 _MIN_PROBABILITY = 1e-10
 
-# States that start out persistent see a long context, and so part ways within a few rounds.
+# States that start out persistent see a long context, and so part ways within a few iterations.
 _FIRST_PERSISTENCE = 0.9
 
 

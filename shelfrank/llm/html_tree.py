@@ -45,7 +45,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}[\s/>]", re.IGNORECASE) for tag in _RAW_TEXT}
-_OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
+_OVERLONG_ENTITY = re.compile(r"&#\d{100,};?")
 
 
 class Element:
@@ -190,4 +190,4 @@ def _attributes(text: str) -> dict[str, str]:
 
 
 def _decode(text: str) -> str:
-    return unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)) if "&" in text else text
+    return unescape(_OVERLONG_ENTITY.sub("\ufffd", text)) if "&" in text else text

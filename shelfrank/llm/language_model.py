@@ -5,8 +5,8 @@ The other words share symbols by their endings, and within one each has its add-
 one more slot for the unseen. So the hidden part has a fixed size and can go to every task, while
 the count of every word of the corpus stays in a table that grows with it.
 
-In each round of Baum-Welch, tasks run the forward-backward recursion over their texts, Spark sums
-their expected counts, and the sums are the next model.
+In each iteration of Baum-Welch, tasks run the forward-backward recursion over their texts, Spark
+sums their expected counts, and the sums are the next model.
 """
 
 from collections.abc import Iterator
@@ -26,7 +26,7 @@ from shelfrank.llm.hmm import HiddenMarkovModel
 from shelfrank.sources.scratch import discard, materialize
 
 N_STATES = 16
-ROUNDS = 8
+ITERATIONS = 8
 
 # Training restarts the chain after this many tokens of a text, and uses all. Scoring never does.
 TRAINING_WINDOW = 1024
@@ -97,7 +97,7 @@ class LanguageModel:
         cls,
         docs: DataFrame,
         n_states: int = N_STATES,
-        rounds: int = ROUNDS,
+        iterations: int = ITERATIONS,
         window: int = TRAINING_WINDOW,
         broadcast_words: int = BROADCAST_WORDS,
         seed: int = 0,
@@ -112,7 +112,7 @@ class LanguageModel:
         tokens, words = _per_symbol(vocabulary, lexicon)
         hmm = HiddenMarkovModel.seeded(tokens, n_states, seed)
         windows = materialize(_symbol_windows(texts, lexicon.symbols_only(), window))
-        for _ in range(rounds):
+        for _ in range(iterations):
             hmm = HiddenMarkovModel.from_counts(_expected_counts(windows, hmm))
         discard(windows)
         masses = tokens + words + 1
@@ -216,7 +216,7 @@ def _per_symbol(vocabulary: DataFrame, lexicon: _Lexicon) -> np.ndarray:
 
 
 def _symbol_windows(texts: DataFrame, lexicon: _Lexicon, window: int) -> DataFrame:
-    """The texts as rows of 16-bit `symbols`, so that the rounds need not tokenize them again."""
+    """The texts as rows of 16-bit `symbols`, so that the iterations need not tokenize them again."""
     shared = share(texts.sparkSession, lexicon)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

@@ -112,6 +112,8 @@ _ASCII_LOWER_SQL = (
     "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 )
 
+# All of `score_documents` but its `score`. DuckDB has no CRC-32, so a table `folds` must say for
+# each `doc_id` whether it is `held_out`.
 WORD_FREQUENCY_SCORES_SQL = rf"""
 WITH tokens AS (
     SELECT doc_id, held_out,

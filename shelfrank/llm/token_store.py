@@ -35,6 +35,11 @@ _SHARDS = (
     "doc_lengths array<bigint>, alphabet binary, planes array<binary>"
 )
 _PARTS = "part int, part_start bigint"
+_ONE_SHARD_PER_FILE = {
+    "maxRecordsPerFile": 1,
+    "compression": "zstd",
+    "parquet.enable.dictionary": False,
+}
 
 
 class _Shard(NamedTuple):
@@ -74,10 +79,7 @@ class TokenStore:
         shards = map_batches(
             ordered, lambda batches: _build_shards(batches, shared.value, shard_tokens), _SHARDS
         )
-        writer = shards.write.options(maxRecordsPerFile=1, compression="zstd")
-        writer.option("parquet.enable.dictionary", False).parquet(table_path(folder, "shards"))
-
-        written = read_table(spark, folder, "shards", _SHARDS)
+        written = write_table(shards, table_path(folder, "shards"), options=_ONE_SHARD_PER_FILE)
         sizes = sorted(written.groupBy("part").sum("n_tokens").collect())
         starts = offsets_of([size for _, size in sizes]).tolist()
         parts = [(part, start) for (part, _), start in zip(sizes, starts)]

@@ -19,7 +19,7 @@ PAGES = {
     "paragraphs": ("<h1>T</h1><p>a\n  b<p>c", "T\n\na b\n\nc"),
     "blocks": ("<p>c<div>d</div><div>e</div>f<hr>g", "c\n\nd\ne\nf\n\ng"),
     "inline": ("a<b>b </b> <i> c</i><BR>d<br><br>e</br>f", "ab c\nd\n\ne\nf"),
-    "references": ("&lt;p&gt; &amp;amp; &#233;&nbsp;&copy 1 < 2 &x;", "<p> &amp; é © 1 < 2 &x;"),
+    "entities": ("&lt;p&gt; &amp;amp; &#233;&nbsp;&copy 1 < 2 &x;", "<p> &amp; é © 1 < 2 &x;"),
     "head": ("<head><title>t</title><script>'</p>'</script><style>p{}</style>shown", "shown"),
     "comments": ("<!doctype html>a<!-- <p>b -->c<!-->d<!-- never closed <p>e", "acd"),
     "quotes": ("<a title='a > b' href=it's>x</a><p class=\"cut off", "x"),

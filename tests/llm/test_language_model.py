@@ -78,14 +78,14 @@ def test_hidden_states_learn_what_word_counts_cannot(spark):
 
 def test_words_beyond_the_broadcast_get_their_counts_by_join(spark, odd_corpus):
     docs = read_documents(spark, odd_corpus)
-    few, many = (LanguageModel.fit(docs, rounds=1, broadcast_words=n) for n in (30, 10**5))
+    few, many = (LanguageModel.fit(docs, iterations=1, broadcast_words=n) for n in (30, 10**5))
     assert len(few.lexicon.words) <= 30 < few.n_words == many.n_words
     assert_same_rows(few.score(docs).drop("score"), many.score(docs).drop("score"))
 
 
 def test_one_state_scores_like_word_frequencies(spark):
     docs = documents(spark, [(None, "a a B"), (None, "a a B")] * 10_000)
-    model = LanguageModel.fit(docs, n_states=1, rounds=1)
+    model = LanguageModel.fit(docs, n_states=1, iterations=1)
     total = 80_000 + 0.5 * model.hmm.emissions.shape[1]
     expected = math.log10(40_000.5 * 20_000.5**2 / total**3)
     found = model.score(documents(spark, [(1, "b A")])).first()
@@ -93,7 +93,7 @@ def test_one_state_scores_like_word_frequencies(spark):
 
 
 def test_a_model_of_no_text_still_scores(spark):
-    model = LanguageModel.fit(documents(spark, []), rounds=1)
+    model = LanguageModel.fit(documents(spark, []), iterations=1)
     scored = model.score(documents(spark, [(1, "new"), (1, "new"), (None, None)]))
     each = math.log10(1 / model.hmm.emissions.shape[1])
     assert rows_of(scored) == [

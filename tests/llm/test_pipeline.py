@@ -34,7 +34,7 @@ def stored_tokens(docs):
 
 # Each operator, and a column that it computes.
 OPERATORS = {
-    "language_model": (lambda docs: LanguageModel.fit(docs, rounds=1).score(docs), "n_known"),
+    "language_model": (lambda x: LanguageModel.fit(x, iterations=1).score(x), "n_known"),
     "token_store": (stored_tokens, "start"),
     "mixing": (lambda docs: mixing.plan_copies(docs, queries.MIXTURE), "copies"),
     "packing": (lambda docs: packing.pack(packing.cut_pieces(docs, encoder())), "length"),
