@@ -2,17 +2,20 @@
 
 1. Documents with the same shingles fold into one node, so copies cost nothing more.
 2. Nodes that agree in a band of their MinHash signatures share a bucket. A bucket too large for
-   a task is cut into slices, and every two slices form a tile.
+   a task is cut into slices, and every two slices form a tile. Its near copies of one template
+   are first proven to be a clique, in which no pair needs to be looked at.
 3. In a tile, signatures are compared step by step, and a pair is dropped once the posterior
    probability that it reaches the threshold is below the tolerance. A pair belongs to the first
    band that it agrees in, so it is looked at once.
 4. Only the nodes with a surviving pair get their texts, and those pairs are measured exactly.
 
 Pairs exist only inside tasks. For classes, a tile reports each node's number of links and one edge
-that keeps it connected, so a large group of near copies yields rows in proportion to its size.
+that keeps it connected. Near copies outside a clique still cost work by the square of their number,
+spread over as many tiles as that takes.
 """
 
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +26,9 @@ from xxhash import xxh3_128_digest
 
 from shelfrank.llm import minhash
 from shelfrank.llm.arrays import bounded_slices, ranges, run_offsets
+from shelfrank.llm.bands import NODES_PER_SLICE, Bands
 from shelfrank.llm.batches import Columns, annotate, as_bytes, map_groups
+from shelfrank.llm.cliques import find_cliques
 from shelfrank.llm.columns import document_key, first_row, text_or_empty, unwrap, wrap
 from shelfrank.llm.components import connected_components, smallest_linked
 from shelfrank.llm.skew import look_up
@@ -34,8 +39,6 @@ SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 TOLERANCE = 1e-6
 
-NODES_PER_SLICE = 1024
-_SHINGLES_PER_SLICE = 1_000_000
 _PAIRS_AT_ONCE = 100_000
 
 
@@ -49,19 +52,20 @@ class _Rule(NamedTuple):
 
     def candidates(self, rows: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The pairs of row numbers that survive pruning, in tiles sorted by `side`."""
-        tiles, sides, bands, sizes = (rows[x].to_numpy() for x in ("tile", "side", "band", "size"))
+        tiles, sides, bands, cliques, sizes = (
+            rows[name].to_numpy() for name in ("tile", "side", "band", "clique", "size")
+        )
         values = np.frombuffer(b"".join(rows["signature"].to_pylist()), minhash.VALUE_TYPE)
         signatures = values.reshape(len(tiles), -1)
         keys = minhash.band_keys(signatures, self.band_width)
-        # Side 0 is a slice that meets itself; otherwise side -1 meets side 1.
         firsts = np.where(sides == 0, np.arange(1, len(tiles) + 1), _run_stops(tiles, sides))
         n_partners = _run_stops(tiles) - firsts
         for some in bounded_slices(n_partners, _PAIRS_AT_ONCE):
             left = np.repeat(np.arange(some.start, some.stop), n_partners[some])
             left, right = _first_met_here(keys, bands, left, ranges(firsts[some], n_partners[some]))
             ratio = np.minimum(sizes[left], sizes[right]) / np.maximum(sizes[left], sizes[right])
-            alike = ratio >= self.threshold
-            yield minhash.prune(signatures, left[alike], right[alike], self.fewest_matches)
+            is_open = (ratio >= self.threshold) & (cliques[left] != cliques[right])
+            yield minhash.prune(signatures, left[is_open], right[is_open], self.fewest_matches)
 
     def links(self, rows: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Per tile, the pairs of row numbers that reach the threshold, and their similarity."""
@@ -71,7 +75,7 @@ class _Rule(NamedTuple):
             left, right = map(np.concatenate, zip(*self.candidates(tile)))
             texts = as_bytes(tile["text"])
             sets = [minhash.shingle_set(text, self.shingle_words) for text in texts]
-            similarity = minhash.jaccard(sets, left, right)
+            similarity = minhash.similarities(sets, left, right)
             linked = similarity >= self.threshold
             yield start + left[linked], start + right[linked], similarity[linked]
 
@@ -100,8 +104,7 @@ class JaccardJoin:
         self._rows = wrap(docs, document=document_key())
         self._sketches = materialize(_sketch(self._rows, shingle_words))
         self._nodes = materialize(_fold_copies(self._sketches))
-        tiles = _tiles(self._nodes, self._rule.band_width, nodes_per_slice)
-        self._suspects = materialize(_with_a_candidate(tiles, self._rule))
+        self._bands = Bands(self._nodes, self._rule.band_width, nodes_per_slice)
 
     def classes(self) -> DataFrame:
         """One row per document, in the classes that chains of links connect.
@@ -132,7 +135,7 @@ class JaccardJoin:
                 yield ids.take(left), ids.take(right), similarity
 
         schema = "a bigint, b bigint, jaccard double"
-        found = map_groups(self._with_texts(), "tile", list_pairs, schema, order=["side"])
+        found = map_groups(self._candidate_tiles(self._nodes), "tile", list_pairs, schema, ["side"])
         return found.selectExpr(
             "if(b < a, b, a) AS doc_id_a", "if(b < a, a, b) AS doc_id_b", "jaccard"
         )
@@ -150,31 +153,43 @@ class JaccardJoin:
             return unwrap(kept)
         return unwrap(kept.unionByName(rows.where("kept AND n > 1").dropDuplicates(["document"])))
 
-    def _with_texts(self) -> DataFrame:
-        """The rows of the tiles that hold a candidate. No other text leaves its partition."""
-        needed = materialize(self._nodes.join(self._suspects, "node", "left_semi"))
+    def _with_texts(self, nodes: DataFrame) -> DataFrame:
+        """Add the `text` of each of some nodes."""
+        needed = materialize(nodes)
         keys = broadcast_if_few(needed.select("document"), needed.count())
         texts = (
             self._rows.select("document", text_or_empty("row.text").alias("text"))
             .join(keys, "document", "left_semi")
             .dropDuplicates(["document"])
         )
-        return self._suspects.join(needed.join(texts, "document"), "node")
+        return needed.join(texts, "document")
+
+    def _candidate_tiles(self, nodes: DataFrame) -> DataFrame:
+        """Of each tile, the rows that have a pair which survives pruning, now with their texts."""
+        suspects = materialize(_with_a_candidate(self._bands.tiles(nodes), self._rule))
+        return suspects.join(self._with_texts(nodes.join(suspects, "node", "left_semi")), "node")
+
+    def _nodes_in_cliques(self) -> DataFrame:
+        if not self._bands.is_crowded:
+            return self._nodes
+        crowds = self._bands.crowds().join(self._nodes.select("node", "document", "weight"), "node")
+        texts = materialize(self._with_texts(crowds))
+        found = materialize(find_cliques(texts, self._rule.shingle_words, self._rule.threshold))
+        marked = self._nodes.drop("clique", "clique_weight").join(found, "node", "left")
+        weight = F.coalesce("clique_weight", "weight")
+        return marked.withColumns({"clique": F.coalesce("clique", "node"), "clique_weight": weight})
 
     def _linked_nodes(self) -> DataFrame:
         """The nodes that have copies or links, with their `component` and `n_links`."""
-        rule = self._rule
-        schema = "node bigint, root bigint, n_links bigint"
-        found = materialize(
-            map_groups(
-                self._with_texts(), "tile", lambda rows: [_summarize(rows, rule)], schema, ["side"]
-            )
-        )
+        rule, nodes = self._rule, self._nodes_in_cliques()
+        tiles, schema = self._candidate_tiles(nodes), "node bigint, root bigint, n_links bigint"
+        compared = map_groups(tiles, "tile", partial(_summarize, rule=rule), schema, ["side"])
+        proven = nodes.selectExpr("node", "clique AS root", "clique_weight - weight AS n_links")
+        found = materialize(compared.unionByName(proven.where("n_links > 0")))
         components = connected_components(found.selectExpr("node AS a", "root AS b"))
         degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-        linked = degrees.join(components, "node")
         return (
-            self._nodes.join(linked, "node", "left")
+            self._nodes.join(degrees.join(components, "node"), "node", "left")
             .where("weight > 1 OR n_links > 0")
             .selectExpr(
                 "digest",
@@ -219,7 +234,10 @@ def _sketch(rows: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def _fold_copies(sketches: DataFrame) -> DataFrame:
-    """One node per distinct shingle set, named after its first row; `weight` counts its rows."""
+    """One node per distinct shingle set, named after its first row; `weight` counts its rows.
+
+    Until more is known, each node is a clique of its own.
+    """
     first = first_row("document.id", "row_key", "document", "size", "signature")
     return (
         sketches.groupBy("digest")
@@ -228,6 +246,8 @@ def _fold_copies(sketches: DataFrame) -> DataFrame:
             "digest",
             "weight",
             "first.row_key AS node",
+            "first.row_key AS clique",
+            "weight AS clique_weight",
             "first.document",
             "first.size",
             "first.signature",
@@ -235,33 +255,6 @@ def _fold_copies(sketches: DataFrame) -> DataFrame:
     )
 
 
-def _tiles(nodes: DataFrame, band_width: int, nodes_per_slice: int) -> DataFrame:
-    """A row per node and tile. Signatures are joined only to the buckets of several nodes."""
-    n_bands, n_bytes = minhash.N_HASHES // band_width, band_width * minhash.VALUE_TYPE.itemsize
-    members = nodes.selectExpr("*", f"explode(sequence(0, {n_bands - 1})) AS band").selectExpr(
-        "node",
-        "size",
-        "band",
-        f"xxhash64(band, substring(signature, band * {n_bytes} + 1, {n_bytes})) AS bucket",
-    )
-    load = F.greatest(F.count("*") / nodes_per_slice, F.sum("size") / _SHINGLES_PER_SLICE)
-    counted = members.groupBy("bucket").agg(F.count("*").alias("n"), F.ceil(load).alias("slices"))
-    return (
-        look_up(members, materialize(counted.where("n > 1")), "bucket", uses="n", salt="node")
-        .join(nodes.select("node", "signature"), "node")
-        .selectExpr("*", "pmod(xxhash64(node), slices) AS own")
-        .selectExpr("*", "explode(sequence(0, slices - 1)) AS other")
-        .selectExpr(
-            "xxhash64(bucket, least(own, other), greatest(own, other)) AS tile",
-            "tinyint(sign(own - other)) AS side",
-            "band",
-            "node",
-            "size",
-            "signature",
-        )
-    )
-
-
 def _with_a_candidate(tiles: DataFrame, rule: _Rule) -> DataFrame:
     def select(rows: pa.RecordBatch) -> Iterator[Columns]:
         is_paired = np.zeros(rows.num_rows, dtype=bool)
@@ -273,7 +266,7 @@ def _with_a_candidate(tiles: DataFrame, rule: _Rule) -> DataFrame:
     return map_groups(tiles, "tile", select, schema, order=["side"])
 
 
-def _summarize(rows: pa.RecordBatch, rule: _Rule) -> Columns:
+def _summarize(rows: pa.RecordBatch, rule: _Rule) -> Iterator[Columns]:
     """Each linked node, the smallest node it is connected to in its tile, and the rows it links."""
     nodes, weights = rows["node"].to_numpy(), rows["weight"].to_numpy()
     roots, n_links = nodes.copy(), np.zeros_like(weights)
@@ -285,7 +278,7 @@ def _summarize(rows: pa.RecordBatch, rule: _Rule) -> Columns:
             ordered, ranks = np.unique(nodes[start:stop], return_inverse=True)
             smallest = smallest_linked(len(ordered), ranks[left - start], ranks[right - start])
             roots[start:stop] = ordered[smallest[ranks]]
-    return nodes[n_links > 0], roots[n_links > 0], n_links[n_links > 0]
+    yield nodes[n_links > 0], roots[n_links > 0], n_links[n_links > 0]
 
 
 def _run_stops(*keys: np.ndarray) -> np.ndarray:

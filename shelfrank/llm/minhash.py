@@ -91,15 +91,18 @@ def prune(
     return left, right
 
 
-def jaccard(sets: Sequence[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The exact similarity of pairs of sets: one by one if few, else as a matrix product."""
-    sizes = np.array([*map(len, sets)])
+def similarity(first: np.ndarray, second: np.ndarray) -> float:
+    """The exact Jaccard similarity of two shingle sets, of which one may be empty."""
+    shared = len(np.intersect1d(first, second, assume_unique=True))
+    return shared / (len(first) + len(second) - shared)
+
+
+def similarities(sets: Sequence[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The `similarity` of pairs of sets: one by one if few, else as a matrix product."""
     if len(left) <= 8 * len(sets):
-        shared = np.array(
-            [len(np.intersect1d(sets[a], sets[b], assume_unique=True)) for a, b in zip(left, right)]
-        )
-    else:
-        shared = _all_overlaps(sets, sizes)[left, right]
+        return np.array([similarity(sets[a], sets[b]) for a, b in zip(left, right)])
+    sizes = np.array([*map(len, sets)])
+    shared = _all_overlaps(sets, sizes)[left, right]
     return shared / (sizes[left] + sizes[right] - shared)
 
 

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from shelfrank.llm import minhash, queries
+from shelfrank.llm.bands import Bands
 from shelfrank.llm.components import connected_components
 from shelfrank.llm.jaccard_join import JaccardJoin
 from shelfrank.sources.tables import small_table
@@ -59,6 +60,23 @@ def test_tiled_buckets_lose_no_link_and_count_none_twice(spark, nothing_is_small
     assert 0.8 in links.values()
 
 
+def test_near_copies_of_a_template_are_linked_without_meeting_each_other(spark, monkeypatch):
+    copies = [f"{numbered('w', 0, 150)} own{number}" for number in range(3000)]
+    texts = [*copies, copies[0], numbered("w", 0, 128), numbered("w", 40, 150)]
+    sizes, tiles = [], Bands.tiles
+
+    def counted_tiles(*arguments):
+        sizes.append(tiles(*arguments).count())
+        return tiles(*arguments)
+
+    monkeypatch.setattr(Bands, "tiles", counted_tiles)
+    classes = JaccardJoin(documents(spark, enumerate(texts)), nodes_per_slice=30).classes()
+
+    found = classes.groupBy("class_id", "n_links", "class_size").count()
+    assert rows_of(found) == [(0, 3001, 3002, 3002), (3002, 0, 1, 1)]
+    assert sizes[0] < 32 * len(texts)
+
+
 def test_one_row_of_each_class_stays_also_with_null_and_repeated_ids(spark):
     text, near = numbered("w", 0, 50), numbered("W", 0, 51)
     rows = [(3, text), (3, text), (None, near), (3, "other"), (None, "alone"), (5, None), (4, " ")]
