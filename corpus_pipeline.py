@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Every stage takes `(spark, docs, sf_dir)` and works on all that its predecessor kept. All but the
-last return the columns of the documents; a document that the mix repeats keeps its id.
+last return the columns of the documents; a document that the mix repeats keeps its id. The stages
+that send texts to Python bound the session's Arrow batches, unless it has a bound of its own.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfrank import cli
 from shelfrank.llm import exact_dedup, mixing, packing
+from shelfrank.llm.batches import limit_batches
 from shelfrank.llm.columns import unwrap, wrap
 from shelfrank.llm.jaccard_join import JaccardJoin
 from shelfrank.llm.language_id import LanguageIdentifier
@@ -26,6 +28,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     The languages are learned from the labels of `docs`. Without any label there is nothing to judge
     by, and only the documents without letters go.
     """
+    limit_batches(spark)
     identifier = LanguageIdentifier.fit(docs)
     if not identifier.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
@@ -40,6 +43,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each class of near duplicates."""
+    limit_batches(spark)
     return JaccardJoin(docs).representatives()
 
 
@@ -53,6 +57,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Returns the pieces with their `ids`, which `packing.assemble` joins into one row per sequence.
     """
+    limit_batches(spark)
     pieces = packing.cut_pieces(docs, Encoder(tokenizer_file(TOKENIZER), end_id=0))
     return packing.pack(pieces).withColumn("ids_crc32", F.crc32("ids"))
 

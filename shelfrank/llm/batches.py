@@ -16,11 +16,23 @@ from shelfrank.llm.columns import unused_name
 
 # The most text that a task works on at once, unless a single text is longer.
 CHUNK_BYTES = 2 << 20
+_BATCH_BYTES = 4_000_000
 
 # One array or list per column of a schema.
 Columns = Sequence[Sequence]
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, have Spark send texts to Python a few chunks at a time.
+
+    Spark's own limit is many times that, and each task holds a batch several times over outside the
+    heap, where an executor has little room.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, _BATCH_BYTES)
+
+
 def arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
