@@ -7,6 +7,7 @@ whole corpus and is packed by one task. Only lengths take part in that; the ids
 import math
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -14,14 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.llm.arrays import offsets_of
-from shelfrank.llm.batches import Columns, as_bytes, map_batches, share, text_chunks
+from shelfrank.llm.batches import Columns, map_batches, share
 from shelfrank.llm.columns import text_or_empty, unused_name
-from shelfrank.llm.tokenizer import ID_TYPE, Encoder
+from shelfrank.llm.tokenizer import Encoder
 from shelfrank.operators.joins import broadcast_if_few
 from shelfrank.sources.scratch import materialize
 
 SEQUENCE_LENGTH = 2048
 PIECES_PER_GROUP = 200_000
+_PIECES_PER_BATCH = 512
 
 
 def cut_pieces(docs: DataFrame, encoder: Encoder, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
@@ -33,17 +35,16 @@ def cut_pieces(docs: DataFrame, encoder: Encoder, capacity: int = SEQUENCE_LENGT
     """
     shared = share(docs.sparkSession, encoder)
 
-    def pieces_of(doc_id: int | None, text: bytes) -> Iterator[tuple]:
-        ids = np.frombuffer(shared.value.encode(text), ID_TYPE)
-        for number, start in enumerate(range(0, len(ids), capacity)):
-            piece = ids[start : start + capacity]
-            yield doc_id, number, start, len(piece), piece.tobytes()
+    def pieces_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), shared.value.encode(batch["text"])):
+                for number, start in enumerate(range(0, len(ids), capacity)):
+                    piece = ids[start : start + capacity]
+                    yield doc_id, number, start, len(piece), piece.tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            for chunk in text_chunks(batch["text"]):
-                rows = zip(batch["doc_id"][chunk].to_pylist(), as_bytes(batch["text"][chunk]))
-                yield list(zip(*(piece for row in rows for piece in pieces_of(*row))))
+        for pieces in batched(pieces_of(batches), _PIECES_PER_BATCH):
+            yield list(zip(*pieces))
 
     texts = docs.select("doc_id", text_or_empty().alias("text"))
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.llm.arrays import bounded_slices, offsets_of
-from shelfrank.llm.batches import Columns, as_bytes, map_batches, share
+from shelfrank.llm.batches import Columns, map_batches, share
 from shelfrank.llm.bits import BitVector
 from shelfrank.llm.columns import text_or_empty
 from shelfrank.llm.tokenizer import ID_TYPE, Encoder
@@ -154,8 +154,7 @@ def _build_shards(
     start, size, held = 0, 0, []
     for batch in batches:
         part = batch["part"][0].as_py()
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), as_bytes(batch["text"])):
-            ids = np.frombuffer(encoder.encode(text), ID_TYPE)
+        for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
             if held and size + len(ids) > shard_tokens:
                 yield _shard_row(part, start, held)
                 start, size, held = start + size, 0, []

@@ -1,18 +1,38 @@
 """Token ids from a file of the `tokenizers` library."""
 
 import os
+import re
+from collections.abc import Iterator
 from functools import cached_property
+from itertools import product
 from pathlib import Path
+from string import whitespace
 from struct import pack
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from shelfrank.llm.batches import as_bytes, text_chunks
+
 # Ids travel through Spark as binary values of little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-# The words whose ids one Python worker remembers, in about 130 MB.
-REMEMBERED_WORDS = 1_000_000
+# The words whose ids one Python worker remembers, in about 90 MB. Of these, only the first few may
+# be capitalized or punctuated variants, which are cheap to derive again.
+REMEMBERED_WORDS = 690_000
+_REMEMBERED_WITH_VARIANTS = 200_000
+
+_CHUNK_BYTES = 6 << 20
+_PUNCTUATION = ".,;:!?"
+
+# The Latin and Cyrillic letters that keep being one letter in lower case, whatever stands beside.
+_LETTERS = "".join(
+    letter
+    for letter in map(chr, [*range(0x0250), *range(0x0400, 0x0500)])
+    if letter.isalpha() and len(letter.lower()) == 1
+)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -26,20 +46,30 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class Encoder:
     """Encodes whole texts, adds no special tokens, and closes each text with `end_id`.
 
-    The file is read where the encoder is made and travels with it. If the tokenizer discards white
-    space, a text's ids are those of its words in turn. The library then encodes a word only the
-    first time it is seen, which gives the same ids several times faster.
+    The file is read where the encoder is made and travels with it. If the tokenizer ignores case
+    and white space, a text's ids are those of its words in turn. The library then encodes a word
+    only the first time it is seen, which gives the same ids several times faster.
     """
 
     def __init__(self, path: str, end_id: int):
         self._definition = Path(path).read_text(encoding="utf-8")
-        self._end = pack("<I", end_id)
+        self._end = _packed([end_id])
 
-    def encode(self, text: bytes) -> bytes:
-        """The ids of a UTF-8 text, as `ID_TYPE`. Malformed bytes count as U+FFFD."""
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text, as `ID_TYPE`. No text is null; malformed bytes count as U+FFFD."""
+        for chunk in text_chunks(texts, _CHUNK_BYTES):
+            for ids in self._encode_chunk(texts[chunk]):
+                yield np.frombuffer(ids + self._end, ID_TYPE)
+
+    def _encode_chunk(self, texts: pa.Array) -> list[bytes]:
         if self._word_ids is None:
-            return _encode(self._tokenizer, text) + self._end
-        return b"".join(map(self._word_ids.__getitem__, text.split())) + self._end
+            return [_encode(self._tokenizer, text) for text in as_bytes(texts)]
+        words = pc.ascii_split_whitespace(texts)
+        coded = words.flatten().dictionary_encode()
+        distinct = coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        ids = pa.array([*map(self._word_ids.__getitem__, distinct)], pa.binary())
+        by_text = pa.ListArray.from_arrays(words.offsets, ids.take(coded.indices))
+        return pc.binary_join(by_text, b"").to_pylist()
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -52,39 +82,54 @@ class Encoder:
 
     @cached_property
     def _word_ids(self) -> dict[bytes, bytes] | None:
-        return _WordIds(self._tokenizer) if _discards_white_space(self._tokenizer) else None
+        return _WordIds(self._tokenizer) if _works_word_by_word(self._tokenizer) else None
 
 
 class _WordIds(dict):
     """Remembers the words that come first, among which are all the frequent ones."""
 
     def __init__(self, tokenizer: Tokenizer):
-        super().__init__()
-        self._tokenizer = tokenizer
+        super().__init__({b"": b""})
+        self._tokenizer, self._merge = tokenizer, tokenizer.model.tokenize
+        self._match_plain = re.compile(f"([{_LETTERS}]+)([{_PUNCTUATION}]*)").fullmatch
+        self._spelling = {ord(letter): _as_the_model_sees(tokenizer, letter) for letter in _LETTERS}
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = _encode(self._tokenizer, word)
-        if len(self) < REMEMBERED_WORDS and len(word) <= 32:
+        text, room = word.decode(errors="replace"), REMEMBERED_WORDS
+        if not (plain := self._match_plain(text)):
+            ids = _encode(self._tokenizer, word)
+        elif (stem := plain[1].lower()) != text:
+            ids, room = self[stem.encode()] + self[plain[2].encode()], _REMEMBERED_WITH_VARIANTS
+        else:
+            # Plain letters need no normalizing or splitting as a word, which is most of the cost.
+            ids = _packed([token.id for token in self._merge(text.translate(self._spelling))])
+        if len(self) < room and len(word) <= 32:
             self[word] = ids
         return ids
 
 
+def _as_the_model_sees(tokenizer: Tokenizer, letter: str) -> str:
+    pieces = tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(letter))
+    return "".join(piece for piece, _ in pieces)
+
+
+def _packed(ids: list[int]) -> bytes:
+    return pack(f"<{len(ids)}I", *ids)
+
+
 def _encode(tokenizer: Tokenizer, text: bytes) -> bytes:
     batch = tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
-    ids = batch[0].ids
-    return pack(f"<{len(ids)}I", *ids)
+    return _packed(batch[0].ids)
 
 
-def _discards_white_space(tokenizer: Tokenizer) -> bool:
-    """Whether each ASCII space only separates letters, digits and signs, and leaves no trace."""
+def _works_word_by_word(tokenizer: Tokenizer) -> bool:
+    """Whether `_WordIds` agrees with the tokenizer on every kind of word beside every other."""
+    if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
+        return False
     added = tokenizer.get_added_tokens_decoder().values()
-    if any(token.content.split() != [token.content] for token in added):
+    if not all(re.fullmatch(r"[<\[]\S*", token.content) for token in added):
         return False
-    words = (b"word", b"'s", b"7", b".")
-    return all(
-        _encode(tokenizer, space + left + space + right + space)
-        == _encode(tokenizer, left) + _encode(tokenizer, right)
-        for space in (b" ", b"\t", b"\n", b"\v", b"\f", b"\r")
-        for left in words
-        for right in words
-    )
+    punctuated = [f"é{sign} a{sign}" for sign in _PUNCTUATION]
+    words = [_LETTERS, "'s", "7", *punctuated]
+    text = " ".join(map("".join, product(words, whitespace, words))).encode()
+    return b"".join(map(_WordIds(tokenizer).__getitem__, text.split())) == _encode(tokenizer, text)

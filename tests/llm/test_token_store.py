@@ -2,6 +2,7 @@ import zlib
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -25,13 +26,13 @@ def named_encoder(request) -> tuple[str, Encoder]:
 @given(text=st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text())
 def test_the_encoder_gives_the_ids_of_the_whole_text(named_encoder, text):
     name, encoder = named_encoder
-    assert encoder.encode(text.encode()) == packed(ids_of(text, 1, name))
+    assert next(encoder.encode(pa.array([text]))).tolist() == ids_of(text, 1, name)
 
 
 def test_every_character_is_encoded_right_beside_spaces_and_punctuation(named_encoder):
     name, encoder = named_encoder
     text = " ".join(f"{x}. {x}" for x in map(chr, [*range(0x3000), *range(0xF900, 0xFFFE)]))
-    assert encoder.encode(text.encode()) == packed(ids_of(text, 1, name))
+    assert next(encoder.encode(pa.array([text]))).tolist() == ids_of(text, 1, name)
 
 
 def test_documents_come_back_in_order_of_id(spark, corpus):
