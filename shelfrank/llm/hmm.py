@@ -53,18 +53,19 @@ class HiddenMarkovModel(NamedTuple):
         layout = Lockstep(lengths)
         symbols = layout.arrange(symbols).astype(np.intp)
         n_states, n_symbols = self.emissions.shape
-        posteriors = np.empty((n_states, len(symbols)), dtype=np.float32)
-        moves, ahead = np.zeros((n_states, n_states)), np.empty((n_states, 0), dtype=np.float32)
-        for step, emitted, forward, scale in reversed(list(single._forward(symbols, layout))):
-            n_going_on = ahead.shape[1]
-            backward = np.ones_like(forward)
-            backward[:, :n_going_on] = single.transitions @ ahead
-            moves += forward[:, :n_going_on] @ ahead.T
-            posteriors[:, step] = forward * backward
-            ahead = emitted * backward / scale
-        starts = posteriors[:, layout.steps[0]].sum(axis=1)
-        emissions = [np.bincount(symbols, own, n_symbols) for own in posteriors]
-        return np.column_stack([starts, moves * self.transitions, emissions])
+        moves = np.zeros((n_states, n_states))
+        emissions = np.zeros(n_symbols * n_states, dtype=np.float32)
+        cells = np.arange(len(emissions)).reshape(n_symbols, n_states)
+        ahead = np.empty((0, n_states), dtype=np.float32)
+        for step, scaled, forward, _ in reversed(list(single._forward(symbols, layout))):
+            going_on, backward = slice(len(ahead)), ahead @ single.transitions.T
+            moves += forward[going_on].T @ ahead
+            forward[going_on] *= backward
+            scaled[going_on] *= backward
+            posteriors, ahead = forward, scaled
+            np.add.at(emissions, cells.take(symbols[step], axis=0).ravel(), posteriors.ravel())
+        emitted = emissions.reshape(n_symbols, n_states).T
+        return np.column_stack([posteriors.sum(axis=0), moves * self.transitions, emitted])
 
     def log10_likelihoods(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The probability of each whole sequence, summed over all paths of states."""
@@ -74,19 +75,22 @@ class HiddenMarkovModel(NamedTuple):
         return np.add.reduceat(by_symbol, offsets_of(lengths)[:-1])
 
     def _forward(self, symbols: np.ndarray, layout: Lockstep) -> Iterator[tuple]:
-        """Per step: its symbols' emissions, the states given all so far, and the scale.
+        """Per step and sequence: the scaled emissions, the states given all so far, and the scale.
 
         The scale is the probability of the symbol given those before it. Dividing by it keeps the
         state probabilities at a sum of 1, so that no length of text makes them underflow.
         """
-        predicted = self.initial[:, None]
+        by_symbol, ones = np.ascontiguousarray(self.emissions.T), np.ones_like(self.transitions)
+        predicted = self.initial[None, :]
         for step in layout.steps:
-            emitted = self.emissions.take(symbols[step], axis=1)
-            forward = predicted[:, : emitted.shape[1]] * emitted
-            scale = forward.sum(axis=0)
-            forward /= scale
-            yield step, emitted, forward, scale
-            predicted = self.transitions.T @ forward
+            emitted = by_symbol.take(symbols[step], axis=0)
+            forward = predicted[: len(emitted)] * emitted
+            # Each row's sum in all its columns; NumPy is slow along short rows.
+            scales = forward @ ones
+            forward /= scales
+            emitted /= scales
+            predicted = forward @ self.transitions
+            yield step, emitted, forward, scales[:, 0].copy()
 
 
 def _normalized(counts: np.ndarray) -> np.ndarray:
