@@ -176,8 +176,8 @@ class JaccardJoin:
         texts = materialize(self._with_texts(crowds))
         found = materialize(find_cliques(texts, self._rule.shingle_words, self._rule.threshold))
         marked = self._nodes.drop("clique", "clique_weight").join(found, "node", "left")
-        weight = F.coalesce("clique_weight", "weight")
-        return marked.withColumns({"clique": F.coalesce("clique", "node"), "clique_weight": weight})
+        clique, weight = F.coalesce("clique", "node"), F.coalesce("clique_weight", "weight")
+        return materialize(marked.withColumns({"clique": clique, "clique_weight": weight}))
 
     def _linked_nodes(self) -> DataFrame:
         """The nodes that have copies or links, with their `component` and `n_links`."""

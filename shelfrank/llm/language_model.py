@@ -216,7 +216,7 @@ def _per_symbol(vocabulary: DataFrame, lexicon: _Lexicon) -> np.ndarray:
 
 
 def _symbol_windows(texts: DataFrame, lexicon: _Lexicon, window: int) -> DataFrame:
-    """The texts as rows of 16-bit `symbols`, so that the iterations need not tokenize them again."""
+    """The texts as rows of 16-bit `symbols`, so that no iteration has to tokenize them again."""
     shared = share(texts.sparkSession, lexicon)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
