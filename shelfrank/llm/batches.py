@@ -1,6 +1,9 @@
 """Running array code over a DataFrame in chunks of bounded size."""
 
+import ctypes
+import gc
 import pickle
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
@@ -15,7 +18,7 @@ from shelfrank.llm.arrays import bounded_slices, run_offsets
 from shelfrank.llm.columns import unused_name
 
 # The most text that a task works on at once, unless a single text is longer.
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 _BATCH_BYTES = 4_000_000
 
 # One array or list per column of a schema.
@@ -62,6 +65,7 @@ def annotate(
     fields = arrow_schema(schema)
 
     def compute_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        _release_memory()
         for batch in batches:
             for chunk in text_chunks(batch.field(0), chunk_bytes):
                 yield _to_batch(compute(*batch[chunk].flatten()), fields).to_struct_array()
@@ -78,9 +82,13 @@ def map_batches(
 ) -> DataFrame:
     """Like `mapInArrow`, for a function that yields plain columns."""
     fields = arrow_schema(schema)
-    return rows.mapInArrow(
-        lambda batches: (_to_batch(columns, fields) for columns in compute(batches)), schema
-    )
+
+    def compute_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _release_memory()
+        for columns in compute(batches):
+            yield _to_batch(columns, fields)
+
+    return rows.mapInArrow(compute_batches, schema)
 
 
 def map_groups(
@@ -120,6 +128,17 @@ class _WithClass:
         return pickle.loads, (cloudpickle.dumps(self._value),)
 
 
+def _release_memory() -> None:
+    """Give back what earlier tasks left in this worker, such as the models of finished stages.
+
+    Array code rarely wakes the garbage collector, and both allocators keep what was freed.
+    """
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def _to_batch(columns: Columns, fields: pa.Schema) -> pa.RecordBatch:
     arrays = [pa.array(column, field.type) for column, field in zip(columns, fields, strict=True)]
     return pa.RecordBatch.from_arrays(arrays, schema=fields)

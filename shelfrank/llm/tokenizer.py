@@ -24,7 +24,7 @@ ID_TYPE = np.dtype("<u4")
 REMEMBERED_WORDS = 690_000
 _REMEMBERED_WITH_VARIANTS = 200_000
 
-_CHUNK_BYTES = 6 << 20
+_CHUNK_BYTES = 3 << 20
 _PUNCTUATION = ".,;:!?"
 
 # The Latin and Cyrillic letters that keep being one letter in lower case, whatever stands beside.
