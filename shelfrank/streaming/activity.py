@@ -65,7 +65,8 @@ def stream_active_users(
 
     def advance(batch: DataFrame, batch_id: int) -> None:
         arrived = materialize(batch, session=spark)
-        updated = progress.commit(_advance_progress(progress.read(batch_id), arrived), batch_id)
+        stored = progress.read(batch_id, only=arrived.select("user_id").distinct())
+        updated = progress.commit(_advance_progress(stored, arrived), batch_id)
         entered = updated.where(F.col("n_books") >= MIN_RATINGS).withColumns(
             {"active_on": F.expr("date(array_max(earliest.changed_at))"), "cohort": cohort()}
         )
@@ -147,12 +148,11 @@ def stream_weekly_top_books(
     return lists.read()
 
 
-def _advance_progress(progress: DataFrame, events: DataFrame) -> DataFrame:
-    """The new count and earliest books of the users in `events`.
+def _advance_progress(stored: DataFrame, events: DataFrame) -> DataFrame:
+    """The new count and earliest books of the users in `events`, given their `stored` ones.
 
     An event is either a rating, with `changed_at`, or the first sight of a pair, with `n_books` 1.
     """
-    stored = progress.join(events.select("user_id").distinct(), "user_id", "left_semi")
     counts = (
         events.select("user_id", "n_books")
         .unionByName(stored.drop("earliest"))

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfrank.sources.storage import Versions
+from shelfrank.sources.buckets import Buckets
+from shelfrank.sources.storage import Versions, read_notes
 from shelfrank.sources.tables import small_table
 
 BATCHES_PER_SNAPSHOT = 16
@@ -18,7 +19,8 @@ class KeyedTable:
 
     A batch writes only its own changes, under its number, so its cost does not grow with the table
     and a repeated batch is recognized. Every few batches the changes are folded into a new
-    snapshot. Versions older than the last two snapshots are no longer read and may be expired.
+    snapshot, in buckets of the first key. Versions older than the last two snapshots are no longer
+    read and may be expired.
     """
 
     def __init__(
@@ -33,18 +35,19 @@ class KeyedTable:
         self._columns = StructType.fromDDL(schema).names
         self._batches_per_snapshot = batches_per_snapshot
         self._changes = Versions(spark, f"{path}/changes", f"{schema}, is_deleted boolean")
-        self._snapshots = Versions(spark, f"{path}/snapshots", schema)
+        self._snapshots = Versions(spark, f"{path}/snapshots", f"{schema}, bucket int")
 
-    def read(self, before: float = math.inf) -> DataFrame:
-        """The current rows, or those that the batch numbered `before` found."""
+    def read(self, before: float = math.inf, only: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those that the batch numbered `before` found.
+
+        Given `only`, just the rows whose first key occurs in it are returned, and just their
+        buckets of the snapshot are read.
+        """
         snapshot, batches = self._parts(before)
-        if snapshot is None:
-            rows = small_table(self._spark, [], self._schema)
-        else:
-            rows = self._snapshots.read(snapshot)
+        rows = self._snapshot_rows(snapshot, only).select(*self._columns)
         if not batches:
             return rows
-        changes = self._latest_changes(batches)
+        changes = self._latest_changes(batches, only)
         untouched = rows.join(changes, self._keys, "left_anti").select(*self._columns)
         return untouched.unionByName(changes.where("NOT is_deleted").select(*self._columns))
 
@@ -61,7 +64,9 @@ class KeyedTable:
         else:
             self._changes.publish(changes.select(*self._columns, "is_deleted"), batch_id)
         if len(self._parts(math.inf)[1]) >= self._batches_per_snapshot:
-            self._snapshots.publish(self.read(), batch_id)
+            rows = self.read()
+            buckets = Buckets.fitting(rows, self._keys[:1])
+            self._snapshots.publish(buckets.arrange(rows), batch_id, ["bucket"], buckets._asdict())
         return self._latest_changes([batch_id])
 
     def _parts(self, before: float) -> tuple[int | None, list[int]]:
@@ -69,8 +74,19 @@ class KeyedTable:
         after = -1 if snapshot is None else snapshot
         return snapshot, [n for n in self._changes.numbers() if after < n < before]
 
-    def _latest_changes(self, batches: Sequence[int]) -> DataFrame:
+    def _snapshot_rows(self, number: int | None, only: DataFrame | None) -> DataFrame:
+        if number is None:
+            return small_table(self._spark, [], self._schema)
+        rows = self._snapshots.read(number)
+        if only is None:
+            return rows
+        buckets = Buckets(**read_notes(self._spark, self._snapshots.path_of(number)))
+        return buckets.rows_for(rows, only)
+
+    def _latest_changes(self, batches: Sequence[int], only: DataFrame | None = None) -> DataFrame:
         changes = self._changes.read_all(batches)
+        if only is not None:
+            changes = changes.join(only, self._keys[:1], "left_semi")
         if len(batches) == 1:
             return changes.drop("version")
         latest = F.max_by(F.struct(*self._columns, "is_deleted"), "version")

@@ -77,7 +77,7 @@ def stream_refresh_recommendations(
     def refresh(batch: DataFrame, batch_id: int) -> None:
         changes = overrides.commit(batch.selectExpr(*PAIR, "NOT is_deleted AS shelved"), batch_id)
         users = materialize(model.only("user", changes).users)
-        changed = overrides.read().join(users, "user_id", "left_semi")
+        changed = overrides.read(only=users)
         unchanged = join_summary(buckets.rows_for(initial, users), changed, PAIR, "left_anti")
         shelves = unchanged.unionByName(changed.where("shelved").select(*PAIR))
         listed = recommender.recommend(users, k, exclude=shelves)
