@@ -3,6 +3,9 @@
 Every stage takes `(spark, docs, sf_dir)` and works on all that its predecessor kept. All but the
 last return the columns of the documents; a document that the mix repeats keeps its id. The stages
 that send texts to Python bound the session's Arrow batches, unless it has a bound of its own.
+
+In every stage a text counts to its end, however long, and no rows give no rows. Further columns,
+whatever their names, pass through unchanged until the last stage, which ignores them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,8 +28,9 @@ MIN_LANGUAGE_SCORE = 0.65
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents without letters, and those in which no learned language prevails.
 
-    The languages are learned from the labels of `docs`. Without any label there is nothing to judge
-    by, and only the documents without letters go.
+    The languages are learned from the rows of `docs` whose `lang` is not null. Without any such row
+    only the documents without letters go, among them null and empty texts. A row's fate depends on
+    its text alone, so repeated rows stay or go together. Where two languages tie, neither prevails.
     """
     limit_batches(spark)
     identifier = LanguageIdentifier.fit(docs)
@@ -37,18 +41,28 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of the texts that differ at most in their white space."""
+    """Keep the smallest id of the texts that differ at most in their runs of white space.
+
+    Null and empty texts are equal. A null id comes last, and of repeated rows one stays.
+    """
     return exact_dedup.drop_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each class of near duplicates."""
+    """Keep the smallest id of each class of near duplicates.
+
+    Null, empty and blank texts form one class. A null id comes last; of repeated rows one stays.
+    """
     limit_batches(spark)
     return JaccardJoin(docs).representatives()
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and thin the documents so that the sources reach their target weights."""
+    """Repeat and thin the documents so that the sources reach their target weights.
+
+    Null is the last source. A null or empty text has no words but is drawn like any other, unless
+    its whole source has none and goes. Repeated rows each get the same number of copies.
+    """
     return mixing.mix(docs, MIXTURE)
 
 
@@ -56,6 +70,8 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Encode every row, repeats too, and place its pieces in sequences of 2048 tokens.
 
     Returns the pieces with their `ids`, which `packing.assemble` joins into one row per sequence.
+    A null or empty text is one piece, the end id. A null id stays null, and pieces of equal length
+    are placed in the order read.
     """
     limit_batches(spark)
     pieces = packing.cut_pieces(docs, Encoder(tokenizer_file(TOKENIZER), end_id=0))

@@ -100,3 +100,16 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
 
     tokens = corpus_pipeline.run(spark, str(tmp_path)).groupBy("doc_id").sum("length")
     assert dict(tokens.collect()) == {n: copies[n] * len(ids_of(clean[n][1], 0)) for n in copies}
+
+
+def test_very_long_texts_count_to_their_end(spark, tmp_path):
+    opening = prose(1, 30_000)
+    first, second = (f"{opening} {prose(seed, 30_000)}" for seed in (2, 3))
+    clean = [(2, prose(4, 3000, "bb"), "bb"), (3, first, "aa"), (4, second, "aa")]
+    half_foreign = f"{opening} {prose(5, 20_000, 'bb')}"
+    planted = [(1, half_foreign), (5, first.replace(" ", "\n")), (6, f"{second} ka")]
+    documents(spark, [*planted, *clean]).write.parquet(str(tmp_path / "documents.parquet"))
+
+    tokens = corpus_pipeline.run(spark, str(tmp_path)).groupBy("doc_id").sum("length")
+
+    assert dict(tokens.collect()) == {n: len(ids_of(text, 0)) for n, text, _ in clean}
