@@ -1,53 +1,79 @@
 """P-stable hash tables (Datar et al., 2004) with query-directed probing (Lv et al., 2007).
 
 These tables find small distances. Inner products become distances by one more coordinate, which
-lifts all vectors onto a sphere and leaves the queries on its equator (Bachrach et al., 2014).
+lifts all vectors onto a sphere and leaves the queries on its equator (Bachrach et al., 2014). On a
+sphere the grid needs no random offset, and cuts more evenly without one (Li et al., 2014).
 """
 
+import math
+from bisect import bisect_left
 from typing import NamedTuple, Self
 
 import numpy as np
 
-_WIDENING = 1.1
+# The side of a cell, in standard deviations of a neighbour's projection.
+_WIDTH_IN_DEVIATIONS = 4.0
+_MIN_VARIANCE = 1e-7
 
 
 class HashTables(NamedTuple):
     """Tables whose buckets are the cells of a grid over Gaussian projections.
 
-    `radius` is the length of the longest indexed vector, and `width` that of a cell's side. A
-    bucket's key is a random linear form of its cell's coordinates, different for each table.
+    `radius` is the length of the longest indexed vector. `cosine` is the mean between a query and
+    its true neighbours: a neighbour's projection lies around that multiple of the query's, with a
+    variance of one less its square. A bucket's key is a random linear form of its cell's
+    coordinates, different for each table.
     """
 
     directions: np.ndarray
-    shifts: np.ndarray
     key_factors: np.ndarray
     radius: float
     n_probes: int
-    width: float = 1.0
+    cosine: float = 0.9
 
     @classmethod
     def draw(
         cls, dimension: int, radius: float, n_tables: int, n_hashes: int, n_probes: int, seed: int
     ) -> Self:
         random = np.random.default_rng(seed)
-        directions = random.standard_normal((n_tables, n_hashes, dimension + 1))
+        drawn = _at_right_angles(random.standard_normal((n_hashes * n_tables, dimension + 1)))
+        directions = drawn.reshape(n_hashes, n_tables, -1).swapaxes(0, 1)
         key_factors = random.integers(-(2**63), 2**63, (n_tables, n_hashes + 1))
-        return cls(directions, random.random((n_tables, n_hashes)), key_factors, radius, n_probes)
+        return cls(directions, key_factors, radius, n_probes)
 
     def calibrated(
         self, queries: np.ndarray, askers: np.ndarray, neighbours: np.ndarray, recall: float
     ) -> Self:
-        """These tables with cells just wide enough to reach a share `recall` of true neighbours.
+        """These tables, cut down to what reaches a share `recall` of the true neighbours.
 
-        `askers` gives for each neighbour the row of its query.
+        They keep as many hashes as their probes can make up for, since each hash makes the buckets
+        smaller, and then only the probes needed. `askers` gives each neighbour's row of `queries`.
         """
-        gaps = self._on_equator(queries)[askers] - self._on_sphere(neighbours)
-        tables = self._replace(width=max(1e-3, 2 * np.linalg.norm(gaps, axis=1).mean()))
-        while True:
-            is_probed = tables.probes(queries)[askers] == tables.buckets(neighbours)[..., None]
-            if is_probed.any(axis=(1, 2)).mean() >= recall:
-                return tables
-            tables = tables._replace(width=tables.width * _WIDENING)
+        cosine = np.vecdot(self._on_equator(queries)[askers], self._on_sphere(neighbours)).mean()
+
+        def with_hashes(n: int) -> Self | None:
+            tables = self._replace(
+                directions=self.directions[:, :n],
+                key_factors=self.key_factors[:, : n + 1],
+                cosine=cosine,
+            )
+            is_hit = tables.probes(queries)[askers] == tables.buckets(neighbours)[..., None]
+            reached = np.logical_or.accumulate(is_hit.any(axis=1), axis=1).mean(axis=0)
+            n_probes = 1 + int(reached.searchsorted(recall))
+            return tables._replace(n_probes=n_probes) if n_probes <= len(reached) else None
+
+        # Without any hash, one bucket holds everything.
+        choices = range(1, self.n_hashes + 1)
+        return with_hashes(bisect_left(choices, True, key=lambda n: with_hashes(n) is None))
+
+    @property
+    def n_hashes(self) -> int:
+        return self.directions.shape[1]
+
+    @property
+    def width(self) -> float:
+        """The side of a cell."""
+        return _WIDTH_IN_DEVIATIONS * math.sqrt(max(_MIN_VARIANCE, 1 - self.cosine**2))
 
     def buckets(self, vectors: np.ndarray) -> np.ndarray:
         """Each vector's bucket in each table."""
@@ -56,19 +82,22 @@ class HashTables(NamedTuple):
     def probes(self, queries: np.ndarray) -> np.ndarray:
         """Per query and table, the buckets to visit, most promising first.
 
-        A neighbour's projection lies near the query's, so the chance that it fell into an adjacent
-        cell decays with the sum of the squared distances to the cell walls crossed. Each coordinate
-        stays or moves by one. Sums only grow, so keeping the best partial choices finds the best.
+        The chance that a neighbour fell into a cell is the product of those of its coordinates,
+        each of which is the likeliest one or next to it. As they are independent, keeping the best
+        partial choices finds the best whole ones.
         """
-        cells, inside = np.divmod(self._positions(self._on_equator(queries)), 1)
+        cells, inside = np.divmod(self._positions(self.cosine * self._on_equator(queries)), 1)
+        walls = (np.arange(-1, 3) - inside[..., None]) * _WIDTH_IN_DEVIATIONS
+        by_move = np.diff(np.vectorize(math.erf, [float])(walls / math.sqrt(2))) / 2
         keys = self._keys(cells)[..., None]
-        costs = np.zeros(keys.shape)
-        for below, factor in zip(np.moveaxis(inside, -1, 0), self.key_factors.T):
-            below, factor = below[..., None], factor[:, None]
-            costs = np.concatenate([costs, costs + below**2, costs + (1 - below) ** 2], axis=-1)
+        chances = np.ones(keys.shape)
+        for number in range(self.n_hashes):
+            down, stay, up = np.split(by_move[..., number, :], 3, axis=-1)
+            factor = self.key_factors[:, number, None]
+            chances = np.concatenate([chances * stay, chances * down, chances * up], axis=-1)
             keys = np.concatenate([keys, keys - factor, keys + factor], axis=-1)
-            best = np.argsort(costs, axis=-1, kind="stable")[..., : self.n_probes]
-            costs, keys = np.take_along_axis(costs, best, -1), np.take_along_axis(keys, best, -1)
+            best = np.argsort(-chances, axis=-1, kind="stable")[..., : self.n_probes]
+            chances, keys = (np.take_along_axis(x, best, -1) for x in (chances, keys))
         return keys
 
     def _on_sphere(self, vectors: np.ndarray) -> np.ndarray:
@@ -81,8 +110,20 @@ class HashTables(NamedTuple):
         return np.pad(scaled / np.linalg.norm(scaled, axis=1, keepdims=True), ((0, 0), (0, 1)))
 
     def _positions(self, points: np.ndarray) -> np.ndarray:
-        return np.tensordot(points, self.directions, (1, 2)) / self.width + self.shifts
+        return np.tensordot(points, self.directions, (1, 2)) / self.width
 
     def _keys(self, cells: np.ndarray) -> np.ndarray:
         weighted = cells.astype(np.int64) * self.key_factors[:, :-1]
         return weighted.sum(axis=-1) + self.key_factors[:, -1]
+
+
+def _at_right_angles(rows: np.ndarray) -> np.ndarray:
+    """Turn Gaussian rows so that, block by block, none repeats what another tells.
+
+    Each row keeps its length and a uniform direction, and so stays Gaussian (Ji et al., 2012).
+    """
+    turned = []
+    for block in np.array_split(rows, math.ceil(len(rows) / rows.shape[1])):
+        basis, triangle = np.linalg.qr(block.T)
+        turned.append((basis * np.sign(triangle.diagonal())).T)
+    return np.concatenate(turned) * np.linalg.norm(rows, axis=1, keepdims=True)

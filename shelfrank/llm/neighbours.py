@@ -35,13 +35,14 @@ _MAX_PROBES_PER_TILE = 1 << 21
 
 
 class Search(NamedTuple):
-    """The size of the hash tables, and the recall to which their cell width is calibrated.
+    """The size of the hash tables, and the recall, at most 1, to which they are calibrated.
 
-    Calibration compares with the exact answers of at most `calibration_queries` queries.
+    Calibration compares with the exact answers of at most `calibration_queries` queries. It sets
+    the cell width, and uses up to `n_hashes` hashes and `n_probes` probes per table.
     """
 
     n_tables: int = 6
-    n_hashes: int = 16
+    n_hashes: int = 32
     n_probes: int = 64
     recall: float = 0.97
     calibration_queries: int = 256
@@ -141,7 +142,7 @@ class VectorIndex:
         sizes = search.n_tables, search.n_hashes, search.n_probes
         tables = HashTables.draw(self._dimension, self._radius, *sizes, search.seed)
         tables = tables.calibrated(_matrix(asked), askers, _matrix(truth), search.recall)
-        logger.info("cells of width %.3g reach a recall of %g", tables.width, search.recall)
+        logger.info("each table takes %d hashes and %d probes", tables.n_hashes, tables.n_probes)
         return tables
 
     def _compare_with_all(self, queries: DataFrame, k: int) -> DataFrame:

@@ -1,4 +1,6 @@
+import math
 from itertools import product
+from statistics import NormalDist
 
 import numpy as np
 import pytest
@@ -29,17 +31,18 @@ def recall(found, vectors: dict[int, list[float]], k: int) -> float:
     return n_right / len(rows)
 
 
-def test_probes_come_in_order_of_their_distance_to_the_cell_walls():
+def test_probes_come_in_order_of_their_chance_to_hold_a_neighbour():
     tables = HashTables.draw(5, 1.0, n_tables=1, n_hashes=4, n_probes=20, seed=1)
-    query = np.array([[0.6, 0, 0, 0.8, 0]])
-    inside = (tables.directions[0, :, :5] @ query[0] + tables.shifts[0]) % 1
+    tables, query = tables._replace(cosine=0.96), np.array([[0.6, 0, 0, 0.8, 0]])
+    centres = 0.96 * tables.directions[0, :, :5] @ query[0] / tables.width
+    spreads = [NormalDist(centre, 0.28 / tables.width) for centre in centres]
 
-    def cost(moves: tuple) -> float:
-        return sum({-1: x, 0: 0, 1: 1 - x}[move] ** 2 for move, x in zip(moves, inside))
+    def chance(cell: np.ndarray) -> float:
+        return math.prod(own.cdf(wall + 1) - own.cdf(wall) for own, wall in zip(spreads, cell))
 
-    best = np.array(sorted(product((-1, 0, 1), repeat=4), key=cost)[:20])
-    expected = tables.buckets(query)[0] + best @ tables.key_factors[0, :4]
-    assert tables.probes(query)[0, 0].tolist() == expected.tolist()
+    cells = np.floor(centres).astype(int) + list(product((-1, 0, 1), repeat=4))
+    best = np.array([[*cell, 1] for cell in sorted(cells, key=chance, reverse=True)[:20]])
+    assert tables.probes(query)[0, 0].tolist() == (best @ tables.key_factors[0]).tolist()
 
 
 def test_recall_on_the_sample(spark):
@@ -77,6 +80,29 @@ def test_clustered_vectors_need_few_candidates():
     assert np.mean([np.isin(buckets, own).any(axis=1) for own in tables.probes(asking)]) < 0.02
 
 
+def test_without_clusters_unseen_queries_reach_the_recall_and_score_far_fewer_than_all():
+    vectors = np.random.default_rng(2).normal(size=(20_000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    best = np.argsort(-vectors[:200] @ vectors.T)[:, 1:11]
+
+    tables = HashTables.draw(64, 1.0, 6, 32, 64, seed=0)
+    neighbours = vectors[best[:100].ravel()]
+    tables = tables.calibrated(vectors[:100], np.arange(100).repeat(10), neighbours, 0.97)
+
+    buckets = tables.buckets(vectors)
+    scored = np.array([np.isin(buckets, x).sum(axis=1) for x in tables.probes(vectors[100:200])])
+    assert (np.take_along_axis(scored, best[100:], axis=1) > 0).mean() > 0.94
+    assert scored.mean() < 0.7
+
+
+def test_neighbours_that_every_hash_parts_leave_one_bucket_for_all():
+    query, neighbours = np.array([[1.0, 0.0]]), np.array([[0.0, 1.0], [0.0, -1.0]])
+    tables = HashTables.draw(2, 1.0, n_tables=1, n_hashes=4, n_probes=1, seed=0)
+    tables = tables.calibrated(query, np.array([0, 0]), neighbours, 1.0)
+    assert tables.n_hashes == 0
+    assert (tables.buckets(neighbours) == tables.probes(query).item()).all()
+
+
 def test_unusable_vectors_take_no_part_and_short_lists_hold_all_others(spark):
     good = [(0, [1.0, 0.0]), (1, [-9.0, 0.5]), (2, [2.0, 7.0]), (3, [2.0, 0.0]), (3, [2.0, 0.0])]
     bad = [None, [], [0.0, -0.0], [1.0, None], [np.nan, 1.0], [1.0, -np.inf], [1.0, 1.0, 1.0]]
