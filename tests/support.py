@@ -1,8 +1,8 @@
 """Helpers shared by the tests."""
 
 import os
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, suppress
 from pathlib import Path
 
 import duckdb
@@ -43,6 +43,25 @@ def settings(spark: SparkSession, values: dict) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def shuffle_files(spark: SparkSession) -> dict[Path, int]:
+    """The shuffle files that the local session has on disk, with their sizes."""
+    manager = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    sizes = {}
+    for folder in manager.localDirsString():
+        for file in Path(folder).glob("*/shuffle_*.data"):
+            with suppress(FileNotFoundError):
+                sizes[file] = file.stat().st_size
+    return sizes
+
+
+def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The size of the shuffle files that an action leaves if they are not cleaned up."""
+    earlier = shuffle_files(spark)
+    with settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": False}):
+        action()
+        return sum(size for file, size in shuffle_files(spark).items() if file not in earlier)
+
+
 def data_folder(scale: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
         raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
