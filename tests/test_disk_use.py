@@ -1,14 +1,24 @@
 """Jobs shuffle little, and free the disk as they go."""
 
 import time
+from pathlib import Path
+from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 
-from shelfrank.plans import recommendations
+from shelfrank.operators import als, bpr
+from shelfrank.operators.model import FactorModel
+from shelfrank.plans import experiments, recommendations
 from shelfrank.sources.scratch import materialize
+from shelfrank.sources.storage import shared_folder
 from tests.support import shuffle_files
 
 
+def scratch_tables(spark) -> set[Path]:
+    return set(Path(urlparse(shared_folder(spark)).path).glob("scratch/*"))
+
+
 def files_left(spark, earlier) -> set:
     """The new shuffle files that remain once Spark has had a moment to remove them."""
     deadline = time.monotonic() + 5
@@ -34,3 +44,21 @@ def test_published_entries_are_named_without_leaving_their_list(
     names = dict(zip(book_map["book_id"], book_map["external_id"], strict=True))
     assert rows["list_position"] == [*range(1, 51)] * max(len(set(rows["user_id"])), 1)
     assert rows["book_external_id"] == [names.get(book) for book in rows["book_id"]]
+
+
+def test_large_models_are_compared_in_turn_and_leave_only_the_splits(
+    spark, configure, odd_dir, tmp_path, monkeypatch
+):
+    configure({"spark.shelfrank.pairsPerBlock": 1})
+    model, earlier, starts = FactorModel.load(spark, odd_dir), scratch_tables(spark), []
+
+    def fit(*_):
+        starts.append((len(scratch_tables(spark) - earlier), (tmp_path / "als").exists()))
+        return model
+
+    monkeypatch.setattr(als, "fit", fit)
+    monkeypatch.setattr(bpr, "Trainer", lambda _: SimpleNamespace(fit_once=fit))
+    assert experiments.als_bpr_comparison(spark, odd_dir, str(tmp_path)).count() == 3
+
+    assert starts == [(1, False), (1, True)]
+    assert len(scratch_tables(spark) - earlier) == 1
