@@ -73,6 +73,19 @@ def test_wide_vectors_make_more_blocks(spark, configure, odd_dir):
     assert narrow.n_blocks == 1 and wide.n_blocks >= 4
 
 
+def test_blocks_share_a_task_as_far_as_their_vectors_fit(spark, configure):
+    cores = spark.sparkContext.defaultParallelism
+    configure({"spark.shelfrank.pairsPerBlock": 500, "spark.shelfrank.pairsPerPiece": 199})
+    ratings = spark.range(6000).selectExpr("id % 199 user_id", "id % 307 book_id", "id % 5 rating")
+    blocks = RatingBlocks(ratings, width=4, concurrent_fits=cores)
+    assert (blocks.n_blocks, blocks.n_tasks("user", 4)) == (12, 1)
+    together = als.fit_path(blocks, 2, [0.1, 1.0], iterations=1).joint.weights().toArrow()
+
+    configure({"spark.shelfrank.vectorBytesPerTask": 1000})
+    assert blocks.n_tasks("user", 4) == 12
+    assert_same_rows(als.fit_path(blocks, 2, [0.1, 1.0], iterations=1).joint.weights(), together)
+
+
 def test_warm_start_equals_a_plain_loop(spark, at_both_sizes, odd_dir, tmp_path):
     start, _ = plain.stored(odd_dir, "book")
     ratings = [row for row in plain.rated(odd_dir) if row[1] in start]
