@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 
 from shelfrank.operators import als, bpr
 from shelfrank.operators.model import FactorModel
+from shelfrank.operators.rating_blocks import RatingBlocks
 from shelfrank.plans import experiments, recommendations
 from shelfrank.sources.scratch import materialize
 from shelfrank.sources.storage import shared_folder
@@ -62,3 +63,20 @@ def test_large_models_are_compared_in_turn_and_leave_only_the_splits(
 
     assert starts == [(1, False), (1, True)]
     assert len(scratch_tables(spark) - earlier) == 1
+
+
+def test_a_half_step_replaces_the_one_before(spark, configure, monkeypatch):
+    configure({"spark.shelfrank.pairsPerPiece": 35, "spark.shelfrank.pairsPerBlock": 200})
+    ratings = spark.range(400).selectExpr("id % 7 user_id", "id % 101 book_id", "id % 5 rating")
+    blocks = RatingBlocks(ratings, width=4)
+    earlier, solve, on_disk = scratch_tables(spark), blocks.solve, []
+
+    def count_and_solve(*arguments):
+        on_disk.append(len(scratch_tables(spark) - earlier))
+        return solve(*arguments)
+
+    monkeypatch.setattr(blocks, "solve", count_and_solve)
+    als.fit_path(blocks, 2, [0.1, 1.0], iterations=3)
+
+    assert on_disk[:5] == [0, 1, 1, 1, 1]
+    assert len(scratch_tables(spark) - earlier) == 2
