@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 from shelfrank.operators import als, bpr
 from shelfrank.operators.model import FactorModel
 from shelfrank.operators.rating_blocks import RatingBlocks
-from shelfrank.plans import experiments, recommendations
+from shelfrank.plans import experiments, ranking_model, recommendations
 from shelfrank.sources.scratch import materialize
 from shelfrank.sources.storage import shared_folder
 from tests.support import shuffle_files
@@ -80,3 +80,19 @@ def test_a_half_step_replaces_the_one_before(spark, configure, monkeypatch):
 
     assert on_disk[:5] == [0, 1, 1, 1, 1]
     assert len(scratch_tables(spark) - earlier) == 2
+
+
+def test_further_training_stores_the_triples_of_one_epoch_at_a_time(spark, odd_dir, monkeypatch):
+    earlier, step, surplus = scratch_tables(spark), bpr.step, []
+
+    def count_and_step(state, triples, *others):
+        files = (x for table in scratch_tables(spark) - earlier for x in table.rglob("*.parquet"))
+        footers = map(pq.read_metadata, files)
+        stored = sum(x.num_rows for x in footers if "negative_book_id" in x.schema.names)
+        surplus.append(stored - triples.count())
+        return step(state, triples, *others)
+
+    monkeypatch.setattr(bpr, "step", count_and_step)
+    ranking_model.bpr_adadelta_epochs(spark, odd_dir, epochs=2)
+
+    assert surplus == [0, 0]
