@@ -96,3 +96,17 @@ def test_further_training_stores_the_triples_of_one_epoch_at_a_time(spark, odd_d
     ranking_model.bpr_adadelta_epochs(spark, odd_dir, epochs=2)
 
     assert surplus == [0, 0]
+
+
+def test_the_epochs_of_a_search_do_not_pile_up_shuffle_files(spark, odd_dir, monkeypatch):
+    step, at_start, piled_up = bpr.step, [], []
+
+    def look_and_step(*arguments):
+        at_start.append(shuffle_files(spark))
+        piled_up.append(files_left(spark, at_start[0]))
+        return step(*arguments)
+
+    monkeypatch.setattr(bpr, "step", look_and_step)
+    ranking_model.bpr_grid_search(spark, odd_dir, rates=[0.1], schedules=["adagrad"], epochs=3)
+
+    assert piled_up == [set()] * 3
