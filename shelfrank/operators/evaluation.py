@@ -36,8 +36,11 @@ def measure_lists(
 ) -> DataFrame:
     """Add aggregates from `functions.metrics` to `lists`, whose key `on` the `hits` share."""
     matched = join_summary(hits, lists, on)
+    # Where both parts of a union are partitioned by the key, Spark plans no shuffle for the
+    # aggregate. It fails if adaptive execution then partitions them differently.
+    dealt = lists.repartition(F.xxhash64(*on))
     return (
-        matched.unionByName(lists, allowMissingColumns=True)
+        matched.unionByName(dealt, allowMissingColumns=True)
         .groupBy(*lists.columns)
         .agg(*[metric.alias(name) for name, metric in metrics.items()])
     )

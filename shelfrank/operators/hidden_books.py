@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.draws import SEED, md5_number
 from shelfrank.functions.metrics import average_precision, ndcg_at, precision_at
-from shelfrank.operators.catalog import recommend
+from shelfrank.operators.catalog import best_lists
 from shelfrank.operators.evaluation import measure_lists, number_hits
 from shelfrank.operators.joins import join_summary
 from shelfrank.operators.model import FactorModel
@@ -27,13 +27,9 @@ def hide_books(genres: DataFrame, share: float, seed: int = SEED) -> DataFrame:
 def lists_by_model(model: FactorModel, hidden: DataFrame, k: int) -> DataFrame:
     """Each of the model's users with `book_ids`: the `k` best hidden books, ties by place."""
     by_place = model.books.join(hidden, "book_id").withColumn("book_id", F.col("place"))
-    entries = recommend(FactorModel(model.users, materialize(by_place), model.rank), k)
-    return (
-        entries.withColumnRenamed("book_id", "place")
-        .join(hidden, "place")
-        .groupBy("user_id")
-        .agg(F.expr("sort_array(collect_list(struct(list_position, book_id))).book_id AS book_ids"))
-    )
+    placed = FactorModel(model.users, by_place, model.rank)
+    lists = best_lists(placed, k, labels=hidden.selectExpr("place AS book_id", "book_id AS label"))
+    return lists.selectExpr("user_id", "labels AS book_ids")
 
 
 def lists_by_genre(ratings: DataFrame, genres: DataFrame, hidden: DataFrame, k: int) -> DataFrame:
@@ -41,6 +37,7 @@ def lists_by_genre(ratings: DataFrame, genres: DataFrame, hidden: DataFrame, k:
 
     Only a genre's first `k` books can be listed, and only a user's favourite genres until they fill
     the list. So lists are put together from a few ready arrays, and no book is scored for any user.
+    Users who have the same favourites in the same order have one `taste`, whose list is built once.
     """
     leading = materialize(
         first_rows(hidden, ["genre"], "place", k)
@@ -51,28 +48,33 @@ def lists_by_genre(ratings: DataFrame, genres: DataFrame, hidden: DataFrame, k:
     better = (
         "PARTITION BY user_id ORDER BY count DESC RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     )
-    favourites = (
+    tastes = materialize(
         liking.join(leading.drop("books"), "genre")
         .selectExpr("*", f"nvl(sum(n_books) OVER ({better}), 0) AS n_before")
         .where(f"n_before < {k:d}")
+        .groupBy("user_id")
+        .agg(F.expr("sort_array(collect_list(struct(n_before, genre))) AS taste"))
     )
+    favourites = tastes.select("taste").distinct().selectExpr("taste", "inline(taste)")
     lists = (
         join_summary(favourites, leading.drop("n_books"), "genre")
-        .groupBy("user_id", "count")
+        .groupBy("taste", "n_before")
         .agg(F.expr(f"slice(sort_array(flatten(collect_list(books))), 1, {k:d}).book_id AS ids"))
-        .groupBy("user_id")
-        .agg(F.expr("flatten(sort_array(collect_list(struct(count, ids)), false).ids) AS ids"))
+        .groupBy("taste")
+        .agg(F.expr("flatten(sort_array(collect_list(struct(n_before, ids))).ids) AS ids"))
     )
     first_places = [row.book_id for row in hidden.orderBy("place").limit(k).collect()]
     rest = F.lit(first_places).cast("array<bigint>")
-    filled = F.slice(F.coalesce(F.array_union("ids", rest), rest), 1, k).alias("book_ids")
-    users = ratings.select("user_id").distinct()
-    return users.join(lists, "user_id", "left").select("user_id", filled)
+    filled = lists.select("taste", F.slice(F.array_union("ids", rest), 1, k).alias("ids"))
+    users = ratings.select("user_id").distinct().join(tastes, "user_id", "left")
+    listed = join_summary(users, filled, "taste", "left")
+    return listed.select("user_id", F.coalesce("ids", rest).alias("book_ids"))
 
 
 def judge_lists(lists: DataFrame, relevant: DataFrame) -> DataFrame:
     """Add `n_relevant` and the `FIGURES` to each user's `book_ids`, by distinct relevant pairs."""
-    lists = materialize(lists)
+    # Similar lists compress so well that their files would pass for small enough to broadcast.
+    lists = materialize(lists).hint("merge")
     hits = (
         relevant.join(lists, "user_id")
         .selectExpr("user_id", "array_position(book_ids, book_id) AS list_position")

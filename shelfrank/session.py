@@ -30,6 +30,8 @@ SQL_DEFAULTS = {
     # Free a step's shuffle files when it ends. Otherwise those of all iterations pile up on the
     # executors' disks until a garbage collection happens to release them.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Adaptive execution can undo the common partitioning of a union that a later step relies on.
+    "spark.sql.unionOutputPartitioning": "false",
     # Otherwise a JSON value with a repeated name inside it counts as malformed.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }

@@ -2,11 +2,14 @@
 
 import pytest
 
+from shelfrank.operators import hidden_books
+from shelfrank.operators.model import FactorModel
 from shelfrank.operators.ranking import first_rows
 from shelfrank.operators.ratings import fold_copies, keep_active_users, unfold_copies
 from shelfrank.operators.updates import apply_changes, latest_changes
 from shelfrank.plans import catalog_quality, preparation, recommendations, scoring
 from shelfrank.plans.inputs import load_ratings
+from shelfrank.sources.scratch import materialize
 from shelfrank.sources.tables import read_table, table_path
 
 
@@ -96,3 +99,32 @@ def test_copies_are_one_row_in_a_join_and_unfold_in_many_tasks(spark):
     tasks = unfold_copies(folded).selectExpr("spark_partition_id() AS task").groupBy("task").count()
     sizes = [size for _, size in tasks.collect()]
     assert folded.count() == 2 and sum(sizes) == 300_000 and max(sizes) < 100_000
+
+
+def test_cold_start_lists_are_neither_taken_apart_nor_broadcast(spark, odd_dir, plan_of):
+    hidden = hidden_books.hide_books(read_table(spark, odd_dir, "book_genres"), 0.2)
+    lists = hidden_books.lists_by_model(FactorModel.load(spark, odd_dir), hidden, 20)
+    assert "collect_list" not in plan_of(lists)
+
+    relevant = load_ratings(spark, odd_dir).select("user_id", "book_id").distinct()
+    nodes = plan_of(hidden_books.judge_lists(lists, relevant)).split("\n\n")
+    assert not any(") BroadcastExchange" in node and "book_ids" in node for node in nodes)
+
+
+def test_judged_lists_can_be_joined_when_nothing_is_broadcast(spark, configure):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+            "spark.sql.unionOutputPartitioning": True,
+        }
+    )
+    lists = spark.range(2000).selectExpr("id user_id", "sequence(id % 50, id % 50 + 19) book_ids")
+    relevant = materialize(spark.range(6000).selectExpr("id DIV 3 user_id", "id % 61 book_id"))
+    first, second = (hidden_books.judge_lists(lists, relevant) for _ in range(2))
+    others = second.selectExpr("user_id", "book_ids AS other_ids", "precision_at_100 AS other")
+
+    rows = materialize(first.join(others, "user_id")).collect()
+
+    hits = sum(0 <= n % 61 - n // 3 % 50 < 20 for n in range(6000))
+    assert len(rows) == 2000 and sum(row.other for row in rows) == pytest.approx(hits / 100)
