@@ -9,54 +9,24 @@ Queries have an `id`, a `vector` and an `offset` that `list_rows` adds to scores
 Books may also have a `label`, which comes back in the list `labels` and so needs no join per entry.
 """
 
-import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping
 from functools import partial
-from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.functions.bounds import Frame, fit_frame, sum_moments
 from shelfrank.functions.scoring import best_books, merge_lists
-from shelfrank.functions.vectors import dot, literal
+from shelfrank.operators.joins import broadcast_if_few
 from shelfrank.operators.numbering import number_rows
 from shelfrank.operators.tiles import over_tiles, shard_count, shard_loads, with_hidden_books
-from shelfrank.session import concurrently, task_size
-from shelfrank.sources.scratch import materialize
+from shelfrank.session import side_by_side, task_size
+from shelfrank.sources.scratch import discard, materialize
 
 NO_FLOOR = "double('-inf')"
 _LISTS = "book_ids array<bigint>, scores array<double>"
-_BOX = "shard int, reach_min double, reach_max double, drift_min double, drift_max double"
-_BOUND_SLACK = 1e-9
-
-
-class _Frame(NamedTuple):
-    """Two coordinates per vector whose dot product bounds that of the vectors from above.
-
-    A vector is split into its part along the queries' mean `direction` and the length of the
-    rest; by Cauchy-Schwarz, the dot product of two such pairs is an upper bound. The pair is then
-    turned by the queries' typical `angle`, so that `reach` carries most of the bound and `drift`
-    little. Books are measured from their `center`.
-    """
-
-    center: Sequence[float]
-    direction: Sequence[float]
-    angle: float
-
-    def project(self, rows: DataFrame, origin: Sequence[float]) -> DataFrame:
-        axes = [(f"(vector[{i}] - {o}D)", f"{self.direction[i]}D") for i, o in enumerate(origin)]
-        along = " + ".join(f"{x} * {d}" for x, d in axes)
-        across = " + ".join(f"pow({x} - along * {d}, 2)" for x, d in axes)
-        cos, sin = f"{math.cos(self.angle)}D", f"{math.sin(self.angle)}D"
-        return (
-            rows.selectExpr("*", f"{along} AS along")
-            .selectExpr("*", f"sqrt({across}) AS across")
-            .selectExpr(
-                *rows.columns,
-                f"{cos} * along + {sin} * across AS reach",
-                f"{cos} * across - {sin} * along AS drift",
-            )
-        )
 
 
 class CatalogIndex:
@@ -68,26 +38,35 @@ class CatalogIndex:
     def __init__(self, books: DataFrame, typical_queries: DataFrame):
         n_books = books.count()
         n_shards = shard_count(n_books, task_size(books.sparkSession, "booksPerShard"))
-        self._books, self._frame, self._boxes = books.selectExpr("*", "0 AS shard"), None, []
+        self._books, self._frame, self._boxes = books.selectExpr("*", "0 AS shard"), None, None
         if n_shards > 1:
             self._frame = _fit_frame(typical_queries, books)
-            projected = self._frame.project(books, self._frame.center)
+            schema = f"{books.schema.toDDL()}, reach double, drift double"
+            projected = materialize(books.mapInArrow(self._frame.place_books, schema))
             by_reach = number_rows(projected, [], ["-reach", "book_id"], "place")
             shard = F.expr(f"int((place - 1) * {n_shards} DIV {n_books})")
             self._books = materialize(by_reach.withColumn("shard", shard))
             self._boxes = _boxes(self._books.where("shard > 0"))
+            discard(projected)
 
     def top_k(self, queries: DataFrame, k: int, hidden: DataFrame | None = None) -> DataFrame:
         """Each query's `k` best books, ties by lower id, without the `hidden` pairs of ids."""
         everyone = queries.selectExpr("*", "0 AS shard", f"{NO_FLOOR} AS floor")
         head_books, tail_books = self._books.where("shard = 0"), self._books.where("shard > 0")
-        head = search_shards(everyone, head_books, {0: queries.count()}, k, hidden)
-        if not self._boxes:
-            return head.drop("vector")
-        head = materialize(head)
-        routed = _route_by_bound(head, self._boxes, self._frame, k)
-        tail = search_shards(routed, tail_books, shard_loads(routed), k, hidden)
-        return merge_shards(head.unionByName(tail.where("size(book_ids) > 0")), k)
+        search_head = partial(search_shards, everyone, head_books, {0: queries.count()}, k, hidden)
+        if self._frame is None:
+            return search_head().drop("vector")
+        head = materialize(search_head(partial(self._frame.open_shards, boxes=self._boxes, k=k)))
+        finished, unfinished = head.where("size(shards) = 0"), head.where("size(shards) > 0")
+        floor = f"coalesce(get(scores, {k - 1}), {NO_FLOOR}) AS floor"
+        routed = unfinished.selectExpr("id", "vector", "offset", floor, "explode(shards) AS shard")
+        loads = shard_loads(routed)
+        if hidden is not None:
+            visitors = broadcast_if_few(unfinished.select("id"), sum(loads.values()))
+            hidden = hidden.join(visitors, "id", "left_semi")
+        tail = search_shards(routed, tail_books, loads, k, hidden).where("size(book_ids) > 0")
+        merged = merge_shards(unfinished.drop("shards").unionByName(tail), k)
+        return finished.drop("vector", "shards").unionByName(merged)
 
 
 def top_k(
@@ -103,15 +82,25 @@ def search_shards(
     loads: Mapping[int, int],
     k: int,
     hidden: DataFrame | None = None,
+    route: Callable[[pa.Table], pa.ListArray] | None = None,
 ) -> DataFrame:
-    """One list per query and `shard` that it is routed to: the best books above its `floor`."""
+    """One list per query and `shard` that it is routed to: the best books above its `floor`.
+
+    `route` gives for a table of lists the further `shards` that each query must visit.
+    """
+
+    def search_tile(tile_queries: pa.Table, tile_books: pa.Table) -> pa.Table:
+        lists = best_books(tile_queries, tile_books, k)
+        return lists.append_column("shards", route(lists)) if route else lists
+
     labels = "".join(f", labels array<{kind}>" for name, kind in books.dtypes if name == "label")
+    shards = ", shards array<int>" if route else ""
     return over_tiles(
         with_hidden_books(routed, books, hidden),
         books,
         loads,
-        partial(best_books, k=k),
-        f"id bigint, vector array<double>, offset double, {_LISTS}{labels}",
+        search_tile,
+        f"id bigint, vector array<double>, offset double, {_LISTS}{labels}{shards}",
     )
 
 
@@ -134,48 +123,20 @@ def list_rows(lists: DataFrame) -> DataFrame:
     ).drop("labels")
 
 
-def _fit_frame(queries: DataFrame, books: DataFrame) -> _Frame:
-    axes = range(books.selectExpr("size(vector)").first()[0])
-    measured = queries.withColumn("length", F.sqrt(dot("vector", "vector", axes)))
-    means = (
-        books.selectExpr(*[f"avg(vector[{i}])" for i in axes]),
-        measured.selectExpr(*[f"coalesce(avg(try_divide(vector[{i}], length)), 0D)" for i in axes]),
-    )
-    center, heading = concurrently(books.sparkSession, lambda rows: list(rows.first()), means)
-    agreement = math.hypot(*heading)
-    direction = [x / agreement for x in heading] if agreement else [float(i == 0) for i in axes]
-    return _Frame(center, direction, math.acos(min(agreement, 1.0)))
-
-
-def _boxes(books: DataFrame) -> list[dict]:
-    """The range of both coordinates in each shard."""
-    ends = [f"{end}({x}) AS {x}_{end}" for x in ("reach", "drift") for end in ("min", "max")]
-    return [box.asDict() for box in books.groupBy("shard").agg(*map(F.expr, ends)).collect()]
-
-
-def _route_by_bound(head: DataFrame, boxes: list[dict], frame: _Frame, k: int) -> DataFrame:
-    """Each query once for every shard that might hold a book above its floor."""
-    terms = [
-        "at_center",
-        "greatest(reach * box.reach_min, reach * box.reach_max)",
-        "greatest(drift * box.drift_min, drift * box.drift_max)",
-    ]
-    bound = " + ".join(f"{term} + {_BOUND_SLACK}D * abs({term})" for term in terms)
-    queries = head.selectExpr(
-        "id",
-        "vector",
-        "offset",
-        f"coalesce(get(scores, {k - 1}), {NO_FLOOR}) AS floor",
-        " + ".join(f"vector[{i}] * {x}D" for i, x in enumerate(frame.center)) + " AS at_center",
-    )
-    return (
-        frame.project(queries, [0.0] * len(frame.center))
-        .withColumn("boxes", literal(boxes, f"array<struct<{_BOX}>>"))
-        .selectExpr(
-            "id",
-            "vector",
-            "offset",
-            "floor",
-            f"explode(filter(boxes, box -> {bound} >= floor).shard) AS shard",
-        )
-    )
+def _fit_frame(queries: DataFrame, books: DataFrame) -> Frame:
+    size = books.selectExpr("size(vector) + 1").first()[0]
+
+    def moments(rows: DataFrame, as_directions: bool) -> np.ndarray:
+        add_up = partial(sum_moments, as_directions=as_directions)
+        products = rows.select("vector").mapInArrow(add_up, "products array<double>")
+        totals = dict(products.select(F.posexplode("products")).groupBy("pos").sum("col").collect())
+        return np.reshape([totals.get(cell, 0.0) for cell in range(size * size)], (size, size))
+
+    steps = partial(moments, queries, True), partial(moments, books, False)
+    return fit_frame(*side_by_side(books.sparkSession, *steps))
+
+
+def _boxes(books: DataFrame) -> np.ndarray:
+    """Each shard with the range of both coordinates in it."""
+    ends = [f"{end}({x})" for x in ("reach", "drift") for end in ("min", "max")]
+    return np.array(books.groupBy("shard").agg(*map(F.expr, ends)).collect(), dtype=float)

@@ -82,6 +82,26 @@ def test_the_bound_spares_most_shards(spark, as_if_large, tmp_path, monkeypatch)
     assert sum(visits[0].values()) < 50 * 19 / 4
 
 
+def test_the_books_of_one_huge_account_do_not_defeat_the_bound(
+    spark, as_if_large, tmp_path, monkeypatch
+):
+    draw = np.random.default_rng(2)
+    users = draw.normal(size=(200, 6)) * [0, 1, 1, 1, 1, 1]
+    books = draw.normal(size=(2600, 6)) * np.where(np.arange(2600) < 100, 1, 0.01)[:, None]
+    users[0], books[1600:, 0] = [1, 0, 0, 0, 0, 0], 10
+    write_model(tmp_path, users, books)
+    visits, count_visits = [], retrieval.shard_loads
+    monkeypatch.setattr(
+        retrieval, "shard_loads", lambda routed: visits.append(count_visits(routed)) or visits[0]
+    )
+
+    found = catalog.recommend(FactorModel.load(spark, str(tmp_path)), 3)
+
+    best = np.argsort(-(users @ books.T), kind="stable")[:, :3]
+    assert [row[2] for row in rows_of(found)] == best.ravel().tolist()
+    assert sum(visits[0].values()) < 200
+
+
 def test_published_lists_are_the_best_under_the_saved_factors(spark, odd_dir, tmp_path):
     published = recommendations.als_recommendations(spark, odd_dir, str(tmp_path))
 
