@@ -64,9 +64,9 @@ class CatalogIndex:
         if hidden is not None:
             visitors = broadcast_if_few(unfinished.select("id"), sum(loads.values()))
             hidden = hidden.join(visitors, "id", "left_semi")
-        tail = search_shards(routed, tail_books, loads, k, hidden).where("size(book_ids) > 0")
-        merged = merge_shards(unfinished.drop("shards").unionByName(tail), k)
-        return finished.drop("vector", "shards").unionByName(merged)
+        tail = search_shards(routed, tail_books, loads, k, hidden, has_floors=True)
+        lists = unfinished.drop("shards").unionByName(tail.where("size(book_ids) > 0"))
+        return finished.drop("vector", "shards").unionByName(merge_shards(lists, k))
 
 
 def top_k(
@@ -83,10 +83,12 @@ def search_shards(
     k: int,
     hidden: DataFrame | None = None,
     route: Callable[[pa.Table], pa.ListArray] | None = None,
+    has_floors: bool = False,
 ) -> DataFrame:
     """One list per query and `shard` that it is routed to: the best books above its `floor`.
 
-    `route` gives for a table of lists the further `shards` that each query must visit.
+    `route` gives for a table of lists the further `shards` that each query must visit. Unless
+    `has_floors`, all lists are taken to be full, and tiles are sized for that.
     """
 
     def search_tile(tile_queries: pa.Table, tile_books: pa.Table) -> pa.Table:
@@ -101,6 +103,7 @@ def search_shards(
         loads,
         search_tile,
         f"id bigint, vector array<double>, offset double, {_LISTS}{labels}{shards}",
+        list_length=1 if has_floors else k,
     )
 
 

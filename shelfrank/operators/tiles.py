@@ -105,15 +105,21 @@ def over_tiles(
     reduce_tile: Callable[[pa.Table, pa.Table], pa.Table],
     schema: str,
     query_key: Sequence[str] = ("id",),
+    list_length: int = 1,
 ) -> DataFrame:
     """Call `reduce_tile(queries, books)` on each tile. Both tables have a `shard` column.
 
-    `loads` has every shard that queries are routed to, with about their number.
+    `loads` has every shard that queries are routed to, with about their number. A tile's result is
+    held whole, so tiles are smaller where each query gives a list of `list_length` entries.
     """
     spark = queries.sparkSession
     cores = spark.sparkContext.defaultParallelism
     total = sum(loads.values())
-    per_tile = min(task_size(spark, "queriesPerTile"), max(_SMALLEST_TILE, -(-total // cores)))
+    per_tile = min(
+        task_size(spark, "queriesPerTile"),
+        math.ceil(task_size(spark, "entriesPerTile") / max(list_length, 1)),
+        max(_SMALLEST_TILE, -(-total // cores)),
+    )
     tiles = Subdivision({shard: math.ceil(load / per_tile) for shard, load in loads.items()})
     tasks = min(max(1, math.ceil(total / per_tile), min(tiles.n_parts, cores)), MAX_TASKS)
 

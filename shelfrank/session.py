@@ -56,6 +56,7 @@ TASK_SIZES = {
     "pairsPerPiece": 50_000,
     "booksPerShard": 32_768,
     "queriesPerTile": 16_384,
+    "entriesPerTile": 2_000_000,
     "linksPerTile": 2_000_000,
     "centroidsPerTask": 4096,
 }

@@ -118,3 +118,15 @@ def test_too_many_shards_are_refused_rather_than_grown():
     assert tiles.shard_count(10 * tiles.MAX_SHARDS, 10) == tiles.MAX_SHARDS
     with pytest.raises(ValueError, match="booksPerShard"):
         tiles.shard_count(10 * tiles.MAX_SHARDS + 1, 10)
+
+
+def test_long_lists_make_smaller_tiles(spark, configure, tmp_path):
+    configure({"spark.shelfrank.entriesPerTile": 2000})
+    draw = np.random.default_rng(3)
+    write_model(tmp_path, draw.normal(size=(200, 3)), draw.normal(size=(150, 3)))
+
+    found = catalog.recommend(FactorModel.load(spark, str(tmp_path)), 100)
+
+    tasks = found.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    sizes = [size for _, size in tasks.collect()]
+    assert sum(sizes) == 200 * 100 and max(sizes) <= 2 * 2000
