@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.operators.joins import join_summary
-from shelfrank.operators.ratings import OTHER_SIDE, by_side
-from shelfrank.sources.scratch import materialize
+from shelfrank.operators.ratings import OTHER_SIDE, SIDES
+from shelfrank.session import concurrently, task_size
+from shelfrank.sources.scratch import materialize, scratch_scope
 
 # Lineage is cut this often, which keeps plans small and bounds the work that a failure repeats.
 _SWEEPS_PER_CUT = 3
@@ -31,30 +32,63 @@ class OffsetModel(NamedTuple):
 def fit_offsets(train: DataFrame, sweeps: int = 10, damping: float = 10.0) -> OffsetModel:
     """Alternately set book and user offsets to their mean residual, damped towards 0.
 
-    An offset is the sum of its `n` residuals divided by `n + damping`.
+    An offset is the sum of its `n` residuals divided by `n + damping`. All that changes between
+    sweeps is its `pull`, the sum of its partners' offsets. The pairs are stored as lists of
+    partners, so a sweep shuffles partial sums of that one number and no row per pair.
     """
-    pairs = materialize(
-        train.groupBy("user_id", "book_id").agg(
-            F.count("*").alias("n"), F.sum("rating").alias("total")
-        )
-    )
-    (mean,) = pairs.selectExpr("coalesce(sum(total) / sum(n), 0D)").first()
-    n_ids = dict(by_side(pairs).distinct().groupBy("side").count().collect())
-
-    def offsets(side: str, others: DataFrame | None) -> DataFrame:
-        other = OTHER_SIDE[side]
-        if others is None:
-            rows = pairs.withColumn(f"{other}_offset", F.lit(0.0))
-        else:
-            rows = join_summary(pairs, others, f"{other}_id", n_keys=n_ids.get(other, 0))
-        residual = f"total - n * ({mean}D + {other}_offset)"
-        return rows.groupBy(f"{side}_id").agg(
-            F.expr(f"sum({residual}) / (sum(n) + {damping}D) AS {side}_offset")
+    with scratch_scope() as keep:
+        pairs = materialize(
+            train.groupBy("user_id", "book_id").agg(
+                F.count("*").alias("n"), F.sum("rating").alias("total")
+            )
         )
+        (mean,) = pairs.selectExpr("coalesce(sum(total) / sum(n), 0D)").first()
+        stored = concurrently(train.sparkSession, lambda side: _store_lists(pairs, side), SIDES)
+        lists = dict(zip(SIDES, stored, strict=True))
+        offset = f"(total - n * {mean}D - pull) / (n + {damping}D)"
+
+        def pulled(side: str, pulls: DataFrame | None) -> DataFrame:
+            if pulls is None:
+                return lists[side].withColumn("pull", F.lit(0.0))
+            return join_summary(lists[side], pulls, "id")
+
+        def pull_partners(side: str, pulls: DataFrame | None) -> DataFrame:
+            return (
+                pulled(side, pulls)
+                .selectExpr(f"{offset} AS offset", "counts", "posexplode(partners) AS (place, id)")
+                .groupBy("id")
+                .agg(F.expr("sum(counts[place] * offset) AS pull"))
+            )
+
+        def offsets(side: str, pulls: DataFrame | None) -> DataFrame:
+            pieces = pulled(side, pulls).groupBy(F.col("id").alias(f"{side}_id"))
+            return keep(materialize(pieces.agg(F.expr(f"first({offset}) AS {side}_offset"))))
+
+        on_books = None
+        for sweep in range(1, sweeps):
+            on_books = pull_partners("user", pull_partners("book", on_books))
+            if sweep % _SWEEPS_PER_CUT == 0 or sweep == sweeps - 1:
+                on_books = materialize(on_books)
+        on_users = pull_partners("book", on_books)
+        return OffsetModel(mean, offsets("user", on_users), offsets("book", on_books))
 
-    books = offsets("book", None)
-    for sweep in range(1, sweeps):
-        books = offsets("book", offsets("user", books))
-        if sweep % _SWEEPS_PER_CUT == 0 or sweep == sweeps - 1:
-            books = materialize(books)
-    return OffsetModel(mean, materialize(offsets("user", books)), books)
+
+def _store_lists(pairs: DataFrame, side: str) -> DataFrame:
+    """Each `id` with its `n` ratings, their `total`, and its `partners` with their `counts`.
+
+    An id with very many partners has several rows, each with a piece of the two lists.
+    """
+    piece_size = task_size(pairs.sparkSession, "pairsPerPiece")
+    own = pairs.selectExpr(f"{side}_id AS id", f"{OTHER_SIDE[side]}_id AS partner", "n", "total")
+    sums = ("sum(n) AS whole_n", "sum(total) AS whole_total", "count(*) AS degree")
+    wide = materialize(own.groupBy("id").agg(*map(F.expr, sums)).where(f"degree > {piece_size}"))
+    return materialize(
+        own.join(wide, "id", "left")
+        .groupBy("id", F.expr(f"pmod(hash(partner), ceil(degree / {piece_size})) AS piece"))
+        .agg(
+            F.expr("coalesce(max(whole_n), sum(n)) AS n"),
+            F.expr("coalesce(max(whole_total), sum(total)) AS total"),
+            F.expr("collect_list(struct(partner, n)) AS entries"),
+        )
+        .selectExpr("id", "n", "total", "entries.partner AS partners", "entries.n AS counts")
+    )

@@ -5,15 +5,17 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import numpy as np
 import pyarrow.parquet as pq
 
-from shelfrank.operators import als, bpr
+from shelfrank.operators import als, bpr, joins
 from shelfrank.operators.model import FactorModel
+from shelfrank.operators.offsets import fit_offsets
 from shelfrank.operators.rating_blocks import RatingBlocks
 from shelfrank.plans import experiments, ranking_model, recommendations
 from shelfrank.sources.scratch import materialize
 from shelfrank.sources.storage import shared_folder
-from tests.support import shuffle_files
+from tests.support import rows_of, shuffle_files, shuffled_bytes
 
 
 def scratch_tables(spark) -> set[Path]:
@@ -110,3 +112,27 @@ def test_the_epochs_of_a_search_do_not_pile_up_shuffle_files(spark, odd_dir, mon
     ranking_model.bpr_grid_search(spark, odd_dir, rates=[0.1], schedules=["adagrad"], epochs=3)
 
     assert piled_up == [set()] * 3
+
+
+def test_offsets_too_many_to_broadcast_are_fitted_without_a_row_per_pair(
+    spark, configure, monkeypatch
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    configure({"spark.sql.autoBroadcastJoinThreshold": 4096, "spark.shelfrank.pairsPerPiece": 500})
+    train = spark.range(200_000, numPartitions=2).selectExpr(
+        "if(id % 50 = 0, 0, pmod(hash(id), 2000)) AS user_id",
+        "pmod(xxhash64(id), 2000) AS book_id",
+        "1 + id % 5 AS rating",
+    )
+    fitted = []
+
+    size = shuffled_bytes(spark, lambda: fitted.append(fit_offsets(train)))
+
+    assert size < 125 * 200_000
+    user, book, rating = (column.to_numpy() for column in train.toArrow().columns)
+    residual, users = rating - rating.mean(), np.zeros(2000)
+    for _ in range(10):
+        books = np.bincount(book, residual - users[user]) / (np.bincount(book) + 10)
+        users = np.bincount(user, residual - books[book]) / (np.bincount(user) + 10)
+    for found, expected in ((fitted[0].users, users), (fitted[0].books, books)):
+        np.testing.assert_allclose([x for _, x in rows_of(found)], expected, atol=1e-12)
