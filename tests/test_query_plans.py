@@ -7,7 +7,7 @@ from shelfrank.operators.model import FactorModel
 from shelfrank.operators.ranking import first_rows
 from shelfrank.operators.ratings import fold_copies, keep_active_users, unfold_copies
 from shelfrank.operators.updates import apply_changes, latest_changes
-from shelfrank.plans import catalog_quality, preparation, recommendations, scoring
+from shelfrank.plans import baselines, catalog_quality, preparation, recommendations, scoring
 from shelfrank.plans.inputs import load_ratings
 from shelfrank.sources.scratch import materialize
 from shelfrank.sources.tables import read_table, table_path
@@ -128,3 +128,9 @@ def test_judged_lists_can_be_joined_when_nothing_is_broadcast(spark, configure):
 
     hits = sum(0 <= n % 61 - n // 3 % 50 < 20 for n in range(6000))
     assert len(rows) == 2000 and sum(row.other for row in rows) == pytest.approx(hits / 100)
+
+
+def test_the_entries_of_popular_lists_are_never_shuffled(spark, configure, odd_dir, plan_of):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    nodes = plan_of(baselines.popularity_baseline(spark, odd_dir)).split("\n\n")
+    assert not any(") Exchange" in node and "list_position" in node for node in nodes)
