@@ -12,6 +12,7 @@ from shelfrank.functions.draws import SEED, user_draw
 from shelfrank.operators.joins import join_summary
 from shelfrank.operators.ratings import HAS_BOTH_IDS, MIN_RATINGS, by_side, count_ratings
 from shelfrank.operators.splits import HELD_OUT_SPLITS, held_out_rows, train_rows
+from shelfrank.session import MAX_TASKS, task_size
 from shelfrank.sources.scratch import materialize
 from shelfrank.sources.tables import small_table
 
@@ -34,7 +35,7 @@ STAGES = {
 def profile(interactions: DataFrame) -> DataFrame:
     """One row with the matrix's shape and density, and how much is read, rated and reviewed."""
     sums = ("n_rows", "n_pairs", "n_read", "n_reviewed", "n_rated", "stars")
-    pairs = interactions.groupBy("user_id", "book_id").agg(
+    pairs = _in_blocks(interactions).groupBy("user_id", "book_id").agg(
         F.expr("count(*) AS n_rows"),
         F.expr(f"int({HAS_BOTH_IDS}) AS n_pairs"),
         F.expr(f"count_if({HAS_BOTH_IDS} AND is_read = 1) AS n_read"),
@@ -261,3 +262,16 @@ def _rows_of_totals(rows: DataFrame, select_lists: Sequence[str]) -> DataFrame:
     """One row per list of SQL aggregates, from a single pass and even if there are no rows."""
     structs = ", ".join(f"struct({columns})" for columns in select_lists)
     return rows.selectExpr(f"array({structs}) AS totals").selectExpr("inline(totals)")
+
+
+def _in_blocks(interactions: DataFrame) -> DataFrame:
+    """Deal the rows so that a task sums about a block of pairs, however many a file split holds.
+
+    The copies of a pair stay together only within their split, so a hot pair is still shared.
+    """
+    n_blocks = interactions.count() // task_size(interactions.sparkSession, "pairsPerBlock")
+    if n_blocks <= 1:
+        return interactions
+    marked = interactions.withColumn("_split", F.spark_partition_id())
+    dealt = marked.repartition(min(n_blocks, MAX_TASKS), "user_id", "book_id", "_split")
+    return dealt.drop("_split")

@@ -2,7 +2,7 @@
 
 import pytest
 
-from shelfrank.operators import hidden_books
+from shelfrank.operators import hidden_books, profiling
 from shelfrank.operators.model import FactorModel
 from shelfrank.operators.ranking import first_rows
 from shelfrank.operators.ratings import fold_copies, keep_active_users, unfold_copies
@@ -134,3 +134,14 @@ def test_the_entries_of_popular_lists_are_never_shuffled(spark, configure, odd_d
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     nodes = plan_of(baselines.popularity_baseline(spark, odd_dir)).split("\n\n")
     assert not any(") Exchange" in node and "list_position" in node for node in nodes)
+
+
+def test_the_profile_sums_a_large_split_in_blocks(spark, configure, hot_dir, plan_of):
+    interactions = read_table(spark, hot_dir, "interactions")
+    expected = profiling.profile(interactions).collect()
+    configure({"spark.shelfrank.pairsPerBlock": 3000})
+
+    found = profiling.profile(interactions)
+
+    assert ", 30), REPARTITION_BY_NUM" in plan_of(found)
+    assert found.collect() == expected
