@@ -91,3 +91,7 @@ def test_null_empty_long_and_repeated_pages_beside_clashing_columns(spark):
         (3, "\n\n".join(["word"] * 400_000)),
     ]
     assert rows_of(extract_text(pages.limit(0))) == []
+
+
+def test_a_table_after_a_stray_paragraph_ends_the_open_table():
+    assert render(parse("<table>one<p>two<table>three")).split() == ["one", "two", "three"]
