@@ -5,13 +5,30 @@ Otherwise Spark shuffles both sides and splits the partitions of hot keys.
 """
 
 import math
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.session import MAX_TASKS, concurrently, task_size
+from shelfrank.sources.scratch import is_stored, materialize
+
 MAX_BROADCAST_ROWS = 500_000
 
+_OTHER_KEY = {"user_id": "book_id", "book_id": "user_id"}
+# What a row takes in the hash table of a join, apart from its strings and arrays.
+_BYTES_PER_HASHED_ROW = 100
+_CELLS_PER_CORE = 2
+_SAMPLES_PER_CELL = 200
+_MAX_SAMPLES = 200_000
+
+
+class _Size(NamedTuple):
+    n_rows: int
+    n_bytes: int
+
 
 def broadcast_if_few(rows: DataFrame, n_rows: int) -> DataFrame:
     """Broadcast narrow rows that are known to be few, where Spark cannot tell from the files."""
@@ -41,3 +58,112 @@ def with_external_id(rows: DataFrame, id_map: DataFrame, side: str) -> DataFrame
     """Add `<side>_external_id` for side `user` or `book`; it is null where the map lacks the id."""
     names = id_map.withColumnRenamed("external_id", f"{side}_external_id")
     return rows.join(names, f"{side}_id", "left").select(*rows.columns, f"{side}_external_id")
+
+
+def with_external_ids(rows: DataFrame, user_map: DataFrame, book_map: DataFrame) -> DataFrame:
+    """`with_external_id` for both sides, on rows that are read straight from files."""
+    users = user_map.selectExpr("user_id", "external_id AS user_external_id")
+    books = book_map.selectExpr("book_id", "external_id AS book_external_id")
+    named = join_both_sides(rows, users, books, keep_unknown=True, is_scan=True)
+    return named.select(*rows.columns, "user_external_id", "book_external_id")
+
+
+def join_both_sides(
+    rows: DataFrame,
+    users: DataFrame,
+    books: DataFrame,
+    keep_unknown: bool = False,
+    is_scan: bool = False,
+) -> DataFrame:
+    """Join rows with one table by `user_id` and another by `book_id`.
+
+    Two large joins shuffle every row twice, the second time with all that the first has added.
+    Instead the bare rows are dealt once into a grid, with parts of the users along one axis and
+    parts of the books along the other, and each cell hashes a copy of its two parts. Nothing is
+    sorted. Where the copies would outnumber the rows, the two joins are cheaper and are used.
+
+    Rows that lack a match are dropped unless `keep_unknown`. Next to large tables the rows are read
+    several times, so they are stored first unless they come straight from files, as `is_scan` says.
+    """
+    spark, tables = rows.sparkSession, {"user_id": users, "book_id": books}
+    if max(concurrently(spark, lambda x: x.count(), tables.values())) > MAX_BROADCAST_ROWS:
+        rows = rows if is_scan or is_stored(rows) else materialize(rows)
+        n_rows = rows.count()
+        sizes = dict(zip(tables, concurrently(spark, _hashed_size, tables.values()), strict=True))
+        room = task_size(spark, "vectorBytesPerTask") / len(tables)
+        parts = _grid(sizes, room, _CELLS_PER_CORE * spark.sparkContext.defaultParallelism)
+        n_copies = sum(sizes[key].n_rows * parts[other] for key, other in _OTHER_KEY.items())
+        if n_copies <= n_rows and math.prod(parts.values()) <= MAX_TASKS:
+            return _join_in_grid(rows, n_rows, tables, parts, keep_unknown)
+    how = "left" if keep_unknown else "inner"
+    return rows.join(users, "user_id", how).join(books, "book_id", how)
+
+
+def _hashed_size(table: DataFrame) -> _Size:
+    terms = [f"{_BYTES_PER_HASHED_ROW}L"]
+    for name, kind in table.dtypes:
+        if kind == "string":
+            terms.append(f"nvl(octet_length({name}), 0)")
+        elif kind.startswith("array"):
+            terms.append(f"8L * nvl(array_size({name}), 0)")
+    return _Size(*table.selectExpr("count(*)", f"nvl(sum({' + '.join(terms)}), 0)").first())
+
+
+def _grid(sizes: Mapping[str, _Size], room: float, least_cells: int) -> dict[str, int]:
+    """Into how many parts to cut each table, so that a part fits in `room` bytes."""
+    parts = {key: max(1, math.ceil(size.n_bytes / room)) for key, size in sizes.items()}
+    while math.prod(parts.values()) < least_cells:
+        parts[max(parts, key=lambda key: sizes[key].n_bytes / parts[key])] += 1
+    return parts
+
+
+def _join_in_grid(
+    rows: DataFrame,
+    n_rows: int,
+    tables: Mapping[str, DataFrame],
+    parts: Mapping[str, int],
+    keep_unknown: bool,
+) -> DataFrame:
+    """A hot id belongs to every part, so its rows spread over as many cells as any others do."""
+    n_cells = math.prod(parts.values())
+    strides = {"user_id": parts["book_id"], "book_id": 1}
+    hot = _hot_ids(rows, n_rows, n_cells)
+    is_hot = {key: F.col(key).isin(hot[key]) for key in tables}
+    home = {key: F.expr(f"int(pmod(xxhash64(bigint({key})), {parts[key]}))") for key in tables}
+
+    cell = F.lit(0)
+    for key in tables:
+        anywhere = F.expr(f"int(spark_partition_id() DIV {strides[key]} % {parts[key]})")
+        part = F.when(F.isnull(key) | is_hot[key], anywhere).otherwise(home[key])
+        cell += part * strides[key]
+    joined = rows.withColumn("_cell", cell).repartitionById(n_cells, "_cell")
+    for key, other in _OTHER_KEY.items():
+        everywhere = F.expr(f"sequence(0, {parts[key] - 1})")
+        own_parts = F.when(is_hot[key], everywhere).otherwise(F.array(home[key]))
+        copies = (
+            tables[key]
+            .withColumn("_part", F.explode(own_parts))
+            .selectExpr("*", f"explode(sequence(0, {parts[other] - 1})) AS _other")
+            .selectExpr(
+                "* EXCEPT (_part, _other)",
+                f"_part * {strides[key]} + _other * {strides[other]} AS _cell",
+                f"true AS _has_{key}",
+            )
+            .repartitionById(n_cells, "_cell")
+        )
+        joined = joined.join(copies.hint("shuffle_hash"), ["_cell", key], "left")
+    if not keep_unknown:
+        # One condition on both tables keeps the joins outer. Spark shuffles again after an inner.
+        joined = joined.where("coalesce(_has_user_id AND _has_book_id, false)")
+    return joined.drop("_cell", "_has_user_id", "_has_book_id")
+
+
+def _hot_ids(rows: DataFrame, n_rows: int, n_cells: int) -> dict[str, list[int]]:
+    """Per key, the ids that have a quarter of a cell's share of a sample."""
+    wanted = min(_SAMPLES_PER_CELL * n_cells, _MAX_SAMPLES)
+    sample = rows.select(*_OTHER_KEY).sample(min(1.0, wanted / n_rows), seed=0).toArrow()
+    least = _SAMPLES_PER_CELL // 4
+    return {
+        key: [value for value, n in Counter(ids).items() if value is not None and n >= least]
+        for key, ids in sample.to_pydict().items()
+    }

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.draws import SEED, cohort, is_sampled
 from shelfrank.operators.dense_core import dense_core
-from shelfrank.operators.joins import with_external_id
+from shelfrank.operators.joins import with_external_ids
 from shelfrank.operators.numbering import number_rows
 from shelfrank.operators.ratings import MIN_RATINGS, active_users, keep_active_users, keep_known_ids
 from shelfrank.operators.splits import mark_cold_rows, train_rows
@@ -129,9 +129,8 @@ def dense_core_filter(
 
 def attach_external_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """All interactions with their alphanumeric ids, to match them with outside data."""
-    user_map, book_map = load_id_maps(spark, data_dir)
-    named_users = with_external_id(read_table(spark, data_dir, "interactions"), user_map, "user")
-    return with_external_id(named_users, book_map, "book")
+    interactions = read_table(spark, data_dir, "interactions")
+    return with_external_ids(interactions, *load_id_maps(spark, data_dir))
 
 
 def sql_over_named_tables(
