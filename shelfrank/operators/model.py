@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.functions.vectors import dot
+from shelfrank.operators.joins import join_both_sides
 from shelfrank.operators.ratings import SIDES
 from shelfrank.session import concurrently
 from shelfrank.sources.storage import read_notes, write_once, write_table
@@ -61,16 +62,22 @@ class FactorModel:
     def side(self, side: str) -> DataFrame:
         return {"user": self.users, "book": self.books}[side]
 
-    def score(self, pairs: DataFrame, name: str = "score", keep_unknown: bool = False) -> DataFrame:
+    def score(
+        self,
+        pairs: DataFrame,
+        name: str = "score",
+        keep_unknown: bool = False,
+        is_scan: bool = False,
+    ) -> DataFrame:
         """Add the score of each row's user and book.
 
         Rows with an id that the model lacks are dropped, or with `keep_unknown` scored null.
+        `is_scan` is as in `join_both_sides`.
         """
-        how = "left" if keep_unknown else "inner"
         users = self.users.selectExpr("user_id", "features AS _p", "bias AS _user_bias")
         books = self.books.selectExpr("book_id", "features AS _q", "bias AS _book_bias")
         score = dot("_p", "_q", range(self.rank)) + F.col("_book_bias") + F.col("_user_bias")
-        joined = pairs.join(users, "user_id", how).join(books, "book_id", how)
+        joined = join_both_sides(pairs, users, books, keep_unknown, is_scan)
         return joined.select(*pairs.columns, score.alias(name))
 
     def known(self, pairs: DataFrame) -> DataFrame:

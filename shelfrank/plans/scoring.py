@@ -30,7 +30,7 @@ from shelfrank.sources.tables import read_table
 def score_pairs(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Predict a rating for every shelved pair whose user and book the model knows."""
     pairs = read_table(spark, data_dir, "interactions").select("user_id", "book_id", "rating")
-    return load_model(spark, data_dir, model_dir).score(pairs, "prediction")
+    return load_model(spark, data_dir, model_dir).score(pairs, "prediction", is_scan=True)
 
 
 def rmse_by_split(

@@ -4,8 +4,10 @@ import numpy as np
 import pytest
 
 from shelfrank.operators import joins
-from shelfrank.plans import preparation
-from tests.support import assert_same_rows, run_sql, write_rows
+from shelfrank.operators.model import FactorModel
+from shelfrank.plans import preparation, scoring
+from shelfrank.sources.tables import read_table
+from tests.support import assert_same_rows, run_sql, write_model, write_rows
 
 N_ROWS = 48_000
 
@@ -45,3 +47,20 @@ def test_both_external_ids_are_attached_in_one_balanced_shuffle(spark, folder, c
     assert_same_rows(named, run_sql(preparation.ATTACH_EXTERNAL_IDS_SQL, folder))
     tasks = named.selectExpr("*", "spark_partition_id() AS task").toArrow()["task"]
     assert np.bincount(tasks).max() < N_ROWS / 8
+
+
+def test_pairs_are_scored_without_carrying_a_vector(spark, folder, capsys, monkeypatch):
+    draw = np.random.default_rng(1)
+    write_model(folder, draw.normal(size=(200, 10)), draw.normal(size=(300, 10)), user_bias=0.5)
+
+    scored = scoring.score_pairs(spark, folder)
+
+    assert shuffles_of_ratings(scored, capsys) == 1
+    assert_same_rows(scored, run_sql(scoring.SCORE_PAIRS_SQL, folder))
+
+    model, pairs = FactorModel.load(spark, folder), read_table(spark, folder, "interactions")
+    inputs = (pairs, pairs.where("user_id = 5"), pairs.limit(0))
+    found = [model.score(rows, keep_unknown=True).toArrow() for rows in inputs]
+    monkeypatch.undo()
+    for rows, with_unknown in zip(inputs, found, strict=True):
+        assert_same_rows(with_unknown, model.score(rows, keep_unknown=True))
