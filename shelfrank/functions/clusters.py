@@ -5,11 +5,13 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from shelfrank.functions.arrays import from_ragged, to_matrix
+from shelfrank.functions.arrays import to_matrix
 
 _KMEANS_ITERATIONS = 10
 _ROWS_AT_ONCE = 1024
-_PROBES_AT_ONCE = 1 << 21
+_PROBES_AT_ONCE = 1 << 19
+# About as many scores as stay in the processor's cache.
+_SCORES_AT_ONCE = 1 << 17
 
 BOOKS_PER_CELL = 32
 
@@ -19,9 +21,9 @@ def fit_centroids(sample: np.ndarray, n_clusters: int) -> np.ndarray:
     directions = _unit(sample)
     centroids = directions[:n_clusters]
     for _ in range(_KMEANS_ITERATIONS):
-        sums = np.zeros_like(centroids)
-        np.add.at(sums, _nearest(directions, centroids), directions)
-        centroids = _unit(sums)
+        nearest = _nearest(directions, centroids)
+        sums = [np.bincount(nearest, feature, len(centroids)) for feature in directions.T]
+        centroids = _unit(np.column_stack(sums))
     return centroids
 
 
@@ -51,14 +53,12 @@ def add_visits(
     batches: Iterator[pa.RecordBatch], centroids: np.ndarray, sizes: np.ndarray, k: int
 ) -> Iterator[pa.RecordBatch]:
     """Add the `clusters` nearest to each `vector`: `effort` many, and at least `k` books."""
-    for batch in batches:
-        for start in range(0, len(batch), _ROWS_AT_ONCE):
-            part = batch.slice(start, _ROWS_AT_ONCE)
-            scores = to_matrix(pa.table(part)["vector"]) @ centroids.T
-            order, is_probed = _probes(scores, sizes, part["effort"].to_numpy(), k)
-            offsets = np.concatenate([[0], is_probed.sum(axis=1).cumsum()]).astype(np.int32)
-            clusters = pa.ListArray.from_arrays(offsets, order[is_probed].astype(np.int32))
-            yield part.append_column("clusters", clusters)
+    for batch in filter(len, batches):
+        vectors = to_matrix(pa.table(batch)["vector"])
+        rows, clusters = _probes(vectors, centroids, sizes, batch["effort"].to_numpy(), k)
+        offsets = rows.searchsorted(np.arange(len(batch) + 1)).astype(np.int32)
+        visits = pa.ListArray.from_arrays(offsets, clusters.astype(np.int32))
+        yield batch.append_column("clusters", visits)
 
 
 def best_in_cells(queries: pa.Table, books: pa.Table, k: int) -> pa.Table:
@@ -75,56 +75,84 @@ def best_in_cells(queries: pa.Table, books: pa.Table, k: int) -> pa.Table:
     sizes = np.bincount(cell_of, minlength=len(centroids))
     cells = np.split(np.argsort(cell_of, kind="stable"), sizes.cumsum()[:-1])
 
-    listed, listed_scores, n_scored = [], [], []
-    for part in queries.combine_chunks().to_batches(max(1, _PROBES_AT_ONCE // len(cells))):
-        asking = to_matrix(pa.table(part)["vector"])
-        order, is_probed = _probes(asking @ centroids.T, sizes, part["n_cells"].to_numpy(), k)
-        visits = np.zeros_like(is_probed)
-        np.put_along_axis(visits, order, is_probed, axis=1)
-        n_scored.append(visits @ sizes + len(cells))
-        for rows, scores in zip(*_best_of_visited(asking, vectors, cells, visits, k), strict=True):
-            listed.append(book_ids[rows[rows >= 0]])
-            listed_scores.append(scores[rows >= 0])
+    asking, wanted = to_matrix(queries["vector"]), queries["n_cells"].to_numpy()
+    n_probes = np.minimum(wanted, len(cells)).cumsum()
+    cuts = np.flatnonzero(np.diff(n_probes // _PROBES_AT_ONCE)) + 1
+    found = []
+    for part, n_cells in zip(np.split(asking, cuts), np.split(wanted, cuts), strict=True):
+        rows, probed = _probes(part, centroids, sizes, n_cells, k)
+        ends = np.bincount(probed, minlength=len(cells)).cumsum()
+        visitors = np.split(rows[np.argsort(probed, kind="stable")], ends[:-1])
+        n_books = np.bincount(rows, sizes[probed], len(part)).astype(np.int64)
+        found.append((*_best_of_visited(part, vectors, cells, visitors, k), n_books + len(cells)))
+    best, scores, n_scored = map(np.concatenate, zip(*found, strict=True))
+    is_listed = best >= 0
+    offsets = np.append(0, is_listed.sum(axis=1)).cumsum(dtype=np.int32)
     return (
         queries.select(["id", "offset"])
-        .append_column("book_ids", from_ragged(listed))
-        .append_column("scores", from_ragged(listed_scores))
-        .append_column("n_scored", pa.array(np.concatenate(n_scored)))
+        .append_column("book_ids", pa.ListArray.from_arrays(offsets, book_ids[best[is_listed]]))
+        .append_column("scores", pa.ListArray.from_arrays(offsets, scores[is_listed]))
+        .append_column("n_scored", pa.array(n_scored))
     )
 
 
 def _probes(
-    scores: np.ndarray, sizes: np.ndarray, wanted: np.ndarray, k: int
+    vectors: np.ndarray, centroids: np.ndarray, sizes: np.ndarray, wanted: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Per row, the groups by falling score, and which to probe: `wanted` many, and `k` books."""
-    order = np.argsort(np.where(sizes > 0, -scores, np.inf), axis=1, kind="stable")
-    held = sizes[order]
-    is_needed = (np.arange(len(sizes)) < wanted[:, None]) | (held.cumsum(axis=1) - held < k)
-    return order, is_needed & (held > 0)
+    """Pairs of a row and a group to probe, by row and nearest first: `wanted` many, and `k` books.
+
+    A row needs only a few of the groups, so they are picked one by one rather than all sorted.
+    """
+    filled = np.flatnonzero(sizes)
+    columns, picks = centroids[filled].T, []
+    for rows in _in_parts(np.argsort(wanted, kind="stable"), len(filled)):
+        scores, held = vectors[rows] @ columns, np.zeros_like(rows)
+        for n_picked in range(1, len(filled) + 1):
+            nearest = scores.argmax(axis=1)
+            scores[np.arange(len(rows)), nearest] = -np.inf
+            picks.append((rows, filled[nearest]))
+            held += sizes[filled[nearest]]
+            goes_on = (n_picked < wanted[rows]) | (held < k)
+            if not goes_on.any():
+                break
+            if not goes_on.all():
+                rows, scores, held = rows[goes_on], scores[goes_on], held[goes_on]
+    rows, groups = map(np.concatenate, zip(*picks, strict=True))
+    by_row = np.argsort(rows, kind="stable")
+    return rows[by_row], groups[by_row]
 
 
 def _best_of_visited(
-    queries: np.ndarray, vectors: np.ndarray, cells: list[np.ndarray], visits: np.ndarray, k: int
+    queries: np.ndarray,
+    vectors: np.ndarray,
+    cells: list[np.ndarray],
+    visitors: list[np.ndarray],
+    k: int,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each query's best row numbers, padded with -1, and their scores, best first."""
     best, best_scores = np.full((len(queries), k), -1), np.full((len(queries), k), -np.inf)
-    for members, is_visitor in zip(cells, visits.T, strict=True):
-        own = np.flatnonzero(is_visitor)
+    for members, own in zip(cells, visitors, strict=True):
         scores = np.hstack([best_scores[own], queries[own] @ vectors[members].T])
         rows = np.hstack([best[own], np.broadcast_to(members, (len(own), len(members)))])
         kept = np.argpartition(scores, -k, axis=1)[:, -k:]
         best[own], best_scores[own] = (np.take_along_axis(x, kept, axis=1) for x in (rows, scores))
     # Summed left to right, a score is the same in every tile.
-    exact = np.where(best >= 0, (vectors[best] * queries[:, None]).cumsum(axis=2)[..., -1], -np.inf)
+    terms = (x.take(best) * y[:, None] for x, y in zip(vectors.T.copy(), queries.T, strict=True))
+    exact = np.where(best >= 0, sum(terms), -np.inf)
     order = np.lexsort((best, -exact), axis=1)
     return np.take_along_axis(best, order, axis=1), np.take_along_axis(exact, order, axis=1)
 
 
 def _nearest(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
-    parts = np.split(vectors, range(_ROWS_AT_ONCE, len(vectors), _ROWS_AT_ONCE))
+    parts = _in_parts(vectors, len(centroids))
     return np.concatenate([(part @ centroids.T).argmax(axis=1) for part in parts])
 
 
+def _in_parts(rows: np.ndarray, scores_per_row: int) -> list[np.ndarray]:
+    step = max(1, min(_ROWS_AT_ONCE, _SCORES_AT_ONCE // scores_per_row))
+    return np.split(rows, range(step, len(rows), step))
+
+
 def _unit(vectors: np.ndarray) -> np.ndarray:
     lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
     return vectors / np.where(lengths > 0, lengths, 1)

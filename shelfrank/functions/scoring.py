@@ -123,10 +123,16 @@ def _score_rows(
 def _merge_adjacent(lists: pa.RecordBatch, k: int) -> pa.RecordBatch:
     ids = lists["id"].to_numpy(zero_copy_only=False)
     is_first = np.append(True, ids[1:] != ids[:-1])
-    owners = np.repeat(is_first.cumsum() - 1, lists["scores"].value_lengths().to_numpy())
+    list_owners, lengths = is_first.cumsum() - 1, lists["scores"].value_lengths().to_numpy()
+    owners = np.repeat(list_owners, lengths)
     book_ids, scores = (lists[name].flatten().to_numpy() for name in ("book_ids", "scores"))
-    order = np.lexsort((book_ids, -scores, owners))
-    sizes = np.bincount(owners, minlength=is_first.sum())
+    # An entry below the end of a full list of its query cannot be among the best.
+    floors, is_full = np.full(is_first.sum(), -np.inf), lengths >= max(k, 1)
+    np.fmax.at(floors, list_owners[is_full], scores[lengths.cumsum()[is_full] - 1])
+    kept = np.flatnonzero(~(scores < floors[owners]))
+    owners = owners[kept]
+    order = kept[np.lexsort((book_ids[kept], -scores[kept], owners))]
+    sizes = np.bincount(owners, minlength=len(floors))
     places = np.arange(len(order)) - (sizes.cumsum() - sizes)[owners]
     offsets = np.append(0, np.minimum(sizes, k)).cumsum(dtype=np.int32)
     best = pa.ListArray.from_arrays(offsets, order[places < k])

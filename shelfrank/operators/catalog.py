@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 
 from shelfrank.operators.cells import nearest_directions
 from shelfrank.operators.model import FactorModel
-from shelfrank.operators.ranking import first_rows
 from shelfrank.operators.retrieval import CatalogIndex, list_rows, top_k
 from shelfrank.operators.shortlists import approximate_top_k
 from shelfrank.sources.scratch import materialize
@@ -66,13 +65,17 @@ def similar_books(book_factors: DataFrame, k: int) -> DataFrame:
         .selectExpr("bigint(book_id) AS book_id", "transform(scaled, x -> x / length) AS vector")
     )
     queries = directions.selectExpr("book_id AS id", "vector", "0D AS offset")
-    others = (
-        list_rows(nearest_directions(queries, directions, k + 1))
-        .where("id != book_id")
-        .selectExpr("id AS book_id", "book_id AS similar_book_id", "score AS similarity")
-    )
-    return first_rows(others, ["book_id"], "similarity DESC, similar_book_id", k).select(
-        "book_id", "list_position", "similar_book_id", "similarity"
+    # Lists are in order already, so the entries after the book's own just move up by one.
+    own_position = f"coalesce(nullif(array_position(book_ids, id), 0), {k + 1}) AS own_position"
+    return (
+        list_rows(nearest_directions(queries, directions, k + 1).selectExpr("*", own_position))
+        .where("list_position != own_position")
+        .selectExpr(
+            "id AS book_id",
+            "list_position - int(list_position > own_position) AS list_position",
+            "book_id AS similar_book_id",
+            "score AS similarity",
+        )
     )
 
 

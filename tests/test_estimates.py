@@ -4,8 +4,11 @@ from collections import Counter
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from shelfrank.functions.arrays import from_matrix, to_matrix
+from shelfrank.functions.clusters import best_in_cells
 from shelfrank.operators import profiling, shortlists
 from shelfrank.operators.cells import CellIndex
 from shelfrank.plans import audits, catalog_quality, recommendations
@@ -85,6 +88,41 @@ def test_ten_times_the_books_cost_under_twenty_times_the_comparisons(spark):
     assert comparisons(100_000) < 20 * comparisons(10_000)
 
 
+def test_a_query_does_not_sort_the_cells_that_it_skips(monkeypatch):
+    vectors = np.random.default_rng(0).normal(size=(8000, 10))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    ids, column = np.arange(len(vectors)), from_matrix(vectors)
+    n_cells = np.where(ids < 20, 2**40, 2)
+    queries = pa.table({"id": ids, "vector": column, "offset": 0.0 * ids, "n_cells": n_cells})
+    argsort, n_sorted = np.argsort, []
+
+    def count_and_sort(values, **options):
+        n_sorted.append(values.size)
+        return argsort(values, **options)
+
+    monkeypatch.setattr(np, "argsort", count_and_sort)
+    found = best_in_cells(queries, pa.table({"book_id": ids, "book_vector": column}), 11)
+
+    listed = to_matrix(found["book_ids"])
+    assert sum(n_sorted) < 20 * len(ids)
+    assert (listed[:, 0] == ids).all()
+    assert (listed[:20] == argsort(-vectors[:20] @ vectors.T)[:, :11]).all()
+
+
+def test_similar_books_are_numbered_within_their_list(spark, tmp_path, capsys):
+    books = np.array([[1.0, 0.0]] * 5 + [[0.0, 1.0], [0.28, 0.96], [-0.6, 0.8]])
+    write_model(tmp_path, np.ones((1, 2)), books)
+
+    found = recommendations.approx_similar_books(spark, str(tmp_path), k=2)
+
+    found.explain()
+    assert "Window" not in capsys.readouterr().out
+    lists = [(1, 2), (0, 2), *[(0, 1)] * 3, (6, 7), (5, 7), (5, 6)]
+    assert [row[:3] for row in rows_of(found)] == [
+        (book, *entry) for book, others in enumerate(lists) for entry in enumerate(others, start=1)
+    ]
+
+
 def test_shortlists_are_much_shorter_than_the_catalogue(spark, monkeypatch):
     folder, lengths, search = data_folder("sf0.1"), [], shortlists.search_shards
 
