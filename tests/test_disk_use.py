@@ -114,6 +114,14 @@ def test_the_epochs_of_a_search_do_not_pile_up_shuffle_files(spark, odd_dir, mon
     assert piled_up == [set()] * 3
 
 
+def test_many_triples_are_drawn_without_shuffling_a_row_per_epoch(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.shelfrank.pairsPerBlock": 40_000})
+    train = spark.range(60_000, numPartitions=2).selectExpr(
+        "id % 2000 AS user_id", "pmod(xxhash64(id), 2000) AS book_id", "id % 9 AS rating"
+    )
+    assert shuffled_bytes(spark, lambda: bpr.Trainer(train, epochs=30)) < 7 * 30 * 60_000
+
+
 def test_offsets_too_many_to_broadcast_are_fitted_without_a_row_per_pair(
     spark, configure, monkeypatch
 ):
