@@ -47,6 +47,23 @@ def solve_turns(
                 yield from solve_lists(pa.table(lists), *known, regs, background).to_batches()
 
 
+def solve_share(
+    batches: Iterator[pa.RecordBatch], regs: Sequence[float], background: np.ndarray | None
+) -> Iterator[pa.RecordBatch]:
+    """`solve_turns` for the turns 0 and 1 in any order. The lists wait for the last vector."""
+
+    def vectors_first() -> Iterator[pa.RecordBatch]:
+        lists = []
+        for turn, parts in by_turn(batches):
+            if turn:
+                lists.extend(parts)
+            else:
+                yield from parts
+        yield from lists
+
+    return solve_turns(vectors_first(), regs, background)
+
+
 def solve_lists(
     lists: pa.Table,
     known_ids: np.ndarray,

@@ -19,7 +19,7 @@ from shelfrank.operators.model import FactorModel
 from shelfrank.operators.rating_blocks import RatingBlocks
 from shelfrank.operators.ratings import OTHER_SIDE, SIDES, copies_of, fold_copies
 from shelfrank.session import concurrently
-from shelfrank.sources.scratch import discard, is_stored, materialize, scratch_scope
+from shelfrank.sources.scratch import discard, materialize, scratch_scope, stored
 from shelfrank.sources.tables import small_table
 
 RANK = 25
@@ -187,15 +187,14 @@ def _alternate(
         raise ValueError("the number of iterations and the regularization must be positive")
     known = books
     for side in SIDES * (iterations - 1):
-        solved = blocks.solve(side, known, rank, regs)
-        superseded, known = known, solved if is_stored(solved) else materialize(solved)
+        superseded, known = known, stored(blocks.solve(side, known, rank, regs))
         if superseded is not books:
             discard(superseded)
     with scratch_scope() as keep:
-        users = keep(materialize(blocks.solve("user", known, rank, regs)))
+        users = keep(stored(blocks.solve("user", known, rank, regs)))
         if known is not books:
             discard(known)
-        return users, keep(materialize(blocks.solve("book", users, rank, regs)))
+        return users, keep(stored(blocks.solve("book", users, rank, regs)))
 
 
 def _warm_start(ratings: DataFrame, book_factors: DataFrame) -> tuple[RatingBlocks, DataFrame, int]:

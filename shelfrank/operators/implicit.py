@@ -14,7 +14,7 @@ from shelfrank.operators import als
 from shelfrank.operators.model import FactorModel
 from shelfrank.operators.rating_blocks import RatingBlocks
 from shelfrank.operators.ratings import HAS_BOTH_IDS, OTHER_SIDE, SIDES
-from shelfrank.sources.scratch import discard, materialize, scratch_scope
+from shelfrank.sources.scratch import discard, is_stored, materialize, scratch_scope
 
 RANK = 10
 ITERATIONS = 10
@@ -59,11 +59,15 @@ def fit(
 
 
 def _store(vectors: DataFrame, rank: int) -> tuple[DataFrame, np.ndarray]:
-    """Write the vectors, and sum their Gram matrix on the way."""
+    """The vectors as a stored table, and their Gram matrix."""
     upper = np.triu_indices(rank)
     sums = ", ".join(f"nvl(sum(features[{i}] * features[{j}]), 0)" for i, j in zip(*upper))
-    observation = Observation()
-    stored = materialize(vectors.observe(observation, F.expr(f"array({sums}) AS sums")))
-    gram = np.empty((rank, rank))
-    gram[upper] = gram.T[upper] = observation.get["sums"]
-    return stored, gram
+    products, gram = F.expr(f"array({sums}) AS sums"), np.empty((rank, rank))
+    if is_stored(vectors):
+        (totals,) = vectors.agg(products).first()
+    else:
+        observation = Observation()
+        vectors = materialize(vectors.observe(observation, products))
+        totals = observation.get["sums"]
+    gram[upper] = gram.T[upper] = totals
+    return vectors, gram

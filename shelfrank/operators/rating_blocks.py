@@ -1,31 +1,38 @@
-"""The rating matrix, laid out so that all users, or all books, can be solved for in one shuffle.
+"""The rating matrix, laid out so that all users, or all books, can be solved for in one pass.
 
 Ids are hashed into blocks, a task solves as many blocks as it can hold the partners' vectors of,
 and a vector is sent once to each task that needs it rather than once per rating. Repeated ratings
 of a pair are folded into a count and a total. An id with very many partners is cut into pieces in
 different blocks, whose normal equations are added up afterwards.
+
+The more tasks there are, the more copies of a vector a shuffle has to write. Large ratings are
+therefore solved without one: a task reads its own blocks, and filters the vectors that it needs
+out of their stored table. Like a broadcast this has a limit, `scanBytesPerTask`, beyond which the
+vectors are shuffled after all.
 """
 
 import math
 from bisect import bisect_left
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from shelfrank.functions.least_squares import solve_summed_equations, solve_turns
+from shelfrank.functions.least_squares import solve_share, solve_summed_equations, solve_turns
 from shelfrank.functions.vectors import union_with_empty_arrays
 from shelfrank.operators.ratings import OTHER_SIDE, SIDES, by_side, copies_of
 from shelfrank.session import MAX_TASKS, concurrently, task_size
-from shelfrank.sources.scratch import discard, hand_over, materialize
+from shelfrank.sources.scratch import discard, extend, hand_over, materialize, stored
 
 # Below this many pairs a task costs more to start than to run.
 _SMALLEST_BLOCK = 20_000
 _SAMPLES_PER_PIECE = 100
 _BYTES_PER_ENTRY = 24
+# Each task that scans for itself is a branch of the plan.
+_MAX_SCANS = 512
 _HEAD = "id bigint, routes array<int>, n_ratings bigint, is_piece boolean"
 _ENTRIES = "partners array<bigint>, counts array<bigint>, totals array<double>"
 
@@ -50,11 +57,12 @@ class RatingBlocks:
         extents = degrees.groupBy("side").agg(F.sum("degree"), F.max("degree")).collect()
         n_pairs = max((total for _, total, _ in extents), default=1)
         cores = math.ceil(spark.sparkContext.defaultParallelism / concurrent_fits)
-        self.n_blocks = max(
+        blocks_for_memory = max(
             math.ceil(n_pairs / task_size(spark, "pairsPerBlock")),
             math.ceil(n_pairs * (_BYTES_PER_ENTRY + 8 * width) / task_size(spark, "bytesPerBlock")),
-            min(cores, math.ceil(n_pairs / _SMALLEST_BLOCK)),
         )
+        self.n_blocks = max(blocks_for_memory, min(cores, math.ceil(n_pairs / _SMALLEST_BLOCK)))
+        self._is_large, self._list_bytes = blocks_for_memory > 1, n_pairs * _BYTES_PER_ENTRY
         cut_sides = [side for side, _, widest in extents if widest > piece_size]
 
         counted = pairs.selectExpr("*", "1 AS user_pieces", "1 AS book_pieces")
@@ -70,7 +78,7 @@ class RatingBlocks:
         self._task_counts = range(cores, self.n_blocks, cores)
         self._ids_by_routes = {
             side: self.ids(side).groupBy(F.size("routes")).count().collect()
-            for side in (SIDES if self._task_counts else ())
+            for side in (SIDES if self._is_large else ())
         }
 
     def ids(self, side: str) -> DataFrame:
@@ -79,13 +87,16 @@ class RatingBlocks:
         return whole.unionByName(self._cut_ids[side]) if side in self._cut_ids else whole
 
     def n_tasks(self, side: str, width: int) -> int:
-        """The fewest tasks, in whole waves, whose known vectors fit in `vectorBytesPerTask`."""
-        room = task_size(self._lists[side].sparkSession, "vectorBytesPerTask") / (8 + 8 * width)
+        """The fewest tasks, in whole waves, that have room for their known vectors and lists."""
+        spark = self._lists[side].sparkSession
+        room = task_size(spark, "vectorBytesPerTask") / (8 + 8 * width)
+        largest_share = task_size(spark, "bytesPerBlock") / self._list_bytes
 
         def is_enough(n_tasks: int) -> bool:
-            elsewhere = 1 - math.ceil(self.n_blocks / n_tasks) / self.n_blocks
+            share = math.ceil(self.n_blocks / n_tasks) / self.n_blocks
             partners = self._ids_by_routes[OTHER_SIDE[side]]
-            return sum(n_ids * (1 - elsewhere**n_routes) for n_routes, n_ids in partners) <= room
+            n_vectors = sum(n_ids * (1 - (1 - share) ** n_routes) for n_routes, n_ids in partners)
+            return n_vectors <= room and share <= largest_share
 
         enough = self._task_counts[bisect_left(self._task_counts, True, key=is_enough) :]
         return min(enough, default=self.n_blocks)
@@ -104,26 +115,64 @@ class RatingBlocks:
         holds one vector of length `rank` per regularization in `regs`, end to end, so that
         several models share the shuffles. `background` is as in `least_squares`.
         """
-        n_tasks = self.n_tasks(side, rank * len(regs))
+        width, schema = rank * len(regs), f"{_HEAD}, features array<double>"
+        n_tasks, options = self.n_tasks(side, width), {"regs": regs, "background": background}
+        if self._can_scan(side, width, n_tasks):
+            vectors = stored(known)
+            shares = self._scan_shares(side, vectors, n_tasks)
+            solved = materialize(shares.mapInArrow(partial(solve_share, **options), schema))
+            if vectors is not known:
+                discard(vectors)
+        else:
+            shares = self._shuffle_shares(side, known, n_tasks)
+            solved = shares.mapInArrow(partial(solve_turns, **options), schema)
+            if side not in self._cut_ids:
+                return solved.drop("is_piece")
+            solved = materialize(solved)
+        if side in self._cut_ids:
+            cut = _solve_cut_ids(solved.where("is_piece"), rank, background)
+            routed = cut.join(self._cut_ids[side], "id")
+            solved = extend(solved, routed.withColumn("is_piece", F.lit(False)))
+        return hand_over(solved, solved.where("NOT is_piece").drop("is_piece"))
+
+    def _can_scan(self, side: str, width: int, n_tasks: int) -> bool:
+        if not self._is_large or n_tasks > _MAX_SCANS:
+            return False
+        n_vectors = sum(n_ids for _, n_ids in self._ids_by_routes[OTHER_SIDE[side]])
+        limit = task_size(self._lists[side].sparkSession, "scanBytesPerTask")
+        return n_vectors * (8 + 8 * width) <= limit
+
+    def _scan_shares(self, side: str, known: DataFrame, n_tasks: int) -> DataFrame:
+        """One partition per task, with the vectors that it needs as `turn` 0 and its lists as 1."""
+        incoming = known.selectExpr(
+            "0 AS turn", "id", "routes AS needed_in", "cast(features AS array<double>) AS features"
+        )
+        rows = union_with_empty_arrays(incoming, self._lists[side].selectExpr("1 AS turn", "*"))
+
+        def share(task: int) -> DataFrame:
+            own = ", ".join(map(str, range(task, self.n_blocks, n_tasks)))
+            is_own = f"if(turn = 0, arrays_overlap(needed_in, array({own})), block IN ({own}))"
+            return rows.where(is_own).drop("needed_in", "block").coalesce(1)
+
+        # Spark may run a union of single partitions as one task. An empty branch prevents that.
+        nothing = rows.sparkSession.range(0, 2, 1, 2).where("id < 0").select(
+            *(F.lit(None).cast(kind).alias(name) for name, kind in share(0).dtypes)
+        )
+        return reduce(lambda left, right: left.union(right), [*map(share, range(n_tasks)), nothing])
+
+    def _shuffle_shares(self, side: str, known: DataFrame, n_tasks: int) -> DataFrame:
+        """Each task's vectors as an even `turn`, followed by its lists as the next."""
         incoming = known.selectExpr(
             f"explode(array_distinct(transform(routes, route -> route % {n_tasks} * 2))) AS turn",
             "id",
             "cast(features AS array<double>) AS features",
         )
         lists = self._lists[side].selectExpr(f"block % {n_tasks} * 2 + 1 AS turn", "*")
-        solve_task = partial(solve_turns, regs=regs, background=background)
-        solved = (
+        return (
             union_with_empty_arrays(incoming, lists.drop("block"))
             .repartitionById(min(n_tasks, MAX_TASKS), F.expr("int(turn DIV 2)"))
             .sortWithinPartitions("turn")
-            .mapInArrow(solve_task, f"{_HEAD}, features array<double>")
         )
-        if side not in self._cut_ids:
-            return solved.drop("is_piece")
-        solved = materialize(solved)
-        pieces = solved.where("is_piece")
-        cut = _solve_cut_ids(pieces, rank, background).join(self._cut_ids[side], "id")
-        return hand_over(solved, solved.where("NOT is_piece").drop("is_piece").unionByName(cut))
 
     def _by_block(self, rows: DataFrame) -> GroupedData:
         return rows.repartitionById(min(self.n_blocks, MAX_TASKS), "block").groupBy("block")
@@ -146,7 +195,8 @@ class RatingBlocks:
             "total",
         )
         schema = f"block int, {_HEAD}, {_ENTRIES}"
-        return materialize(self._by_block(placed).applyInArrow(_to_lists, schema))
+        lists = self._by_block(placed).applyInArrow(_to_lists, schema)
+        return materialize(lists, ["block"] if self._is_large else [])
 
 
 def _estimate_degrees(pairs: DataFrame, one_in: int) -> DataFrame:

@@ -53,6 +53,7 @@ TASK_SIZES = {
     "pairsPerBlock": 500_000,
     "bytesPerBlock": 128 << 20,
     "vectorBytesPerTask": 256 << 20,
+    "scanBytesPerTask": 4 << 30,
     "pairsPerPiece": 50_000,
     "booksPerShard": 32_768,
     "queriesPerTile": 16_384,

@@ -35,6 +35,17 @@ def materialize(
     return table
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """`rows` if they are stored already, and otherwise their materialized table."""
+    return rows if is_stored(rows) else materialize(rows)
+
+
+def extend(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """Add `rows` to a materialized table, and return the scan that takes its place."""
+    rows.select(*table.columns).write.mode("append").parquet(_written[table])
+    return hand_over(table, table.sparkSession.read.schema(table.schema).parquet(_written[table]))
+
+
 def hand_over(table: DataFrame, view: DataFrame) -> DataFrame:
     """Let `view`, which reads a materialized table, be kept or discarded in its place."""
     _written[view] = _written.pop(table)

@@ -7,15 +7,16 @@ from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 
 from shelfrank.operators import als, bpr, joins
 from shelfrank.operators.model import FactorModel
 from shelfrank.operators.offsets import fit_offsets
 from shelfrank.operators.rating_blocks import RatingBlocks
 from shelfrank.plans import experiments, ranking_model, recommendations
-from shelfrank.sources.scratch import materialize
+from shelfrank.sources.scratch import materialize, stored
 from shelfrank.sources.storage import shared_folder
-from tests.support import rows_of, shuffle_files, shuffled_bytes
+from tests.support import assert_same_rows, rows_of, shuffle_files, shuffled_bytes
 
 
 def scratch_tables(spark) -> set[Path]:
@@ -84,6 +85,25 @@ def test_a_half_step_replaces_the_one_before(spark, configure, monkeypatch):
     assert len(scratch_tables(spark) - earlier) == 2
 
 
+@pytest.mark.parametrize("unions_keep_partitioning", [False, True])
+def test_a_large_half_step_shuffles_no_vectors(spark, configure, unions_keep_partitioning):
+    configure({"spark.shelfrank.pairsPerBlock": 1500, "spark.shelfrank.pairsPerPiece": 199})
+    ratings = spark.range(6000).selectExpr("id % 199 user_id", "id % 307 book_id", "id % 5 rating")
+    blocks = RatingBlocks(ratings, width=4)
+    books, solved = als.seeded_start(blocks.ids("book"), "id", 4), []
+
+    def solve() -> None:
+        solved.append(stored(blocks.solve("user", books, 4, [0.1])))
+
+    configure({"spark.sql.unionOutputPartitioning": unions_keep_partitioning})
+    assert shuffled_bytes(spark, solve) == 0
+    assert len(solved[0].inputFiles()) == blocks.n_tasks("user", 4)
+
+    configure({"spark.shelfrank.scanBytesPerTask": 1000})
+    assert shuffled_bytes(spark, solve) > 0
+    assert_same_rows(*solved)
+
+
 def test_further_training_stores_the_triples_of_one_epoch_at_a_time(spark, odd_dir, monkeypatch):
     earlier, step, surplus = scratch_tables(spark), bpr.step, []
 
