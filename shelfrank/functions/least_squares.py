@@ -35,21 +35,17 @@ class _Batch(NamedTuple):
     penalties: np.ndarray
 
 
-def solve_turns(
-    batches: Iterator[pa.RecordBatch], regs: Sequence[float], background: np.ndarray | None
-) -> Iterator[pa.RecordBatch]:
-    """Keep the known vectors of an even `turn`, and solve the lists of the next as they come."""
+def solve_turns(batches: Iterator[pa.RecordBatch], **options) -> Iterator[pa.RecordBatch]:
+    """Keep the known vectors of an even `turn`, and `solve_lists` of the next as they come."""
     for turn, parts in by_turn(batches):
         if turn % 2 == 0:
             known = gather_vectors(parts)
         else:
             for lists in parts:
-                yield from solve_lists(pa.table(lists), *known, regs, background).to_batches()
+                yield from solve_lists(pa.table(lists), *known, **options).to_batches()
 
 
-def solve_share(
-    batches: Iterator[pa.RecordBatch], regs: Sequence[float], background: np.ndarray | None
-) -> Iterator[pa.RecordBatch]:
+def solve_share(batches: Iterator[pa.RecordBatch], **options) -> Iterator[pa.RecordBatch]:
     """`solve_turns` for the turns 0 and 1 in any order. The lists wait for the last vector."""
 
     def vectors_first() -> Iterator[pa.RecordBatch]:
@@ -61,7 +57,7 @@ def solve_share(
                 yield from parts
         yield from lists
 
-    return solve_turns(vectors_first(), regs, background)
+    return solve_turns(vectors_first(), **options)
 
 
 def solve_lists(
@@ -70,10 +66,12 @@ def solve_lists(
     known_features: np.ndarray,
     regs: Sequence[float],
     background: np.ndarray | None,
+    with_errors: bool = False,
 ) -> pa.Table:
     """Replace the `partners`, `counts` and `totals` of each list by its best `features`.
 
     A list that `is_piece` of a longer one gets its normal equations instead, which add up.
+    `with_errors` adds the first model's squared `error` on the list's mean ratings, 0 for a piece.
     """
     heads = lists.select(["id", "routes", "n_ratings", "is_piece"])
     # One row per partner and model, so that no model needs a copy of its own vectors.
@@ -86,13 +84,18 @@ def solve_lists(
         to_ragged(lists["totals"])[0],
     )
     is_piece = lists["is_piece"].to_numpy()
-    done, results = [], []
+    done, results, errors = [], [], np.zeros(lists.num_rows)
     solve_batch = partial(_solve_batch, background=background)
     for chosen, compute in ((~is_piece, solve_batch), (is_piece, _normal_equations)):
         for batch in _batches(np.flatnonzero(chosen), offsets, *entries, background is not None):
             parts = np.stack([compute(batch, vectors, reg) for vectors, reg in models], axis=1)
             done.append(batch.lists)
             results.append(from_matrix(parts.reshape(len(parts), -1)))
+            if with_errors and compute is solve_batch:
+                scores = vectors.take(batch.partners, axis=0) @ parts[:, 0, :, None]
+                errors[batch.lists] = np.square(scores * batch.weights - batch.targets).sum((1, 2))
+    if with_errors:
+        heads = heads.append_column("error", pa.array(errors))
     return heads.take(np.concatenate(done)).append_column("features", pa.concat_arrays(results))
 
 

@@ -132,11 +132,12 @@ def refit_until_converged(
     """
     train, validation = (materialize(fold_copies(rows)) for rows in (train, validation))
     blocks, books, rank = _warm_start(train, book_factors)
+    spread, unscored = _beyond_solver(train, blocks)
     course: list[_Iteration] = []
     best, best_factors = None, ()
     for number in range(1, max_iterations + 1):
-        users, books = _alternate(blocks, books, rank, [reg], 1)
-        current = _measure(number, users, books, rank, reg, train, validation)
+        users, books = _alternate(blocks, books, rank, [reg], 1, with_errors=True)
+        current = _measure(number, users, books, rank, reg, spread, unscored, validation)
         course.append(current)
         gain = math.inf if best is None else best.validation_rmse - current.validation_rmse
         if gain > 0:
@@ -180,7 +181,12 @@ def fold_in(model: FactorModel, ratings: DataFrame, reg: float = REG) -> DataFra
 
 
 def _alternate(
-    blocks: RatingBlocks, books: DataFrame, rank: int, regs: Sequence[float], iterations: int
+    blocks: RatingBlocks,
+    books: DataFrame,
+    rank: int,
+    regs: Sequence[float],
+    iterations: int,
+    with_errors: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """Each half step is stored and replaces the last, so the disk holds the shuffle of only one."""
     if iterations < 1 or min(regs) <= 0:
@@ -194,7 +200,7 @@ def _alternate(
         users = keep(stored(blocks.solve("user", known, rank, regs)))
         if known is not books:
             discard(known)
-        return users, keep(stored(blocks.solve("book", users, rank, regs)))
+        return users, keep(stored(blocks.solve("book", users, rank, regs, None, with_errors)))
 
 
 def _warm_start(ratings: DataFrame, book_factors: DataFrame) -> tuple[RatingBlocks, DataFrame, int]:
@@ -215,26 +221,44 @@ def as_model(users: DataFrame, books: DataFrame, rank: int) -> FactorModel:
     )
 
 
+def _beyond_solver(train: DataFrame, blocks: RatingBlocks) -> tuple[float, DataFrame]:
+    """What the `error` of solved books leaves out of the squared error on the folded ratings.
+
+    That is the spread of each pair's ratings around their mean, which no model changes, and the
+    rows of books that are solved in pieces, which have to be scored.
+    """
+    fitted = train.join(blocks.ids("book").selectExpr("id AS book_id"), "book_id", "left_semi")
+    cut = blocks.cut_ids("book").selectExpr("id AS book_id")
+    whole, unscored = (fitted.join(cut, "book_id", how) for how in ("left_anti", "left_semi"))
+    pair = "OVER (PARTITION BY user_id, book_id)"
+    mean = f"sum(copies * rating) {pair} / sum(copies) {pair} AS mean"
+    spread = whole.selectExpr("*", mean).selectExpr("nvl(sum(copies * pow(rating - mean, 2)), 0)")
+    return spread.first()[0], materialize(unscored)
+
+
 def _measure(
     number: int,
     users: DataFrame,
     books: DataFrame,
     rank: int,
     reg: float,
-    train: DataFrame,
+    spread: float,
+    unscored: DataFrame,
     validation: DataFrame,
 ) -> _Iteration:
     model = as_model(users, books, rank)
     size = F.col("n_ratings") * dot("features", "features", range(rank))
+    errors = books.selectExpr("error", "n_ratings AS n_rows")
+    if not unscored.isEmpty():
+        scored = model.only("book", unscored).score(unscored)
+        errors = errors.union(scored.selectExpr("copies * pow(rating - score, 2)", "0"))
     summaries = (
-        model.score(train).selectExpr(
-            "coalesce(sum(copies * pow(rating - score, 2)), 0)", "sum(copies)"
-        ),
+        errors.agg(F.expr("coalesce(sum(error), 0)") + spread, F.sum("n_rows")),
         model.score(validation).agg(rmse("score", "copies")),
-        users.unionByName(books).agg(F.coalesce(F.sum(size), F.lit(0.0))),
+        users.unionByName(books.drop("error")).agg(F.coalesce(F.sum(size), F.lit(0.0))),
     )
     (squared_error, n_rows), (validation_rmse,), (total_size,) = concurrently(
-        train.sparkSession, lambda summary: summary.first(), summaries
+        validation.sparkSession, lambda summary: summary.first(), summaries
     )
     train_rmse = math.sqrt(squared_error / n_rows) if n_rows else None
     return _Iteration(number, squared_error + reg * total_size, train_rmse, validation_rmse)

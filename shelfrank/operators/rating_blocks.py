@@ -86,6 +86,10 @@ class RatingBlocks:
         whole = self._lists[side].where("NOT is_piece").select("id", "routes")
         return whole.unionByName(self._cut_ids[side]) if side in self._cut_ids else whole
 
+    def cut_ids(self, side: str) -> DataFrame:
+        """Those of `ids` that have so many partners that they are solved in pieces."""
+        return self._cut_ids[side] if side in self._cut_ids else self.ids(side).limit(0)
+
     def n_tasks(self, side: str, width: int) -> int:
         """The fewest tasks, in whole waves, that have room for their known vectors and lists."""
         spark = self._lists[side].sparkSession
@@ -108,15 +112,19 @@ class RatingBlocks:
         rank: int,
         regs: Sequence[float],
         background: np.ndarray | None = None,
+        with_errors: bool = False,
     ) -> DataFrame:
         """The best vectors of one side, given the `known` vectors of the other.
 
         Both tables have `id`, `routes` and `features`; the result also has `n_ratings`. `features`
         holds one vector of length `rank` per regularization in `regs`, end to end, so that
-        several models share the shuffles. `background` is as in `least_squares`.
+        several models share a pass. `background` and `with_errors` are as in `least_squares`; the
+        `error` of the `cut_ids` is 0.
         """
-        width, schema = rank * len(regs), f"{_HEAD}, features array<double>"
-        n_tasks, options = self.n_tasks(side, width), {"regs": regs, "background": background}
+        schema = f"{_HEAD}{', error double' if with_errors else ''}, features array<double>"
+        options = {"regs": regs, "background": background, "with_errors": with_errors}
+        width = rank * len(regs)
+        n_tasks = self.n_tasks(side, width)
         if self._can_scan(side, width, n_tasks):
             vectors = stored(known)
             shares = self._scan_shares(side, vectors, n_tasks)
@@ -132,7 +140,7 @@ class RatingBlocks:
         if side in self._cut_ids:
             cut = _solve_cut_ids(solved.where("is_piece"), rank, background)
             routed = cut.join(self._cut_ids[side], "id")
-            solved = extend(solved, routed.withColumn("is_piece", F.lit(False)))
+            solved = extend(solved, routed.selectExpr("*", "false AS is_piece", "0D AS error"))
         return hand_over(solved, solved.where("NOT is_piece").drop("is_piece"))
 
     def _can_scan(self, side: str, width: int, n_tasks: int) -> bool:

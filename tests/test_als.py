@@ -7,6 +7,7 @@ from pyspark.ml.recommendation import ALS
 from shelfrank.operators import als
 from shelfrank.operators.catalog import recommend
 from shelfrank.operators.grouped_models import fit_per_group
+from shelfrank.operators.model import FactorModel
 from shelfrank.operators.rating_blocks import RatingBlocks
 from shelfrank.plans import rating_model
 from shelfrank.plans.inputs import load_ratings
@@ -93,6 +94,30 @@ def test_warm_start_equals_a_plain_loop(spark, at_both_sizes, odd_dir, tmp_path)
     assert rows_of(weights) == weight_rows(*plain.alternate(ratings, start, 5))
 
 
+def test_the_train_error_needs_scores_only_for_bestsellers(spark, configure, monkeypatch):
+    configure({"spark.shelfrank.pairsPerBlock": 200, "spark.shelfrank.pairsPerPiece": 35})
+    # Book 99 is solved in pieces, book 50 has no factors, and some pairs have different ratings.
+    rows = [(n % 31, n % 7, 1 + n % 5) for n in range(400)]
+    rows += [(n % 41, 99, 1 + n % 3) for n in range(60)]
+    schema = "user_id bigint, book_id bigint, rating int"
+    train = small_table(spark, [*rows, (0, 50, 1), (0, 50, 5)], schema)
+    known = train.select("book_id").where("book_id != 50").distinct()
+    start = als.seeded_start(known, "book_id", 3)
+    score, scored_books = FactorModel.score, set()
+
+    def note_and_score(model, pairs):
+        scored_books.update(row.book_id for row in pairs.collect())
+        return score(model, pairs)
+
+    monkeypatch.setattr(FactorModel, "score", note_and_score)
+    course, model = als.refit_until_converged(train, train.limit(0), start)
+
+    users, books = ({key: x for key, x, _ in rows_of(side)} for side in (model.users, model.books))
+    errors = np.array([rating - np.dot(users[user], books[book]) for user, book, rating in rows])
+    assert course.first().train_rmse == pytest.approx(plain.root_mean_square(errors), abs=1e-12)
+    assert scored_books == {99}
+
+
 def test_early_stopping_equals_a_plain_loop_and_keeps_the_best(spark, odd_dir, tmp_path):
     books, _ = plain.stored(odd_dir, "book")
     train = [row for row in plain.split(odd_dir, "train") if row[1] in books]
