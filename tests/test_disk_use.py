@@ -3,6 +3,7 @@
 import time
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 from urllib.parse import urlparse
 
 import numpy as np
@@ -164,3 +165,42 @@ def test_offsets_too_many_to_broadcast_are_fitted_without_a_row_per_pair(
         users = np.bincount(user, residual - books[book]) / (np.bincount(user) + 10)
     for found, expected in ((fitted[0].users, users), (fitted[0].books, books)):
         np.testing.assert_allclose([x for _, x in rows_of(found)], expected, atol=1e-12)
+
+
+def cached_tables(spark) -> int:
+    return spark.sparkContext._jsc.getPersistentRDDs().size()
+
+
+def shuffled_by_all_steps(spark, job) -> int:
+    """Like `shuffled_bytes`, but looks after each write, before a garbage collection frees any."""
+    earlier, seen, write = shuffle_files(spark), {}, DataFrameWriter.parquet
+
+    def write_and_look(writer, path):
+        write(writer, path)
+        seen.update(shuffle_files(spark))
+
+    with patch.object(DataFrameWriter, "parquet", write_and_look):
+        shuffled_bytes(spark, job)
+    return sum(size for file, size in seen.items() if file not in earlier)
+
+
+def test_the_epochs_of_a_large_fit_shuffle_no_weights(spark, configure):
+    configure({"spark.shelfrank.pairsPerBlock": 20_000})
+    train = spark.range(40_000, numPartitions=2).selectExpr(
+        "id % 2000 AS user_id", "pmod(xxhash64(id), 3000) AS book_id", "id % 9 AS rating"
+    )
+    earlier, models = cached_tables(spark), []
+    all_weights = 5000 * 8 * (bpr.RANK + 1)
+
+    def shuffled_by_a_fit() -> int:
+        trainer = bpr.Trainer(train, epochs=2)
+        return shuffled_by_all_steps(spark, lambda: models.append(trainer.fit_once().weights(True)))
+
+    # Only the starting weights are dealt to their chunks.
+    assert shuffled_by_a_fit() < 2 * all_weights
+    assert cached_tables(spark) == earlier
+
+    configure({"spark.shelfrank.scanBytesPerTask": 1000})
+    configure({"spark.shelfrank.vectorBytesPerTask": 400_000})
+    assert shuffled_by_a_fit() > 10 * all_weights
+    assert_same_rows(*models)
