@@ -204,3 +204,17 @@ def test_the_epochs_of_a_large_fit_shuffle_no_weights(spark, configure):
     configure({"spark.shelfrank.vectorBytesPerTask": 400_000})
     assert shuffled_by_a_fit() > 10 * all_weights
     assert_same_rows(*models)
+
+
+def test_a_drawn_book_takes_no_more_bytes_than_the_catalogue_needs(spark, configure):
+    configure({"spark.shelfrank.pairsPerBlock": 40_000})
+    train = spark.range(60_000, numPartitions=2).selectExpr(
+        "id % 2000 AS user_id", "pmod(xxhash64(id), 1000) AS book_id", "id % 9 AS rating"
+    )
+    earlier = scratch_tables(spark)
+
+    bpr.Trainer(train, epochs=30)
+
+    files = (x for table in scratch_tables(spark) - earlier for x in table.rglob("*.parquet"))
+    tables = (pq.ParquetFile(file).read() for file in files)
+    assert sum(table.nbytes for table in tables) < 2 * 30 * 60_000
