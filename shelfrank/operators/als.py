@@ -19,7 +19,7 @@ from shelfrank.operators.model import FactorModel
 from shelfrank.operators.rating_blocks import RatingBlocks
 from shelfrank.operators.ratings import OTHER_SIDE, SIDES, copies_of, fold_copies
 from shelfrank.session import concurrently
-from shelfrank.sources.scratch import discard, materialize, scratch_scope, stored
+from shelfrank.sources.scratch import discard, is_held, materialize, scratch_scope, stored
 from shelfrank.sources.tables import small_table
 
 RANK = 25
@@ -188,19 +188,25 @@ def _alternate(
     iterations: int,
     with_errors: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
-    """Each half step is stored and replaces the last, so the disk holds the shuffle of only one."""
+    """Each half step is stored and replaces the last, so the disk holds the shuffle of only one.
+
+    Before the last iteration the books may only be held in memory. The users that they were solved
+    from then stay until the next users are written, in case an executor is lost.
+    """
     if iterations < 1 or min(regs) <= 0:
         raise ValueError("the number of iterations and the regularization must be positive")
-    known = books
-    for side in SIDES * (iterations - 1):
-        superseded, known = known, stored(blocks.solve(side, known, rank, regs))
-        if superseded is not books:
-            discard(superseded)
+    superseded = ()
     with scratch_scope() as keep:
-        users = keep(stored(blocks.solve("user", known, rank, regs)))
-        if known is not books:
-            discard(known)
-        return users, keep(stored(blocks.solve("book", users, rank, regs, None, with_errors)))
+        for number in range(1, iterations + 1):
+            users = stored(blocks.solve("user", books, rank, regs))
+            for table in superseded:
+                discard(table)
+            is_interim = number < iterations
+            books = stored(blocks.solve("book", users, rank, regs, None, with_errors, is_interim))
+            superseded = books, users
+            if is_interim and not is_held(books):
+                discard(users)
+        return keep(users), keep(books)
 
 
 def _warm_start(ratings: DataFrame, book_factors: DataFrame) -> tuple[RatingBlocks, DataFrame, int]:

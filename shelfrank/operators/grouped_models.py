@@ -155,17 +155,13 @@ class GroupedSearch:
         self, paths: Sequence[als.RegularizationPath], n_regs: int, side: str
     ) -> DataFrame:
         key = f"{side}_id"
-        wanted = self._codes.of(side).join(self._winners, self._group).selectExpr(
-            f"code AS {key}",
-            f"int((trial_no - 1) DIV {n_regs}) AS path",
-            f"(trial_no - 1) % {n_regs} * latent_factors + 1 AS first",
-            "latent_factors",
-        )
-        fitted = [
-            path.joint.side(side).withColumn("path", F.lit(n)) for n, path in enumerate(paths)
-        ]
-        chosen = _union(fitted).join(wanted, [key, "path"])
-        return chosen.selectExpr(key, "slice(features, first, latent_factors) AS features", "bias")
+        wanted = self._codes.of(side).join(self._winners, self._group)
+        models = [path.model(index) for path in paths for index in range(n_regs)]
+        # Only the models that won somewhere enter the join.
+        won = [row.trial_no for row in self._winners.select("trial_no").distinct().collect()]
+        fitted = [models[n - 1].side(side).withColumn("trial_no", F.lit(n)) for n in won or [1]]
+        keys = wanted.selectExpr(f"code AS {key}", "trial_no")
+        return _union(fitted).join(keys, keys.columns).select(key, "features", "bias")
 
 
 class _Codes:

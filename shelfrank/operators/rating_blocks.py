@@ -14,7 +14,7 @@ vectors are shuffled after all.
 import math
 from bisect import bisect_left
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions.least_squares import solve_share, solve_summed_equations, solve_turns
 from shelfrank.functions.vectors import union_with_empty_arrays
 from shelfrank.operators.ratings import OTHER_SIDE, SIDES, by_side, copies_of
+from shelfrank.operators.scans import MAX_SCANS, one_task_each, pass_on
 from shelfrank.session import MAX_TASKS, concurrently, task_size
 from shelfrank.sources.scratch import discard, extend, hand_over, materialize, stored
 
@@ -31,8 +32,6 @@ from shelfrank.sources.scratch import discard, extend, hand_over, materialize, s
 _SMALLEST_BLOCK = 20_000
 _SAMPLES_PER_PIECE = 100
 _BYTES_PER_ENTRY = 24
-# Each task that scans for itself is a branch of the plan.
-_MAX_SCANS = 512
 _HEAD = "id bigint, routes array<int>, n_ratings bigint, is_piece boolean"
 _ENTRIES = "partners array<bigint>, counts array<bigint>, totals array<double>"
 
@@ -113,13 +112,15 @@ class RatingBlocks:
         regs: Sequence[float],
         background: np.ndarray | None = None,
         with_errors: bool = False,
+        is_interim: bool = False,
     ) -> DataFrame:
         """The best vectors of one side, given the `known` vectors of the other.
 
         Both tables have `id`, `routes` and `features`; the result also has `n_ratings`. `features`
         holds one vector of length `rank` per regularization in `regs`, end to end, so that
         several models share a pass. `background` and `with_errors` are as in `least_squares`; the
-        `error` of the `cut_ids` is 0.
+        `error` of the `cut_ids` is 0. A result that `is_interim`, read only by the next half step,
+        may be held in memory instead of written, and then depends on `known`.
         """
         schema = f"{_HEAD}{', error double' if with_errors else ''}, features array<double>"
         options = {"regs": regs, "background": background, "with_errors": with_errors}
@@ -128,7 +129,11 @@ class RatingBlocks:
         if self._can_scan(side, width, n_tasks):
             vectors = stored(known)
             shares = self._scan_shares(side, vectors, n_tasks)
-            solved = materialize(shares.mapInArrow(partial(solve_share, **options), schema))
+            solved = shares.mapInArrow(partial(solve_share, **options), schema)
+            if is_interim and vectors is known:
+                solved = pass_on(solved, n_tasks, self.n_tasks(OTHER_SIDE[side], width))
+            else:
+                solved = materialize(solved)
             if vectors is not known:
                 discard(vectors)
         else:
@@ -144,7 +149,7 @@ class RatingBlocks:
         return hand_over(solved, solved.where("NOT is_piece").drop("is_piece"))
 
     def _can_scan(self, side: str, width: int, n_tasks: int) -> bool:
-        if not self._is_large or n_tasks > _MAX_SCANS:
+        if not self._is_large or n_tasks > MAX_SCANS:
             return False
         n_vectors = sum(n_ids for _, n_ids in self._ids_by_routes[OTHER_SIDE[side]])
         limit = task_size(self._lists[side].sparkSession, "scanBytesPerTask")
@@ -160,13 +165,9 @@ class RatingBlocks:
         def share(task: int) -> DataFrame:
             own = ", ".join(map(str, range(task, self.n_blocks, n_tasks)))
             is_own = f"if(turn = 0, arrays_overlap(needed_in, array({own})), block IN ({own}))"
-            return rows.where(is_own).drop("needed_in", "block").coalesce(1)
+            return rows.where(is_own).drop("needed_in", "block")
 
-        # Spark may run a union of single partitions as one task. An empty branch prevents that.
-        nothing = rows.sparkSession.range(0, 2, 1, 2).where("id < 0").select(
-            *(F.lit(None).cast(kind).alias(name) for name, kind in share(0).dtypes)
-        )
-        return reduce(lambda left, right: left.union(right), [*map(share, range(n_tasks)), nothing])
+        return one_task_each([*map(share, range(n_tasks))])
 
     def _shuffle_shares(self, side: str, known: DataFrame, n_tasks: int) -> DataFrame:
         """Each task's vectors as an even `turn`, followed by its lists as the next."""

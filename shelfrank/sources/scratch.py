@@ -56,7 +56,10 @@ def stored(rows: DataFrame) -> DataFrame:
 
 
 def extend(table: DataFrame, rows: DataFrame) -> DataFrame:
-    """Add `rows` to a materialized table, and return the scan that takes its place."""
+    """Add `rows` to a materialized or held table, and return the scan that takes its place."""
+    if is_held(table):
+        added = materialize(rows.select(*table.columns))
+        return hand_over(table, hand_over(added, table.union(added)))
     rows.select(*table.columns).write.mode("append").parquet(_written[table])
     return hand_over(table, table.sparkSession.read.schema(table.schema).parquet(_written[table]))
 
@@ -66,7 +69,7 @@ def hand_over(table: DataFrame, view: DataFrame) -> DataFrame:
     for tables in (_written, _held):
         if table in tables:
             tables[view] = tables.pop(table)
-    if (scope := _scope.get()) is not None:
+    if (scope := _scope.get()) is not None and view not in scope:
         scope.append(view)
     return view
 
@@ -76,6 +79,11 @@ def is_stored(rows: DataFrame) -> bool:
     return rows in _written or rows in _held
 
 
+def is_held(rows: DataFrame) -> bool:
+    """Whether `rows` is a table that `hold` returned, or stands for one."""
+    return rows in _held
+
+
 def discard(table: DataFrame) -> None:
     """Remove a table that `materialize` or `hold` returned. Any other DataFrame is left alone."""
     if table in _held:

@@ -9,6 +9,7 @@ from urllib.parse import urlparse
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from shelfrank.operators import als, bpr, joins
 from shelfrank.operators.model import FactorModel
@@ -206,6 +207,53 @@ def test_the_epochs_of_a_large_fit_shuffle_no_weights(spark, configure):
     assert_same_rows(*models)
 
 
+@pytest.fixture
+def written_vectors(monkeypatch) -> list[int]:
+    """The number of rows in each table of vectors that the test writes."""
+    counts, write = [], DataFrameWriter.parquet
+
+    def write_and_count(writer, path):
+        earlier = set(Path(urlparse(path).path).glob("*.parquet"))
+        write(writer, path)
+        footers = map(pq.read_metadata, set(Path(urlparse(path).path).glob("*.parquet")) - earlier)
+        counts.append(
+            sum(x.num_rows for x in footers if "features" in x.schema.to_arrow_schema().names)
+        )
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_count)
+    return counts
+
+
+def ratings_of_many_books(spark):
+    """Forty users and 1,001 books, one of which everybody has rated."""
+    return spark.range(1040, numPartitions=2).selectExpr(
+        "id % 40 AS user_id", "least(id, 1000) AS book_id", "1 + id % 7 % 5 AS rating"
+    )
+
+
+@pytest.mark.parametrize("loses_cache", [False, True])
+def test_a_large_fit_writes_only_the_books_of_its_last_iteration(
+    spark, configure, written_vectors, monkeypatch, loses_cache
+):
+    ratings, earlier = ratings_of_many_books(spark), cached_tables(spark)
+    expected = als.fit(ratings, rank=2, iterations=3)
+    configure({"spark.shelfrank.pairsPerBlock": 600, "spark.shelfrank.pairsPerPiece": 35})
+    solve = RatingBlocks.solve
+
+    def lose_cache_and_solve(*arguments):
+        spark.catalog.clearCache()
+        return solve(*arguments)
+
+    if loses_cache:
+        monkeypatch.setattr(RatingBlocks, "solve", lose_cache_and_solve)
+    written_vectors.clear()
+    model = als.fit(ratings, rank=2, iterations=3)
+
+    assert sum(written_vectors) < 3 * 1001
+    assert cached_tables(spark) <= earlier
+    assert_same_rows(model.weights(), expected.weights())
+
+
 def test_a_drawn_book_takes_no_more_bytes_than_the_catalogue_needs(spark, configure):
     configure({"spark.shelfrank.pairsPerBlock": 40_000})
     train = spark.range(60_000, numPartitions=2).selectExpr(
