@@ -254,6 +254,17 @@ def test_a_large_fit_writes_only_the_books_of_its_last_iteration(
     assert_same_rows(model.weights(), expected.weights())
 
 
+def scattered_ratings(spark):
+    return spark.range(100_000, numPartitions=2).selectExpr(
+        "id DIV 50 AS user_id", "pmod(xxhash64(id), 5000) AS book_id", "1 + id % 5 AS rating"
+    )
+
+
+def test_pairs_travel_to_their_blocks_packed(spark):
+    ratings = scattered_ratings(spark)
+    assert shuffled_bytes(spark, lambda: RatingBlocks(ratings, width=4)) < 20 * ratings.count()
+
+
 def test_a_drawn_book_takes_no_more_bytes_than_the_catalogue_needs(spark, configure):
     configure({"spark.shelfrank.pairsPerBlock": 40_000})
     train = spark.range(60_000, numPartitions=2).selectExpr(
