@@ -2,9 +2,11 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from shelfrank.operators.catalog import list_positions
 from shelfrank.operators.model import FactorModel
+from shelfrank.plans.catalog_quality import catalog_ranking_metrics
 from shelfrank.sources.tables import small_table
 from tests.support import rows_of, write_model
 
@@ -29,3 +31,17 @@ def test_positions_are_those_of_a_full_ranking(spark, at_both_sizes, tmp_path, k
     model = FactorModel.load(spark, str(tmp_path))
 
     assert rows_of(list_positions(model, wanted.union(wanted), k, hidden)) == sorted(expected)
+
+
+def test_ranking_metrics_over_several_shards_store_no_lists(spark, configure, odd_dir, monkeypatch):
+    configure({"spark.shelfrank.booksPerShard": 130})
+    columns, write = set(), DataFrameWriter.parquet
+
+    def write_and_look(writer, path):
+        columns.update(writer._df.columns)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_look)
+
+    assert catalog_ranking_metrics(spark, odd_dir).count() == 2
+    assert "list_position" in columns and "book_ids" not in columns
