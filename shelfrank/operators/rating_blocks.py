@@ -27,7 +27,7 @@ from shelfrank.functions.vectors import union_with_empty_arrays
 from shelfrank.operators.ratings import OTHER_SIDE, SIDES, by_side, copies_of
 from shelfrank.operators.scans import MAX_SCANS, one_task_each, pass_on
 from shelfrank.session import MAX_TASKS, concurrently, task_size
-from shelfrank.sources.scratch import discard, extend, hand_over, materialize, stored
+from shelfrank.sources.scratch import discard, extend, hand_over, hold, is_stored, materialize
 
 # Below this many pairs a task costs more to start than to run.
 _SMALLEST_BLOCK = 20_000
@@ -134,7 +134,7 @@ class RatingBlocks:
         width = rank * len(regs)
         n_tasks = self.n_tasks(side, width)
         if self._can_scan(side, width, n_tasks):
-            vectors = stored(known)
+            vectors = known if is_stored(known) else hold(known)
             shares = self._scan_shares(side, vectors, n_tasks)
             solved = shares.mapInArrow(partial(solve_share, **options), schema)
             if is_interim and vectors is known:

@@ -265,6 +265,12 @@ def test_pairs_travel_to_their_blocks_packed(spark):
     assert shuffled_bytes(spark, lambda: RatingBlocks(ratings, width=4)) < 20 * ratings.count()
 
 
+def test_a_large_fit_does_not_write_its_starting_vectors(spark, configure, written_vectors):
+    configure({"spark.shelfrank.pairsPerBlock": 600, "spark.shelfrank.pairsPerPiece": 199})
+    als.fit(ratings_of_many_books(spark), rank=2, iterations=1)
+    assert sum(written_vectors) == 40 + 1001
+
+
 def test_a_drawn_book_takes_no_more_bytes_than_the_catalogue_needs(spark, configure):
     configure({"spark.shelfrank.pairsPerBlock": 40_000})
     train = spark.range(60_000, numPartitions=2).selectExpr(
