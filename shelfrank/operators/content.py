@@ -13,7 +13,7 @@ from shelfrank.operators import implicit
 from shelfrank.operators.joins import join_summary
 from shelfrank.operators.model import FactorModel
 from shelfrank.operators.ratings import distinct_pairs
-from shelfrank.session import concurrently
+from shelfrank.session import task_size
 from shelfrank.sources.scratch import materialize
 
 # A word's effect counts half once this many known books are described by it.
@@ -49,20 +49,18 @@ def estimate_book_factors(model: FactorModel, descriptions: DataFrame) -> DataFr
     """
     width = model.rank + 1
     known = model.books.selectExpr("book_id", "array_append(features, bias) AS actual")
-    genres, words = concurrently(
-        known.sparkSession,
-        materialize,
-        (descriptions.select("book_id", "genre").distinct(), _word_counts(descriptions)),
-    )
+    genres = materialize(descriptions.select("book_id", "genre").distinct())
     priors = materialize(_genre_priors(genres, known, width).join(known, "book_id", "left"))
     cold = priors.where("actual IS NULL")
 
     residuals = priors.where("actual IS NOT NULL").select(
         "book_id", vector(lambda i: f"actual[{i}] - prior[{i}]", width).alias("residual")
     )
-    n_described = residuals.join(words, "book_id", "left_semi").count()
+    lists = materialize(_word_lists(descriptions, residuals))
+    words = lists.selectExpr("book_id", "residual", "inline(words)")
+    n_described = lists.where("residual IS NOT NULL").select("book_id").distinct().count()
     usage = materialize(
-        words.join(residuals, "book_id")
+        words.where("residual IS NOT NULL")
         .groupBy("word")
         .agg(
             vector(lambda i: f"sum(residual[{i}])", width).alias("total"),
@@ -70,7 +68,7 @@ def estimate_book_factors(model: FactorModel, descriptions: DataFrame) -> DataFr
             F.expr(f"ln({n_described} / count(*)) AS rarity"),
         )
     )
-    pulls = materialize(_pulls(words.join(residuals, "book_id", "left"), usage, width))
+    pulls = materialize(_pulls(words, usage, width))
     agreement, size = (F.sum(dot("pull", other, range(width))) for other in ("residual", "pull"))
     (trust,) = pulls.join(residuals, "book_id").agg(F.try_divide(agreement, size)).first()
     estimate = vector(lambda i: f"prior[{i}] + {max(trust or 0, 0)}D * nvl(pull[{i}], 0)", width)
@@ -90,13 +88,41 @@ def _pulls(words: DataFrame, usage: DataFrame, width: int) -> DataFrame:
     others = f"n_books - int(residual IS NOT NULL) + {WORD_DAMPING}D"
     effect = vector(lambda i: f"(total[{i}] - nvl(residual[{i}], 0)) / ({others})", width)
     return (
-        words.join(usage, "word")
+        _with_usage(words, usage)
         .select("book_id", effect.alias("effect"), F.expr("ln(1 + n) * rarity AS weight"))
         .groupBy("book_id")
         .agg(_damped_mean("effect", "weight", TEXT_DAMPING, width).alias("pull"))
     )
 
 
+def _with_usage(words: DataFrame, usage: DataFrame) -> DataFrame:
+    """The most used words are broadcast, so only the rare ones leave their book for a shuffle."""
+    limit = task_size(usage.sparkSession, "wordsPerTask")
+    if usage.count() <= limit:
+        return words.join(F.broadcast(usage), "word")
+    common = F.broadcast(materialize(usage.orderBy(F.desc("n_books"), "word").limit(limit)))
+    rare = words.join(common, "word", "left_anti")
+    return words.join(common, "word").unionByName(rare.join(usage, "word"))
+
+
+def _word_lists(descriptions: DataFrame, residuals: DataFrame) -> DataFrame:
+    """Each book's counted `words` next to its `residual`, in pieces where it has very much text."""
+    # With its separator a word takes at least two characters.
+    piece_length = 2 * task_size(descriptions.sparkSession, "pairsPerPiece")
+    n_pieces = F.expr(f"ceil(sum(length(review_text)) / {piece_length}) AS n_pieces")
+    wordy = materialize(descriptions.groupBy("book_id").agg(n_pieces).where("n_pieces > 1"))
+    copies = residuals.join(wordy, "book_id", "left").selectExpr(
+        "book_id", "residual", "explode(sequence(0L, nvl(n_pieces, 1) - 1)) AS piece"
+    )
+    return (
+        _word_counts(descriptions)
+        .join(wordy, "book_id", "left")
+        .groupBy("book_id", F.expr("pmod(xxhash64(word), nvl(n_pieces, 1)) AS piece"))
+        .agg(F.expr("sort_array(collect_list(struct(word, n))) AS words"))
+        .join(copies, ["book_id", "piece"], "left")
+    )
+
+
 def _word_counts(descriptions: DataFrame) -> DataFrame:
     words = F.regexp_extract_all(F.lower("review_text"), F.lit(r"[\p{L}\p{M}\p{N}]+"), F.lit(0))
     return (

@@ -60,6 +60,7 @@ TASK_SIZES = {
     "entriesPerTile": 2_000_000,
     "linksPerTile": 2_000_000,
     "centroidsPerTask": 4096,
+    "wordsPerTask": 200_000,
 }
 
 # Work that falls into more blocks or tiles than this puts several of them into each task.

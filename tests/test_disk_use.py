@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from shelfrank.operators import als, bpr, joins
+from shelfrank.operators.content import estimate_book_factors
 from shelfrank.operators.model import FactorModel
 from shelfrank.operators.offsets import fit_offsets
 from shelfrank.operators.rating_blocks import RatingBlocks
@@ -283,3 +284,27 @@ def test_a_drawn_book_takes_no_more_bytes_than_the_catalogue_needs(spark, config
     files = (x for table in scratch_tables(spark) - earlier for x in table.rglob("*.parquet"))
     tables = (pq.ParquetFile(file).read() for file in files)
     assert sum(table.nbytes for table in tables) < 2 * 30 * 60_000
+
+
+def test_only_rare_words_are_shuffled_to_their_effects(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": 4096})
+    books = als.seeded_start(spark.range(900), "id", 10)
+    model = als.as_model(books, books, 10)
+    # The reviews are made up for the test: forty numbered words each.
+    text = "array_join(transform(sequence(1, 40), i -> 'w' || pmod(hash(id, i), 500)), ' ')"
+    descriptions = spark.range(1000, numPartitions=2).selectExpr(
+        "id AS book_id", "string(id % 3) AS genre", f"{text} AS review_text"
+    )
+    # Every known book also names the sign of one of its features, so that words earn some trust.
+    signs = books.selectExpr("id", "string(id % 3)", "if(features[1] > 0, 'w0 w1', 'w2 w3')")
+    estimates = []
+
+    def estimate() -> None:
+        cold = materialize(estimate_book_factors(model, descriptions.union(signs)))
+        estimates.append(cold.selectExpr("book_id", "posexplode(features)"))
+
+    assert shuffled_bytes(spark, estimate) < 50 * 40 * 1000
+
+    configure({"spark.shelfrank.wordsPerTask": 100, "spark.shelfrank.pairsPerPiece": 35})
+    estimate()
+    assert_same_rows(*estimates)
