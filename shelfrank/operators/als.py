@@ -211,7 +211,7 @@ def _alternate(
 
 def _warm_start(ratings: DataFrame, book_factors: DataFrame) -> tuple[RatingBlocks, DataFrame, int]:
     (rank,) = book_factors.selectExpr("size(features)").first() or (0,)
-    blocks = RatingBlocks(fold_copies(ratings).join(book_factors, "book_id", "left_semi"), rank)
+    blocks = RatingBlocks(ratings, rank, books=book_factors)
     return blocks, _with_features(blocks, "book", book_factors, "inner"), rank
 
 

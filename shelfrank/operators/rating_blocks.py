@@ -49,15 +49,21 @@ class RatingBlocks:
     Fewer blocks mean fewer copies of each vector, so there are only as many as memory demands or
     as it takes to occupy the cores, which `concurrent_fits` share. A block fits in `bytesPerBlock`
     even if every pair brings a vector of its own of `width` numbers. The ratings may be folded.
+    If `books` is given, only the ratings of its `book_id`s are used.
     """
 
-    def __init__(self, ratings: DataFrame, width: int, concurrent_fits: int = 1):
+    def __init__(
+        self,
+        ratings: DataFrame,
+        width: int,
+        concurrent_fits: int = 1,
+        books: DataFrame | None = None,
+    ):
         spark, copies = ratings.sparkSession, copies_of(ratings)
-        pairs = materialize(
-            ratings.groupBy(*[F.expr(f"bigint({side}_id) AS {side}_id") for side in SIDES]).agg(
-                F.expr(f"sum({copies}) AS n"), F.expr(f"double(sum({copies} * rating)) AS total")
-            )
+        pairs = ratings.groupBy(*[F.expr(f"bigint({side}_id) AS {side}_id") for side in SIDES]).agg(
+            F.expr(f"sum({copies}) AS n"), F.expr(f"double(sum({copies} * rating)) AS total")
         )
+        pairs = materialize(pairs if books is None else pairs.join(books, "book_id", "left_semi"))
         piece_size = task_size(spark, "pairsPerPiece")
         degrees = _estimate_degrees(pairs, one_in=max(1, piece_size // _SAMPLES_PER_PIECE))
         extents = degrees.groupBy("side").agg(F.sum("degree"), F.max("degree")).collect()

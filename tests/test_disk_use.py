@@ -272,6 +272,17 @@ def test_a_large_fit_does_not_write_its_starting_vectors(spark, configure, writt
     assert sum(written_vectors) == 40 + 1001
 
 
+def test_a_warm_start_shuffles_the_ratings_no_more_often_than_a_fresh_fit(spark, configure):
+    configure({"spark.shelfrank.pairsPerBlock": 50_000})
+    ratings = scattered_ratings(spark)
+    books = als.seeded_start(spark.range(5000).toDF("book_id"), "book_id", 2)
+
+    fresh = shuffled_by_all_steps(spark, lambda: als.fit(ratings, rank=2, iterations=1))
+    warm = shuffled_by_all_steps(spark, lambda: als.refit(ratings, books, iterations=1))
+
+    assert warm < 1.2 * fresh
+
+
 def test_a_drawn_book_takes_no_more_bytes_than_the_catalogue_needs(spark, configure):
     configure({"spark.shelfrank.pairsPerBlock": 40_000})
     train = spark.range(60_000, numPartitions=2).selectExpr(
