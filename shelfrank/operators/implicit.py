@@ -13,7 +13,7 @@ from shelfrank.functions.draws import SEED
 from shelfrank.operators import als
 from shelfrank.operators.model import FactorModel
 from shelfrank.operators.rating_blocks import RatingBlocks
-from shelfrank.operators.ratings import HAS_BOTH_IDS, OTHER_SIDE, SIDES
+from shelfrank.operators.ratings import HAS_BOTH_IDS
 from shelfrank.sources.scratch import discard, is_stored, materialize, scratch_scope
 
 RANK = 10
@@ -45,17 +45,17 @@ def fit(
     # Beyond the pull towards 0 that all combinations share, a pair acts like these ratings.
     surplus = pairs.selectExpr("*", "weight - 1 AS copies", "weight / (weight - 1) AS rating")
     with scratch_scope() as keep:
-        blocks, vectors = RatingBlocks(surplus, rank), {}
-        vectors["book"], gram = _store(als.seeded_start(blocks.ids("book"), "id", rank, seed), rank)
-        for side in SIDES * iterations:
-            with scratch_scope() as keep_for_next_step:
-                solved = blocks.solve(side, vectors[OTHER_SIDE[side]], rank, [reg], gram)
-                stored, gram = _store(solved, rank)
-                keep_for_next_step(stored)
-            if side in vectors:
-                discard(vectors[side])
-            vectors[side] = stored
-        return als.as_model(keep(vectors["user"]), keep(vectors["book"]), rank).rounded()
+        blocks = RatingBlocks(surplus, rank)
+        books, gram = _store(als.seeded_start(blocks.ids("book"), "id", rank, seed), rank)
+        superseded = (books,)
+        for number in range(1, iterations + 1):
+            users, gram = _store(blocks.solve("user", books, rank, [reg], gram), rank)
+            for table in superseded:
+                discard(table)
+            solved = blocks.solve("book", users, rank, [reg], gram, is_interim=number < iterations)
+            books, gram = _store(solved, rank)
+            superseded = books, users
+        return als.as_model(keep(users), keep(books), rank).rounded()
 
 
 def _store(vectors: DataFrame, rank: int) -> tuple[DataFrame, np.ndarray]:

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from shelfrank.operators import als, bpr, joins
+from shelfrank.operators import als, bpr, implicit, joins
 from shelfrank.operators.content import estimate_book_factors
 from shelfrank.operators.model import FactorModel
 from shelfrank.operators.offsets import fit_offsets
@@ -272,6 +272,20 @@ def test_a_large_fit_does_not_write_its_starting_vectors(spark, configure, writt
     assert sum(written_vectors) == 40 + 1001
 
 
+def test_a_large_shelf_model_writes_only_its_first_and_last_books(
+    spark, configure, written_vectors
+):
+    pairs = ratings_of_many_books(spark).selectExpr("user_id", "book_id", "1 + rating AS weight")
+    expected = implicit.fit(pairs, rank=2, iterations=2)
+    configure({"spark.shelfrank.pairsPerBlock": 600, "spark.shelfrank.pairsPerPiece": 199})
+    written_vectors.clear()
+
+    model = implicit.fit(pairs, rank=2, iterations=2)
+
+    assert sum(written_vectors) == 2 * 40 + 2 * 1001
+    assert_same_rows(model.weights(), expected.weights())
+
+
 def test_a_warm_start_shuffles_the_ratings_no_more_often_than_a_fresh_fit(spark, configure):
     configure({"spark.shelfrank.pairsPerBlock": 50_000})
     ratings = scattered_ratings(spark)
